@@ -26,11 +26,12 @@ def classify_pitches(pitches: DataFrame, cutoff: date) -> DataFrame:
     pitches = pitches.withColumns({feature: _feature(name) for name, feature in _FEATURES.items()})
     is_training = (F.col("game_date") < cutoff) & F.col("pitch_type").isNotNull()
     types = _describe_types(pitches.where(is_training))
-    if not types:
+    remaining = pitches.where(~is_training)
+    if not types and not remaining.isEmpty():
         raise ValueError(f"no pitch before {cutoff} has both a type and measurements to learn from")
     candidates = [F.struct(_log_odds(kind).alias("odds"), F.lit(kind["pitch_type"]).alias("type")) for kind in types]
-    predicted = F.array_max(F.array(*candidates))["type"]
-    return pitches.where(~is_training).select(*PITCH_KEY, "pitch_type", predicted.alias("predicted_type"))
+    predicted = F.array_max(F.array(*candidates))["type"] if types else F.lit("")
+    return remaining.select(*PITCH_KEY, "pitch_type", predicted.alias("predicted_type"))
 
 
 def _feature(name: str) -> Column:
