@@ -152,6 +152,12 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     Warehouse(spark, args.warehouse).table(args.table).restore(args.version)
 
 
+@_command("compact", "--warehouse", "--table")
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that many appends have left in a table's partitions."""
+    Warehouse(spark, args.warehouse).table(args.table).compact()
+
+
 @_command("dates", "--warehouse", "--year", "--game-type")
 def _dates(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the stored game dates, optionally of one year and one game type."""

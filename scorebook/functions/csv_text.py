@@ -8,7 +8,7 @@ keeps matching linear and off the stack for texts of any length.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scorebook.functions.parsing import empty_to_null
+from scorebook.functions.columns import bind
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"?+'
@@ -30,9 +30,10 @@ def csv_fields(record: Column) -> Column:
 
 def csv_header(text: Column) -> Column:
     """The fields of the first record, found without reading on; null if there is no record."""
-    return csv_fields(empty_to_null(F.regexp_extract(text, _RECORD, 0)))
+    return bind(F.regexp_extract(text, _RECORD, 0), lambda record: F.when(record != "", csv_fields(record)))
 
 
 def _unquote(field: Column) -> Column:
-    content = F.regexp_replace(field, rf'^"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(content, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.replace(F.regexp_extract(field, f'^"({_INSIDE_QUOTES})', 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, f"^{_QUOTED}", "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

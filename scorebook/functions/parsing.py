@@ -4,9 +4,13 @@ Spark's own casts are too forgiving for landed data: they read ``1.5d`` as a num
 whatever follows a date, and put the two-digit year 95 in 2095.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Parser = Callable[[Column], Column]
+
 _INTEGER = r"^[+-]?[0-9]++(?:\.0++)?\z"
 _NUMBER = r"^[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,3})?\z"
 _GROUPED_DIGITS = r"^(?:[0-9]++|[0-9]{1,3}(?:,[0-9]{3})++)\z"
@@ -65,11 +69,11 @@ def strip_quotes(text: Column) -> Column:
 
 
 def empty_to_null(text: Column) -> Column:
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 # How to read a value of each column type.
-PARSERS = {
+PARSERS: dict[str, Parser] = {
     "bigint": parse_integer,
     "double": parse_number,
     "date": parse_iso_date,

@@ -5,6 +5,7 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,23 +13,28 @@ from scorebook.operators.joins import broadcast_if_small
 from scorebook.storage.scratch import write_and_read
 
 
-def connected_components(links: DataFrame, scope: Sequence[str], left: str, right: str) -> DataFrame:
+def connected_components(
+    links: DataFrame, scope: Sequence[str], left: str, right: str, last_edges: int = 50_000
+) -> DataFrame:
     """One row per scope and ``vertex``, with its ``component``'s smallest vertex and its ``size``.
 
     Links join vertices only within a scope; those with a null are ignored. In each pass, every vertex
     takes the label of its neighbour with the smallest hash, and equal labels merge. The graph thus
     shrinks by a constant factor on average, and even a long chain needs only logarithmically many
     passes. Neighbours are aggregated, never gathered, so a vertex may have any degree.
+
+    Once contraction has left at most ``last_edges``, more passes would be all overhead, and one task
+    per scope closes the remaining links.
     """
     edges = write_and_read(_undirected(links.dropna(subset=[*scope, left, right]), scope, left, right))
     passes = []
-    while not passes or not edges.isEmpty():
+    while not passes or edges.count() > last_edges:
         labels = write_and_read(_choose_labels(edges, scope, seed=len(passes)))
         edges = write_and_read(_contract(edges, labels, scope))
         passes.append(labels)
 
     # Going backwards joins the small, late label sets first and the full one only once.
-    members = passes.pop()
+    members = _close_links(edges, scope)
     for labels in reversed(passes):
         later = members.select(*scope, F.col("vertex").alias("label"), F.col("label").alias("final"))
         members = labels.join(later, [*scope, "label"], "left").select(
@@ -40,7 +46,8 @@ def connected_components(links: DataFrame, scope: Sequence[str], left: str, righ
 
 
 def _undirected(links: DataFrame, scope: Sequence[str], left: str, right: str) -> DataFrame:
-    return links.select(*scope, F.least(left, right).alias("low"), F.greatest(left, right).alias("high")).distinct()
+    ends = [F.col(left).cast("bigint"), F.col(right).cast("bigint")]
+    return links.select(*scope, F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
 
 
 def _choose_labels(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
@@ -58,3 +65,23 @@ def _contract(edges: DataFrame, labels: DataFrame, scope: Sequence[str]) -> Data
     for end in ("low", "high"):
         edges = edges.join(labels.withColumnsRenamed({"vertex": end, "label": f"{end}_label"}), [*scope, end])
     return _undirected(edges.where("low_label != high_label"), scope, "low_label", "high_label")
+
+
+def _close_links(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """One label for all vertices that a few edges connect, by union-find."""
+
+    def label_vertices(scope_values: tuple, links: pa.Table) -> pa.Table:
+        parents = {}
+
+        def root(vertex: int) -> int:
+            while parents.setdefault(vertex, vertex) != vertex:
+                parents[vertex] = parents[parents[vertex]]
+                vertex = parents[vertex]
+            return vertex
+
+        for low, high in zip(links["low"].to_pylist(), links["high"].to_pylist()):
+            parents[root(high)] = root(low)
+        shared = {name: pa.repeat(value, len(parents)) for name, value in zip(scope, scope_values)}
+        return pa.table({**shared, "vertex": list(parents), "label": [root(vertex) for vertex in parents]})
+
+    return edges.groupBy(*scope).applyInArrow(label_vertices, edges.toDF(*scope, "vertex", "label").schema)

@@ -4,14 +4,15 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.functions.columns import clamp, column, is_finite
+from scorebook.functions.columns import column, is_finite
 from scorebook.operators.joins import broadcast_if_small
 from scorebook.storage.scratch import checkpoint
 
-_BANDS = 2048
+_LARGEST_READING = 1000
+_BANDS = 4096
 
 
 def profile_columns(rows: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -39,47 +40,57 @@ def profile_columns(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, profiles)
 
 
-def exact_median(rows: DataFrame, key: Sequence[str], value: str, usual_range: tuple[float, float]) -> DataFrame:
-    """The exact ``median`` of the finite values of each non-null key that has any.
+def aggregate_with_median(rows: DataFrame, key: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
+    """One row per non-null key, with ``aggregates`` and the exact ``median`` of its finite values.
 
-    Spark's ``median`` holds all distinct values of a group in one task's memory. This counts the
-    values in a fixed number of bands, keeps the bands with the middle ranks, and looks closer at
-    those until each holds a single value. Rounded measurements are done after one pass if
-    ``usual_range`` covers most of them; a poor range costs passes, never accuracy.
+    Spark's median holds a group's distinct values in one task's memory. That is bounded for readings
+    in tenths up to a thousand, which thus take a single pass. Groups with any other value get their
+    middle values by a search that counts in bands, and gathers nothing.
     """
-    values = rows.where(is_finite(F.col(value))).select(*key, F.col(value).cast("double").alias("value")).dropna()
-    whole_range = values.withColumns({"low": F.lit(float(usual_range[0])), "high": F.lit(float(usual_range[1]))})
-    total = F.sum("size").over(Window.partitionBy(*key))
-    middle_ranks = F.array_distinct(F.array(F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1))
-    bands = (
-        _count_bands(whole_range, key)
-        .withColumn("total", total)
-        .withColumn("middle", F.explode(middle_ranks))
-        .withColumn("rank", F.col("middle"))
+    rows = rows.dropna(subset=list(key))
+    finite = F.when(is_finite(F.col(value)), F.col(value).cast("double"))
+    is_reading = (F.abs(finite) <= _LARGEST_READING) & (F.rint(finite * 10) / 10 == finite)
+    extent = F.struct(F.count(finite).alias("size"), F.min(finite).alias("low"), F.max(finite).alias("high"))
+    groups = checkpoint(
+        rows.groupBy(*key).agg(
+            *aggregates,
+            F.median(F.when(is_reading, finite)).alias("median"),
+            F.when(F.bool_or(~is_reading), extent).alias("_search"),
+        )
     )
-    found = []
+    unsettled = groups.where(F.col("_search").isNotNull()).select(*key, "_search.*")
+    if unsettled.isEmpty():
+        return groups.drop("_search")
+    middles = _middle_values(rows.select(*key, finite.alias("value")), key, unsettled)
+    found = middles.groupBy(*key).agg((F.min("low") / 2 + F.max("low") / 2).alias("_found"))
+    settled = groups.join(found, list(key), "left").withColumn("median", F.coalesce("_found", "median"))
+    return settled.drop("_search", "_found")
+
+
+def _middle_values(values: DataFrame, key: Sequence[str], extents: DataFrame) -> DataFrame:
+    """Narrow each key's range, once for either middle rank, until ``low`` and ``high`` are that value."""
+    middles = F.array_distinct(F.array(F.expr("(size + 1) DIV 2"), F.expr("size DIV 2 + 1")))
+    targets = extents.withColumn("middle", F.explode(middles)).withColumn("rank", F.col("middle"))
+    target = [*key, "middle", "rank"]
+    below = F.sum("size").over(Window.partitionBy(*target).orderBy("band")) - F.col("size")
+    settled = []
     while True:
+        settled.append(targets.where("low = high").select(*key, "low"))
+        wide = targets.where("low < high").select(*target, "low", "high")
+        if wide.isEmpty():
+            return reduce(DataFrame.union, settled)
         targets = checkpoint(
-            bands.withColumn("rank", F.col("rank") - F.col("below"))
-            .where(F.col("rank").between(1, F.col("size")))
-            .select(*key, "middle", "rank", "low", "high")
+            values.join(broadcast_if_small(wide), list(key))
+            .where("value BETWEEN low AND high")
+            .groupBy(*target, _band().alias("band"))
+            .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+            .withColumn("rank", F.col("rank") - below)
+            .where("rank BETWEEN 1 AND size")
         )
-        found.append(targets.where(F.col("low") == F.col("high")))
-        unresolved = targets.where(F.col("low") < F.col("high"))
-        if unresolved.isEmpty():
-            return reduce(DataFrame.unionByName, found).groupBy(*key).agg(F.avg("low").alias("median"))
-        inside = values.join(broadcast_if_small(unresolved), list(key))
-        bands = _count_bands(inside.where("value BETWEEN low AND high"), [*key, "middle", "rank"])
 
 
-def _count_bands(values: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Split each key's range ``low`` to ``high`` into bands, with the values in and ``below`` each."""
+def _band() -> Column:
     # Dividing by the magnitude first keeps the differences of extreme values finite.
     magnitude = F.greatest(F.abs("low"), F.abs("high"))
     value, low, high = (F.col(name) / magnitude for name in ("value", "low", "high"))
-    band = F.floor(clamp((value - low) / (high - low), 0.0, 1.0) * _BANDS)
-    return (
-        values.groupBy(*key, band.alias("band"))
-        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .withColumn("below", F.sum("size").over(Window.partitionBy(*key).orderBy("band")) - F.col("size"))
-    )
+    return F.floor((value - low) / (high - low) * _BANDS)

@@ -1,7 +1,7 @@
-"""Comparing figures computed from a table with control figures from an independent source.
+"""Comparing a table, or figures computed from it, with an independent source.
 
-Both sides must have one row per key, so the joins have no hot keys. A key with a null part has no
-partner on the other side.
+Figures must have one row per key on both sides, so their joins have no hot keys. A key with a null
+part has no partner on the other side.
 """
 
 from collections.abc import Collection, Sequence
@@ -46,6 +46,30 @@ def reconcile_metrics(control: DataFrame, actual: DataFrame, key: Sequence[str],
     )
 
 
+def reconcile_rows(
+    source: DataFrame, stored: DataFrame, key: Sequence[str], compared: Sequence[str], source_id: str
+) -> DataFrame:
+    """The source rows, one per key, whose key is ``missing`` from ``stored`` or has a row that ``differs``.
+
+    ``diff`` names the ``compared`` columns in which any of the key's ``stored_rows`` differs. A key
+    may be stored any number of times: the rows meet in an inner join, which Spark can split, and are
+    summed up by the unique ``source_id`` before the outer join, which it can't.
+    """
+    stored = stored.select(*key, *[F.col(name).alias(f"_stored_{name}") for name in compared])
+    differs = {name: F.bool_or(~F.col(name).eqNullSafe(F.col(f"_stored_{name}"))) for name in compared}
+    matches = (
+        stored.join(source, list(key))
+        .groupBy(source_id)
+        .agg(F.count("*").alias("stored_rows"), F.lit("differs").alias("status"), names_where(differs).alias("diff"))
+    )
+    return (
+        source.join(matches, source_id, "left")
+        .select(*key, *matches.columns)
+        .where(~F.col("diff").eqNullSafe(""))
+        .fillna({"stored_rows": 0, "status": "missing", "diff": ""})
+    )
+
+
 def unequal_metrics(metrics: Collection[str]) -> Column:
     """The names of the metrics whose ``_control`` and ``_actual`` columns differ; '' if none."""
     return names_where({metric: F.col(f"{metric}_control") != F.col(f"{metric}_actual") for metric in metrics})

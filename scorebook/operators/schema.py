@@ -1,14 +1,14 @@
 """Bringing rows with an open schema into a storable shape."""
 
-from collections import Counter
-from collections.abc import Callable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook.functions.columns import column, names_where
-from scorebook.functions.parsing import PARSERS
+from scorebook.functions.parsing import PARSERS, Parser
 
 # Wider Parquet files get slow to write and to plan.
 MAX_PROMOTED_FIELDS = 500
@@ -49,22 +49,36 @@ def align_to_schema(rows: DataFrame, schema: StructType, add_columns: bool = Fal
 
 
 def with_typed_columns(
-    rows: DataFrame,
-    texts: Mapping[str, Column],
-    types: Mapping[str, str],
-    parsers: Mapping[str, Callable[[Column], Column]] = PARSERS,
+    rows: DataFrame, texts: Column, types: Mapping[str, str], parsers: Mapping[str, Parser] = PARSERS
 ) -> DataFrame:
-    """Add one column per entry of ``types``, parsed from the text of the same name.
+    """Add one column per entry of ``types``, parsed from the same position in the array ``texts``.
 
     The further column ``malformed`` names those whose text doesn't fit their type, or is ''.
     """
-    parsed = [name for name, kind in types.items() if kind != "string"]
-    holder = {name: f"_{name}_text" if name in parsed else name for name in types}
-    malformed = names_where({name: F.col(holder[name]).isNotNull() & F.col(name).isNull() for name in parsed})
+    # Each type's parser loops over its columns. One copy of it per column would make the generated
+    # method too long for the JVM to compile, and the parsing several times slower.
+    places = defaultdict(list)
+    for place, kind in enumerate(types.values()):
+        if kind != "string":
+            places[kind].append(place)
+    parsed = {
+        f"_{kind}_values": F.transform(F.array(*[F.expr(f"_texts[{place}]") for place in places[kind]]), parsers[kind])
+        for kind in places
+    }
+    value = {
+        name: f"_{kind}_values[{places[kind].index(place)}]" if kind in places else f"_texts[{place}]"
+        for place, (name, kind) in enumerate(types.items())
+    }
+    unfit = {
+        name: F.expr(f"_texts[{place}] IS NOT NULL AND {value[name]} IS NULL")
+        for place, (name, kind) in enumerate(types.items())
+        if kind in places
+    }
+    typed = [F.expr(value[name]).alias(name) for name in types]
     return (
-        rows.withColumns({holder[name]: texts[name] for name in types})
-        .withColumns({name: parsers[types[name]](F.col(holder[name])) for name in parsed})
-        .select(*rows.columns, *types, malformed.alias("malformed"))
+        rows.withColumn("_texts", texts)
+        .withColumns(parsed)
+        .select(*rows.columns, *typed, names_where(unfit).alias("malformed"))
     )
 
 

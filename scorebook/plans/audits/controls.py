@@ -118,7 +118,8 @@ def spot_checks(pitches: DataFrame, entries: DataFrame, seed: int = 0) -> DataFr
 def _report_unreadable(warehouse: Warehouse, report: str, parsed_pages: DataFrame) -> DataFrame:
     """Store the list of pages that couldn't be read, warn of it, and return the pages, parsed only once."""
     parsed_pages = checkpoint(parsed_pages)
-    warehouse.report(report).overwrite(parsed_pages.where(~control_pages.is_readable()).drop("content"))
-    if warehouse.report(report).has_files():
-        log.warning("Some latest pages can't be read, so their counts are missing: see %s", warehouse.report(report).path)
+    unreadable = warehouse.report(report)
+    unreadable.overwrite(parsed_pages.where(~control_pages.is_readable()).drop("content"))
+    if unreadable.has_files():
+        log.warning("Some latest pages can't be read, so their counts are missing: see %s", unreadable.path)
     return parsed_pages

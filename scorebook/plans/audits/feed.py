@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.baseball import PITCH_COLUMNS, PITCH_KEY, has_complete_key
-from scorebook.functions.columns import names_where
 from scorebook.operators.joins import narrow_to
+from scorebook.operators.reconcile import reconcile_rows
 from scorebook.sources.feed import latest_editions, with_game_day
+from scorebook.storage.scratch import checkpoint
 
 # The daily load takes a game day's rows on the next day; whatever lands later is missed.
 LOAD_DELAY_DAYS = 1
@@ -14,21 +15,9 @@ LOAD_DELAY_DAYS = 1
 
 def unapplied_editions(pitches: DataFrame, feed: DataFrame) -> DataFrame:
     """The pitches whose latest feed edition is ``missing`` from the table or ``differs`` from a stored row."""
+    editions = checkpoint(latest_editions(feed))
     compared = [name for name in PITCH_COLUMNS if name not in PITCH_KEY]
-    stored = narrow_to(pitches, "game_pk", feed).select(*PITCH_KEY, F.struct(*compared).alias("stored"))
-    differs = {name: F.bool_or(~F.col(name).eqNullSafe(F.col("stored")[name])) for name in compared}
-    is_missing = F.count("stored") == 0
-    return (
-        latest_editions(feed)
-        .join(stored, list(PITCH_KEY), "left")
-        .groupBy(*PITCH_KEY, "feed_id")
-        .agg(
-            F.count("stored").alias("stored_rows"),
-            F.when(is_missing, "missing").otherwise("differs").alias("status"),
-            F.when(is_missing, "").otherwise(names_where(differs)).alias("diff"),
-        )
-        .where((F.col("stored_rows") == 0) | (F.col("diff") != ""))
-    )
+    return reconcile_rows(editions, narrow_to(pitches, "game_pk", feed), PITCH_KEY, compared, "feed_id")
 
 
 def landing_delays(feed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Faults that the pitch table shows by itself, without any outside figures."""
+"""Faults that the stored tables show by themselves, without any outside figures."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ from scorebook.operators.joins import broadcast_if_small, with_keys
 from scorebook.operators.keys import duplicate_keys
 from scorebook.operators.sequences import missing_numbers
 
+# The results of a pitch after which the plate appearance goes on, by what they add to the count.
+_BALLS = ("ball", "blocked_ball", "pitchout")
+_STRIKES = ("called_strike", "swinging_strike", "swinging_strike_blocked", "foul_tip", "foul_bunt", "missed_bunt")
+_FOUL = "foul"
+
 
 def duplicated_pitches(pitches: DataFrame) -> DataFrame:
     """The duplicated keys with their number of distinct rows, ``variants``; 1 means plain repeats.
@@ -25,6 +30,81 @@ def duplicated_pitches(pitches: DataFrame) -> DataFrame:
     )
 
 
+def repeats_by_day(pitches: DataFrame) -> DataFrame:
+    """Per day, how its duplicates came about: a ``loaded_twice`` day, ``games_resent`` or ``stray_repeats``.
+
+    A game counts as doubled if most of its complete keys of that day are duplicated.
+    """
+    is_doubled = F.col("duplicate_keys") * 2 > F.col("keys")
+    status = (
+        F.when(F.bool_and(is_doubled), "loaded_twice")
+        .when(F.bool_or(is_doubled), "games_resent")
+        .when(F.sum("duplicate_keys") > 0, "stray_repeats")
+        .otherwise("clean")
+    )
+    return (
+        pitches.where(has_complete_key())
+        .groupBy("game_date", *PITCH_KEY)
+        .count()
+        .groupBy("game_date", "game_pk")
+        .agg(F.count("*").alias("keys"), F.count_if(F.col("count") > 1).alias("duplicate_keys"))
+        .groupBy("game_date")
+        .agg(
+            F.count("*").alias("games"),
+            F.count_if(is_doubled).alias("doubled_games"),
+            F.sum("duplicate_keys").alias("duplicate_keys"),
+            status.alias("status"),
+        )
+    )
+
+
+def unfinished_appearances(pitches: DataFrame) -> DataFrame:
+    """The plate appearances without a result: their last pitch is lost, which leaves no hole in the numbering."""
+    return (
+        pitches.where(F.col("at_bat_number").isNotNull())
+        .groupBy("game_pk", "at_bat_number")
+        .agg(
+            F.max("game_date").alias("game_date"),
+            F.min("batter").alias("batter"),
+            F.max("pitch_number").alias("last_pitch_number"),
+            F.count("events").alias("results"),
+        )
+        .where(F.col("results") == 0)
+        .drop("results")
+    )
+
+
+def wrong_counts(pitches: DataFrame) -> DataFrame:
+    """The pitches whose balls and strikes are ``impossible``, or ``unexpected`` after the pitch before.
+
+    Each row states its own count and the one that it implies for the next pitch, so both meet in one
+    aggregation by key. A key with several rows takes the smallest of each figure.
+    """
+    balls, strikes, result = F.col("balls"), F.col("strikes"), F.col("description")
+    is_possible = balls.between(0, 3) & strikes.between(0, 2)
+    adds_strike = result.isin(*_STRIKES) | ((result == _FOUL) & (strikes < 2))
+    opening = F.when(F.col("pitch_number") == 1, 0)
+    keyed = pitches.where(has_complete_key())
+    stated = keyed.select(
+        *PITCH_KEY, "game_date", balls, strikes, opening.alias("expected_balls"), opening.alias("expected_strikes")
+    )
+    implied = keyed.where(is_possible & result.isin(*_BALLS, *_STRIKES, _FOUL)).select(
+        "game_pk",
+        "at_bat_number",
+        F.try_add("pitch_number", F.lit(1)).alias("pitch_number"),
+        (balls + result.isin(*_BALLS).cast("int")).alias("expected_balls"),
+        (strikes + adds_strike.cast("int")).alias("expected_strikes"),
+    )
+    is_unexpected = (balls != F.col("expected_balls")) | (strikes != F.col("expected_strikes"))
+    return (
+        stated.unionByName(implied, allowMissingColumns=True)
+        .groupBy(*PITCH_KEY)
+        .agg(*[F.min(name).alias(name) for name in stated.columns if name not in PITCH_KEY])
+        .withColumn("fault", F.when(~is_possible, "impossible").when(is_unexpected, "unexpected"))
+        .where(F.col("fault").isNotNull())
+    )
+
+
 def numbering_gaps(pitches: DataFrame) -> DataFrame:
     """The runs of plate appearances missing from a game, and of pitches missing from an appearance."""
     appearances = missing_numbers(pitches, ["game_pk"], "at_bat_number").withColumn("level", F.lit("at_bat"))
@@ -43,3 +123,16 @@ def broken_pitch_rules(pitches: DataFrame) -> DataFrame:
         "hit_is_in_play": F.when(is_hit(), is_in_play()).otherwise(True),
     }
     return audit_rules(pitches, ["game_date"], rules)
+
+
+def broken_injury_rules(injuries: DataFrame) -> DataFrame:
+    """Per season, the injury rows that would distort spells and durations. An unknown date is in any order."""
+    is_far = [F.abs(F.year(name) - F.col("season")) > 2 for name in ("date", "retrodate", "eligibledate", "returndate")]
+    faults = {
+        "player_present": F.col("playerid").isNull(),
+        "date_present": F.col("date").isNull(),
+        "kind_is_trimmed": F.col("injurysurgery") != F.trim("injurysurgery"),
+        "return_follows_injury": F.col("returndate") < F.col("date"),
+        "dates_near_season": F.greatest(*is_far),
+    }
+    return audit_rules(injuries, ["season"], {rule: ~fault.eqNullSafe(True) for rule, fault in faults.items()})

@@ -15,5 +15,6 @@ SELECT
     coalesce(later.in_play, 0) - coalesce(earlier.in_play, 0) AS in_play_change,
     coalesce(later.hit, 0) - coalesce(earlier.hit, 0) AS hit_change
 FROM (FROM steps JOIN sums ON summed = page_id) AS later
-FULL JOIN (FROM steps JOIN sums ON summed = previous_page_id) AS earlier USING (page_id, previous_page_id, season, player_id)
+FULL JOIN (FROM steps JOIN sums ON summed = previous_page_id) AS earlier
+    USING (page_id, previous_page_id, season, player_id)
 WHERE in_play_change <> 0 OR hit_change <> 0

@@ -10,7 +10,7 @@ from scorebook.operators.profile import profile_columns
 from scorebook.plans.audits import controls, feed, gate, integrity, pages
 from scorebook.plans.defaults import CURRENT_SEASON, LAST_FULL_SEASON
 from scorebook.sources.control_pages import latest_fetches, leaderboard_values, parse_leader_pages, parse_total_pages
-from scorebook.sources.dataset import read_table, table_path
+from scorebook.sources.dataset import read_for_parsing, read_table, table_path
 from scorebook.warehouse import Warehouse
 
 
@@ -35,6 +35,26 @@ def duplicate_injury_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicting_columns(read_table(spark, data_dir, "injuries"), INJURY_KEY)
 
 
+def day_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell days loaded twice from resent games and stray repeats, to choose between reload and repair."""
+    return integrity.repeats_by_day(read_table(spark, data_dir, "pitches"))
+
+
+def unfinished_plate_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find plate appearances whose deciding pitch was lost, and with it possibly a batter's hit."""
+    return integrity.unfinished_appearances(read_table(spark, data_dir, "pitches"))
+
+
+def ball_strike_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find pitches whose count of balls and strikes is impossible or doesn't follow from the pitch before."""
+    return integrity.wrong_counts(read_table(spark, data_dir, "pitches"))
+
+
+def injury_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, per season, the injury rows for missing key parts, placeholder dates and returns out of order."""
+    return integrity.broken_injury_rules(read_table(spark, data_dir, "injuries"))
+
+
 def pitch_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate lost pitches and plate appearances from holes in their numbering."""
     return integrity.numbering_gaps(read_table(spark, data_dir, "pitches"))
@@ -67,13 +87,13 @@ def leaderboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the batter counts that the publisher changed from one fetch of a leaderboard to the next."""
-    return pages.revised_counts(read_table(spark, data_dir, "leader_pages"))
+    return pages.revised_counts(read_for_parsing(spark, data_dir, "leader_pages"))
 
 
 def control_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which control pages can't be read, so that a failed download isn't taken for an empty one."""
-    totals = pages.page_health(parse_total_pages(read_table(spark, data_dir, "total_pages")), "total_pages")
-    leaders = pages.page_health(parse_leader_pages(read_table(spark, data_dir, "leader_pages")), "leader_pages")
+    totals = pages.page_health(parse_total_pages(read_for_parsing(spark, data_dir, "total_pages")), "total_pages")
+    leaders = pages.page_health(parse_leader_pages(read_for_parsing(spark, data_dir, "leader_pages")), "leader_pages")
     return totals.unionByName(leaders)
 
 

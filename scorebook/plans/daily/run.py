@@ -10,7 +10,7 @@ from scorebook.baseball import INJURY_COLUMNS, PITCH_COLUMNS
 from scorebook.plans.audits.gate import run_gate
 from scorebook.plans.injuries.refresh import refresh
 from scorebook.plans.loading.days import is_day_loaded, load_day
-from scorebook.sources.dataset import read_table, read_whole_table, schema_of
+from scorebook.sources.dataset import read_for_parsing, read_table, read_whole_table, schema_of
 from scorebook.warehouse import Warehouse
 
 
@@ -26,8 +26,13 @@ class Landed:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "Landed":
-        names = ("injury_tokens", "injury_payloads", "total_pages", "leader_pages")
-        return cls(read_whole_table(spark, data_dir, "pitch_feed"), *[read_table(spark, data_dir, name) for name in names])
+        return cls(
+            feed=read_whole_table(spark, data_dir, "pitch_feed"),
+            injury_tokens=read_table(spark, data_dir, "injury_tokens"),
+            injury_payloads=read_for_parsing(spark, data_dir, "injury_payloads"),
+            total_pages=read_table(spark, data_dir, "total_pages"),
+            leader_pages=read_table(spark, data_dir, "leader_pages"),
+        )
 
 
 def load_tables(warehouse: Warehouse, landed: Landed, run_date: date) -> list[str]:

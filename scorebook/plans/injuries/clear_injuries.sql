@@ -3,4 +3,6 @@ SELECT
     stage,
     if(is_full, (SELECT count(*) FROM injuries), 0) AS row_count,
     (SELECT string_agg(name, ',' ORDER BY cid) FROM pragma_table_info('injuries')) AS column_names
-FROM (VALUES ('before', true), ('cleared', false), ('empty_append', false), ('refilled', true)) AS stages(stage, is_full)
+FROM (
+    VALUES ('before', true), ('cleared', false), ('empty_append', false), ('refilled', true)
+) AS stages(stage, is_full)

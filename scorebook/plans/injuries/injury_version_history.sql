@@ -1,7 +1,9 @@
 -- The runs of report versions that list each state of an injury.
 WITH versions AS (SELECT DISTINCT report_season, team, version FROM {{report_bodies}} WHERE objects IS NOT NULL),
 states AS (
-    SELECT report_season, team, struct_pack(playerid, date, injurysurgery, status, returndate) AS state, list(version) AS seen
+    SELECT
+        report_season, team, struct_pack(playerid, date, injurysurgery, status, returndate) AS state,
+        list(version) AS seen
     FROM {{typed_injuries}}
     WHERE NOT malformed
     GROUP BY ALL

@@ -9,4 +9,5 @@ SELECT
     count(*) FILTER (NOT is_new) AS old_rows, count(*) FILTER (is_new) AS new_rows
 FROM sides
 GROUP BY playerid, season, date, injurysurgery
-HAVING list(content ORDER BY content) FILTER (is_new) IS DISTINCT FROM list(content ORDER BY content) FILTER (NOT is_new)
+HAVING list(content ORDER BY content) FILTER (is_new)
+    IS DISTINCT FROM list(content ORDER BY content) FILTER (NOT is_new)

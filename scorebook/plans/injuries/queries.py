@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.baseball import INJURY_COLUMNS
 from scorebook.plans.defaults import RUN_DATE
 from scorebook.plans.injuries import profile, refresh, versions
-from scorebook.sources.dataset import read_table, read_whole_table
+from scorebook.sources.dataset import read_for_parsing, read_table, read_whole_table
 from scorebook.warehouse import Warehouse
 
 _WEEK_BEFORE = RUN_DATE - timedelta(weeks=1)
@@ -75,25 +75,26 @@ def clear_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def announced_injury_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the report version announced for each run date and season, and whether it has landed."""
-    return versions.announced_versions(*_reports(spark, data_dir))
+    tokens, payloads = (read_table(spark, data_dir, name) for name in ("injury_tokens", "injury_payloads"))
+    return versions.announced_versions(tokens, payloads)
 
 
 def injury_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the history that refreshes overwrite: the versions in which each state held."""
     history = Warehouse.scratch(spark).table("injury_history", partition_by="season")
-    history.overwrite(versions.state_history(read_table(spark, data_dir, "injury_payloads")))
+    history.overwrite(versions.state_history(read_for_parsing(spark, data_dir, "injury_payloads")))
     return history.read()
 
 
 def injury_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which fields each season's reports have, how often, and of what kind."""
-    return profile.field_profile(read_table(spark, data_dir, "injury_payloads"))
+    return profile.field_profile(read_for_parsing(spark, data_dir, "injury_payloads"))
 
 
 def parse_injury_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every short date in the reports, showing the texts that would abort a refresh."""
-    return profile.date_texts(read_table(spark, data_dir, "injury_payloads"))
+    return profile.date_texts(read_for_parsing(spark, data_dir, "injury_payloads"))
 
 
 def _reports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "injury_tokens"), read_table(spark, data_dir, "injury_payloads")
+    return read_table(spark, data_dir, "injury_tokens"), read_for_parsing(spark, data_dir, "injury_payloads")

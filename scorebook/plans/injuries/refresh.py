@@ -59,7 +59,7 @@ def refresh(warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame, run_da
 def refresh_with_quarantine(warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame, run_date: date) -> DataFrame:
     """Store what is sound in damaged reports and quarantine the rest. Returns the counts per payload."""
     records = checkpoint(injury_records(announced_payloads(payloads, tokens, run_date)))
-    damaged = records.where(is_damaged()).select("payload_id", "outcome", "reason", "raw_text")
+    damaged = injury_reports.damaged_texts(records, payloads)
     run_together(
         warehouse.spark,
         lambda: insert_new_keys(warehouse.quarantine("injury_records"), damaged, ["payload_id"]),
@@ -85,7 +85,8 @@ def merge_changes(warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame,
     fresh = stored
     if not snapshot.problems:
         fresh = align_to_schema(injury_rows(snapshot.records), stored.schema, add_columns=True).to(stored.schema)
-    changes = warehouse.publish("injury_changes", changed_keys(stored.drop("loaddate"), fresh.drop("loaddate"), INJURY_KEY))
+    differences = changed_keys(stored.drop("loaddate"), fresh.drop("loaddate"), INJURY_KEY)
+    changes = warehouse.publish("injury_changes", differences)
     keys = changes.select(*INJURY_KEY)
     replace_keys(warehouse.injuries, keys, with_keys(fresh, broadcast_if_small(keys)))
     return changes

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.baseball import PITCH_KEY
+from scorebook.baseball import PITCH_COLUMNS, PITCH_KEY
 from scorebook.operators.joins import broadcast_if_small
+from scorebook.operators.keys import changed_keys
 from scorebook.sources.feed import as_pitches, game_day, incomplete_rows, latest_editions
 from scorebook.storage.merge import insert_new_keys
 from scorebook.storage.table import Table
@@ -51,6 +52,18 @@ def reload_days(warehouse: Warehouse, feed: DataFrame, first_day: date, last_day
     return warehouse.pitches.overwrite_partitions(editions, add_columns=True)
 
 
+def changes_by_day(pitches: Table, since_version: int) -> DataFrame:
+    """Per day that differs from an earlier version, the keys added, removed and changed. Reads no other day."""
+    touched = pitches.partitions_changed_after(since_version)
+    old, new = (pitches.read(touched, version).select(*PITCH_COLUMNS) for version in (since_version, None))
+    counts = [F.count_if(F.col("change") == kind).alias(f"keys_{kind}") for kind in ("added", "removed", "changed")]
+    return (
+        changed_keys(old, new, ["game_date", *PITCH_KEY])
+        .groupBy("game_date")
+        .agg(*counts, F.sum(F.col("new_rows") - F.col("old_rows")).alias("row_change"))
+    )
+
+
 def quarantine_incomplete(warehouse: Warehouse, feed: DataFrame) -> None:
     """Keep the feed rows with an incomplete key, once each however many runs meet them."""
     insert_new_keys(warehouse.quarantine("feed_rows"), incomplete_rows(feed), ["feed_id"])

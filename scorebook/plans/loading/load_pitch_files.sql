@@ -2,7 +2,8 @@
 WITH cells AS (
     SELECT file_id, line, unnest(names) AS name, nullif(unnest(fields), '') AS text
     FROM {{export_lines}}
-    WHERE line > 1 AND len(fields) = len(names) AND list_contains(names, 'game_date') AND list_unique(names) = len(names)
+    WHERE line > 1 AND len(fields) = len(names)
+        AND list_contains(names, 'game_date') AND list_unique(names) = len(names)
 ),
 records AS (
     SELECT file_id, map_from_entries(list((name, text))) AS field
@@ -10,8 +11,9 @@ records AS (
     GROUP BY file_id, line
     HAVING bool_and(CASE
         WHEN text IS NULL THEN true
-        WHEN name = 'game_date' THEN text SIMILAR TO '\d{4}-\d\d-\d\d([T ].+)?' AND try_cast(text AS TIMESTAMP) IS NOT NULL
-        WHEN name SIMILAR TO 'game_pk|at_bat_number|pitch_number|game_year|batter|pitcher|pitcher_1|inning|balls|strikes'
+        WHEN name = 'game_date'
+            THEN text SIMILAR TO '\d{4}-\d\d-\d\d([T ].+)?' AND try_cast(text AS TIMESTAMP) IS NOT NULL
+        WHEN name SIMILAR TO 'game_pk|at_bat_number|pitch_number|game_year|batter|pitcher(_1)?|inning|balls|strikes'
             THEN text SIMILAR TO '-?\d+(\.0)?'
         WHEN name SIMILAR TO 'release_speed|release_spin_rate|pfx_[xz]|plate_[xz]|launch_speed|launch_angle|bat_speed'
             THEN coalesce(isfinite(try_cast(text AS DOUBLE)), false)

@@ -4,7 +4,8 @@ WITH fields AS (
 ),
 judged AS (SELECT *, count(*) OVER (PARTITION BY file_id, stored_name) > 1 AS clashes FROM fields)
 SELECT
-    raw_name, stored_name, count(DISTINCT file_id) AS file_count, count(DISTINCT file_id) FILTER (clashes) AS clash_count,
+    raw_name, stored_name,
+    count(DISTINCT file_id) AS file_count, count(DISTINCT file_id) FILTER (clashes) AS clash_count,
     min(export_date) AS first_export, max(export_date) AS last_export
 FROM judged JOIN pitch_files USING (file_id)
 GROUP BY ALL

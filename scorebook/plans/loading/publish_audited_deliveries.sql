@@ -5,6 +5,7 @@ SELECT
     count(*) FILTER (nth_copy = 2) AS duplicate_keys,
     incomplete_rows = 0 AND duplicate_keys = 0 AS published
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY game_pk, landed_at, at_bat_number, pitch_number) AS nth_copy FROM pitch_feed
+    SELECT *, row_number() OVER (PARTITION BY game_pk, landed_at, at_bat_number, pitch_number) AS nth_copy
+    FROM pitch_feed
 )
 GROUP BY game_pk, landed_at

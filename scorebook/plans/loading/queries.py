@@ -12,14 +12,18 @@ from scorebook.plans.defaults import RUN_DATE
 from scorebook.plans.loading import days, deliveries, exports, repairs
 from scorebook.plans.reports.pitches import count_by_year
 from scorebook.session import run_together
-from scorebook.sources.dataset import read_table, read_whole_table
+from scorebook.sources.dataset import read_for_parsing, read_table, read_whole_table
 from scorebook.sources.exports import EXPORT_COLUMNS, export_columns, judge_exports
 from scorebook.sources.feed import FILE_OPTIONS, land_by_day, read_landed_day, with_game_day
 from scorebook.storage.scratch import scratch_folder
 from scorebook.warehouse import Warehouse
 
+_YESTERDAY = RUN_DATE - timedelta(days=1)
+# The days that the feed still covers, short of yesterday, which is the daily load's.
+_LAST_TWO_WEEKS = (RUN_DATE - timedelta(days=14), RUN_DATE - timedelta(days=2))
 
-def load_pitch_day(spark: SparkSession, data_dir: str, day: date = RUN_DATE - timedelta(days=1)) -> DataFrame:
+
+def load_pitch_day(spark: SparkSession, data_dir: str, day: date = _YESTERDAY) -> DataFrame:
     """Append one day of the feed to the pitch table, and return that day as stored."""
     pitches = Warehouse.scratch(spark).with_pitches(data_dir).pitches
     days.load_day(pitches, read_whole_table(spark, data_dir, "pitch_feed"), day)
@@ -36,15 +40,21 @@ def backfill_missing_days(spark: SparkSession, data_dir: str, run_date: date = R
     return before.join(after, "game_date", "right").fillna(0, subset=["rows_before"])
 
 
-def reload_pitch_days(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 8, 19), last_day: date = date(2024, 8, 31)
-) -> DataFrame:
+def reload_pitch_days(spark: SparkSession, data_dir: str, period: tuple[date, date] = _LAST_TWO_WEEKS) -> DataFrame:
     """Replace a range of badly loaded days with the feed's latest data, and return the whole table."""
     warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
-    days.reload_days(warehouse, read_whole_table(spark, data_dir, "pitch_feed"), first_day, last_day)
+    days.reload_days(warehouse, read_whole_table(spark, data_dir, "pitch_feed"), *period)
     return warehouse.pitches.read().select(*PITCH_COLUMNS)
 
 
+def reload_impact(spark: SparkSession, data_dir: str, period: tuple[date, date] = _LAST_TWO_WEEKS) -> DataFrame:
+    """Reload a range of days and show what each gained and lost, to decide whether to keep or undo it."""
+    warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
+    before = warehouse.pitches.version
+    days.reload_days(warehouse, read_whole_table(spark, data_dir, "pitch_feed"), *period)
+    return days.changes_by_day(warehouse.pitches, before)
+
+
 def unloaded_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days for which data has landed but the pitch table holds nothing."""
     return days.days_to_load(*[read_table(spark, data_dir, name) for name in ("pitches", "pitch_feed", "pitch_files")])
@@ -70,7 +80,7 @@ def publish_audited_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pitch_file_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each CSV export whether it may be loaded, and say why not."""
-    return judge_exports(read_table(spark, data_dir, "pitch_files"))
+    return judge_exports(read_for_parsing(spark, data_dir, "pitch_files"))
 
 
 def pitch_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +90,14 @@ def pitch_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_pitch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports into one typed table, quarantining bad records, and return it."""
-    table = exports.load_exports(Warehouse.scratch(spark), read_table(spark, data_dir, "pitch_files"))
+    table = exports.load_exports(Warehouse.scratch(spark), read_for_parsing(spark, data_dir, "pitch_files"))
     return table.read().select("file_id", *EXPORT_COLUMNS)
 
 
 def backfill_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps in the pitch table from the exports, widening it; count each day's filled columns."""
     warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
-    exports.backfill_exports(warehouse, read_table(spark, data_dir, "pitch_files"), add_columns=True)
+    exports.backfill_exports(warehouse, read_for_parsing(spark, data_dir, "pitch_files"), add_columns=True)
     stored = warehouse.pitches.read()
     coverage = {"with_spin": "release_spin_rate", "with_pitcher_1": "pitcher_1", "with_bat_speed": "bat_speed"}
     # A table to which nothing was appended has not gained the exports' columns.

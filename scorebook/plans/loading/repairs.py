@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.baseball import PITCH_COLUMNS, PITCH_KEY, has_complete_key
-from scorebook.operators.joins import broadcast_if_small, with_keys, without_keys
+from scorebook.operators.joins import broadcast_if_small, with_keys
+from scorebook.operators.keys import latest_per_key
 from scorebook.operators.schema import sanitize_columns
 from scorebook.plans.loading.days import quarantine_incomplete
+from scorebook.session import run_together
 from scorebook.sources.feed import as_pitches, latest_editions
-from scorebook.storage.merge import replace_keys, upsert
+from scorebook.storage.merge import partitions_holding, replace_keys, upsert
 from scorebook.storage.scratch import checkpoint
-from scorebook.storage.table import Batch
+from scorebook.storage.table import Batch, Table
 from scorebook.warehouse import Warehouse
 
+_ROW_ID = "_row"
+
 
 def merge_corrections(warehouse: Warehouse, feed: DataFrame) -> None:
     """Let the feed's latest edition of each pitch replace all stored rows of its key, or insert it."""
@@ -26,19 +30,14 @@ def remove_duplicates(warehouse: Warehouse) -> DataFrame:
     The table records no load time, so of a key's rows the one with the most values stays. Returns
     the repaired keys with the ``copies`` that they had.
     """
-    stored = warehouse.pitches.read()
-    faulty_keys = _faulty_keys(stored)
-    faulty = checkpoint(with_keys(stored, faulty_keys.select(*PITCH_KEY)).withColumn("_row", F.monotonically_increasing_id()))
+    faulty_keys, faulty = _find_faults(warehouse.pitches)
     filled_values = sum(F.col(name).isNotNull().cast("int") for name in PITCH_COLUMNS)
-    keepers = (
-        faulty.where(has_complete_key())
-        .groupBy(*PITCH_KEY)
-        .agg(F.max_by("_row", F.struct(filled_values, F.xxhash64(*PITCH_COLUMNS))).alias("_row"))
-        .select("_row", F.lit(True).alias("_stays"))
-    )
-    judged = checkpoint(faulty.join(keepers, "_row", "left").drop("_row"))
-    _set_aside(warehouse, judged.where(F.col("_stays").isNull()).drop("_stays"), "remove_duplicates")
-    replace_keys(warehouse.pitches, faulty_keys.select(*PITCH_KEY), judged.where("_stays").drop("_stays"))
+    rank = {"_filled": filled_values, "_tie": F.xxhash64(*PITCH_COLUMNS)}
+    ranked = faulty.where(has_complete_key()).withColumns(rank)
+    keepers = checkpoint(latest_per_key(ranked, PITCH_KEY, list(rank)).drop(*rank))
+    surplus = faulty.join(broadcast_if_small(keepers.select(_ROW_ID)), _ROW_ID, "left_anti")
+    _set_aside(warehouse, surplus.drop(_ROW_ID), "remove_duplicates")
+    replace_keys(warehouse.pitches, faulty_keys.select(*PITCH_KEY), keepers.drop(_ROW_ID))
     return faulty_keys
 
 
@@ -48,22 +47,28 @@ def merge_and_deduplicate(warehouse: Warehouse, feed: DataFrame) -> None:
     Stored rows that share a key but differ, and that the feed doesn't correct, all stay: nothing
     says which of them is right.
     """
-    stored = warehouse.pitches.read()
-    editions = checkpoint(sanitize_columns(as_pitches(latest_editions(feed))))
-    corrected_keys = editions.select(*PITCH_KEY)
-    faulty_keys = _faulty_keys(stored).select(*PITCH_KEY)
-    faulty = checkpoint(with_keys(stored, faulty_keys))
-    uncorrected = without_keys(faulty.where(has_complete_key()).distinct(), corrected_keys)
-    quarantine_incomplete(warehouse, feed)
+    editions, (faulty_keys, faulty), _ = run_together(
+        warehouse.spark,
+        lambda: checkpoint(sanitize_columns(as_pitches(latest_editions(feed)))),
+        lambda: _find_faults(warehouse.pitches),
+        lambda: quarantine_incomplete(warehouse, feed),
+    )
+    faulty = faulty.drop(_ROW_ID)
     _set_aside(warehouse, faulty.where(~has_complete_key()), "merge_and_deduplicate")
-    replacements = uncorrected.unionByName(editions, allowMissingColumns=True)
-    replace_keys(warehouse.pitches, corrected_keys.union(faulty.select(*PITCH_KEY).distinct()), replacements)
+    uncorrected = faulty.where(has_complete_key()).join(editions, list(PITCH_KEY), "left_anti").distinct()
+    keys = editions.select(*PITCH_KEY).union(faulty_keys.select(*PITCH_KEY))
+    replace_keys(warehouse.pitches, keys, uncorrected.unionByName(editions, allowMissingColumns=True))
+
 
+def _find_faults(pitches: Table) -> tuple[DataFrame, DataFrame]:
+    """The duplicated or incomplete keys with their ``copies``, and their rows, each with an id.
 
-def _faulty_keys(stored: DataFrame) -> DataFrame:
-    """The duplicated or incomplete keys, ready to join. Finding them shuffles the key columns alone."""
-    counts = stored.groupBy(*PITCH_KEY).agg(F.count("*").alias("copies"))
-    return broadcast_if_small(counts.where((F.col("copies") > 1) | ~has_complete_key()))
+    The keys are found from their three columns alone, and only the days that hold them are read in full.
+    """
+    counts = pitches.read().groupBy(*PITCH_KEY).agg(F.count("*").alias("copies"))
+    keys = broadcast_if_small(counts.where((F.col("copies") > 1) | ~has_complete_key()))
+    rows = with_keys(pitches.read(partitions_holding(pitches, keys.select("game_pk"))), keys.select(*PITCH_KEY))
+    return keys, checkpoint(rows.withColumn(_ROW_ID, F.monotonically_increasing_id()))
 
 
 def _set_aside(warehouse: Warehouse, rows: DataFrame, repair: str) -> None:

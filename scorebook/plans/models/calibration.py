@@ -1,14 +1,13 @@
 """Games in which a tracker looks miscalibrated: all pitchers are off their usual values the same way."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import broadcast_if_small
 from scorebook.plans.models.tracking import PLAUSIBLE_RANGES
 from scorebook.storage.scratch import checkpoint
 
-_ARSENAL = ["pitcher", "pitch_type", "measure"]
-_READING = ["game_pk", "measure"]
+_MEASURES = list(PLAUSIBLE_RANGES)
 # No pitcher weighs more than this many pitches, so one tired starter doesn't look like a bad tracker.
 _MAX_PITCHER_WEIGHT = 20.0
 _MIN_PITCHERS = 2
@@ -29,67 +28,79 @@ def calibration_offsets(pitches: DataFrame, threshold: float = 6.0) -> DataFrame
     """
     samples = checkpoint(_samples(pitches))
     first_look = _judge(samples.withColumn("trust", F.lit(1.0)), threshold)
-    suspects = first_look.where("flagged").select(*_READING, F.lit(_SUSPECT_TRUST).alias("trust"))
-    return _judge(samples.join(broadcast_if_small(suspects), _READING, "left").fillna(1.0, ["trust"]), threshold)
+    suspects = first_look.where("flagged").select("game_pk", F.lit(_SUSPECT_TRUST).alias("trust")).distinct()
+    return _judge(samples.join(broadcast_if_small(suspects), "game_pk", "left").fillna(1.0, ["trust"]), threshold)
 
 
 def _samples(pitches: DataFrame) -> DataFrame:
-    """The count and mean of the plausible values per game, pitcher, pitch type and measure."""
-    plausible = {name: F.when(F.col(name).between(*limits), F.col(name)) for name, limits in PLAUSIBLE_RANGES.items()}
-    measures = [
-        F.struct(F.lit(name).alias("measure"), F.count(value).alias("pitch_count"), F.avg(value).alias("mean"))
-        for name, value in plausible.items()
-    ]
+    """The count and the means of the plausibly measured pitches, per game, pitcher and pitch type."""
+    for name, limits in PLAUSIBLE_RANGES.items():
+        pitches = pitches.where(F.col(name).between(*limits))
+    means = [F.avg(name).alias(name) for name in _MEASURES]
     return (
         pitches.dropna(subset=["pitcher", "pitch_type"])
         .groupBy("game_pk", "pitcher", "pitch_type")
-        .agg(F.min("game_date").alias("game_date"), F.array(*measures).alias("measures"))
-        .select("game_pk", "game_date", "pitcher", "pitch_type", F.inline("measures"))
-        .where(F.col("pitch_count") > 0)
+        .agg(F.min("game_date").alias("game_date"), F.count("*").alias("pitch_count"), *means)
     )
 
 
 def _pitcher_offsets(samples: DataFrame) -> DataFrame:
-    """Per game, pitcher and measure, the offset from the pitcher's other games and its weight."""
+    """Per game and pitcher, each measure's offset from the pitcher's other games, and their weight."""
     own = F.col("pitch_count") * F.col("trust")
-    usual = samples.groupBy(*_ARSENAL).agg(
-        F.count("*").alias("games"), F.sum(own).alias("all_weight"), F.sum(own * F.col("mean")).alias("all_total")
+    totals = [F.sum(own * F.col(name)).alias(f"total_{name}") for name in _MEASURES]
+    usual = samples.groupBy("pitcher", "pitch_type").agg(
+        F.count("*").alias("games"), F.sum(own).alias("total"), *totals
     )
-    others = F.col("all_weight") - own
-    offset = F.col("mean") - (F.col("all_total") - own * F.col("mean")) / others
+    others = F.col("total") - own
+    offsets = {name: F.col(name) - (F.col(f"total_{name}") - own * F.col(name)) / others for name in _MEASURES}
     precision = 1 / (1 / F.col("pitch_count") + 1 / others)
     return (
-        samples.join(broadcast_if_small(usual.where(F.col("games") > 1)), _ARSENAL)
-        .groupBy(*_READING, "pitcher")
+        samples.join(broadcast_if_small(usual.where("games > 1").drop("games")), ["pitcher", "pitch_type"])
+        .groupBy("game_pk", "pitcher")
         .agg(
             F.min("game_date").alias("game_date"),
             F.sum("pitch_count").alias("pitch_count"),
-            (F.sum(precision * offset) / F.sum(precision)).alias("offset"),
             (1 / (1 / F.sum(precision) + 1 / _MAX_PITCHER_WEIGHT)).alias("weight"),
+            *[_weighted_mean(offset, precision).alias(name) for name, offset in offsets.items()],
         )
     )
 
 
-def _judge(samples: DataFrame, threshold: float) -> DataFrame:
+def _game_offsets(pitcher_offsets: DataFrame) -> DataFrame:
+    """Per game and measure, the pitchers' mean offset and the share of their weight that points upward."""
     weight = F.col("weight")
-    upward = F.sum(F.when(F.col("offset") > 0, weight).otherwise(0.0)) / F.sum(weight)
-    games = checkpoint(
-        _pitcher_offsets(samples)
-        .groupBy(*_READING)
-        .agg(
-            F.min("game_date").alias("game_date"),
-            F.count("*").alias("pitchers"),
-            F.sum("pitch_count").alias("pitch_count"),
-            (F.sum(weight * F.col("offset")) / F.sum(weight)).alias("offset"),
-            F.greatest(upward, 1 - upward).alias("agreement"),
-            (F.sum(weight * F.col("offset")) / F.sqrt(F.sum(weight))).alias("signal"),
+    measures = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            _weighted_mean(F.col(name), weight).alias("offset"),
+            _weighted_mean((F.col(name) > 0).cast("double"), weight).alias("upward"),
         )
+        for name in _MEASURES
+    ]
+    games = pitcher_offsets.groupBy("game_pk").agg(
+        F.min("game_date").alias("game_date"),
+        F.count("*").alias("pitchers"),
+        F.sum("pitch_count").alias("pitch_count"),
+        F.sum(weight).alias("evidence"),
+        F.array(*measures).alias("measures"),
     )
-    noise = games.groupBy("measure").agg((F.percentile_approx(F.abs("signal"), 0.5) / _NORMAL_MEDIAN_DEVIATION).alias("noise"))
+    return games.select("*", F.inline("measures")).drop("measures")
+
+
+def _judge(samples: DataFrame, threshold: float) -> DataFrame:
+    games = checkpoint(_game_offsets(_pitcher_offsets(samples)))
+    signal = F.col("offset") * F.sqrt("evidence")
+    noise = F.percentile_approx(F.abs(signal), 0.5) / _NORMAL_MEDIAN_DEVIATION
+    noise_per_measure = F.broadcast(games.groupBy("measure").agg(noise.alias("noise")))
     is_shared = (F.col("pitchers") >= _MIN_PITCHERS) & (F.col("agreement") >= _MIN_AGREEMENT)
     return (
-        games.join(F.broadcast(noise), "measure")
-        .withColumn("score", F.coalesce(F.try_divide("signal", "noise"), F.lit(0.0)))
+        games.join(noise_per_measure, "measure")
+        .withColumn("agreement", F.greatest("upward", 1 - F.col("upward")))
+        .withColumn("score", F.coalesce(F.try_divide(signal, "noise"), F.lit(0.0)))
         .withColumn("flagged", is_shared & (F.abs("score") >= threshold))
-        .select(*_READING, "game_date", "pitchers", "pitch_count", "offset", "agreement", "score", "flagged")
+        .select("game_pk", "measure", "game_date", "pitchers", "pitch_count", "offset", "agreement", "score", "flagged")
     )
+
+
+def _weighted_mean(value: Column, weight: Column) -> Column:
+    return F.sum(value * weight) / F.sum(weight)

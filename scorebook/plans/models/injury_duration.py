@@ -36,7 +36,8 @@ def predict_days_out(injuries: DataFrame, first_season: int) -> DataFrame:
             .withColumn("log_days", F.col("log_days") + F.coalesce("effect", F.lit(0.0)))
             .drop("effect")
         )
-    return cases.where(F.col("season") >= first_season).select(*_CASE, "days_out", F.exp("log_days").alias("predicted_days"))
+    current = cases.where(F.col("season") >= first_season)
+    return current.select(*_CASE, "days_out", F.exp("log_days").alias("predicted_days"))
 
 
 def _category(name: str) -> Column:

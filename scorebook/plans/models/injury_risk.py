@@ -35,7 +35,8 @@ def describe_outings(pitches: DataFrame, injuries: DataFrame) -> DataFrame:
     ``injured_soon`` is null where the injury reports don't cover all of the following days.
     """
     reported_until = injuries.agg(F.coalesce(F.max("loaddate").cast("date"), F.max("date"))).first()[0]
-    is_covered = (F.year("game_date") >= FIRST_INJURY_SEASON) & (F.date_add("game_date", HORIZON_DAYS) <= reported_until)
+    horizon = F.date_add("game_date", HORIZON_DAYS)
+    is_covered = (F.year("game_date") >= FIRST_INJURY_SEASON) & (horizon <= reported_until)
     career = Window.partitionBy("pitcher").orderBy("day")
     earlier = career.rangeBetween(Window.unboundedPreceding, -1)
     last_outing = F.max(F.when(F.col("pitch_count") > 0, F.col("day"))).over(earlier)
@@ -65,7 +66,7 @@ def _pitcher_days(pitches: DataFrame, injuries: DataFrame) -> DataFrame:
     speed = F.col("release_speed")
     is_fastball = F.col("pitch_type").isin(*_FASTBALLS) & speed.between(*PLAUSIBLE_RANGES["release_speed"])
     thrown = pitches.groupBy("pitcher", "game_date", *PITCH_KEY).agg(F.max(F.when(is_fastball, speed)).alias("speed"))
-    hurt = injuries.select(F.col("playerid").alias("pitcher"), F.col("date").alias("game_date"), F.lit(1).alias("injured"))
+    hurt = injuries.selectExpr("playerid AS pitcher", "date AS game_date", "1 AS injured")
     return (
         thrown.withColumn("injured", F.lit(0))
         .unionByName(hurt, allowMissingColumns=True)

@@ -19,11 +19,14 @@ def appearances(pitches: DataFrame) -> DataFrame:
     """
     from_last = ("game_date", "batter", "pitcher", "events")
     merged = [F.min(name).alias(name) for name in (*from_last, "pitch_type")]
-    in_order = F.sort_array(F.collect_list(F.struct("pitch_number", F.coalesce("pitch_type", F.lit("?")).alias("type"))))
+    pitch = F.struct("pitch_number", F.coalesce("pitch_type", F.lit("?")).alias("type"))
+    in_order = F.sort_array(F.collect_list(pitch))
     return (
         pitches.where(has_complete_key())
         .groupBy(*PITCH_KEY)
         .agg(*merged)
+        # The merged pitches lie scattered, so partial lists would hold one pitch each and only add bulk.
+        .repartition("game_pk", "at_bat_number")
         .groupBy("game_pk", "at_bat_number")
         .agg(
             F.max_by(F.struct(*from_last), "pitch_number").alias("last"),
@@ -40,7 +43,8 @@ def hit_leaders(pitches: DataFrame, top: int = 10) -> DataFrame:
     Spark applies the rank limit in each task before the shuffle, so no task sorts a whole season.
     """
     return (
-        pitches.where(is_regular_season() & is_hit() & F.col("game_year").isNotNull() & (F.col("batter") != GUEST_BATTER))
+        pitches.where(is_regular_season() & is_hit())
+        .where(F.col("game_year").isNotNull() & (F.col("batter") != GUEST_BATTER))
         .select("game_year", "batter", "game_pk", "at_bat_number")
         .distinct()
         .groupBy("game_year", "batter")

@@ -28,7 +28,8 @@ def cardinalities(pitches: DataFrame) -> DataFrame:
         *[F.hll_sketch_agg(value, _DISTINCT_PRECISION).alias(name) for name, value in counted.items()],
     )
     overall = years.agg(
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"), *[F.hll_union_agg(name).alias(name) for name in counted]
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+        *[F.hll_union_agg(name).alias(name) for name in counted],
     )
     sketches = years.unionByName(overall, allowMissingColumns=True)
     return sketches.select("year", "row_count", *[F.hll_sketch_estimate(name).alias(name) for name in counted])
@@ -40,7 +41,7 @@ def speed_quantiles(pitches: DataFrame) -> DataFrame:
     return (
         pitches.where(is_finite(F.col("release_speed")))
         .groupBy("game_year", "pitch_type")
-        .agg(F.count("*").alias("pitch_count"), *[quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)])
+        .agg(F.count("*").alias("pitch_count"), *[quantiles[at].alias(name) for at, name in enumerate(_QUANTILES)])
     )
 
 

@@ -24,4 +24,5 @@ def pools(pitches: DataFrame) -> DataFrame:
 def adjusted_rates(pitches: DataFrame) -> DataFrame:
     """The hit rate of each batter and against each pitcher, raw and as if facing average opponents."""
     results = pitches.where(is_regular_season() & F.col("events").isNotNull())
-    return crossed_effects(results, "batter", "pitcher", is_hit(), PRIOR_APPEARANCES).withColumnRenamed("id", "player_id")
+    rates = crossed_effects(results, "batter", "pitcher", is_hit(), PRIOR_APPEARANCES)
+    return rates.withColumnRenamed("id", "player_id")

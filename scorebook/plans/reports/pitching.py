@@ -5,20 +5,15 @@ from pyspark.sql import functions as F
 
 from scorebook.baseball import is_regular_season
 from scorebook.functions.columns import is_finite
-from scorebook.operators.profile import exact_median
-
-_USUAL_SPEEDS = (0.0, 128.0)
+from scorebook.operators.profile import aggregate_with_median
 
 
 def arsenal(pitches: DataFrame) -> DataFrame:
     """Per pitcher, regular season and pitch type: how often it is thrown, its median speed and mean spin."""
     key = ["pitcher", "game_year", "pitch_type"]
-    thrown = pitches.where(is_regular_season()).dropna(subset=key)
     spin = F.col("release_spin_rate")
-    mix = thrown.groupBy(*key).agg(F.count("*").alias("pitch_count"), F.avg(F.when(is_finite(spin), spin)).alias("mean_spin"))
+    totals = [F.count("*").alias("pitch_count"), F.avg(F.when(is_finite(spin), spin)).alias("mean_spin")]
     share = F.col("pitch_count") / F.sum("pitch_count").over(Window.partitionBy("pitcher", "game_year"))
-    return (
-        mix.withColumn("usage_share", share)
-        .join(exact_median(thrown, key, "release_speed", _USUAL_SPEEDS), key, "left")
-        .select(*key, "pitch_count", "usage_share", F.col("median").alias("median_speed"), "mean_spin")
+    return aggregate_with_median(pitches.where(is_regular_season()), key, "release_speed", *totals).select(
+        *key, "pitch_count", share.alias("usage_share"), F.col("median").alias("median_speed"), "mean_spin"
     )

@@ -70,7 +70,8 @@ def leaderboard_values(parsed_pages: DataFrame) -> DataFrame:
         _entries(parsed_pages)
         .select("page_id", "entry_index", "season", "player_id", F.explode("entry").alias("metric", "text"))
         .where(~F.col("metric").isin("player_id", "player_name"))
-        .select("page_id", "entry_index", "metric", "season", "player_id", F.col("text").try_cast("double").alias("value"))
+        .withColumn("value", F.col("text").try_cast("double"))
+        .select("page_id", "entry_index", "metric", "season", "player_id", "value")
     )
 
 
@@ -94,7 +95,8 @@ def _is_valid_entry(entry: Column) -> Column:
 
 def _entries(parsed_pages: DataFrame) -> DataFrame:
     entries = parsed_pages.select("page_id", "team", "season", _numbered("entry")).where(F.col("entry").isNotNull())
-    return entries.withColumns({"entry_index": _position(), "player_id": parse_whole_number(F.col("entry")["player_id"])})
+    player_id = parse_whole_number(F.col("entry")["player_id"])
+    return entries.withColumns({"entry_index": _position(), "player_id": player_id})
 
 
 def _numbered(item: str) -> Column:

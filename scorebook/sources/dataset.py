@@ -7,7 +7,13 @@ from pyspark.sql.types import StructType
 
 from scorebook.baseball import INJURY_COLUMNS, PITCH_COLUMNS
 
-_PAGE_COLUMNS = {"page_id": "bigint", "team": "string", "url": "string", "fetched_at": "timestamp_ntz", "html": "string"}
+_PAGE_COLUMNS = {
+    "page_id": "bigint",
+    "team": "string",
+    "url": "string",
+    "fetched_at": "timestamp_ntz",
+    "html": "string",
+}
 
 COLUMNS = {
     "pitches": PITCH_COLUMNS,
@@ -41,6 +47,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(COLUMNS[name])).parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw texts, spread over all cores if its files are too small to occupy them.
+
+    Text compresses so well that a file which Spark gives to one task can take long to parse. A
+    table that is large enough as it is, is not shuffled.
+    """
+    rows = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() * 2 < cores else rows
+
+
 def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All columns that a table's files have: the stated ones with their stated types, and any others."""
     path = table_path(data_dir, name)

@@ -51,28 +51,25 @@ def export_records(files: DataFrame) -> DataFrame:
     Columns outside ``EXPORT_COLUMNS`` are in the map ``other_fields``. A record that can't be
     loaded has a ``reason`` and its ``raw_text``; both are null for the others.
     """
-    positions = F.transform(F.lit(list(EXPORT_COLUMNS)), lambda name: F.array_position("names", name).cast("int") - 1)
-    unknown = F.array_except("names", F.lit(list(EXPORT_COLUMNS)))
-    unknown_positions = F.transform(unknown, lambda name: F.array_position("names", name).cast("int") - 1)
+    known = F.lit(list(EXPORT_COLUMNS))
+    unknown = F.array_except("names", known)
+    layout = {
+        "width": F.array_size("names"),
+        "positions": F.transform(known, _position_of),
+        "other_positions": F.map_from_arrays(unknown, F.transform(unknown, _position_of)),
+    }
+    admitted_records = F.when(_header_verdict(F.col("names")) == "admitted", _data_records())
     records = (
         files.withColumn("names", _column_names())
-        .where(_header_verdict(F.col("names")) == "admitted")
-        .withColumns(
-            {
-                "width": F.array_size("names"),
-                "positions": positions,
-                "other_positions": F.map_from_arrays(unknown, unknown_positions),
-            }
-        )
-        .select("file_id", "width", "positions", "other_positions", F.explode(_data_records()).alias("record"))
+        .withColumns(layout)
+        .select("file_id", *layout, F.explode(admitted_records).alias("record"))
         .withColumn("fields", csv_fields(F.col("record")))
     )
-    texts = {name: _field_at(F.col("positions")[index]) for index, name in enumerate(EXPORT_COLUMNS)}
     reason = F.when(F.array_size("fields") != F.col("width"), "ragged_record").when(
         F.col("malformed") != "", F.concat(F.lit("malformed "), "malformed")
     )
     return (
-        with_typed_columns(records, texts, EXPORT_COLUMNS)
+        with_typed_columns(records, F.transform("positions", _field_at), EXPORT_COLUMNS)
         .withColumn("reason", reason)
         .select(
             "file_id",
@@ -97,6 +94,10 @@ def _header_verdict(names: Column) -> Column:
     return F.when(~has_game_date, "no_game_date").when(has_repeats(names), "name_clash").otherwise("admitted")
 
 
+def _position_of(name: Column) -> Column:
+    return F.array_position("names", name).cast("int") - 1
+
+
 def _field_at(position: Column) -> Column:
     return empty_to_null(F.get("fields", position))
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.baseball import FIRST_INJURY_SEASON, INJURY_COLUMNS
-from scorebook.functions.columns import has_repeats, storable_name
+from scorebook.functions.columns import bind, has_repeats, storable_name
 from scorebook.functions.json_text import json_objects
 from scorebook.functions.parsing import PARSERS, empty_to_null, parse_short_date, parse_whole_number, strip_quotes
+from scorebook.operators.joins import broadcast_if_small
 from scorebook.operators.schema import with_typed_columns
 
 # What became of a row of ``injury_records``.
@@ -28,8 +29,8 @@ def announced_payloads(payloads: DataFrame, tokens: DataFrame, run_date: date |
     if run_date is not None:
         wanted &= F.col("season") <= run_date.year
         tokens = tokens.where(F.col("run_date") == run_date)
-    versions = tokens.select("season", strip_quotes(F.col("loaddate")).alias("loaddate")).distinct()
-    return payloads.where(wanted).join(versions, ["season", "loaddate"], "left_semi")
+    versions = tokens.where(wanted).select("season", strip_quotes(F.col("loaddate")).alias("loaddate")).distinct()
+    return payloads.where(wanted).join(broadcast_if_small(versions), ["season", "loaddate"], "left_semi")
 
 
 def report_objects(payloads: DataFrame) -> DataFrame:
@@ -40,12 +41,11 @@ def report_objects(payloads: DataFrame) -> DataFrame:
     """
     described = ["payload_id", "team", F.col("season").alias("report_season"), F.col("loaddate").alias("version")]
     return (
-        payloads.select(*described, "body", json_objects(F.col("body")).alias("objects"))
+        payloads.select(*described, json_objects(F.col("body")).alias("objects"))
         .withColumn("readable", F.col("objects").isNotNull())
-        .withColumn("unreadable_body", F.when(~F.col("readable"), F.col("body")))
-        .withColumn("fields", F.explode_outer("objects"))
+        .select("*", F.posexplode_outer("objects").alias("position", "fields"))
         .withColumn("names", F.transform(F.map_keys("fields"), storable_name))
-        .drop("body", "objects")
+        .drop("objects")
     )
 
 
@@ -58,13 +58,10 @@ def injury_records(payloads: DataFrame) -> DataFrame:
     """The rows of ``report_objects`` with the typed injury columns, and an ``outcome`` for each.
 
     Nothing raises and nothing is dropped, so that each job can decide what damage means to it.
-    Damaged objects and payloads have a ``reason`` and their ``raw_text``. Fields outside
-    ``INJURY_COLUMNS`` are in the map ``other_fields``.
+    Damaged objects and payloads have a ``reason``. Fields outside ``INJURY_COLUMNS`` are in the map
+    ``other_fields``.
     """
-    texts = {
-        name: field_text(name) if kind in ("string", "bigint") else empty_to_null(field_text(name))
-        for name, kind in INJURY_COLUMNS.items()
-    }
+    texts = F.array(*map(_text_to_parse, INJURY_COLUMNS))
     names_clash = has_repeats(F.col("names"))
     outcome = (
         F.when(~F.col("readable"), UNREADABLE_REPORT)
@@ -90,18 +87,37 @@ def injury_records(payloads: DataFrame) -> DataFrame:
             "team",
             "report_season",
             "version",
+            "position",
             "outcome",
             reason.alias("reason"),
-            F.when(is_malformed, F.to_json("fields")).otherwise(F.col("unreadable_body")).alias("raw_text"),
             *INJURY_COLUMNS,
             F.when(F.col("outcome") == LOADED, other_fields).alias("other_fields"),
         )
     )
 
 
+def damaged_texts(records: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The damaged ones of ``injury_records`` with their ``raw_text``: an object's JSON, or a whole body."""
+    damaged = records.where(is_damaged())
+    faults = damaged.groupBy("payload_id").agg(F.collect_list(F.struct("position", "reason")).alias("faults"))
+
+    def with_texts(objects: Column) -> Column:
+        return F.transform(
+            "faults", lambda fault: fault.withField("raw_text", F.coalesce(F.get(objects, fault["position"]), "body"))
+        )
+
+    described = bind(F.from_json("body", "array<string>"), with_texts)
+    return payloads.join(faults, "payload_id").select("payload_id", F.inline(described))
+
+
 def is_loaded() -> Column:
     return F.col("outcome") == LOADED
 
 
 def is_damaged() -> Column:
     return F.col("outcome").isin(MALFORMED, UNREADABLE_REPORT)
+
+
+def _text_to_parse(name: str) -> Column:
+    """A field's text, where '' is how the source writes an unknown date or time."""
+    return empty_to_null(field_text(name)) if name in (*DATE_FIELDS, "loaddate") else field_text(name)

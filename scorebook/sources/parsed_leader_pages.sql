@@ -6,7 +6,8 @@ fields AS (SELECT page_id, entry, unnest(json_keys(entry)) AS name FROM entries)
 invalid AS (
     SELECT page_id FROM entries WHERE NOT coalesce((entry ->> 'player_id') SIMILAR TO '-?\d+(\.0)?', false)
     UNION
-    SELECT page_id FROM fields WHERE name <> 'player_name' AND (entry ->> ('/' || name)) NOT SIMILAR TO '-?\d*\.?\d+([eE][+-]?\d+)?'
+    SELECT page_id FROM fields
+    WHERE name <> 'player_name' AND (entry ->> ('/' || name)) NOT SIMILAR TO '-?\d*\.?\d+([eE][+-]?\d+)?'
 )
 SELECT
     page_id, team, season, url, fetched_at, entries,

@@ -1,6 +1,6 @@
 -- The injury payloads with their objects as a list, which is null unless the body is a JSON array of objects.
 WITH arrays AS (
-    SELECT *, CASE WHEN json_valid(body) THEN if(json_type(body) = 'ARRAY', json_extract(body, '$[*]'), NULL) END AS items
+    SELECT *, CASE WHEN json_valid(body) THEN if(json_type(body) = 'ARRAY', body -> '$[*]', NULL) END AS items
     FROM injury_payloads
 )
 SELECT

@@ -15,7 +15,9 @@ parsed AS (
     SELECT
         *,
         [if(text SIMILAR TO '-?\d+(\.0)?', try_cast(text AS BIGINT), NULL) FOR text IN integer_texts] AS integers,
-        [if(text SIMILAR TO '\d\d?/\d\d?/\d\d', try_strptime(text, '%m/%d/%y')::DATE, NULL) FOR text IN date_texts] AS dates,
+        [
+            if(text SIMILAR TO '\d\d?/\d\d?/\d\d', try_strptime(text, '%m/%d/%y')::DATE, NULL) FOR text IN date_texts
+        ] AS dates,
         try_cast(loaddate_text AS TIMESTAMP) AS loaddate
     FROM texts
 )

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scorebook.operators.joins import broadcast_if_small, narrow_to, with_keys, without_keys
+from scorebook.operators.joins import broadcast_if_small, narrow_to, without_keys
 from scorebook.operators.keys import latest_per_key
 from scorebook.operators.schema import align_to_schema, sanitize_columns
 from scorebook.storage.scratch import checkpoint
@@ -27,7 +28,7 @@ def replace_keys(
         table.append(rows, add_columns=True, batch=batch)
         return
     keys = broadcast_if_small(keys)
-    partitions = _partitions_holding(table, keys.select(*(locate_by or keys.columns[:1])))
+    partitions = partitions_holding(table, keys.select(*(locate_by or keys.columns[:1])))
     kept = without_keys(table.read(partitions), keys)
     table.rewrite_partitions(partitions, _stack(kept, rows), add_columns=True, batch=batch)
 
@@ -46,26 +47,28 @@ def keep_latest(
     if table.has_applied(batch):
         return
     table.create(sanitize_columns(rows).schema)
-    partitions = _partitions_holding(table, rows.select(key[0])) if table.has_files() else []
+    partitions = partitions_holding(table, rows.select(key[0])) if table.has_files() else []
     merged = latest_per_key(_stack(table.read(partitions), rows), key, order)
     table.rewrite_partitions(partitions, merged, add_columns=True, batch=batch)
 
 
 def insert_new_keys(table: Table, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
-    """Append the rows whose key the table doesn't hold yet. The first key column must not be null."""
+    """Append the rows whose key, which must have no null part, the table doesn't hold yet."""
     if table.has_applied(batch):
         return
     if table.has_files():
-        rows = checkpoint(rows)
-        rows = without_keys(rows, narrow_to(table.read().select(*key), key[0], rows).distinct())
+        stored_keys = narrow_to(table.read().select(*key), key[0], rows).distinct()
+        rows = rows.join(stored_keys, list(key), "left_anti")
     table.append(rows, add_columns=True, batch=batch)
 
 
-def _partitions_holding(table: Table, values: DataFrame) -> list[Any]:
+def partitions_holding(table: Table, values: DataFrame) -> list[Any]:
     """The partitions with a row that equals some row of ``values`` in its columns."""
-    places = table.read().select(*dict.fromkeys([*values.columns, table.partition_by])).distinct()
-    found = with_keys(places, values.distinct()).select(table.partition_by).distinct()
-    return [row[0] for row in found.collect()]
+    value = F.struct(*values.columns).alias("value")
+    places = table.read().select(*values.columns, F.col(table.partition_by).alias("_partition")).distinct()
+    # Spark would move a semi join below the distinct, and then shuffle every stored row.
+    found = places.select(value, "_partition").join(values.distinct().select(value), "value")
+    return [row["_partition"] for row in found.select("_partition").distinct().collect()]
 
 
 def _stack(stored: DataFrame, rows: DataFrame) -> DataFrame:

@@ -32,12 +32,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_and_read(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but through Parquet.
+def write_and_read(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Like ``checkpoint``, but through Parquet, and optionally into another session.
 
     A checkpoint inherits the size estimate of its plan, which repeated self-joins blow up until
     planning stalls. Written files start again from their true size.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -10,7 +10,8 @@ from scorebook.plans.audits.controls import compare_batters
 from scorebook.plans.audits.feed import LOAD_DELAY_DAYS
 from scorebook.plans.reports.batting import season_counts
 from scorebook.sources.feed import game_day, with_game_day
-from scorebook.storage.merge import upsert
+from scorebook.storage.merge import replace_keys
+from scorebook.storage.scratch import write_and_read
 from scorebook.storage.table import Batch, Table
 from scorebook.streaming.runner import run_available
 from scorebook.warehouse import Warehouse
@@ -27,10 +28,17 @@ def raise_duplicate_alerts(warehouse: Warehouse, feed: DataFrame) -> None:
     increments, so writing a batch twice does no harm.
     """
     landings = [F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed")]
-    alerts = duplicate_keys(feed, PITCH_KEY, *landings).withColumn("first_landed_on", F.col("first_landed").cast("date"))
+    alerts = duplicate_keys(feed, PITCH_KEY, *landings)
+    alerts = alerts.withColumn("first_landed_on", F.col("first_landed").cast("date"))
     table = alert_table(warehouse)
     table.create(alerts.schema)
-    run_available(alerts, table, "duplicate_alerts", lambda changed, _: upsert(table, changed, PITCH_KEY), "update")
+
+    def store(changed: DataFrame, _: Batch) -> None:
+        # A stateful stream's own session has no adaptive execution, which the merge needs to split busy days.
+        changed = write_and_read(changed, warehouse.spark)
+        replace_keys(table, changed.select(*PITCH_KEY), changed)
+
+    run_available(alerts, table, "duplicate_alerts", store, "update")
 
 
 def monitor_landings(table: Table, feed: DataFrame) -> None:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.baseball import BATTER_METRICS, INJURY_COLUMNS, PITCH_COLUMNS
+from scorebook.baseball import BATTER_METRICS, INJURY_COLUMNS, PITCH_COLUMNS, PITCH_KEY
 from scorebook.plans.audits.controls import current_leaderboards
 from scorebook.plans.defaults import CURRENT_SEASON
 from scorebook.sources.dataset import read_table, read_whole_table
@@ -41,7 +41,7 @@ def stream_upsert_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the key audit on the live feed, and return an alert for each key that came more than once."""
     warehouse = Warehouse.scratch(spark)
-    replay(_feed(spark, data_dir), "feed_id", partial(monitors.raise_duplicate_alerts, warehouse))
+    replay(_arrivals(spark, data_dir), "feed_id", partial(monitors.raise_duplicate_alerts, warehouse))
     alerts = monitors.alert_table(warehouse)
     return alerts.read().drop(alerts.partition_by)
 
@@ -49,7 +49,7 @@ def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_landing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the feed by hour of landing: rows, late rows and rows with an incomplete key."""
     table = Warehouse.scratch(spark).table("landing_volume")
-    replay(_feed(spark, data_dir), "feed_id", partial(monitors.monitor_landings, table))
+    replay(_arrivals(spark, data_dir), "feed_id", partial(monitors.monitor_landings, table))
     return table.read()
 
 
@@ -59,7 +59,8 @@ def stream_batter_reconciliation(spark: SparkSession, data_dir: str, season: int
     counts = monitors.LiveBatterCounts(warehouse, season)
     leaderboards = current_leaderboards(warehouse, read_table(spark, data_dir, "leader_pages"))
     counts.start_from(read_table(spark, data_dir, "pitches"), leaderboards)
-    replay(_feed(spark, data_dir), "feed_id", counts.follow)
+    counted = ("feed_id", "game_date", "game_year", "game_type", "batter", "description", "events")
+    replay(read_table(spark, data_dir, "pitch_feed").select(*counted), "feed_id", counts.follow)
     actual = [F.col(f"{metric}_actual").alias(metric) for metric in BATTER_METRICS]
     return counts.table.read().select("player_id", *actual, "diff")
 
@@ -73,3 +74,7 @@ def stream_injury_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_whole_table(spark, data_dir, "pitch_feed")
+
+
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "pitch_feed").select("feed_id", "landed_at", "game_date", *PITCH_KEY)
