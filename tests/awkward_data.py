@@ -12,7 +12,9 @@ from random import Random
 from scorebook.baseball import GUEST_BATTER, PITCH_COLUMNS
 
 _PLAYERS = [GUEST_BATTER, GUEST_BATTER, -7, 0, 1, 2, 3, 4, 5, 2**40, None]
-_TEXTS = ["", " ", " padded ", 'a "quote", and more', "two\nlines", "old\r\nends\r", "back\\slash", "é", "é", "😀", "￮", "null", None]
+# Two forms of one letter, and two characters that UTF-8 and UTF-16 sort differently.
+_UNICODE = ["é", "e\u0301", "😀", "\uffee"]
+_TEXTS = ["", " ", " padded ", 'a "quote", and more', "two\nlines", "old\r\nends\r", "a\\b", "null", None, *_UNICODE]
 _ODD_NUMBERS = [0.0, -0.0, 999.9, 1e-7, float("nan"), float("inf"), float("-inf"), None]
 _STORED_DAYS = [
     date(2016, 5, 1),
@@ -27,8 +29,14 @@ _STORED_DAYS = [
 ]
 _FEED_DAYS = [date(2023, 7, 14), *(date(2024, 8, day) for day in (18, 19, 24, 31)), date(2024, 9, 1), date(2024, 9, 2)]
 # The last two are skipped and repeated by daylight saving time in North America.
-_LANDINGS = [datetime(2024, 8, 25), datetime(2024, 9, 2, 5, 59, 59, 999999), datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 30)]
-_VERSIONS = {day: f"{day}T05:00:00.5" for day in (date(2024, 8, 19), date(2024, 8, 26), date(2024, 8, 30), date(2024, 9, 2))}
+_LANDINGS = [
+    datetime(2024, 8, 25),
+    datetime(2024, 9, 2, 5, 59, 59, 999999),
+    datetime(2024, 3, 10, 2, 30),
+    datetime(2024, 11, 3, 1, 30),
+]
+_REPORT_DAYS = [date(2024, 8, 19), date(2024, 8, 26), date(2024, 8, 30), date(2024, 9, 2)]
+_VERSIONS = {day: f"{day}T05:00:00.5" for day in _REPORT_DAYS}
 _TEAMS = ["A", "a", "B"]
 
 
@@ -50,7 +58,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
             for team in [*_TEAMS, rng.choice(_TEAMS)]
         ],
         "total_pages": [_page(rng, _totals_html(rng)) for _ in range(30)],
-        "leader_pages": [_page(rng, _leaders_html(rng), season=rng.choice([2016, 2023, 2023, 2024, 2025])) for _ in range(90)],
+        "leader_pages": [
+            _page(rng, _leaders_html(rng), season=rng.choice([2016, 2023, 2023, 2024, 2025])) for _ in range(90)
+        ],
     }
 
 
@@ -68,14 +78,14 @@ def _pitch(rng: Random, day: date) -> dict:
         "game_year": rng.choice([day.year] * 5 + [2023, None]),
         "game_type": rng.choice(["R"] * 12 + ["r", "R ", "S", "W", "", None]),
         "batter": rng.choice(_PLAYERS),
-        "description": rng.choice(["hit_into_play", "hit_into_play", "Hit_Into_Play", "ball", "foul", "called_strike", None]),
+        "description": rng.choice(["hit_into_play"] * 2 + ["Hit_Into_Play", "ball", "foul", "called_strike", None]),
         "events": rng.choice(["single", "double", "triple", "home_run", "Single", "double_play", "", None, None]),
         "pitcher": rng.choice(_PLAYERS),
         "bat_team": rng.choice([*_TEAMS, "A ", None]),
         "inning": rng.choice([1, 1, 1, 9, None]),
         "balls": rng.choice([0, 0, 1, 4, None]),
         "strikes": rng.choice([0, 0, 1, 2, None]),
-        "pitch_type": rng.choice(["FF", "FF", "SL", "ff", "", "😀", "￮", None]),
+        "pitch_type": rng.choice(["FF", "FF", "SL", "ff", "", "😀", "\uffee", None]),
         "des": rng.choice(_TEXTS),
         **measurements,
     }
@@ -94,12 +104,14 @@ def _export(rng: Random) -> str | None:
     names += rng.choice([[]] * 8 + [["Pitcher_1"], ["des"]])
     rng.shuffle(names)
     text = io.StringIO()
-    writer = csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"]), quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+    line_end, quoting = rng.choice(["\n", "\r\n"]), rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    writer = csv.writer(text, lineterminator=line_end, quoting=quoting)
     writer.writerow([name.upper() if rng.random() < 0.1 else name for name in names])
     for _ in range(rng.randrange(8)):
         day = rng.choice([date(2018, 4, 1), date(2019, 4, 1), _STORED_DAYS[0]])
         record = {name: 1.5 if isinstance(value, float) else value for name, value in _pitch(rng, day).items()}
-        record["game_date"] = rng.choice([day, f"{day} 00:00:00", f"{day}T23:59:59.5"] * 3 + ["", "2018-02-30", "4/1/18"])
+        good_dates = [day, f"{day} 00:00:00", f"{day}T23:59:59.5"]
+        record["game_date"] = rng.choice(good_dates * 3 + ["", "2018-02-30", "4/1/18"])
         record["pitcher.1"] = rng.choice([7, "7.0", None] * 3 + ["7.5", "7th"])
         record["bat.speed"] = rng.choice([71.5, "-7e1", None] * 3 + ["fast"])
         fields = [record.get(name, "calm") for name in names]
@@ -129,12 +141,14 @@ def _tokens(rng: Random) -> list[dict]:
         for text in (f'"{version}"', rng.choice([version, None, '""', "Too busy"]))
         if day.day != 30 or rng.random() < 0.3
     ]
-    return [*announced, {"run_date": date(2019, 6, 1), "season": 2019}, {"run_date": date(2021, 6, 1), "loaddate": None}]
+    early_runs = [{"run_date": date(2019, 6, 1), "season": 2019}, {"run_date": date(2021, 6, 1), "loaddate": None}]
+    return announced + early_runs
 
 
 def _report(rng: Random, season: int, version: str, damaged: bool) -> str | None:
     if damaged and rng.random() < 0.2:
-        return rng.choice([None, "", "null", '{"season": 2020}', '[{"season": 2020}', "[{}] and more", "[{}, null]", "[[]]", "[1]"])
+        not_arrays = [None, "", "null", '{"season": 2020}', '[{"season": 2020}', "[{}] and more"]
+        return rng.choice([*not_arrays, "[{}, null]", "[[]]", "[1]"])
     dates = ["7/4/21", "07/04/21", "12/31/69", "1/1/68", "2/29/00", "", None] * 4
     dates += ["TBD", "2/30/21", "4/5/2021", " 7/4/21", "7/4/21\n", 7421, True] if damaged else []
     objects = []
@@ -167,9 +181,13 @@ def _page(rng: Random, html: str, **more: int) -> dict:
 
 def _totals_html(rng: Random) -> str:
     titles = rng.sample(["Year", "Pitches", "Pitches", "year", "Total Pitches"], k=rng.choice([4, 5]))
-    figures = {"Year": ["2015", "2023", "2,024", " <b>2024</b>", "Total"], "Pitches": ["7", "&nbsp;1,234 ", "--", "-1", "1,23", ""]}
+    figures = {
+        "Year": ["2015", "2023", "2,024", " <b>2024</b>", "Total"],
+        "Pitches": ["7", "&nbsp;1,234\u00a0", "--", "-1", "1,23", ""],
+    }
     rows = [titles] + [[rng.choice(figures.get(title, ["9"])) for title in titles] for _ in range(rng.randrange(6))]
-    table = "".join("<tr>" + "".join(f'<TD class="c">{cell}</TD>' for cell in row) + "</tr>\n" for row in [*rows, ["2024"]])
+    rows.append(["2024"])
+    table = "".join("<tr>" + "".join(f'<TD class="c">{cell}</TD>' for cell in row) + "</tr>\n" for row in rows)
     decoy = "<table><tr><th>Year</th><th>Pitches</th></tr><tr><td>2023</td><td>1</td></tr></table>"
     return f'<!-- {decoy} --><Table id="t"><thead>{table}</thead></Table>{decoy}'
 
@@ -178,7 +196,7 @@ def _leaders_html(rng: Random) -> str:
     entries = []
     for _ in range(rng.randrange(6)):
         fields = {
-            "player_name": rng.choice(["Doe, J.", "x];y", "😀", "￮", "line break", None]),
+            "player_name": rng.choice(["Doe, J.", "x];y", "😀", "\uffee", "line\u2028break", None]),
             "b_hit_into_play": rng.choice([0, 3, "3", 2.5, None]),
             "hit": rng.choice([0, 1, "1.0", None] * 9 + ["many", True]),
             "Sprint.Speed": rng.choice(["27.5", -1e-3, None]),

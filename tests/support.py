@@ -1,21 +1,30 @@
 """Builders for small inputs, and comparisons of results."""
 
+import json
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from scorebook.baseball import PITCH_KEY
 from scorebook.plain_sql import plain_sql
 from scorebook.session import build_session
-from scorebook.sources.dataset import COLUMNS, table_path
+from scorebook.sources.dataset import COLUMNS, schema_of, table_path
+from scorebook.storage.files import Files
+from scorebook.storage.table import Table
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -24,7 +33,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_PITCH = {"game_pk": 1, "at_bat_number": 1, "pitch_number": 1, "game_year": 2024, "game_type": "R", "batter": 10, "pitcher": 20}
+_PITCH = {**dict.fromkeys(PITCH_KEY, 1), "game_year": 2024, "game_type": "R", "batter": 10, "pitcher": 20}
 _MORNING = datetime(2024, 9, 2, 6)
 # The values of a built row unless a test gives others. The first column, if it is an id, counts from 1.
 _DEFAULTS = {
@@ -64,8 +73,14 @@ def arrow_rows(table: str, rows: Iterable[Mapping[str, Any]]) -> pa.Table:
 
 def build(spark: SparkSession, table: str, *rows: Mapping[str, Any]) -> DataFrame:
     """Rows of one of the known tables, of which a test states only the values that matter to it."""
-    stated = ", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items())
-    return spark.createDataFrame(arrow_rows(table, rows), stated)
+    return spark.createDataFrame(arrow_rows(table, rows), schema_of(COLUMNS[table]))
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """Tuples as a DataFrame. Going through Arrow spares every later action a start of Python workers."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
 def write_folder(folder: Path, **tables: Iterable[Mapping[str, Any]]) -> str:
@@ -81,6 +96,31 @@ def values(rows: DataFrame, *columns: str) -> list[Any]:
     return [row[0] if len(row) == 1 else row for row in collected]
 
 
+def stop_before_commit(table: Table) -> AbstractContextManager[None]:
+    """Expect the block to write to a table, and crash it when the files are written but not yet committed."""
+    return _stop_at_commit(table, is_committed=False)
+
+
+def stop_after_commit(table: Table) -> AbstractContextManager[None]:
+    """Expect the block to write to a table, and crash it right after that write has become visible."""
+    return _stop_at_commit(table, is_committed=True)
+
+
+@contextmanager
+def _stop_at_commit(table: Table, is_committed: bool) -> Iterator[None]:
+    create_text = Files.create_text
+
+    def crashing(files: Files, path: str, text: str) -> None:
+        is_target = path.startswith(f"{table.path}/") and json.loads(text)["folders"]
+        if is_committed or not is_target:
+            create_text(files, path, text)
+        if is_target:
+            raise OSError("staged crash")
+
+    with patch.object(Files, "create_text", crashing), pytest.raises(Exception, match="staged crash"):
+        yield
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in COLUMNS:
@@ -89,13 +129,18 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    assert_same_table(result.toArrow(), duckdb_over(data_dir).sql(plain_sql(name)).to_arrow_table())
+    with duckdb_over(data_dir) as connection:
+        assert_same_table(result.toArrow(), connection.sql(plain_sql(name)).to_arrow_table())
+
+
+def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
+    assert_same_table(actual.toArrow(), expected.toArrow())
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names and types, and the same rows in any order, with doubles equal to 12 digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    actual_rows, expected_rows = row_counts(actual), row_counts(expected)
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    actual_rows, expected_rows = _row_counts(actual), _row_counts(expected)
     surplus = sorted((actual_rows - expected_rows).elements(), key=_sort_key)
     lacking = sorted((expected_rows - actual_rows).elements(), key=_sort_key)
     assert len(surplus) == len(lacking), f"unexpected rows {surplus[:3]}, missing rows {lacking[:3]}"
@@ -103,7 +148,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_is_close, found, wanted)), f"{found} instead of {wanted}"
 
 
-def row_counts(table: pa.Table) -> Counter:
+def _row_counts(table: pa.Table) -> Counter:
     columns = [["NaN" if value != value else value for value in column.to_pylist()] for column in table.columns]
     return Counter(zip(*columns))
 
