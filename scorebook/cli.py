@@ -17,7 +17,7 @@ from scorebook.plans.loading import days, exports, repairs
 from scorebook.plans.reports.pitches import game_dates
 from scorebook.plans.reports.statements import run_statement
 from scorebook.session import build_session
-from scorebook.sources.dataset import COLUMNS, read_table, read_whole_table, schema_of
+from scorebook.sources.dataset import COLUMNS, read_feed, read_table, schema_of
 from scorebook.streaming.ingest import append_new_keys
 from scorebook.streaming.runner import landed_stream
 from scorebook.warehouse import Warehouse
@@ -97,13 +97,13 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> bool:
 @_command("load-day", "--warehouse", "--data", "--day")
 def _load_day(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append one day of the feed to the pitch table, even if the day is stored already."""
-    days.load_day(Warehouse(spark, args.warehouse).pitches, _feed(spark, args), args.day)
+    days.load_day(Warehouse(spark, args.warehouse).pitches, read_feed(spark, args.data), args.day)
 
 
 @_command("backfill", "--warehouse", "--data", "--run-date")
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every past day that the feed has and the pitch table lacks."""
-    days.backfill_days(Warehouse(spark, args.warehouse).pitches, _feed(spark, args), args.run_date)
+    days.backfill_days(Warehouse(spark, args.warehouse).pitches, read_feed(spark, args.data), args.run_date)
 
 
 @_command("backfill-exports", "--warehouse", "--data", "--add-columns")
@@ -116,13 +116,13 @@ def _backfill_exports(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command("reload", "--warehouse", "--data", "--first-day", "--last-day")
 def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a range of stored days with the feed's latest editions."""
-    days.reload_days(Warehouse(spark, args.warehouse), _feed(spark, args), args.first_day, args.last_day)
+    days.reload_days(Warehouse(spark, args.warehouse), read_feed(spark, args.data), args.first_day, args.last_day)
 
 
 @_command("merge-feed", "--warehouse", "--data")
 def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the feed's late and corrected pitches into the pitch table."""
-    repairs.merge_corrections(Warehouse(spark, args.warehouse), _feed(spark, args))
+    repairs.merge_corrections(Warehouse(spark, args.warehouse), read_feed(spark, args.data))
 
 
 @_command("follow-feed", "--warehouse", "--landing")
@@ -180,10 +180,6 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.data), args.output)
 
 
-def _feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_whole_table(spark, args.data, "pitch_feed")
-
-
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

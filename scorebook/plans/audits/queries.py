@@ -10,7 +10,7 @@ from scorebook.operators.profile import profile_columns
 from scorebook.plans.audits import controls, feed, gate, integrity, pages
 from scorebook.plans.defaults import CURRENT_SEASON, LAST_FULL_SEASON
 from scorebook.sources.control_pages import latest_fetches, leaderboard_values, parse_leader_pages, parse_total_pages
-from scorebook.sources.dataset import read_for_parsing, read_table, table_path
+from scorebook.sources.dataset import read_for_parsing, read_table, read_whole_table
 from scorebook.warehouse import Warehouse
 
 
@@ -22,7 +22,7 @@ def quality_gate(spark: SparkSession, data_dir: str, season: int = LAST_FULL_SEA
 
 def duplicate_audit(spark: SparkSession, data_dir: str, keys: Mapping[str, Sequence[str]] = TABLE_KEYS) -> DataFrame:
     """Count the duplicated keys of every table in ``keys``, which may name any table of the folder."""
-    return count_duplicate_keys({name: spark.read.parquet(table_path(data_dir, name)) for name in keys}, keys)
+    return count_duplicate_keys({name: read_whole_table(spark, data_dir, name) for name in keys}, keys)
 
 
 def duplicate_pitch_keys(spark: SparkSession, data_dir: str) -> DataFrame:

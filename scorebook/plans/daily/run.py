@@ -10,7 +10,7 @@ from scorebook.baseball import INJURY_COLUMNS, PITCH_COLUMNS
 from scorebook.plans.audits.gate import run_gate
 from scorebook.plans.injuries.refresh import refresh
 from scorebook.plans.loading.days import is_day_loaded, load_day
-from scorebook.sources.dataset import read_for_parsing, read_table, read_whole_table, schema_of
+from scorebook.sources.dataset import read_feed, read_for_parsing, read_table, schema_of
 from scorebook.warehouse import Warehouse
 
 
@@ -27,7 +27,7 @@ class Landed:
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "Landed":
         return cls(
-            feed=read_whole_table(spark, data_dir, "pitch_feed"),
+            feed=read_feed(spark, data_dir),
             injury_tokens=read_table(spark, data_dir, "injury_tokens"),
             injury_payloads=read_for_parsing(spark, data_dir, "injury_payloads"),
             total_pages=read_table(spark, data_dir, "total_pages"),

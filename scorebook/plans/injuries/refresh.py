@@ -52,7 +52,7 @@ def refresh(warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame, run_da
     """Replace the injury table, all or nothing. Returns the problems that kept the old rows, if any."""
     snapshot = read_snapshot(warehouse, tokens, payloads, run_date)
     if not snapshot.problems:
-        warehouse.injuries.overwrite(injury_rows(snapshot.records))
+        warehouse.injuries.overwrite(_table_rows(snapshot.records))
     return snapshot.problems
 
 
@@ -63,7 +63,7 @@ def refresh_with_quarantine(warehouse: Warehouse, tokens: DataFrame, payloads: D
     run_together(
         warehouse.spark,
         lambda: insert_new_keys(warehouse.quarantine("injury_records"), damaged, ["payload_id"]),
-        lambda: warehouse.injuries.overwrite(injury_rows(records)),
+        lambda: warehouse.injuries.overwrite(_table_rows(records)),
     )
     outcome = F.col("outcome")
     return records.groupBy("payload_id", F.col("report_season").alias("season")).agg(
@@ -84,7 +84,7 @@ def merge_changes(warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame,
     snapshot = read_snapshot(warehouse, tokens, payloads, run_date)
     fresh = stored
     if not snapshot.problems:
-        fresh = align_to_schema(injury_rows(snapshot.records), stored.schema, add_columns=True).to(stored.schema)
+        fresh = align_to_schema(_table_rows(snapshot.records), stored.schema, add_columns=True).to(stored.schema)
     differences = changed_keys(stored.drop("loaddate"), fresh.drop("loaddate"), INJURY_KEY)
     changes = warehouse.publish("injury_changes", differences)
     keys = changes.select(*INJURY_KEY)
@@ -92,6 +92,6 @@ def merge_changes(warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame,
     return changes
 
 
-def injury_rows(records: DataFrame, *kept: str) -> DataFrame:
+def _table_rows(records: DataFrame) -> DataFrame:
     """The loadable records as table rows, with a column for each further field of the source."""
-    return promote_fields(records.where(is_loaded()).select(*kept, *INJURY_COLUMNS, "other_fields"), "other_fields")
+    return promote_fields(records.where(is_loaded()).select(*INJURY_COLUMNS, "other_fields"), "other_fields")

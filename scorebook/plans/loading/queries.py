@@ -12,7 +12,7 @@ from scorebook.plans.defaults import RUN_DATE
 from scorebook.plans.loading import days, deliveries, exports, repairs
 from scorebook.plans.reports.pitches import count_by_year
 from scorebook.session import run_together
-from scorebook.sources.dataset import read_for_parsing, read_table, read_whole_table
+from scorebook.sources.dataset import read_feed, read_for_parsing, read_table
 from scorebook.sources.exports import EXPORT_COLUMNS, export_columns, judge_exports
 from scorebook.sources.feed import FILE_OPTIONS, land_by_day, read_landed_day, with_game_day
 from scorebook.storage.scratch import scratch_folder
@@ -26,7 +26,7 @@ _LAST_TWO_WEEKS = (RUN_DATE - timedelta(days=14), RUN_DATE - timedelta(days=2))
 def load_pitch_day(spark: SparkSession, data_dir: str, day: date = _YESTERDAY) -> DataFrame:
     """Append one day of the feed to the pitch table, and return that day as stored."""
     pitches = Warehouse.scratch(spark).with_pitches(data_dir).pitches
-    days.load_day(pitches, read_whole_table(spark, data_dir, "pitch_feed"), day)
+    days.load_day(pitches, read_feed(spark, data_dir), day)
     return pitches.read([day]).select(*PITCH_COLUMNS)
 
 
@@ -34,7 +34,7 @@ def backfill_missing_days(spark: SparkSession, data_dir: str, run_date: date = R
     """Load every past day that the feed has and the table lacks; count each day before and after."""
     pitches = Warehouse.scratch(spark).with_pitches(data_dir).pitches
     before = pitches.read().groupBy("game_date").agg(F.count("*").alias("rows_before"))
-    days.backfill_days(pitches, read_whole_table(spark, data_dir, "pitch_feed"), run_date)
+    days.backfill_days(pitches, read_feed(spark, data_dir), run_date)
     totals = [F.count("*").alias("rows_after"), F.count_distinct("game_pk").alias("games")]
     after = pitches.read().groupBy("game_date").agg(*totals)
     return before.join(after, "game_date", "right").fillna(0, subset=["rows_before"])
@@ -43,7 +43,7 @@ def backfill_missing_days(spark: SparkSession, data_dir: str, run_date: date = R
 def reload_pitch_days(spark: SparkSession, data_dir: str, period: tuple[date, date] = _LAST_TWO_WEEKS) -> DataFrame:
     """Replace a range of badly loaded days with the feed's latest data, and return the whole table."""
     warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
-    days.reload_days(warehouse, read_whole_table(spark, data_dir, "pitch_feed"), *period)
+    days.reload_days(warehouse, read_feed(spark, data_dir), *period)
     return warehouse.pitches.read().select(*PITCH_COLUMNS)
 
 
@@ -51,7 +51,7 @@ def reload_impact(spark: SparkSession, data_dir: str, period: tuple[date, date]
     """Reload a range of days and show what each gained and lost, to decide whether to keep or undo it."""
     warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
     before = warehouse.pitches.version
-    days.reload_days(warehouse, read_whole_table(spark, data_dir, "pitch_feed"), *period)
+    days.reload_days(warehouse, read_feed(spark, data_dir), *period)
     return days.changes_by_day(warehouse.pitches, before)
 
 
@@ -75,7 +75,7 @@ def read_feed_folders(spark: SparkSession, data_dir: str, day: date = date(2024,
 
 def publish_audited_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed's clean deliveries, hold back the others, and return the verdict on each."""
-    return deliveries.publish_deliveries(Warehouse.scratch(spark), read_whole_table(spark, data_dir, "pitch_feed"))
+    return deliveries.publish_deliveries(Warehouse.scratch(spark), read_feed(spark, data_dir))
 
 
 def pitch_file_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def backfill_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_pitch_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late and corrected pitches from the feed into the table by key, and return the table."""
     warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
-    repairs.merge_corrections(warehouse, read_whole_table(spark, data_dir, "pitch_feed"))
+    repairs.merge_corrections(warehouse, read_feed(spark, data_dir))
     return warehouse.pitches.read().select(*PITCH_COLUMNS)
 
 
@@ -127,7 +127,7 @@ def repair_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     totals, _ = run_together(
         spark,
         lambda: controls.current_totals(warehouse, read_table(spark, data_dir, "total_pages")),
-        lambda: repairs.merge_and_deduplicate(warehouse, read_whole_table(spark, data_dir, "pitch_feed")),
+        lambda: repairs.merge_and_deduplicate(warehouse, read_feed(spark, data_dir)),
     )
     after = count_by_year(warehouse.pitches.read()).toDF("year", "count_after")
     return (

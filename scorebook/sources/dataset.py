@@ -59,8 +59,13 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All columns that a table's files have: the stated ones with their stated types, and any others."""
-    path = table_path(data_dir, name)
-    stated = {field.name: field for field in schema_of(COLUMNS[name])}
+    """Any table with all of its columns, stated or not."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed with its stated types, and with whatever further columns any delivery has brought."""
+    path = table_path(data_dir, "pitch_feed")
+    stated = {field.name: field for field in schema_of(COLUMNS["pitch_feed"])}
     found = spark.read.option("mergeSchema", True).parquet(path).schema
     return spark.read.schema(StructType([stated.get(field.name, field) for field in found])).parquet(path)

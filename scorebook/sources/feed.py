@@ -24,6 +24,7 @@ FILE_OPTIONS = {
         "enforceSchema": "false",
         "multiLine": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "mode": "FAILFAST",

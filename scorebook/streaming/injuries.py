@@ -4,61 +4,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.baseball import INJURY_COLUMNS
-from scorebook.operators.keys import latest_per_key
-from scorebook.plans.injuries.refresh import injury_rows
+from scorebook.operators.schema import promote_fields
 from scorebook.session import run_together
 from scorebook.sources.dataset import schema_of
-from scorebook.sources.injury_reports import announced_payloads, injury_records
-from scorebook.storage.merge import replace_keys
+from scorebook.sources.injury_reports import announced_payloads, injury_records, is_damaged
 from scorebook.storage.scratch import checkpoint
 from scorebook.storage.table import Batch
 from scorebook.streaming.runner import run_available
 from scorebook.warehouse import Warehouse
 
-_REPORT = {"report_season": "bigint", "team": "string"}
-_EDITION = {"version": "string", "payload_id": "bigint"}
-_PROVENANCE = {"payload_id": "bigint", **_REPORT, "shard": "string"}
+_PROVENANCE = {
+    "payload_id": "bigint",
+    "report_season": "bigint",
+    "team": "string",
+    "version": "string",
+    "shard": "string",
+}
 
 
 class LiveInjuries:
     """The newest sound, announced report of each team and season.
 
-    A batch rewrites only the shards of the teams that it changes. More ``shards_per_season`` make
-    small batches cheaper and large ones slower; the number may change between runs.
+    A batch rewrites only the shards of its own teams and seasons. More ``shards_per_season`` make
+    small batches cheaper and large ones slower; a table must keep the number that it began with.
     """
 
     def __init__(self, warehouse: Warehouse, tokens: DataFrame, shards_per_season: int = 4):
-        self.table = warehouse.table("live_injuries", partition_by="shard")
-        self.table.create(schema_of({**_PROVENANCE, **INJURY_COLUMNS}))
-        # An empty report leaves no row to tell its version, so the versions have a table of their own.
-        self._versions = warehouse.table("live_injury_versions")
-        self._versions.create(schema_of({**_REPORT, **_EDITION}))
+        self._table = warehouse.table("live_injuries", partition_by="shard")
+        self._table.create(schema_of({**_PROVENANCE, **INJURY_COLUMNS}))
         self._quarantine = warehouse.quarantine("injury_payloads")
         self._tokens = tokens
-        self._shards_per_season = shards_per_season
+        self._shard = F.concat_ws("-", "report_season", F.pmod(F.xxhash64("team"), shards_per_season))
+
+    def read(self) -> DataFrame:
+        """The current injuries. Rows without a season are stored only so that an empty report has a version."""
+        return self._table.read().where(F.col("season").isNotNull())
 
     def follow(self, payloads: DataFrame) -> None:
-        run_available(payloads, self.table, "live_injuries", self._apply)
+        run_available(announced_payloads(payloads, self._tokens), self._table, "live_injuries", self._apply)
 
-    def _apply(self, landed: DataFrame, batch: Batch) -> None:
-        payloads = announced_payloads(landed, self._tokens)
-        records = checkpoint(injury_records(payloads))
-        reports = records.groupBy(*_REPORT, *_EDITION).agg(F.min("reason").alias("reason"))
-        damaged = payloads.join(reports.select("payload_id", "reason").dropna(), "payload_id")
+    def _apply(self, payloads: DataFrame, batch: Batch) -> None:
+        records = checkpoint(injury_records(payloads).withColumn("shard", self._shard))
+        damaged = records.where(is_damaged()).groupBy("payload_id").agg(F.min("reason").alias("reason"))
         run_together(
-            self.table.spark,
-            lambda: self._quarantine.append(damaged, batch=batch),
-            lambda: self._take_newer(reports.where(F.col("reason").isNull()).drop("reason"), records, batch),
+            self._table.spark,
+            lambda: self._quarantine.append(payloads.join(damaged, "payload_id"), batch=batch),
+            lambda: self._keep_newest(records, damaged, batch),
         )
 
-    def _take_newer(self, sound_reports: DataFrame, records: DataFrame, batch: Batch) -> None:
-        known = self._versions.read().withColumn("is_new", F.lit(False))
-        candidates = known.unionByName(sound_reports.withColumn("is_new", F.lit(True)))
-        newest = checkpoint(latest_per_key(candidates, list(_REPORT), list(_EDITION)))
-        winners = newest.where("is_new")
-        shard = F.concat_ws("-", "report_season", F.pmod(F.xxhash64("team"), self._shards_per_season))
-        rows = injury_rows(records.withColumn("shard", shard), *_PROVENANCE)
-        rows = rows.join(winners.select("payload_id"), "payload_id", "left_semi")
-        # The rows go first: after a stop in between, the old versions pick the same winners again.
-        replace_keys(self.table, winners.select(*_REPORT), rows, batch, locate_by=list(_REPORT))
-        self._versions.overwrite(newest.drop("is_new"), batch)
+    def _keep_newest(self, records: DataFrame, damaged: DataFrame, batch: Batch) -> None:
+        shards = [row["shard"] for row in records.select("shard").distinct().collect()]
+        rows = promote_fields(records.select(*_PROVENANCE, *INJURY_COLUMNS, "other_fields"), "other_fields")
+        sound = rows.join(damaged, "payload_id", "left_anti")
+        candidates = self._table.read(shards).unionByName(sound, allowMissingColumns=True)
+        newest = F.max(F.struct("version", "payload_id"))["payload_id"]
+        winners = candidates.groupBy("report_season", "team").agg(newest.alias("payload_id"))
+        current = candidates.join(winners, "payload_id", "left_semi")
+        self._table.rewrite_partitions(shards, current, add_columns=True, batch=batch)

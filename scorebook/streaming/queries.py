@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.baseball import BATTER_METRICS, INJURY_COLUMNS, PITCH_COLUMNS, PITCH_KEY
 from scorebook.plans.audits.controls import current_leaderboards
 from scorebook.plans.defaults import CURRENT_SEASON
-from scorebook.sources.dataset import read_table, read_whole_table
+from scorebook.sources.dataset import read_feed, read_table
 from scorebook.streaming import ingest, monitors
 from scorebook.streaming.injuries import LiveInjuries
 from scorebook.streaming.runner import replay
@@ -18,7 +18,7 @@ from scorebook.warehouse import Warehouse
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed incrementally, storing every landed row exactly once, and return the table."""
     table = Warehouse.scratch(spark).table("landed_pitches", partition_by="game_date")
-    replay(_feed(spark, data_dir), "feed_id", partial(ingest.append_all, table))
+    replay(read_feed(spark, data_dir), "feed_id", partial(ingest.append_all, table))
     return table.read().select("feed_id", *PITCH_COLUMNS)
 
 
@@ -26,7 +26,8 @@ def stream_ingest_once_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the pitch table, inserting only new keys, and return the inserted rows."""
     warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
     table, start = warehouse.pitches, warehouse.pitches.version
-    replay(_feed(spark, data_dir), "feed_id", partial(ingest.append_new_keys, table, warehouse.quarantine("feed_rows")))
+    job = partial(ingest.append_new_keys, table, warehouse.quarantine("feed_rows"))
+    replay(read_feed(spark, data_dir), "feed_id", job)
     return table.read_written_after(start).select(*PITCH_COLUMNS)
 
 
@@ -34,7 +35,7 @@ def stream_upsert_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each pitch's latest edition as corrections stream in, and return it."""
     warehouse = Warehouse.scratch(spark)
     table, quarantine = warehouse.table("latest_pitches", partition_by="game_date"), warehouse.quarantine("feed_rows")
-    replay(_feed(spark, data_dir), "feed_id", partial(ingest.keep_latest_editions, table, quarantine))
+    replay(read_feed(spark, data_dir), "feed_id", partial(ingest.keep_latest_editions, table, quarantine))
     return table.read().select("feed_id", "landed_at", *PITCH_COLUMNS)
 
 
@@ -69,11 +70,7 @@ def stream_injury_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each team's season of injuries as soon as a newer report lands, and return the table."""
     injuries = LiveInjuries(Warehouse.scratch(spark), read_table(spark, data_dir, "injury_tokens"))
     replay(read_table(spark, data_dir, "injury_payloads"), "payload_id", injuries.follow)
-    return injuries.table.read().select("payload_id", *INJURY_COLUMNS)
-
-
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_whole_table(spark, data_dir, "pitch_feed")
+    return injuries.read().select("payload_id", *INJURY_COLUMNS)
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

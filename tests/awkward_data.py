@@ -14,7 +14,8 @@ from scorebook.baseball import GUEST_BATTER, PITCH_COLUMNS
 _PLAYERS = [GUEST_BATTER, GUEST_BATTER, -7, 0, 1, 2, 3, 4, 5, 2**40, None]
 # Two forms of one letter, and two characters that UTF-8 and UTF-16 sort differently.
 _UNICODE = ["é", "e\u0301", "😀", "\uffee"]
-_TEXTS = ["", " ", " padded ", 'a "quote", and more', "two\nlines", "old\r\nends\r", "a\\b", "null", None, *_UNICODE]
+_CSV_TRAPS = ['a "quote", and more', '"', '""', "two\nlines", "old\r\nends\r", "\\", '\\"', "nul\0", "\t", "#"]
+_TEXTS = ["", " ", " padded ", "null", None, *_CSV_TRAPS, *_UNICODE]
 _ODD_NUMBERS = [0.0, -0.0, 999.9, 1e-7, float("nan"), float("inf"), float("-inf"), None]
 _STORED_DAYS = [
     date(2016, 5, 1),

@@ -1,7 +1,5 @@
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
-
 from scorebook.operators.joins import BROADCAST_LIMIT_SETTING
 from scorebook.session import default_settings
 from scorebook.warehouse import Warehouse

@@ -131,7 +131,7 @@ def test_export_backfill_widens_the_table_only_when_asked(spark, warehouse):
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
 def test_only_the_wanted_days_files_are_read(spark, tmp_path, file_format):
-    feed = build(spark, "pitch_feed", {"des": ' "x",\r\n\\ '}, {"game_date": datetime(2024, 9, 2)})
+    feed = build(spark, "pitch_feed", {"des": ' "x",\r\n\\\0 '}, {"game_date": datetime(2024, 9, 2)})
     folder = str(tmp_path / "landing")
     land_by_day(feed, folder, file_format)
     landed = read_landed_day(spark, folder, file_format, DAY, feed.schema)

@@ -15,6 +15,7 @@ from scorebook.plans.models.hit_probability import score_batted_balls
 from scorebook.plans.models.injury_duration import predict_days_out
 from scorebook.plans.models.injury_risk import FEATURES, describe_outings
 from scorebook.plans.models.pitch_type import classify_pitches
+from scorebook.plans.reports.queries import opponent_adjusted_rates
 from scorebook.sources.dataset import read_table
 from tests.support import assert_same_rows, build, sample_folder, values
 
@@ -126,3 +127,13 @@ def test_a_shifted_tracker_is_flagged_but_not_a_tired_pitcher(spark):
 )
 def test_models_cope_with_odd_and_missing_data(request, spark, folder, model, is_sound):
     assert model(spark, request.getfixturevalue(folder)).where(f"({is_sound}) IS NOT TRUE").isEmpty()
+
+
+def test_adjusted_rates_solve_their_equations(spark, sample_dir, pitches):
+    results = pitches.where("game_type = 'R'").select("batter", "pitcher", is_hit().alias("hit")).dropna().toPandas()
+    mean = results.hit.mean()
+    rates = opponent_adjusted_rates(spark, sample_dir).toPandas()
+    effects = rates.set_index(["role", "player_id"]).adjusted_rate - mean
+    for role, opponent in (("batter", "pitcher"), ("pitcher", "batter")):
+        surplus = (results.hit - mean - results[opponent].map(effects[opponent])).groupby(results[role])
+        assert effects[role].to_dict() == pytest.approx((surplus.sum() / (surplus.size() + 100)).to_dict(), abs=1e-9)

@@ -9,6 +9,7 @@ from scorebook.baseball import INJURY_COLUMNS, PITCH_KEY, has_complete_key
 from scorebook.plans.audits.controls import current_leaderboards
 from scorebook.sources.dataset import read_table
 from scorebook.sources.feed import as_pitches
+from scorebook.storage.table import Table
 from scorebook.streaming import ingest, monitors, queries
 from scorebook.streaming.injuries import LiveInjuries
 from scorebook.streaming.runner import landed_stream
@@ -35,7 +36,7 @@ def run_with_stops(spark, warehouse, tmp_path):
         job(Warehouse(spark, warehouse.root))(stream)
         table = Warehouse(spark, warehouse.root).table(table_name)
         job(Warehouse(spark, warehouse.root))(stream)
-        assert table.versions()[-1] == table.version, "a run without new files must not write"
+        assert Table(spark, table.path).version == table.version, "a run without new files must not write"
         return table
 
     return run
@@ -100,7 +101,8 @@ def test_replayed_batches_do_not_count_batters_twice(spark, run_with_stops, ware
 def test_older_and_damaged_reports_replace_nothing(spark, run_with_stops, warehouse, awkward_dir):
     tokens, payloads = (read_table(spark, awkward_dir, name) for name in ("injury_tokens", "injury_payloads"))
     payloads = payloads.withColumn("landed_at", F.col("loaddate").cast("timestamp_ntz"))
-    table = run_with_stops(payloads, "live_injuries", lambda house: LiveInjuries(house, tokens).follow)
-    assert_matches_sql(table.read().select("payload_id", *INJURY_COLUMNS), "stream_injury_snapshot", awkward_dir)
+    run_with_stops(payloads, "live_injuries", lambda house: LiveInjuries(house, tokens).follow)
+    injuries = LiveInjuries(Warehouse(spark, warehouse.root), tokens).read()
+    assert_matches_sql(injuries.select("payload_id", *INJURY_COLUMNS), "stream_injury_snapshot", awkward_dir)
     held = values(quarantined(warehouse, "injury_payloads"), "payload_id")
     assert held and len(held) == len(set(held))
