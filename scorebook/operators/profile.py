@@ -82,8 +82,10 @@ def _middle_values(values: DataFrame, key: Sequence[str], extents: DataFrame) ->
         targets = checkpoint(
             values.join(broadcast_if_small(wide), list(key))
             .where("value BETWEEN low AND high")
-            .groupBy(*target, _band().alias("band"))
+            # Grouping by the bare key would reuse the join's partitions, and then Spark won't split a hot one.
+            .groupBy(F.struct(*target).alias("target"), _band().alias("band"))
             .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+            .select("target.*", "band", "size", "low", "high")
             .withColumn("rank", F.col("rank") - below)
             .where("rank BETWEEN 1 AND size")
         )

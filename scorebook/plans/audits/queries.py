@@ -15,127 +15,199 @@ from scorebook.warehouse import Warehouse
 
 
 def quality_gate(spark: SparkSession, data_dir: str, season: int = LAST_FULL_SEASON) -> DataFrame:
-    """Run the key, year and batter audits, and give a verdict for each with a tally of all."""
+    """The verdicts of the key, year and batter audits, with a tally.
+
+    One row per check, also when it fails. Each check's detail rows are stored as a report.
+    """
     tables = [read_table(spark, data_dir, name) for name in ("pitches", "injuries", "total_pages", "leader_pages")]
     return gate.run_gate(Warehouse.scratch(spark), *tables, season)
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str, keys: Mapping[str, Sequence[str]] = TABLE_KEYS) -> DataFrame:
-    """Count the duplicated keys of every table in ``keys``, which may name any table of the folder."""
+    """How many keys occur more than once in each table.
+
+    One row per entry of ``keys``, which may name any table of the folder.
+    """
     return count_duplicate_keys({name: read_whole_table(spark, data_dir, name) for name in keys}, keys)
 
 
 def duplicate_pitch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the duplicated pitch keys, telling plain repeats from conflicting rows."""
+    """The pitch keys that fail the duplicate audit, with their number of copies and of distinct rows.
+
+    Plain repeats can simply be dropped; keys with several variants need the source to settle them.
+    """
     return integrity.duplicated_pitches(read_table(spark, data_dir, "pitches"))
 
 
 def duplicate_injury_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the duplicated injury keys and the columns on which their rows disagree."""
+    """The injury keys that fail the duplicate audit, and the columns in which their rows conflict.
+
+    Null is a key value like any other, so undated injuries can be duplicates too.
+    """
     return conflicting_columns(read_table(spark, data_dir, "injuries"), INJURY_KEY)
 
 
 def day_load_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell days loaded twice from resent games and stray repeats, to choose between reload and repair."""
+    """For each day, whether its duplicates come from a double load, resent games or stray rows.
+
+    The first two call for a reload, the last for a repair.
+    """
     return integrity.repeats_by_day(read_table(spark, data_dir, "pitches"))
 
 
 def unfinished_plate_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find plate appearances whose deciding pitch was lost, and with it possibly a batter's hit."""
+    """Plate appearances that have pitches but no result.
+
+    Their deciding pitch was lost, and with it perhaps a hit that the leaderboards count.
+    """
     return integrity.unfinished_appearances(read_table(spark, data_dir, "pitches"))
 
 
 def ball_strike_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pitches whose count of balls and strikes is impossible or doesn't follow from the pitch before."""
+    """Pitches whose balls and strikes can't be, or don't follow from the pitch before.
+
+    One row per faulty pitch, with the count that was expected.
+    """
     return integrity.wrong_counts(read_table(spark, data_dir, "pitches"))
 
 
 def injury_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check, per season, the injury rows for missing key parts, placeholder dates and returns out of order."""
+    """Injury rows with missing key parts, padded text or implausible dates, counted per season.
+
+    One row per season and rule. Such rows distort spells and durations without failing any key audit.
+    """
     return integrity.broken_injury_rules(read_table(spark, data_dir, "injuries"))
 
 
 def pitch_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate lost pitches and plate appearances from holes in their numbering."""
+    """The holes in the numbering of plate appearances and pitches.
+
+    A yearly total says only that rows are missing; each row here says which ones.
+    """
     return integrity.numbering_gaps(read_table(spark, data_dir, "pitches"))
 
 
 def pitch_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check, per loaded day, the row-level rules that the counts rely on."""
+    """Pitch rows that would slip through a count or land in the wrong one, counted per day.
+
+    One row per day and rule, such as a season that contradicts the date.
+    """
     return integrity.broken_pitch_rules(read_table(spark, data_dir, "pitches"))
 
 
 def pitch_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every pitch column by year, to reveal tracking outages and upstream changes."""
+    """Nulls and distinct values of each pitch column, year by year.
+
+    A jump from one year to the next points to a tracker outage or a change at the source.
+    """
     return profile_columns(read_table(spark, data_dir, "pitches").withColumn("year", calendar_year()), ["year"])
 
 
 def extract_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the first HTML table of each current totals page into typed rows."""
+    """The publisher's pitches per team and year, read from its latest pages.
+
+    One row per line of figures. Pages that can't be read are stored as a report and logged.
+    """
     return controls.current_totals(Warehouse.scratch(spark), read_table(spark, data_dir, "total_pages"))
 
 
 def extract_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the JSON array in each current leaderboard page's script into typed rows."""
+    """The publisher's batter counts, read from its latest leaderboard pages.
+
+    One row per entry. Pages that can't be read are stored as a report and logged.
+    """
     return controls.current_leaderboards(Warehouse.scratch(spark), read_table(spark, data_dir, "leader_pages"))
 
 
 def leaderboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every metric on the current leaderboards as a number, whatever its name."""
+    """All numbers on the latest leaderboards, in long form.
+
+    One row per entry and field, so a metric that the publisher introduces needs no change here.
+    """
     return leaderboard_values(parse_leader_pages(latest_fetches(read_table(spark, data_dir, "leader_pages"))))
 
 
 def leaderboard_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the batter counts that the publisher changed from one fetch of a leaderboard to the next."""
+    """Where the publisher went back on its own batter counts.
+
+    One row per page and player that differs from the fetch before. Such a revision can explain a sudden mismatch.
+    """
     return pages.revised_counts(read_for_parsing(spark, data_dir, "leader_pages"))
 
 
 def control_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which control pages can't be read, so that a failed download isn't taken for an empty one."""
+    """How often each of the publisher's urls came back unreadable, and whether it does now.
+
+    An unreadable page adds nothing to the controls, which looks just like missing counts.
+    """
     totals = pages.page_health(parse_total_pages(read_for_parsing(spark, data_dir, "total_pages")), "total_pages")
     leaders = pages.page_health(parse_leader_pages(read_for_parsing(spark, data_dir, "leader_pages")), "leader_pages")
     return totals.unionByName(leaders)
 
 
 def reconcile_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each year's stored regular-season pitches with the published total."""
+    """Stored against published regular-season pitches, year by year.
+
+    One row per year that both sides have, ascending. A difference means lost or doubled rows.
+    """
     totals = extract_year_totals(spark, data_dir)
     return controls.compare_years(read_table(spark, data_dir, "pitches"), totals).orderBy("year")
 
 
 def reconcile_team_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Narrow yearly mismatches down to teams, also failing the years that only one side has."""
+    """Stored against published regular-season pitches, by batting team and year.
+
+    Shows where a yearly mismatch lies. Unlike the yearly audit, it fails what only one side has.
+    """
     return controls.compare_team_years(read_table(spark, data_dir, "pitches"), extract_year_totals(spark, data_dir))
 
 
 def reconcile_batter_counts(spark: SparkSession, data_dir: str, season: int = LAST_FULL_SEASON) -> DataFrame:
-    """List the batters whose season counts disagree with the leaderboards, and in which metrics."""
+    """The batters of one season whose balls in play or hits differ from the leaderboards.
+
+    One row per such batter, with both sides' counts. A batter missing from a side has zeros there.
+    """
     return controls.batter_mismatches(*_batter_sides(spark, data_dir), season).drop("passed")
 
 
 def reconcile_all_seasons(spark: SparkSession, data_dir: str, last_season: int = CURRENT_SEASON) -> DataFrame:
-    """Compare every batter with the leaderboards in every auditable season."""
+    """Stored against published batter counts, for all batters and all audited seasons.
+
+    The full picture behind the daily spot check, agreeing rows included.
+    """
     compared = controls.compare_batters(*_batter_sides(spark, data_dir), FIRST_AUDITED_SEASON, last_season)
     return compared.drop("player_name")
 
 
 def batter_mismatch_causes(spark: SparkSession, data_dir: str, season: int = LAST_FULL_SEASON) -> DataFrame:
-    """Explain each batter mismatch: absent from one side, due to duplicated pitches, or otherwise."""
+    """The likely reason for each batter mismatch of a season.
+
+    If counting each pitch once closes the gap, duplicates are to blame and a repair will help.
+    """
     return controls.mismatch_causes(*_batter_sides(spark, data_dir), season)
 
 
 def random_season_audit(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Spot-check batter counts for one randomly but repeatably drawn season per run date."""
+    """The season that each daily run draws for its batter audit, and how that season fares.
+
+    The draw depends only on run date and seed, so a rerun audits the same season.
+    """
     return controls.spot_checks(*_batter_sides(spark, data_dir), seed)
 
 
 def reconcile_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the feed's latest edition of each pitch with the table, naming the columns that differ."""
+    """The pitches for which the table lags behind the feed.
+
+    One row per key that is missing or differs, with the columns concerned: a preview of merging the feed.
+    """
     return feed.unapplied_editions(read_table(spark, data_dir, "pitches"), read_table(spark, data_dir, "pitch_feed"))
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many pitches land after the next-day load and so are never picked up by it."""
+    """How many days after a game its pitches first arrive.
+
+    One row per game day and delay. Whatever takes more than a day escapes the daily load.
+    """
     return feed.landing_delays(read_table(spark, data_dir, "pitch_feed"))
 
 

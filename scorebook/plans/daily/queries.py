@@ -10,6 +10,9 @@ from scorebook.warehouse import Warehouse
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, season: int = CURRENT_SEASON) -> DataFrame:
-    """Load yesterday's pitches, rebuild the injury table and audit both; one row per step."""
+    """The whole morning routine: both loads, then the three audits on what was stored.
+
+    One row per step. The rows come back even if a step failed; the command line turns that into its exit status.
+    """
     warehouse = Warehouse.scratch(spark).with_pitches(data_dir).with_injuries(data_dir)
     return run_day(warehouse, Landed.in_folder(spark, data_dir), run_date, season)

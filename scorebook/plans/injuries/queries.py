@@ -17,7 +17,10 @@ _WEEK_BEFORE = RUN_DATE - timedelta(weeks=1)
 
 
 def refresh_injuries(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Rebuild the injury table from each season's announced report, all or nothing, and return it."""
+    """Replace the injury table by the reports announced for a run date.
+
+    Any missing season or malformed value keeps the old rows instead. Returns the table as stored.
+    """
     warehouse = Warehouse.scratch(spark).with_injuries(data_dir)
     refresh.refresh(warehouse, *_reports(spark, data_dir), run_date)
     return warehouse.injuries.read().select(*INJURY_COLUMNS)
@@ -26,7 +29,10 @@ def refresh_injuries(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 def refresh_injuries_recovery(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = (_WEEK_BEFORE, RUN_DATE)
 ) -> DataFrame:
-    """Refresh for several run dates in turn, and describe the table's seasons after each attempt."""
+    """Several refreshes in a row, to see that an aborted one leaves nothing for the next to mend.
+
+    One row per run date and stored season, describing the table after that attempt.
+    """
     warehouse = Warehouse.scratch(spark).with_injuries(data_dir)
     states = []
     for run_date in run_dates:
@@ -43,18 +49,27 @@ def refresh_injuries_recovery(
 
 
 def refresh_injuries_quarantine(spark: SparkSession, data_dir: str, run_date: date = _WEEK_BEFORE) -> DataFrame:
-    """Build an injury table from partly damaged reports, and count what became of each one's objects."""
+    """Salvage the sound injuries from damaged reports, when waiting for clean ones won't do.
+
+    One row per payload, counting its objects that were stored, had no season or were quarantined.
+    """
     return refresh.refresh_with_quarantine(Warehouse.scratch(spark), *_reports(spark, data_dir), run_date)
 
 
 def merge_injury_changes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Apply only what a refresh changes in the injury table, and return the log of changed keys."""
+    """Bring the injury table up to date by key, and keep a log of what moved.
+
+    One row per added, removed or changed key, which a wholesale refresh can't tell.
+    """
     warehouse = Warehouse.scratch(spark).with_injuries(data_dir)
     return refresh.merge_changes(warehouse, *_reports(spark, data_dir), run_date)
 
 
 def clear_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty the injury table and fill it again, describing it as stored at each stage."""
+    """Empty the injury table and fill it again, as before a manual rebuild.
+
+    One row per stage, with the size and columns that a reader would have seen then.
+    """
     table = Warehouse.scratch(spark).with_injuries(data_dir).injuries
     rows = read_whole_table(spark, data_dir, "injuries")
 
@@ -74,25 +89,37 @@ def clear_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def announced_injury_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the report version announced for each run date and season, and whether it has landed."""
+    """Which report version each run was told to use for each season, and how much of it arrived.
+
+    A null version or a count of 0 marks a run whose refresh could not succeed.
+    """
     tokens, payloads = (read_table(spark, data_dir, name) for name in ("injury_tokens", "injury_payloads"))
     return versions.announced_versions(tokens, payloads)
 
 
 def injury_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the history that refreshes overwrite: the versions in which each state held."""
+    """The life of each injury entry through the report versions, stored as a table.
+
+    A refresh keeps only the present. Here each state has the version where it appeared and the one where it ended.
+    """
     history = Warehouse.scratch(spark).table("injury_history", partition_by="season")
     history.overwrite(versions.state_history(read_for_parsing(spark, data_dir, "injury_payloads")))
     return history.read()
 
 
 def injury_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover which fields each season's reports have, how often, and of what kind."""
+    """The fields that each season's reports really contain, with their counts and JSON kinds.
+
+    The source adds fields without notice; this is where they first show.
+    """
     return profile.field_profile(read_for_parsing(spark, data_dir, "injury_payloads"))
 
 
 def parse_injury_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every short date in the reports, showing the texts that would abort a refresh."""
+    """Every distinct text in the reports' date fields, with its reading as a date.
+
+    The texts marked bad are the ones that make a refresh abort.
+    """
     return profile.date_texts(read_for_parsing(spark, data_dir, "injury_payloads"))
 
 

@@ -37,10 +37,13 @@ def read_snapshot(warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame,
     ).first()
     wanted = range(FIRST_INJURY_SEASON, run_date.year + 1)
     problems = [f"no announced report of {season} has landed" for season in wanted if season not in seasons]
+    report = warehouse.report("damaged_payloads")
     if damaged:
         culprits = records.where(is_damaged()).groupBy("payload_id", "report_season", "team", "reason").count()
-        warehouse.publish("damaged_payloads", culprits.withColumn("run_date", F.lit(run_date)))
-        problems.append(f"{damaged} bodies or objects are malformed, see {warehouse.report('damaged_payloads').path}")
+        report.overwrite(culprits.withColumn("run_date", F.lit(run_date)))
+        problems.append(f"{damaged} bodies or objects are malformed, see {report.path}")
+    elif report.has_files():
+        report.clear()
     if not loaded:
         problems.append("the reports hold no injuries")
     if problems:
@@ -57,13 +60,16 @@ def refresh(warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame, run_da
 
 
 def refresh_with_quarantine(warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame, run_date: date) -> DataFrame:
-    """Store what is sound in damaged reports and quarantine the rest. Returns the counts per payload."""
+    """Store what is sound in damaged reports and quarantine the rest. Returns the counts per payload.
+
+    The rows may be incomplete, so they go to ``salvaged_injuries`` and leave the injury table alone.
+    """
     records = checkpoint(injury_records(announced_payloads(payloads, tokens, run_date)))
     damaged = injury_reports.damaged_texts(records, payloads)
     run_together(
         warehouse.spark,
         lambda: insert_new_keys(warehouse.quarantine("injury_records"), damaged, ["payload_id"]),
-        lambda: warehouse.injuries.overwrite(_table_rows(records)),
+        lambda: warehouse.table("salvaged_injuries", partition_by="season").overwrite(_table_rows(records)),
     )
     outcome = F.col("outcome")
     return records.groupBy("payload_id", F.col("report_season").alias("season")).agg(

@@ -24,14 +24,20 @@ _LAST_TWO_WEEKS = (RUN_DATE - timedelta(days=14), RUN_DATE - timedelta(days=2))
 
 
 def load_pitch_day(spark: SparkSession, data_dir: str, day: date = _YESTERDAY) -> DataFrame:
-    """Append one day of the feed to the pitch table, and return that day as stored."""
+    """Append a day's feed rows as they are, and show that day as the table now holds it.
+
+    Nothing is deduplicated here: the audits, not the load, decide what is wrong.
+    """
     pitches = Warehouse.scratch(spark).with_pitches(data_dir).pitches
     days.load_day(pitches, read_feed(spark, data_dir), day)
     return pitches.read([day]).select(*PITCH_COLUMNS)
 
 
 def backfill_missing_days(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Load every past day that the feed has and the table lacks; count each day before and after."""
+    """Make up for runs that never happened, by appending the past days that the table has no row of.
+
+    One row per stored day, with its size before and after, so that the filled days stand out.
+    """
     pitches = Warehouse.scratch(spark).with_pitches(data_dir).pitches
     before = pitches.read().groupBy("game_date").agg(F.count("*").alias("rows_before"))
     days.backfill_days(pitches, read_feed(spark, data_dir), run_date)
@@ -41,14 +47,20 @@ def backfill_missing_days(spark: SparkSession, data_dir: str, run_date: date = R
 
 
 def reload_pitch_days(spark: SparkSession, data_dir: str, period: tuple[date, date] = _LAST_TWO_WEEKS) -> DataFrame:
-    """Replace a range of badly loaded days with the feed's latest data, and return the whole table."""
+    """Swap the stored rows of a period for the newest edition of each pitch in the feed.
+
+    The cure for days that were loaded twice or in part. Returns the whole table.
+    """
     warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
     days.reload_days(warehouse, read_feed(spark, data_dir), *period)
     return warehouse.pitches.read().select(*PITCH_COLUMNS)
 
 
 def reload_impact(spark: SparkSession, data_dir: str, period: tuple[date, date] = _LAST_TWO_WEEKS) -> DataFrame:
-    """Reload a range of days and show what each gained and lost, to decide whether to keep or undo it."""
+    """What a reload does to each day, in keys gained, lost and changed.
+
+    A reload drops pitches that the feed no longer has, so look here before keeping it rather than restoring.
+    """
     warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
     before = warehouse.pitches.version
     days.reload_days(warehouse, read_feed(spark, data_dir), *period)
@@ -56,12 +68,18 @@ def reload_impact(spark: SparkSession, data_dir: str, period: tuple[date, date]
 
 
 def unloaded_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days for which data has landed but the pitch table holds nothing."""
+    """The backlog: days with feed rows or exports waiting, and nothing stored.
+
+    One row per day, ascending, with how much of either source there is to load it from.
+    """
     return days.days_to_load(*[read_table(spark, data_dir, name) for name in ("pitches", "pitch_feed", "pitch_files")])
 
 
 def read_feed_folders(spark: SparkSession, data_dir: str, day: date = date(2024, 8, 24)) -> DataFrame:
-    """Land the feed by game day as CSV, JSON and Parquet, and read one day back from each."""
+    """One day of the feed, read back from CSV, JSON and Parquet landing folders.
+
+    The feed is landed in each format first. Equal rows per format show that the choice of format loses nothing.
+    """
     feed = read_table(spark, data_dir, "pitch_feed")
     landing = scratch_folder(spark, "landing")
 
@@ -74,28 +92,43 @@ def read_feed_folders(spark: SparkSession, data_dir: str, day: date = date(2024,
 
 
 def publish_audited_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the feed's clean deliveries, hold back the others, and return the verdict on each."""
+    """Let only deliveries with complete, distinct keys into a table, and quarantine the rest.
+
+    One row per delivery, with the faults found and the decision.
+    """
     return deliveries.publish_deliveries(Warehouse.scratch(spark), read_feed(spark, data_dir))
 
 
 def pitch_file_admission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide for each CSV export whether it may be loaded, and say why not."""
+    """A verdict on each CSV export: admitted, empty, without dates or with clashing names.
+
+    Explains why a file added nothing to a load, and counts its records that don't fit the header.
+    """
     return judge_exports(read_for_parsing(spark, data_dir, "pitch_files"))
 
 
 def pitch_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the exports' raw column names to stored ones, showing header drift and collisions."""
+    """Every header name that the exports have used, and the column that it is stored as.
+
+    The first and last day of each name show when the source changed its layout.
+    """
     return export_columns(read_table(spark, data_dir, "pitch_files"))
 
 
 def load_pitch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV exports into one typed table, quarantining bad records, and return it."""
+    """Type the records of the CSV exports, each by its own header, and store them together.
+
+    One row per loaded record with its file. Records that don't fit are quarantined.
+    """
     table = exports.load_exports(Warehouse.scratch(spark), read_for_parsing(spark, data_dir, "pitch_files"))
     return table.read().select("file_id", *EXPORT_COLUMNS)
 
 
 def backfill_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill gaps in the pitch table from the exports, widening it; count each day's filled columns."""
+    """Use the CSV exports for old days that the table lacks, adding their extra columns.
+
+    One row per stored day, counting the rows that have the columns in which the sources differ.
+    """
     warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
     exports.backfill_exports(warehouse, read_for_parsing(spark, data_dir, "pitch_files"), add_columns=True)
     stored = warehouse.pitches.read()
@@ -106,14 +139,20 @@ def backfill_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_pitch_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge late and corrected pitches from the feed into the table by key, and return the table."""
+    """Apply the feed's stragglers and corrections, which the daily load never sees.
+
+    The newest edition of a pitch takes the place of all stored rows of its key. Returns the whole table.
+    """
     warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
     repairs.merge_corrections(warehouse, read_feed(spark, data_dir))
     return warehouse.pitches.read().select(*PITCH_COLUMNS)
 
 
 def repair_duplicate_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the pitch table with one row per key; return it with the ``copies`` that each key had."""
+    """Thin the table to one row per pitch key, quarantining what is taken out.
+
+    Returns the repaired table, with the ``copies`` that each key had.
+    """
     warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
     repaired_keys = repairs.remove_duplicates(warehouse)
     repaired = warehouse.pitches.read().join(repaired_keys, list(PITCH_KEY), "left")
@@ -121,7 +160,10 @@ def repair_duplicate_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed and drop repeats, then show how close each year came to its published total."""
+    """Apply corrections and drop exact repeats, then recount each year against its published total.
+
+    The counts before and after show how much of a mismatch was the warehouse's own doing.
+    """
     warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
     before = count_by_year(warehouse.pitches.read()).toDF("year", "count_before")
     totals, _ = run_together(

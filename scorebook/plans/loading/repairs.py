@@ -55,7 +55,7 @@ def merge_and_deduplicate(warehouse: Warehouse, feed: DataFrame) -> None:
     )
     faulty = faulty.drop(_ROW_ID)
     _set_aside(warehouse, faulty.where(~has_complete_key()), "merge_and_deduplicate")
-    uncorrected = faulty.where(has_complete_key()).join(editions, list(PITCH_KEY), "left_anti").distinct()
+    uncorrected = faulty.where(has_complete_key()).distinct().join(editions, list(PITCH_KEY), "left_anti")
     keys = editions.select(*PITCH_KEY).union(faulty_keys.select(*PITCH_KEY))
     replace_keys(warehouse.pitches, keys, uncorrected.unionByName(editions, allowMissingColumns=True))
 

@@ -14,25 +14,40 @@ from scorebook.sources.dataset import read_table
 
 
 def hit_probability_model(spark: SparkSession, data_dir: str, cutoff: date = SEASON_START) -> DataFrame:
-    """Learn the chance of a hit from launch speed and angle, and score the newest season's batted balls."""
+    """How likely each of the newest season's batted balls was to be a hit, given its speed and angle.
+
+    Learned from earlier seasons only. Set against ``is_hit``, it separates contact from luck.
+    """
     return score_batted_balls(read_table(spark, data_dir, "pitches"), cutoff)
 
 
 def pitch_type_model(spark: SparkSession, data_dir: str, cutoff: date = SEASON_START) -> DataFrame:
-    """Learn pitch types from tracking values, to fill missing types and check the newest season's."""
+    """The pitch type that speed, spin and movement point to, for untyped and new pitches.
+
+    Learned from earlier seasons only. It fills gaps, and disagreement marks doubtful labels.
+    """
     return classify_pitches(read_table(spark, data_dir, "pitches"), cutoff)
 
 
 def injury_duration_model(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    """Learn how long injuries last, and predict the days out for the current season's injuries."""
+    """The days that each of the current season's injuries can be expected to cost.
+
+    Learned from the kinds and positions of earlier seasons' injuries.
+    """
     return predict_days_out(read_table(spark, data_dir, "injuries"), season)
 
 
 def injury_risk_model(spark: SparkSession, data_dir: str, cutoff: date = SEASON_START) -> DataFrame:
-    """Score the newest season's outings for injury risk, from workload, speed loss and earlier injuries."""
+    """The chance of an injury within three weeks, for each of the newest season's outings.
+
+    Learned from earlier seasons' workload, rest, loss of speed and injury history.
+    """
     return score_outings(read_table(spark, data_dir, "pitches"), read_table(spark, data_dir, "injuries"), cutoff)
 
 
 def tracking_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each pitcher's usual measurements, and flag the games whose trackers look miscalibrated."""
+    """Games whose measurements are shifted for all their pitchers, as by a miscalibrated tracker.
+
+    One row per game and measurement. Such games have the right counts, so no other audit notices them.
+    """
     return calibration_offsets(read_table(spark, data_dir, "pitches"))

@@ -13,14 +13,17 @@ from scorebook.sources.dataset import read_table, read_whole_table
 def pitches_in_range(
     spark: SparkSession, data_dir: str, first_day: date = date(2023, 7, 14), last_day: date = date(2023, 10, 27)
 ) -> DataFrame:
-    """Fetch all stored pitches from one day through another, with every column."""
+    """The stored pitches of a period, both ends included, with all columns."""
     return pitches.in_date_range(read_whole_table(spark, data_dir, "pitches"), first_day, last_day)
 
 
 def loaded_dates(
     spark: SparkSession, data_dir: str, year: int = LAST_FULL_SEASON, game_type: str = REGULAR_SEASON
 ) -> DataFrame:
-    """List the stored game dates: all, those of a season, those of a game type, and those of both."""
+    """The days on which the table has pitches: overall, in a season, of a game type, and both.
+
+    One row per ``scope`` and day, ascending.
+    """
     scopes = {
         "all": pitches.in_scope(),
         "year": pitches.in_scope(year=year),
@@ -31,86 +34,134 @@ def loaded_dates(
 
 
 def pitches_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count regular-season pitches per year."""
+    """The number of regular-season pitches in each season.
+
+    This is the table's side of the yearly audit, so repeated rows count.
+    """
     return pitches.count_by_year(read_table(spark, data_dir, "pitches"))
 
 
 def sql_over_tables(
     spark: SparkSession, data_dir: str, game_type: str = REGULAR_SEASON, first_season: int = FIRST_INJURY_SEASON
 ) -> DataFrame:
-    """Count the pitches seen by injured and other batters, through a SQL statement with parameters."""
+    """Pitches seen by batters with and without an injury that season, asked in SQL.
+
+    The model for running a statement of one's own with parameters.
+    """
     tables = {name: read_table(spark, data_dir, name) for name in TABLE_KEYS}
     parameters = {"game_type": game_type, "first_season": first_season}
     return statements.run_statement(spark, tables, statements.PITCHES_SEEN_BY_INJURED, parameters)
 
 
 def batter_season_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each batter's balls put into play and hits in every regular season."""
+    """Balls in play and hits per batter and regular season.
+
+    This is the table's side of the batter audit, so repeated rows count.
+    """
     return batting.season_counts(read_table(spark, data_dir, "pitches"))
 
 
 def plate_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll pitches up to one row per plate appearance, with its outcome and pitch sequence."""
+    """Each plate appearance as one row: who, when, how it ended and which pitches were thrown.
+
+    Duplicated pitches count once.
+    """
     return batting.appearances(read_table(spark, data_dir, "pitches"))
 
 
 def season_hit_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the top ten batters by hits in each regular season."""
+    """Each regular season's ten best batters by hits, ties included.
+
+    Duplicated hits count once, and the shared guest id is no contender.
+    """
     return batting.hit_leaders(read_table(spark, data_dir, "pitches"))
 
 
 def batter_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each batter's hit rate over the trailing 30 days, for every day played."""
+    """A batter's recent form: hits per plate appearance over the last 30 days.
+
+    One row per batter and day with a finished plate appearance.
+    """
     return batting.rolling_form(read_table(spark, data_dir, "pitches"))
 
 
 def pitcher_arsenal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each pitcher's pitch mix, speed and spin per season."""
+    """What each pitcher throws in a season: how often, how fast and with how much spin.
+
+    One row per pitcher, season and pitch type.
+    """
     return pitching.arsenal(read_table(spark, data_dir, "pitches"))
 
 
 def matchup_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each season's players into pools linked by matchups, within which results are comparable."""
+    """The groups of players that a season's matchups connect, directly or through others.
+
+    One row per season and player. Rates from different pools have no opponents in common to compare them by.
+    """
     return matchups.pools(read_table(spark, data_dir, "pitches"))
 
 
 def opponent_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate batters and pitchers by hit rate, each adjusted for the strength of the opponents faced."""
+    """Hit rates of batters and against pitchers, with the quality of the opposition taken out.
+
+    One row per player and role. Players with few appearances stay close to the league's rate.
+    """
     return matchups.adjusted_rates(read_table(spark, data_dir, "pitches"))
 
 
 def injury_spells(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Merge each player's overlapping injuries into continuous spells, so that lost days count once."""
+    """The unbroken stretches in which a player was out, however many injuries they span.
+
+    Summing these counts a lost day once, which summing the injuries does not.
+    """
     return availability.spells(read_table(spark, data_dir, "injuries"), run_date)
 
 
 def return_from_injury(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each injured player's first game on or after the reported return."""
+    """How long after a reported return a player really played again.
+
+    One row per return, with the first game from that day on, or nulls if there is none yet.
+    """
     return availability.first_games_back(*_stored_tables(spark, data_dir))
 
 
 def played_while_injured(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the games in which a player appears while listed as injured."""
+    """Games that a player took part in while reported as out.
+
+    One row per absence and game. One of the two tables must be wrong about each.
+    """
     return availability.games_while_out(*_stored_tables(spark, data_dir))
 
 
 def workload_before_injury(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate each pitcher's injury to the pitches thrown in the weeks before it."""
+    """How much a pitcher had thrown in the week and the four weeks before getting hurt.
+
+    One row per pitcher and injury date, with the last outing before it.
+    """
     return availability.workloads(*_stored_tables(spark, data_dir))
 
 
 def approx_season_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct games, players and pitch keys per year and overall."""
+    """Rough numbers of distinct games, batters, pitchers and pitch keys, per year and in all.
+
+    Far more rows than keys reveal duplicates without the shuffle that the exact audit needs.
+    """
     return estimates.cardinalities(read_table(spark, data_dir, "pitches"))
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of pitch speed per season and pitch type, to spot drift in the measurements."""
+    """Rough low, middle and high pitch speeds per season and pitch type.
+
+    A shift between seasons suggests a change in the trackers.
+    """
     return estimates.speed_quantiles(read_table(spark, data_dir, "pitches"))
 
 
 def approx_frequent_batters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find batter ids with an outsized share of a year's pitches, such as shared or placeholder ids."""
+    """Batter ids with about 2% or more of a year's pitches.
+
+    In a full league no real player sees that many, so these are shared or placeholder ids.
+    """
     return estimates.frequent_batters(read_table(spark, data_dir, "pitches"))
 
 

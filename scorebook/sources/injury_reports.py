@@ -97,7 +97,10 @@ def injury_records(payloads: DataFrame) -> DataFrame:
 
 
 def damaged_texts(records: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The damaged ones of ``injury_records`` with their ``raw_text``: an object's JSON, or a whole body."""
+    """The damaged ones of ``injury_records`` with their ``raw_text``: an object's JSON, or a whole body.
+
+    A payload's faults, which are smaller than its body, are gathered so that the body is split only once.
+    """
     damaged = records.where(is_damaged())
     faults = damaged.groupBy("payload_id").agg(F.collect_list(F.struct("position", "reason")).alias("faults"))
 

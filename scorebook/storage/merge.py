@@ -18,19 +18,15 @@ from scorebook.storage.scratch import checkpoint
 from scorebook.storage.table import Batch, Table
 
 
-def replace_keys(
-    table: Table, keys: DataFrame, rows: DataFrame, batch: Batch | None = None, locate_by: Sequence[str] = ()
-) -> None:
+def replace_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
     """In one commit, delete a partitioned table's rows whose key is in ``keys``, and add ``rows``."""
-    if table.has_applied(batch):
-        return
     if not table.has_files():
-        table.append(rows, add_columns=True, batch=batch)
+        table.append(rows, add_columns=True)
         return
     keys = broadcast_if_small(keys)
-    partitions = partitions_holding(table, keys.select(*(locate_by or keys.columns[:1])))
+    partitions = partitions_holding(table, keys.select(keys.columns[0]))
     kept = without_keys(table.read(partitions), keys)
-    table.rewrite_partitions(partitions, _stack(kept, rows), add_columns=True, batch=batch)
+    table.rewrite_partitions(partitions, _stack(kept, rows), add_columns=True)
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -47,7 +43,7 @@ def keep_latest(
     if table.has_applied(batch):
         return
     table.create(sanitize_columns(rows).schema)
-    partitions = partitions_holding(table, rows.select(key[0])) if table.has_files() else []
+    partitions = partitions_holding(table, rows.select(key[0]))
     merged = latest_per_key(_stack(table.read(partitions), rows), key, order)
     table.rewrite_partitions(partitions, merged, add_columns=True, batch=batch)
 
@@ -64,6 +60,8 @@ def insert_new_keys(table: Table, rows: DataFrame, key: Sequence[str], batch: Ba
 
 def partitions_holding(table: Table, values: DataFrame) -> list[Any]:
     """The partitions with a row that equals some row of ``values`` in its columns."""
+    if not table.has_files():
+        return []
     value = F.struct(*values.columns).alias("value")
     places = table.read().select(*values.columns, F.col(table.partition_by).alias("_partition")).distinct()
     # Spark would move a semi join below the distinct, and then shuffle every stored row.

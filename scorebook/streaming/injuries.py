@@ -8,6 +8,7 @@ from scorebook.operators.schema import promote_fields
 from scorebook.session import run_together
 from scorebook.sources.dataset import schema_of
 from scorebook.sources.injury_reports import announced_payloads, injury_records, is_damaged
+from scorebook.storage.merge import partitions_holding
 from scorebook.storage.scratch import checkpoint
 from scorebook.storage.table import Batch
 from scorebook.streaming.runner import run_available
@@ -26,7 +27,7 @@ class LiveInjuries:
     """The newest sound, announced report of each team and season.
 
     A batch rewrites only the shards of its own teams and seasons. More ``shards_per_season`` make
-    small batches cheaper and large ones slower; a table must keep the number that it began with.
+    small batches cheaper and large ones slower; the number may change between runs.
     """
 
     def __init__(self, warehouse: Warehouse, tokens: DataFrame, shards_per_season: int = 4):
@@ -53,7 +54,7 @@ class LiveInjuries:
         )
 
     def _keep_newest(self, records: DataFrame, damaged: DataFrame, batch: Batch) -> None:
-        shards = [row["shard"] for row in records.select("shard").distinct().collect()]
+        shards = partitions_holding(self._table, records.select("report_season", "team"))
         rows = promote_fields(records.select(*_PROVENANCE, *INJURY_COLUMNS, "other_fields"), "other_fields")
         sound = rows.join(damaged, "payload_id", "left_anti")
         candidates = self._table.read(shards).unionByName(sound, allowMissingColumns=True)

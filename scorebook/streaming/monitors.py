@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from scorebook.baseball import BATTER_METRICS, PITCH_KEY, has_complete_key
 from scorebook.operators.keys import duplicate_keys
 from scorebook.operators.reconcile import unequal_metrics
-from scorebook.plans.audits.controls import compare_batters
 from scorebook.plans.audits.feed import LOAD_DELAY_DAYS
 from scorebook.plans.reports.batting import season_counts
 from scorebook.sources.feed import game_day, with_game_day
@@ -68,24 +67,38 @@ class LiveBatterCounts:
         """Count the stored pitches once, and note their days so that the feed won't count them again."""
         if not self.table.exists():
             self._counted_days.overwrite(pitches.select("game_date").distinct())
-            compared = compare_batters(pitches, leaderboards, self.season, self.season)
-            self.table.overwrite(compared.where(F.col("player_id").isNotNull()).drop("season", "player_name", "passed"))
+            self._store(self._actual(pitches), self._control(leaderboards))
+
+    def compare_with(self, leaderboards: DataFrame) -> None:
+        """Take the figures of newer leaderboards, keeping the counts."""
+        self._store(self.table.read().drop(*_suffixed("control").values()), self._control(leaderboards))
 
     def follow(self, feed: DataFrame) -> None:
         """Add the feed's rows of all other days. Each batch costs one row per player, not a recount."""
+
+        def add(pitches: DataFrame, batch: Batch) -> None:
+            self._store(self.table.read(), self._actual(pitches), batch)
+
         # One row per calendar day at most.
         counted_days = F.broadcast(self._counted_days.read())
-        new_days = with_game_day(feed).join(counted_days, "game_date", "left_anti")
-        counted = new_days.where((F.col("game_year") == self.season) & F.col("batter").isNotNull())
-        run_available(counted, self.table, "batter_counts", self._add)
+        run_available(with_game_day(feed).join(counted_days, "game_date", "left_anti"), self.table, "new_days", add)
+
+    def _actual(self, pitches: DataFrame) -> DataFrame:
+        counted = pitches.where((F.col("game_year") == self.season) & F.col("batter").isNotNull())
+        return season_counts(counted).withColumnsRenamed(_suffixed("actual"))
 
-    def _add(self, pitches: DataFrame, batch: Batch) -> None:
-        added = season_counts(pitches).withColumnsRenamed({metric: f"{metric}_actual" for metric in BATTER_METRICS})
-        figures = [f"{metric}_{side}" for metric in BATTER_METRICS for side in ("control", "actual")]
+    def _control(self, leaderboards: DataFrame) -> DataFrame:
+        return leaderboards.where(F.col("season") == self.season).withColumnsRenamed(_suffixed("control"))
+
+    def _store(self, figures: DataFrame, more_figures: DataFrame, batch: Batch | None = None) -> None:
+        names = [*_suffixed("control").values(), *_suffixed("actual").values()]
         totals = (
-            self.table.read()
-            .unionByName(added, allowMissingColumns=True)
+            figures.unionByName(more_figures, allowMissingColumns=True)
             .groupBy("player_id")
-            .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures])
+            .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names])
         )
         self.table.overwrite(totals.withColumn("diff", unequal_metrics(BATTER_METRICS)), batch)
+
+
+def _suffixed(side: str) -> dict[str, str]:
+    return {metric: f"{metric}_{side}" for metric in BATTER_METRICS}

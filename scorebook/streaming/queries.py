@@ -16,14 +16,20 @@ from scorebook.warehouse import Warehouse
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed incrementally, storing every landed row exactly once, and return the table."""
+    """Store the feed file by file, so that no late row is missed and none is stored twice.
+
+    Returns the table, which has one row per feed row.
+    """
     table = Warehouse.scratch(spark).table("landed_pitches", partition_by="game_date")
     replay(read_feed(spark, data_dir), "feed_id", partial(ingest.append_all, table))
     return table.read().select("feed_id", *PITCH_COLUMNS)
 
 
 def stream_ingest_once_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into the pitch table, inserting only new keys, and return the inserted rows."""
+    """Top up the pitch table from the feed without ever creating a duplicate.
+
+    Returns the added rows, one per key that the table lacked.
+    """
     warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
     table, start = warehouse.pitches, warehouse.pitches.version
     job = partial(ingest.append_new_keys, table, warehouse.quarantine("feed_rows"))
@@ -32,7 +38,10 @@ def stream_ingest_once_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of each pitch's latest edition as corrections stream in, and return it."""
+    """Maintain a table that always holds the newest known edition of every pitch.
+
+    Returns the table, which has one row per complete key.
+    """
     warehouse = Warehouse.scratch(spark)
     table, quarantine = warehouse.table("latest_pitches", partition_by="game_date"), warehouse.quarantine("feed_rows")
     replay(read_feed(spark, data_dir), "feed_id", partial(ingest.keep_latest_editions, table, quarantine))
@@ -40,7 +49,10 @@ def stream_upsert_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the key audit on the live feed, and return an alert for each key that came more than once."""
+    """Raise an alert as soon as a pitch key arrives for the second time.
+
+    Returns the alerts, one per key, with its copies and when the first and last landed.
+    """
     warehouse = Warehouse.scratch(spark)
     replay(_arrivals(spark, data_dir), "feed_id", partial(monitors.raise_duplicate_alerts, warehouse))
     alerts = monitors.alert_table(warehouse)
@@ -48,14 +60,20 @@ def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_landing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the feed by hour of landing: rows, late rows and rows with an incomplete key."""
+    """The feed's pulse: how many rows land each hour, and how many of them are late or incomplete.
+
+    Returns one row per hour in which anything landed.
+    """
     table = Warehouse.scratch(spark).table("landing_volume")
     replay(_arrivals(spark, data_dir), "feed_id", partial(monitors.monitor_landings, table))
     return table.read()
 
 
 def stream_batter_reconciliation(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    """Keep each batter's season counts current as new days stream in, and compare them with the leaderboards."""
+    """A running batter audit that adds each batch's counts instead of recounting the season.
+
+    Returns one row per player, with the metrics that differ from the leaderboards.
+    """
     warehouse = Warehouse.scratch(spark)
     counts = monitors.LiveBatterCounts(warehouse, season)
     leaderboards = current_leaderboards(warehouse, read_table(spark, data_dir, "leader_pages"))
@@ -67,7 +85,10 @@ def stream_batter_reconciliation(spark: SparkSession, data_dir: str, season: int
 
 
 def stream_injury_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace each team's season of injuries as soon as a newer report lands, and return the table."""
+    """An injury table that takes in each team's newer report on arrival.
+
+    Unlike a refresh, a damaged report holds up only its own team and season. Returns the current injuries.
+    """
     injuries = LiveInjuries(Warehouse.scratch(spark), read_table(spark, data_dir, "injury_tokens"))
     replay(read_table(spark, data_dir, "injury_payloads"), "payload_id", injuries.follow)
     return injuries.read().select("payload_id", *INJURY_COLUMNS)

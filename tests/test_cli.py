@@ -91,6 +91,7 @@ def test_other_sources_fill_the_table(spark, run, warehouse, league, tmp_path, c
     assert capsys.readouterr().out.split() == ["2019-04-01", "2020-08-01", "2020-09-01"]
 
 
+# The second value is an injection attempt made up for the test.
 @pytest.mark.parametrize("game_type, count", [("R", 1), ("S' OR '1' = '1", 0)])
 def test_sql_parameters_are_values_and_never_sql(spark, run, tmp_path, game_type, count):
     statement = "SELECT count(*) AS found FROM pitches WHERE game_type = :type"

@@ -54,6 +54,12 @@ def test_one_damaged_payload_aborts_the_refresh_and_is_named(spark, warehouse, r
     assert "damaged_payloads" in caplog.text
 
 
+def test_a_sound_refresh_clears_the_report_of_an_aborted_one(warehouse, reports):
+    assert refresh(warehouse, *reports("<h1>503"), FIRST_RUN)
+    assert not refresh(warehouse, *reports([INJURY]), FIRST_RUN)
+    assert warehouse.report("damaged_payloads").read().isEmpty()
+
+
 @pytest.mark.parametrize("bodies, problem", [([], "no announced report of 2020"), ([[], [{}]], "hold no injuries")])
 def test_missing_or_empty_reports_abort_the_refresh(warehouse, reports, bodies, problem):
     assert problem in refresh(warehouse, *reports(*bodies), FIRST_RUN)[0]
@@ -63,7 +69,7 @@ def test_missing_or_empty_reports_abort_the_refresh(warehouse, reports, bodies,
 def test_quarantine_keeps_bad_objects_and_unreadable_bodies(warehouse, reports):
     objects = [INJURY, INJURY, {"season": 2020, "date": "TBD"}, {}]
     refresh_with_quarantine(warehouse, *reports(objects, "<h1>503"), FIRST_RUN)
-    assert values(warehouse.injuries.read(), "playerid") == [1, 1]
+    assert values(warehouse.table("salvaged_injuries").read(), "playerid") == [1, 1]
     assert values(warehouse.quarantine("injury_records").read(), "payload_id", "reason", "raw_text") == [
         (1, "malformed date", '{"season":2020,"date":"TBD"}'),
         (2, "not a JSON array of objects", "<h1>503"),

@@ -14,7 +14,15 @@ from scorebook.streaming import ingest, monitors, queries
 from scorebook.streaming.injuries import LiveInjuries
 from scorebook.streaming.runner import landed_stream
 from scorebook.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, stop_after_commit, stop_before_commit, values
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    build,
+    frame,
+    stop_after_commit,
+    stop_before_commit,
+    values,
+)
 
 
 @pytest.fixture
@@ -98,6 +106,17 @@ def test_replayed_batches_do_not_count_batters_twice(spark, run_with_stops, ware
     assert_matches_sql(counts, "stream_batter_reconciliation", awkward_dir)
 
 
+def test_live_counts_can_be_compared_with_newer_leaderboards(spark, warehouse):
+    def board(hits):
+        return frame(spark, [(2024, 10, 0.0, hits)], "season long, player_id long, b_hit_into_play double, hit double")
+
+    counts = monitors.LiveBatterCounts(warehouse, 2024)
+    counts.start_from(build(spark, "pitches", {"events": "single"}), board(0.0))
+    assert values(counts.table.read(), "hit_actual", "hit_control", "diff") == [(1, 0.0, "hit")]
+    counts.compare_with(board(1.0))
+    assert values(counts.table.read(), "hit_actual", "hit_control", "diff") == [(1, 1.0, "")]
+
+
 def test_older_and_damaged_reports_replace_nothing(spark, run_with_stops, warehouse, awkward_dir):
     tokens, payloads = (read_table(spark, awkward_dir, name) for name in ("injury_tokens", "injury_payloads"))
     payloads = payloads.withColumn("landed_at", F.col("loaddate").cast("timestamp_ntz"))
