@@ -18,6 +18,7 @@ from scorebook.plans.reports.pitches import game_dates
 from scorebook.plans.reports.statements import run_statement
 from scorebook.session import build_session
 from scorebook.sources.dataset import COLUMNS, read_feed, read_table, schema_of
+from scorebook.sources.feed import FILE_OPTIONS, read_landed_day
 from scorebook.streaming.ingest import append_new_keys
 from scorebook.streaming.runner import landed_stream
 from scorebook.warehouse import Warehouse
@@ -25,7 +26,8 @@ from scorebook.warehouse import Warehouse
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--data": {"required": True, "help": "folder of the landed tables, each as <name>.parquet"},
-    "--landing": {"required": True, "help": "folder in which Parquet files of feed rows arrive"},
+    "--landing": {"required": True, "help": "folder in which files of feed rows arrive"},
+    "--format": {"choices": list(FILE_OPTIONS), "default": "parquet"},
     "--run-date": {"type": date.fromisoformat, "help": "the day of the run (default: today)"},
     "--season": {"type": int, "help": "season whose batter counts are audited (default: drawn from the run date)"},
     "--day": {"type": date.fromisoformat, "required": True},
@@ -57,6 +59,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         command.set_defaults(run=run, run_date=date.today())
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("scorebook").setLevel(logging.INFO)
     return 1 if args.run(build_session(), args) is False else 0
 
 
@@ -100,6 +103,13 @@ def _load_day(spark: SparkSession, args: argparse.Namespace) -> None:
     days.load_day(Warehouse(spark, args.warehouse).pitches, read_feed(spark, args.data), args.day)
 
 
+@_command("load-landed-day", "--warehouse", "--landing", "--format", "--day")
+def _load_landed_day(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the feed files in a landing folder's game_day=<day> subfolder to the pitch table."""
+    landed = read_landed_day(spark, args.landing, args.format, args.day, schema_of(COLUMNS["pitch_feed"]))
+    days.load_day(Warehouse(spark, args.warehouse).pitches, landed, args.day)
+
+
 @_command("backfill", "--warehouse", "--data", "--run-date")
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every past day that the feed has and the pitch table lacks."""
@@ -127,7 +137,7 @@ def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 @_command("follow-feed", "--warehouse", "--landing")
 def _follow_feed(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the new pitches of all feed files that have landed since the last call."""
+    """Add the new pitches of all Parquet feed files that have landed since the last call."""
     warehouse = Warehouse(spark, args.warehouse)
     feed = landed_stream(spark, args.landing, schema_of(COLUMNS["pitch_feed"]))
     append_new_keys(warehouse.pitches, warehouse.quarantine("feed_rows"), feed)
@@ -152,6 +162,12 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     Warehouse(spark, args.warehouse).table(args.table).restore(args.version)
 
 
+@_command("clear", "--warehouse", "--table")
+def _clear(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Empty a table and keep its columns. The rows can be restored."""
+    Warehouse(spark, args.warehouse).table(args.table).clear()
+
+
 @_command("compact", "--warehouse", "--table")
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files that many appends have left in a table's partitions."""

@@ -15,7 +15,7 @@ _INTEGER = r"^[+-]?[0-9]++(?:\.0++)?\z"
 _NUMBER = r"^[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,3})?\z"
 _GROUPED_DIGITS = r"^(?:[0-9]++|[0-9]{1,3}(?:,[0-9]{3})++)\z"
 _SHORT_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
-_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]++)?)?"
+_TIME = r"(?:[01][0-9]|2[0-3])(?::[0-5][0-9](?::[0-5][0-9](?:\.[0-9]++)?)?)?"
 _ISO_MOMENT = rf"^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:([T ]{_TIME})(?:Z|[+-][0-9]{{2}}(?::?[0-9]{{2}})?)?)?\z"
 # Two-digit years from this one on are in the 1900s, as in POSIX.
 _FIRST_YEAR_OF_1900S = "69"

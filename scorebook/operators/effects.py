@@ -1,5 +1,7 @@
 """Ridge regression of an outcome on who met whom, with one effect for each party of either side."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,21 +27,14 @@ def crossed_effects(
         .agg(F.count("*").alias("meetings"), F.sum(outcome.cast("double")).alias("total"))
     )
     equations = _Equations(pairs, penalty)
-    right_effects = _solve(equations, tolerance)
-    sides = [
-        equations.fit_side(side, opponents).select(
-            F.lit(role).alias("role"),
-            F.col(side).alias("id"),
-            "appearances",
-            "raw_rate",
-            (F.col("effect") + equations.mean).alias("adjusted_rate"),
-        )
-        for role, side, opponents in (
-            (left, "left", right_effects),
-            (right, "right", equations.fit_side("left", right_effects)),
-        )
-    ]
-    return sides[0].unionByName(sides[1])
+    left_side = checkpoint(equations.fit_side("left", _solve(equations, tolerance)))
+    right_side = equations.fit_side("right", left_side)
+
+    def describe(role: str, side: DataFrame) -> DataFrame:
+        adjusted_rate = (F.col("effect") + equations.mean).alias("adjusted_rate")
+        return side.select(F.lit(role).alias("role"), side[0].alias("id"), "appearances", "raw_rate", adjusted_rate)
+
+    return describe(left, left_side).unionByName(describe(right, right_side))
 
 
 class _Equations:
@@ -53,24 +48,23 @@ class _Equations:
         self.mean = mean or 0.0
         self._effects_are_small = count * 2 * BYTES_PER_VALUE <= broadcast_limit(pairs)
 
-    def fit_side(self, side: str, opponents: DataFrame) -> DataFrame:
-        """The best ``effect`` of each party of one side, given the effects of its opponents."""
+    def fit_side(self, side: str, opponents: DataFrame | None) -> DataFrame:
+        """The best ``effect`` of each party of one side, given its opponents' effects, or 0 for them all."""
+        if opponents is None:
+            meetings = self.pairs.withColumn("effect", F.lit(0.0))
+        else:
+            meetings = self._pairs_with("right" if side == "left" else "left", opponents)
         surplus = F.col("total") - F.col("meetings") * (F.col("effect") + self.mean)
-        return (
-            self._pairs_with("right" if side == "left" else "left", opponents)
-            .groupBy(side)
-            .agg(
-                F.sum("meetings").alias("appearances"),
-                (F.sum("total") / F.sum("meetings")).alias("raw_rate"),
-                (F.sum(surplus) / (F.sum("meetings") + self.penalty)).alias("effect"),
-            )
+        return meetings.groupBy(side).agg(
+            F.sum("meetings").alias("appearances"),
+            (F.sum("total") / F.sum("meetings")).alias("raw_rate"),
+            (F.sum(surplus) / (F.sum("meetings") + self.penalty)).alias("effect"),
         )
 
     def start(self) -> DataFrame:
         """The solver's state when all effects of the right side are 0."""
-        zeros = self.pairs.select("right", F.lit(0.0).alias("effect")).distinct()
         diagonal = F.col("appearances") + float(self.penalty)
-        return self.fit_side("right", self.fit_side("left", zeros)).select(
+        return self.fit_side("right", self.fit_side("left", None)).select(
             "right",
             diagonal.alias("diagonal"),
             (F.col("effect") * diagonal).alias("residual"),
@@ -108,7 +102,7 @@ def _solve(equations: _Equations, tolerance: float) -> DataFrame:
     bounds the error of every effect.
     """
     state = equations.start()
-    last_energy = length = None
+    last_energy, length = math.inf, 1.0
     for _ in range(_MAX_STEPS):
         state = checkpoint(equations.with_step(state))
         energy, curvature, worst = state.agg(
@@ -118,8 +112,8 @@ def _solve(equations: _Equations, tolerance: float) -> DataFrame:
         ).first()
         if (worst or 0.0) <= tolerance * equations.penalty:
             return state.select("right", "effect")
-        carry = energy / last_energy if last_energy else 0.0
-        length = energy / (curvature - carry * energy / length if carry else curvature)
+        carry = energy / last_energy
+        length = energy / (curvature - carry * energy / length)
         last_energy = energy
         direction = F.col("step") + carry * F.col("direction")
         direction_image = F.col("step_image") + carry * F.col("direction_image")

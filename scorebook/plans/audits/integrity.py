@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from scorebook.baseball import GAME_TYPES, PITCH_COLUMNS, PITCH_KEY, calendar_year, has_complete_key, is_hit, is_in_play
 from scorebook.operators.checks import audit_rules
-from scorebook.operators.joins import broadcast_if_small, with_keys
+from scorebook.operators.joins import broadcast_if_small, narrow_to, with_keys
 from scorebook.operators.keys import duplicate_keys
 from scorebook.operators.sequences import missing_numbers
+from scorebook.storage.table import Table
 
 # The results of a pitch after which the plate appearance goes on, by what they add to the count.
 _BALLS = ("ball", "blocked_ball", "pitchout")
@@ -30,6 +31,22 @@ def duplicated_pitches(pitches: DataFrame) -> DataFrame:
     )
 
 
+def duplicates_after(pitches: Table, version: int) -> DataFrame:
+    """The duplicated keys that have a row written after ``version``, with their ``new_copies``.
+
+    Only the games of the new rows are shuffled, so this can follow every load of a table whose full
+    audit is too costly for that.
+    """
+    new = pitches.read_written_after(version).select(*PITCH_KEY)
+    duplicated = duplicate_keys(narrow_to(pitches.read(), "game_pk", new), PITCH_KEY)
+    return (
+        duplicated.unionByName(new, allowMissingColumns=True)
+        .groupBy(*PITCH_KEY)
+        .agg(F.max("copies").alias("copies"), F.count_if(F.col("copies").isNull()).alias("new_copies"))
+        .where(F.col("copies").isNotNull() & (F.col("new_copies") > 0))
+    )
+
+
 def repeats_by_day(pitches: DataFrame) -> DataFrame:
     """Per day, how its duplicates came about: a ``loaded_twice`` day, ``games_resent`` or ``stray_repeats``.
 

@@ -1,5 +1,6 @@
 """Load yesterday's pitches, rebuild the injury table, then audit both."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -13,6 +14,8 @@ from scorebook.plans.loading.days import is_day_loaded, load_day
 from scorebook.sources.dataset import read_feed, read_for_parsing, read_table, schema_of
 from scorebook.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Landed:
@@ -44,7 +47,9 @@ def load_tables(warehouse: Warehouse, landed: Landed, run_date: date) -> list[st
     warehouse.pitches.create(schema_of(PITCH_COLUMNS))
     warehouse.injuries.create(schema_of(INJURY_COLUMNS))
     yesterday = run_date - timedelta(days=1)
-    if not is_day_loaded(warehouse.pitches, yesterday):
+    if is_day_loaded(warehouse.pitches, yesterday):
+        log.info("The pitches of %s are stored already", yesterday)
+    else:
         load_day(warehouse.pitches, landed.feed, yesterday)
     return refresh(warehouse, landed.injury_tokens, landed.injury_payloads, run_date)
 

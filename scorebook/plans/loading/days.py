@@ -1,5 +1,6 @@
 """Loading the pitch table a day at a time from the feed."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from scorebook.storage.merge import insert_new_keys
 from scorebook.storage.table import Table
 from scorebook.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def load_day(pitches: Table, feed: DataFrame, day: date) -> bool:
     """Append all feed rows of a day, repeats included. Returns whether there were any.
@@ -20,8 +23,11 @@ def load_day(pitches: Table, feed: DataFrame, day: date) -> bool:
     A feed without a ``game_date`` column is a failed download, and is skipped.
     """
     if "game_date" not in feed.columns:
+        log.warning("Skipped the pitches of %s: the feed has no game_date column", day)
         return False
-    return pitches.append(as_pitches(feed).where(F.col("game_date") == day), add_columns=True)
+    has_rows = pitches.append(as_pitches(feed).where(F.col("game_date") == day), add_columns=True)
+    log.info("Loaded the pitches of %s" if has_rows else "The feed has no pitches of %s", day)
+    return has_rows
 
 
 def is_day_loaded(pitches: Table, day: date) -> bool:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.baseball import PITCH_COLUMNS, PITCH_KEY
-from scorebook.plans.audits import controls
+from scorebook.plans.audits import controls, integrity
 from scorebook.plans.defaults import RUN_DATE
 from scorebook.plans.loading import days, deliveries, exports, repairs
 from scorebook.plans.reports.pitches import count_by_year
@@ -33,6 +33,17 @@ def load_pitch_day(spark: SparkSession, data_dir: str, day: date = _YESTERDAY) -
     return pitches.read([day]).select(*PITCH_COLUMNS)
 
 
+def duplicates_from_load(spark: SparkSession, data_dir: str, day: date = _YESTERDAY) -> DataFrame:
+    """The duplicated keys that a day's load has a share in.
+
+    One row per such key. It tells new faults from old ones, without shuffling the whole table's keys.
+    """
+    pitches = Warehouse.scratch(spark).with_pitches(data_dir).pitches
+    before = pitches.version
+    days.load_day(pitches, read_feed(spark, data_dir), day)
+    return integrity.duplicates_after(pitches, before)
+
+
 def backfill_missing_days(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Make up for runs that never happened, by appending the past days that the table has no row of.
 

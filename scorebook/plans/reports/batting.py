@@ -56,7 +56,10 @@ def hit_leaders(pitches: DataFrame, top: int = 10) -> DataFrame:
 
 
 def rolling_form(pitches: DataFrame, days: int = 30) -> DataFrame:
-    """For each batter and day played, the plate appearances and hit rate of the trailing ``days``."""
+    """For each batter and day played, the plate appearances and hit rate of the trailing ``days``.
+
+    The window runs over one row per batter and day, so it is bounded by the calendar.
+    """
     daily = (
         pitches.where(is_regular_season())
         .where("batter IS NOT NULL AND at_bat_number IS NOT NULL AND events IS NOT NULL")

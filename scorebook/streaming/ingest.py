@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorebook.baseball import PITCH_KEY, has_complete_key
 from scorebook.operators.schema import sanitize_columns
@@ -14,8 +15,11 @@ from scorebook.streaming.runner import run_available
 
 
 def append_all(table: Table, feed: DataFrame) -> None:
-    """Store every landed row exactly once, repeats and all."""
-    rows = sanitize_columns(with_game_day(feed))
+    """Store every landed row exactly once, repeats and all, with the day that it ``landed_on``.
+
+    Partition the table by that day. By game day, each batch's stragglers would leave tiny files all over it.
+    """
+    rows = sanitize_columns(with_game_day(feed)).withColumn("landed_on", F.col("landed_at").cast("date"))
     table.create(rows.schema)
     run_available(rows, table, "append_all", lambda new, batch: table.append(new, add_columns=True, batch=batch))
 

@@ -20,7 +20,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the table, which has one row per feed row.
     """
-    table = Warehouse.scratch(spark).table("landed_pitches", partition_by="game_date")
+    table = Warehouse.scratch(spark).table("landed_pitches", partition_by="landed_on")
     replay(read_feed(spark, data_dir), "feed_id", partial(ingest.append_all, table))
     return table.read().select("feed_id", *PITCH_COLUMNS)
 

@@ -8,6 +8,7 @@ import pytest
 from scorebook.cli import main
 from scorebook.plans.audits import controls, queries
 from scorebook.sources.dataset import read_table
+from scorebook.sources.feed import land_by_day
 from scorebook.warehouse import Warehouse
 from tests.support import values, write_folder
 
@@ -91,6 +92,13 @@ def test_other_sources_fill_the_table(spark, run, warehouse, league, tmp_path, c
     assert capsys.readouterr().out.split() == ["2019-04-01", "2020-08-01", "2020-09-01"]
 
 
+def test_a_cleared_table_is_filled_from_landed_files(spark, run, warehouse, league, tmp_path):
+    land_by_day(read_table(spark, league, "pitch_feed"), str(tmp_path / "landing"), "csv")
+    run("clear", "--table", "pitches", data=False)
+    run("load-landed-day", "--landing", str(tmp_path / "landing"), "--format", "csv", "--day", "2020-09-01", data=False)
+    assert stored_games(warehouse) == [2]
+
+
 # The second value is an injection attempt made up for the test.
 @pytest.mark.parametrize("game_type, count", [("R", 1), ("S' OR '1' = '1", 0)])
 def test_sql_parameters_are_values_and_never_sql(spark, run, tmp_path, game_type, count):

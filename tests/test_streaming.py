@@ -66,7 +66,7 @@ def assert_one_row_per_new_key(added, feed, pitches):
 
 def test_every_row_is_stored_once(run_with_stops, feed, awkward_dir):
     table = run_with_stops(feed, "pitches", lambda house: partial(ingest.append_all, house.pitches))
-    assert_matches_sql(table.read().drop("landed_at"), "stream_ingest", awkward_dir)
+    assert_matches_sql(table.read().drop("landed_at", "landed_on"), "stream_ingest", awkward_dir)
 
 
 def test_only_new_keys_are_added(run_with_stops, warehouse, feed, awkward_dir):
