@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import BYTES_PER_VALUE, broadcast_limit
+from scorebook.operators.joins import fits_broadcast
 from scorebook.storage.scratch import checkpoint
 
 _MAX_STEPS = 1000
@@ -46,7 +46,7 @@ class _Equations:
         parties = pairs.select("meetings", "total", F.posexplode(F.array("left", "right")).alias("side", "id"))
         count, mean = parties.agg(F.count_distinct("side", "id"), F.sum("total") / F.sum("meetings")).first()
         self.mean = mean or 0.0
-        self._effects_are_small = count * 2 * BYTES_PER_VALUE <= broadcast_limit(pairs)
+        self._effects_are_small = fits_broadcast(pairs.sparkSession, count, column_count=2)
 
     def fit_side(self, side: str, opponents: DataFrame | None) -> DataFrame:
         """The best ``effect`` of each party of one side, given its opponents' effects, or 0 for them all."""

@@ -1,22 +1,24 @@
 """Joins that stay cheap when one side is small, and stay safe when it is not."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType
 
 from scorebook.functions.columns import column
 from scorebook.storage.scratch import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.scorebook.broadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-# What one fixed-width value takes in a hash table, with its share of the row's overhead.
-BYTES_PER_VALUE = 16
+DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+# What a row and each of its values take in a join's hash table, which holds the keys twice.
+_BYTES_PER_ROW = 48
+_BYTES_PER_VALUE = 16
 _DAYS_PER_BUCKET = 32
 
 
-def broadcast_limit(rows: DataFrame) -> int:
-    """The most bytes that the session of ``rows`` lets these joins broadcast."""
-    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+def fits_broadcast(spark: SparkSession, row_count: int, column_count: int, text_bytes: int = 0) -> bool:
+    """Whether a join side of this size is within the session's limit."""
+    size = row_count * (_BYTES_PER_ROW + column_count * _BYTES_PER_VALUE) + text_bytes
+    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -26,9 +28,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     begun already. If it doesn't fit, the join shuffles both sides afresh, which is the shape in
     which Spark splits the partitions of hot keys.
     """
+    if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
+        raise TypeError("can't measure nested columns")
     rows = checkpoint(rows)
-    size = rows.agg(F.sum(sum(map(_value_bytes, rows.schema)))).first()[0] or 0
-    return F.broadcast(rows) if size <= broadcast_limit(rows) else rows.hint("merge")
+    lengths = [F.sum(F.octet_length(column(name))) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_count, *text_bytes = rows.agg(F.count("*"), *lengths).first()
+    is_small = fits_broadcast(rows.sparkSession, row_count, len(rows.columns), sum(filter(None, text_bytes)))
+    return F.broadcast(rows) if is_small else rows.hint("merge")
 
 
 def narrow_to(rows: DataFrame, name: str, others: DataFrame) -> DataFrame:
@@ -40,7 +46,7 @@ def narrow_to(rows: DataFrame, name: str, others: DataFrame) -> DataFrame:
     ids = checkpoint(others.select(name).distinct())
     count, low, high = ids.agg(F.count(name), F.min(name), F.max(name)).first()
     in_range = rows.where(F.col(name).between(low, high))
-    if count * BYTES_PER_VALUE > broadcast_limit(rows):
+    if not fits_broadcast(rows.sparkSession, count, column_count=1):
         return in_range
     return in_range.join(F.broadcast(ids.toDF("_id")), F.col(name) == F.col("_id"), "left_semi")
 
@@ -102,14 +108,5 @@ def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys.toDF(*renamed), same, how)
 
 
-def _value_bytes(field: StructField) -> Column:
-    value = column(field.name)
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + BYTES_PER_VALUE
-    if isinstance(field.dataType, AtomicType):
-        return F.lit(BYTES_PER_VALUE)
-    raise TypeError(f"can't measure the nested column {field.name}")
-
-
 def _bucket(day: Column) -> Column:
     return F.floor(F.unix_date(day) / _DAYS_PER_BUCKET)

@@ -1,6 +1,6 @@
 """Bringing rows with an open schema into a storable shape."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,40 +57,26 @@ def with_typed_columns(
     """
     # Each type's parser loops over its columns. One copy of it per column would make the generated
     # method too long for the JVM to compile, and the parsing several times slower.
-    places = defaultdict(list)
-    for place, kind in enumerate(types.values()):
-        if kind != "string":
-            places[kind].append(place)
-    parsed = {
-        f"_{kind}_values": F.transform(F.array(*[F.expr(f"_texts[{place}]") for place in places[kind]]), parsers[kind])
-        for kind in places
-    }
-    value = {
-        name: f"_{kind}_values[{places[kind].index(place)}]" if kind in places else f"_texts[{place}]"
-        for place, (name, kind) in enumerate(types.items())
-    }
-    unfit = {
-        name: F.expr(f"_texts[{place}] IS NOT NULL AND {value[name]} IS NULL")
-        for place, (name, kind) in enumerate(types.items())
-        if kind in places
-    }
-    typed = [F.expr(value[name]).alias(name) for name in types]
-    return (
-        rows.withColumn("_texts", texts)
-        .withColumns(parsed)
-        .select(*rows.columns, *typed, names_where(unfit).alias("malformed"))
-    )
+    text = {name: F.col("_texts")[place] for place, name in enumerate(types)}
+    value, parsed = {}, {}
+    for kind in sorted(set(types.values()) - {"string"}):
+        names = [name for name in types if types[name] == kind]
+        parsed[f"_{kind}"] = F.transform(F.array(*[text[name] for name in names]), parsers[kind])
+        value.update({name: F.col(f"_{kind}")[place] for place, name in enumerate(names)})
+    typed = [value.get(name, text[name]).alias(name) for name in types]
+    unfit = names_where({name: text[name].isNotNull() & value[name].isNull() for name in types if name in value})
+    return rows.withColumn("_texts", texts).withColumns(parsed).select(*rows.columns, *typed, unfit.alias("malformed"))
 
 
 def promote_fields(rows: DataFrame, fields: str, limit: int = MAX_PROMOTED_FIELDS) -> DataFrame:
     """Replace the map column ``fields`` by one column for each key that it has in any row.
 
-    The map stays if it is needed for keys that can't be columns: an empty name, the name of an
-    existing column, or the rarest ones when there are more than ``limit``.
+    The map stays if it is needed for keys that can't be columns: an empty name, one that is taken
+    or starts with an underscore as helper columns do, or the rarest when there are more than ``limit``.
     """
     usage = rows.select(F.explode(F.map_keys(fields)).alias("name")).groupBy("name").count()
     found = [row["name"] for row in usage.orderBy(F.desc("count"), "name").take(limit + 1)]
-    promoted = sorted(set(found[:limit]) - {"", *rows.columns})
+    promoted = sorted(name for name in found[:limit] if name[:1] not in ("", "_") and name not in rows.columns)
     widened = rows.select("*", *[F.col(fields)[name].alias(name) for name in promoted])
     if len(promoted) == len(found):
         return widened.drop(fields)

@@ -88,8 +88,9 @@ def merge_changes(warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame,
     """
     stored = warehouse.injuries.read()
     snapshot = read_snapshot(warehouse, tokens, payloads, run_date)
-    fresh = stored
-    if not snapshot.problems:
+    if snapshot.problems:
+        stored = fresh = stored.limit(0)
+    else:
         fresh = align_to_schema(_table_rows(snapshot.records), stored.schema, add_columns=True).to(stored.schema)
     differences = changed_keys(stored.drop("loaddate"), fresh.drop("loaddate"), INJURY_KEY)
     changes = warehouse.publish("injury_changes", differences)

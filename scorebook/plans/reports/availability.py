@@ -94,8 +94,8 @@ def workloads(pitches: DataFrame, injuries: DataFrame) -> DataFrame:
 
 def _by_player(pitches: DataFrame) -> DataFrame:
     """Each pitch once for its batter and once for its pitcher."""
-    both = pitches.select(F.explode(F.array("batter", "pitcher")).alias("playerid"), "game_date", *PITCH_KEY)
-    return both.where(F.col("playerid").isNotNull())
+    both = pitches.unpivot(["game_date", *PITCH_KEY], ["batter", "pitcher"], "role", "playerid")
+    return both.where(F.col("playerid").isNotNull()).drop("role")
 
 
 def _previous_day(*thing: str) -> Column:

@@ -119,6 +119,12 @@ def test_exports_keep_unknown_columns_and_quarantine_bad_records_once(spark, war
     ]
 
 
+def test_no_header_name_can_break_the_table(spark, warehouse):
+    files = build(spark, "pitch_files", {"body": "game_date,,_write,file_id,a`b c\n2019-04-01,1,2,3,4"})
+    row = exports.load_exports(warehouse, files).read().first()
+    assert (row["file_id"], row["a`b c"], row["other_fields"]) == (1, "4", {"": "1", "_write": "2", "file_id": "3"})
+
+
 def test_export_backfill_widens_the_table_only_when_asked(spark, warehouse):
     warehouse.pitches.append(build(spark, "pitches", {}))
     files = build(spark, "pitch_files", {"body": EXPORT})
