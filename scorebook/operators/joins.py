@@ -65,9 +65,12 @@ def interval_join(points: DataFrame, intervals: DataFrame, key: str, day: str, h
     """Join each point to its key's intervals that have ``first_day <= day <= last_day``.
 
     Both sides are cut into buckets of about a month. A point thus meets only the intervals near
-    it, and a key with many rows is spread over its buckets. ``how`` is inner or left_semi.
+    it, and a key with many rows is spread over its buckets. Intervals enter only the buckets that
+    hold any point, so a placeholder end in the year 9999 costs little. ``how`` is inner or left_semi.
     """
-    buckets = F.sequence(_bucket(F.col("first_day")), _bucket(F.col("last_day")))
+    occupied = points.select(_bucket(F.col(day)).alias("bucket")).distinct().agg(F.collect_list("bucket")).first()[0]
+    first, last = _bucket(F.col("first_day")), _bucket(F.col("last_day"))
+    buckets = F.filter(F.lit(occupied).cast("array<bigint>"), lambda bucket: bucket.between(first, last))
     spans = (
         intervals.where(F.col("first_day") <= F.col("last_day"))
         .withColumnRenamed(key, "_key")

@@ -52,7 +52,7 @@ def games_while_out(pitches: DataFrame, injuries: DataFrame) -> DataFrame:
     absences = injuries.select("playerid", "date", "returndate").dropna().distinct()
     absences = absences.withColumns({"first_day": F.date_add("date", 1), "last_day": F.date_sub("returndate", 1)})
     suspect = interval_join(_by_player(pitches), absences, "playerid", "game_date", "left_semi").distinct()
-    game_days = (
+    game_days = checkpoint(
         suspect.withColumn("seen_before", _previous_day("playerid", *PITCH_KEY))
         .groupBy("playerid", "game_pk", "game_date", "seen_before")
         .agg(F.count("*").alias("pitches"))

@@ -36,3 +36,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return support.write_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def each_dir(request):
+    return request.getfixturevalue(request.param)

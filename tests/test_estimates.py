@@ -12,9 +12,9 @@ from scorebook.sources.dataset import read_table
 from tests.support import values
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
-def pitches(request, spark):
-    return read_table(spark, request.getfixturevalue(request.param), "pitches")
+@pytest.fixture
+def pitches(spark, each_dir):
+    return read_table(spark, each_dir, "pitches")
 
 
 def test_cardinalities_are_within_five_percent(pitches):
@@ -41,6 +41,15 @@ def test_quantiles_are_within_one_percent_of_their_rank(pitches):
             assert value in ordered[max(math.floor((share - 0.01) * count) - 1, 0) : math.ceil((share + 0.01) * count)]
 
 
+def test_frequent_batters_are_those_above_the_threshold(pitches):
+    counts = pitches.select(calendar_year().alias("year"), "batter").dropna().toPandas().value_counts()
+    year_rows = counts.groupby("year").transform("sum")
+    found = {(year, batter): figures for year, batter, *figures in values(estimates.frequent_batters(pitches))}
+    assert set(counts.index[counts >= 0.02 * year_rows]) <= set(found) <= set(counts.index[counts >= 0.015 * year_rows])
+    for key, figures in found.items():
+        assert figures == [pytest.approx(counts[key], abs=0.005 * year_rows[key]), year_rows[key]]
+
+
 def test_frequent_batters_stand_out_from_more_ids_than_the_sketch_holds(spark):
     slot = F.col("id") % 1000
     batter = F.when(slot < 333, -1).when(slot < 353, -2).when(slot < 367, -3).otherwise(F.col("id"))

@@ -89,9 +89,9 @@ def test_the_fullest_row_of_a_key_stays(spark, warehouse):
     assert values(warehouse.pitches.read(), "release_speed") == [90.0]
 
 
-def test_repaired_table_has_original_rows_and_their_copies(spark, sample_dir):
-    original = read_table(spark, sample_dir, "pitches")
-    repaired = queries.repair_duplicate_pitches(spark, sample_dir)
+def test_repaired_table_has_original_rows_and_their_copies(spark, each_dir):
+    original = read_table(spark, each_dir, "pitches")
+    repaired = queries.repair_duplicate_pitches(spark, each_dir)
     copies = original.where(has_complete_key()).groupBy(*PITCH_KEY).agg(F.count("*").alias("copies"))
     assert_same_rows(repaired.select(*PITCH_KEY, "copies"), copies)
     assert repaired.drop("copies").exceptAll(original).isEmpty()

@@ -114,7 +114,6 @@ def test_a_shifted_tracker_is_flagged_but_not_a_tired_pitcher(spark):
     ]
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(
     "model, is_sound",
     [
@@ -125,15 +124,17 @@ def test_a_shifted_tracker_is_flagged_but_not_a_tired_pitcher(spark):
         (queries.tracking_anomaly_model, "abs(score) < 1e9 AND flagged IS NOT NULL"),
     ],
 )
-def test_models_cope_with_odd_and_missing_data(request, spark, folder, model, is_sound):
-    assert model(spark, request.getfixturevalue(folder)).where(f"({is_sound}) IS NOT TRUE").isEmpty()
+def test_models_give_sound_values_on_any_data(spark, each_dir, model, is_sound):
+    assert model(spark, each_dir).where(f"({is_sound}) IS NOT TRUE").isEmpty()
 
 
-def test_adjusted_rates_solve_their_equations(spark, sample_dir, pitches):
+def test_adjusted_rates_solve_their_equations(spark, each_dir):
+    pitches = read_table(spark, each_dir, "pitches")
     results = pitches.where("game_type = 'R'").select("batter", "pitcher", is_hit().alias("hit")).dropna().toPandas()
     mean = results.hit.mean()
-    rates = opponent_adjusted_rates(spark, sample_dir).toPandas()
-    effects = rates.set_index(["role", "player_id"]).adjusted_rate - mean
+    effects = {"batter": {}, "pitcher": {}}
+    for row in opponent_adjusted_rates(spark, each_dir).collect():
+        effects[row["role"]][row["player_id"]] = row["adjusted_rate"] - mean
     for role, opponent in (("batter", "pitcher"), ("pitcher", "batter")):
         surplus = (results.hit - mean - results[opponent].map(effects[opponent])).groupby(results[role])
-        assert effects[role].to_dict() == pytest.approx((surplus.sum() / (surplus.size() + 100)).to_dict(), abs=1e-9)
+        assert effects[role] == pytest.approx((surplus.sum() / (surplus.size() + 100)).to_dict(), abs=1e-9)

@@ -28,6 +28,7 @@ def test_interval_join_finds_every_covering_interval(spark):
     rng = Random(0)
     points = [(rng.randrange(3), day(rng.randrange(-99, 99))) for _ in range(200)]
     spans = [(rng.randrange(3), day(rng.randrange(-99, 99)), day(rng.randrange(-99, 99))) for _ in range(40)]
+    spans.append((0, date(1900, 1, 1), date.max))
     joined = interval_join(
         frame(spark, [*points, (None, day(0)), (1, None)], "id int, day date"),
         frame(spark, [*spans, (1, None, day(9))], "id int, first_day date, last_day date"),

@@ -77,9 +77,9 @@ def test_only_new_keys_are_added(run_with_stops, warehouse, feed, awkward_dir):
     assert_same_rows(quarantined(warehouse, "rows").drop("reason"), feed.where(~has_complete_key()))
 
 
-def test_only_new_keys_of_the_sample_feed_are_added(spark, sample_dir):
-    feed, pitches = (read_table(spark, sample_dir, name) for name in ("pitch_feed", "pitches"))
-    assert_one_row_per_new_key(queries.stream_ingest_once_per_key(spark, sample_dir), feed, pitches)
+def test_a_replayed_feed_adds_one_row_per_new_key(spark, each_dir):
+    feed, pitches = (read_table(spark, each_dir, name) for name in ("pitch_feed", "pitches"))
+    assert_one_row_per_new_key(queries.stream_ingest_once_per_key(spark, each_dir), feed, pitches)
 
 
 def test_older_editions_never_overwrite_newer_ones(run_with_stops, warehouse, feed, awkward_dir):
