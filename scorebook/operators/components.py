@@ -30,7 +30,7 @@ def connected_components(
     passes = []
     while not passes or edges.count() > last_edges:
         labels = write_and_read(_choose_labels(edges, scope, seed=len(passes)))
-        edges = write_and_read(_contract(edges, labels, scope))
+        edges = write_and_read(_relabel(edges, labels, scope))
         passes.append(labels)
 
     # Going backwards joins the small, late label sets first and the full one only once.
@@ -61,7 +61,7 @@ def _choose_labels(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFra
     return offers.groupBy(*scope, "vertex").agg(F.min_by("label", "hash").alias("label"))
 
 
-def _contract(edges: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _relabel(edges: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
     for end in ("low", "high"):
         edges = edges.join(labels.withColumnsRenamed({"vertex": end, "label": f"{end}_label"}), [*scope, end])
     return _undirected(edges.where("low_label != high_label"), scope, "low_label", "high_label")

@@ -9,6 +9,7 @@ from scorebook.storage.scratch import checkpoint
 
 _WORD_SHIFT = 6
 _WORD_BITS = 1 << _WORD_SHIFT
+_STRETCH_SHIFT = 22
 
 
 def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -36,20 +37,47 @@ def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def missing_numbers(rows: DataFrame, key: Sequence[str], number: str) -> DataFrame:
     """The runs ``gap_from`` through ``gap_to`` that a key lacks from 1 up to its greatest ``number``.
 
+    A key's numbers are searched in stretches of about four million, so no task gets more than that.
+    """
+    numbers = rows.where(F.col(number) >= 1).select(*key, F.col(number).cast("bigint").alias("number"))
+    numbers = numbers.withColumn("stretch", F.shiftright(F.col("number") - 1, _STRETCH_SHIFT))
+    gaps = _gaps_within_stretches(numbers, key)
+    if not numbers.where(F.col("number") > 1 << _STRETCH_SHIFT).isEmpty():
+        gaps = gaps.union(_gaps_between_stretches(numbers, key))
+    return gaps.where(F.col("gap_from") <= F.col("gap_to"))
+
+
+def with_run_start(intervals: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
+    """Add ``run_start``, shared by a key's half-open date intervals that overlap or touch.
+
+    There must be one row per key and start day, which bounds a key's rows by the calendar.
+    """
+    in_order = Window.partitionBy(*key).orderBy(start)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening_day = F.when(F.col("_reached").isNull() | (F.col(start) > F.col("_reached")), F.col(start))
+    return intervals.withColumn("_reached", reached).select(
+        *intervals.columns, F.max(opening_day).over(in_order).alias("run_start")
+    )
+
+
+def _gaps_within_stretches(numbers: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The possibly empty runs before each present number, except the first one of a later stretch.
+
     Numbers are packed as bits, 64 to a word, before the shuffle. This merges repeats and leaves
     most keys with a single row. Only words with a hole in or before them are unpacked again.
     """
-    offset = F.col(number).cast("bigint") - 1
+    offset = F.col("number") - 1
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (offset % _WORD_BITS).cast("int"))
+    before_stretch = F.when(F.col("stretch") == 0, 0).otherwise(F.col("least") - 1)
+    before = F.coalesce(F.lag("greatest").over(Window.partitionBy(*key, "stretch").orderBy("base")), before_stretch)
     words = (
-        rows.where(F.col(number) >= 1)
-        .groupBy(*key, (F.shiftright(offset, _WORD_SHIFT) * _WORD_BITS).alias("base"))
-        .agg(F.bit_or(bit).alias("bits"), F.max(number).cast("bigint").alias("greatest"))
-        .withColumn("before", F.lag("greatest", default=0).over(Window.partitionBy(*key).orderBy("base")))
+        numbers.groupBy(*key, "stretch", (F.shiftright(offset, _WORD_SHIFT) * _WORD_BITS).alias("base"))
+        .agg(F.bit_or(bit).alias("bits"), F.min("number").alias("least"), F.max("number").alias("greatest"))
+        .withColumn("before", before)
         .where(F.col("greatest") - F.col("before") > F.bit_count("bits"))
     )
     present = F.filter(
-        F.sequence(F.col("base") + 1, F.col("greatest")),
+        F.sequence("least", "greatest"),
         lambda candidate: F.getbit("bits", (candidate - F.col("base") - 1).cast("int")) == 1,
     )
     between_neighbours = F.zip_with(
@@ -57,21 +85,16 @@ def missing_numbers(rows: DataFrame, key: Sequence[str], number: str) -> DataFra
         "present",
         lambda low, high: F.struct(F.try_add(low, F.lit(1)).alias("gap_from"), (high - 1).alias("gap_to")),
     )
-    return (
-        words.withColumn("present", present)
-        .select(*key, F.inline(between_neighbours))
-        .where(F.col("gap_from") <= F.col("gap_to"))
-    )
+    return words.withColumn("present", present).select(*key, F.inline(between_neighbours))
 
 
-def with_run_start(intervals: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
-    """Add ``run_start``, shared by a key's half-open date intervals that overlap or touch.
-
-    There must be one row per key and start day, which bounds a key's rows by the calendar.
-    """
-    in_order = Window.partitionBy(*key).orderBy(start)
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening_day = F.when(F.col("_reached").isNull() | (F.col(start) > F.col("_reached")), F.col(start))
-    return intervals.withColumn("_reached", reached).select(
-        *intervals.columns, F.max(opening_day).over(in_order).alias("run_start")
+def _gaps_between_stretches(numbers: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The possibly empty run before the first number of each later stretch."""
+    before = F.lag("greatest", default=0).over(Window.partitionBy(*key).orderBy("stretch"))
+    return (
+        numbers.groupBy(*key, "stretch")
+        .agg((F.min("number") - 1).alias("gap_to"), F.max("number").alias("greatest"))
+        .withColumn("gap_from", before + 1)
+        .where(F.col("stretch") > 0)
+        .select(*key, "gap_from", "gap_to")
     )

@@ -64,8 +64,9 @@ def refresh_with_quarantine(warehouse: Warehouse, tokens: DataFrame, payloads: D
 
     The rows may be incomplete, so they go to ``salvaged_injuries`` and leave the injury table alone.
     """
-    records = checkpoint(injury_records(announced_payloads(payloads, tokens, run_date)))
-    damaged = injury_reports.damaged_texts(records, payloads)
+    chosen = announced_payloads(payloads, tokens, run_date)
+    records = checkpoint(injury_records(chosen))
+    damaged = injury_reports.damaged_texts(records, chosen)
     run_together(
         warehouse.spark,
         lambda: insert_new_keys(warehouse.quarantine("injury_records"), damaged, ["payload_id"]),

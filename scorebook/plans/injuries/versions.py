@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.baseball import FIRST_INJURY_SEASON
 from scorebook.functions.parsing import strip_quotes
 from scorebook.functions.seasons import seasons_through
+from scorebook.operators.sequences import with_previous
 from scorebook.sources.injury_reports import UNREADABLE_REPORT, injury_records, is_loaded
 from scorebook.storage.scratch import checkpoint
 
@@ -31,26 +32,27 @@ def state_history(payloads: DataFrame) -> DataFrame:
     """One row per state of an injury and unbroken run of report versions that list it.
 
     ``valid_to`` is the first version without the state, or null. An unreadable payload is no
-    version, so it ends no run. The windows hold one row per version, however many injuries or
-    payloads a team has.
+    version, so it ends no run.
+
+    Each listing switches its state on at its own version and off at the next. Summing cancels the
+    switches inside a run, so only the ends of runs are sorted, however many versions a team has.
     """
     records = injury_records(payloads).select(*_REPORT, "version", "outcome", *_STATE)
     listings = checkpoint(records.distinct())
-    by_version = Window.partitionBy(*_REPORT).orderBy("version")
-    versions = (
-        listings.where(F.col("outcome") != UNREADABLE_REPORT)
-        .select(*_REPORT, "version")
-        .distinct()
-        .withColumns({"number": F.row_number().over(by_version), "successor": F.lead("version").over(by_version)})
+    versions = listings.where(F.col("outcome") != UNREADABLE_REPORT).select(*_REPORT, "version").distinct()
+    successors = with_previous(versions, _REPORT, ["version"]).select(
+        *_REPORT, "previous.version", F.col("version").alias("successor")
     )
-    # Within a run, a version's number and the state's own count of listings rise in step.
-    run = F.col("number") - F.row_number().over(Window.partitionBy(*_REPORT, *_STATE).orderBy("number"))
     return (
         listings.where(is_loaded())
-        .join(versions, [*_REPORT, "version"])
-        .withColumn("run", run)
-        .groupBy(*_REPORT, *_STATE, "run")
-        .agg(F.min("version").alias("valid_from"), F.max_by("successor", "number").alias("valid_to"))
-        .drop("run")
+        .join(successors, [*_REPORT, "version"], "left")
+        .unpivot([*_REPORT, *_STATE], ["version", "successor"], "switch", "valid_from")
+        .where(F.col("valid_from").isNotNull())
+        .groupBy(*_REPORT, *_STATE, "valid_from")
+        .agg(F.sum(F.when(F.col("switch") == "version", 1).otherwise(-1)).alias("change"))
+        .where(F.col("change") != 0)
+        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*_REPORT, *_STATE).orderBy("valid_from")))
+        .where(F.col("change") > 0)
+        .drop("change")
         .withColumnRenamed("report_season", "season")
     )

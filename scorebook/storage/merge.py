@@ -59,13 +59,19 @@ def insert_new_keys(table: Table, rows: DataFrame, key: Sequence[str], batch: Ba
 
 
 def partitions_holding(table: Table, values: DataFrame) -> list[Any]:
-    """The partitions with a row that equals some row of ``values`` in its columns."""
+    """The partitions with a row that equals some row of ``values`` in its columns.
+
+    The scan skips the row groups outside the first column's range, such as the games of past seasons.
+    """
     if not table.has_files():
         return []
-    value = F.struct(*values.columns).alias("value")
-    places = table.read().select(*values.columns, F.col(table.partition_by).alias("_partition")).distinct()
+    values = checkpoint(values.distinct())
+    first = F.col(values.columns[0])
+    in_range = table.read().where(first.between(*values.agg(F.min(first), F.max(first)).first()) | first.isNull())
+    places = in_range.select(*values.columns, F.col(table.partition_by).alias("_partition")).distinct()
     # Spark would move a semi join below the distinct, and then shuffle every stored row.
-    found = places.select(value, "_partition").join(values.distinct().select(value), "value")
+    value = F.struct(*values.columns).alias("value")
+    found = places.select(value, "_partition").join(values.select(value), "value")
     return [row["_partition"] for row in found.select("_partition").distinct().collect()]
 
 

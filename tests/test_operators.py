@@ -59,10 +59,12 @@ def test_previous_rows_are_found_across_ranges_of_a_hot_key(spark):
     assert values(found, "key", "at", "previous.at") == [("a", 1, None), *hot, ("z", 1, None)]
 
 
-def test_missing_numbers_across_word_boundaries(spark):
+def test_missing_numbers_across_words_and_stretches(spark):
     rng = Random(0)
     present = {key: set(rng.sample(range(1, 200), rng.choice([1, 30, 195, 199]))) for key in range(20)}
     present[20] = {63, 64, 65, 128, 2**63 - 1}
+    present[21] = {2**22, 2**22 + 1, 2**22 + 70, 2**23 + 3, 2**23 + 5}
+    present[22] = {2**22 + 2}
     rows = [(key, number) for key, numbers in present.items() for number in [*numbers, *numbers, 0, -(2**63), None]]
     expected = [
         (key, low + 1, high - 1)

@@ -52,6 +52,12 @@ def test_leaders_are_cut_down_before_the_shuffle(spark, sample_dir):
     assert re.search(r"rank\(hits#\d+L\), 10, Partial", plan_of(QUERIES["season_hit_leaders"](spark, sample_dir)))
 
 
+def test_the_overall_estimate_reuses_the_yearly_sketches(spark, sample_dir):
+    estimates = QUERIES["approx_season_cardinalities"](spark, sample_dir)
+    estimates.collect()
+    assert "ReusedExchange" in plan_of(estimates)
+
+
 @pytest.mark.parametrize("width, is_broadcast", [(10, True), (1000, False)])
 def test_a_side_is_broadcast_only_if_its_measured_size_fits(spark, width, is_broadcast):
     side = spark.range(100).withColumn("text", F.repeat(F.lit("x"), width))
