@@ -1,4 +1,7 @@
-"""Load baseball data into a warehouse folder and audit it. A failed step or check ends in status 1."""
+"""Load baseball data into a warehouse folder and audit it.
+
+A failed step or check ends in status 1, and a command that the warehouse refuses in status 2.
+"""
 
 import argparse
 import json
@@ -10,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.catalog import QUERIES
 from scorebook.operators.checks import failing_rows
+from scorebook.operators.schema import SchemaError
 from scorebook.plans.audits.gate import run_gate, season_to_audit
 from scorebook.plans.daily.run import Landed, run_day
 from scorebook.plans.injuries.refresh import refresh
@@ -19,6 +23,7 @@ from scorebook.plans.reports.statements import run_statement
 from scorebook.session import build_session
 from scorebook.sources.dataset import COLUMNS, read_feed, read_table, schema_of
 from scorebook.sources.feed import FILE_OPTIONS, read_landed_day
+from scorebook.storage.table import ConcurrentWriteError
 from scorebook.streaming.ingest import append_new_keys
 from scorebook.streaming.runner import landed_stream
 from scorebook.warehouse import Warehouse
@@ -60,7 +65,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("scorebook").setLevel(logging.INFO)
-    return 1 if args.run(build_session(), args) is False else 0
+    try:
+        return 1 if args.run(build_session(), args) is False else 0
+    except (ConcurrentWriteError, FileExistsError, FileNotFoundError, SchemaError) as refusal:
+        logging.error("%s", refusal)
+        return 2
 
 
 def _command(name: str, *options: str) -> Callable[[Command], Command]:
@@ -149,6 +158,18 @@ def _deduplicate(spark: SparkSession, args: argparse.Namespace) -> None:
     repairs.remove_duplicates(Warehouse(spark, args.warehouse))
 
 
+@_command("recover", "--warehouse", "--data")
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the pitches that stored games lack and the CSV exports have."""
+    exports.recover_pitches(Warehouse(spark, args.warehouse), read_table(spark, args.data, "pitch_files"))
+
+
+@_command("normalize", "--warehouse")
+def _normalize(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put right miswritten codes and seasons in the pitch table."""
+    _deliver(repairs.normalize_codes(Warehouse(spark, args.warehouse)), output=None)
+
+
 @_command("refresh-injuries", "--warehouse", "--data", "--run-date")
 def _refresh_injuries(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rebuild the injury table from the announced reports, all or nothing."""

@@ -28,9 +28,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     begun already. If it doesn't fit, the join shuffles both sides afresh, which is the shape in
     which Spark splits the partitions of hot keys.
     """
+    return hint_by_size(checkpoint(rows))
+
+
+def hint_by_size(rows: DataFrame) -> DataFrame:
+    """``broadcast_if_small`` for rows that come straight from a checkpoint or from files."""
     if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
         raise TypeError("can't measure nested columns")
-    rows = checkpoint(rows)
     lengths = [F.sum(F.octet_length(column(name))) for name, kind in rows.dtypes if kind in ("string", "binary")]
     row_count, *text_bytes = rows.agg(F.count("*"), *lengths).first()
     is_small = fits_broadcast(rows.sparkSession, row_count, len(rows.columns), sum(filter(None, text_bytes)))

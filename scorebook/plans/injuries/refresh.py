@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.baseball import FIRST_INJURY_SEASON, INJURY_COLUMNS, INJURY_KEY
-from scorebook.operators.joins import broadcast_if_small, with_keys
+from scorebook.operators.joins import hint_by_size, with_keys
 from scorebook.operators.keys import changed_keys
 from scorebook.operators.schema import align_to_schema, promote_fields
 from scorebook.session import run_together
@@ -96,7 +96,7 @@ def merge_changes(warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame,
     differences = changed_keys(stored.drop("loaddate"), fresh.drop("loaddate"), INJURY_KEY)
     changes = warehouse.publish("injury_changes", differences)
     keys = changes.select(*INJURY_KEY)
-    replace_keys(warehouse.injuries, keys, with_keys(fresh, broadcast_if_small(keys)))
+    replace_keys(warehouse.injuries, keys, with_keys(fresh, hint_by_size(keys)))
     return changes
 
 

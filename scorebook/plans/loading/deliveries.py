@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.baseball import PITCH_KEY, has_complete_key
 from scorebook.functions.columns import names_where
-from scorebook.operators.joins import broadcast_if_small
+from scorebook.operators.joins import hint_by_size
 from scorebook.session import run_together
 from scorebook.sources.feed import with_game_day
 from scorebook.storage.merge import insert_new_keys
@@ -36,7 +36,7 @@ def publish_deliveries(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """
     audit = warehouse.publish("deliveries", audit_deliveries(feed))
     reason = names_where({"incomplete_key": F.col("incomplete_rows") > 0, "duplicate_key": F.col("duplicate_keys") > 0})
-    held = broadcast_if_small(audit.where(~F.col("published")).select(*DELIVERY, reason.alias("reason")))
+    held = hint_by_size(audit.where(~F.col("published")).select(*DELIVERY, reason.alias("reason")))
     clean = with_game_day(feed).join(held, DELIVERY, "left_anti")
     published = warehouse.table("published_pitches", partition_by="game_date")
     published.create(with_game_day(feed).schema)

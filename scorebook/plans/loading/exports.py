@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.baseball import PITCH_COLUMNS, PITCH_KEY, has_complete_key
+from scorebook.operators.joins import broadcast_if_small
+from scorebook.operators.keys import latest_per_key
 from scorebook.operators.schema import promote_fields
 from scorebook.plans.loading.days import on_unloaded_days
 from scorebook.sources.exports import export_records
@@ -31,6 +34,18 @@ def backfill_exports(warehouse: Warehouse, files: DataFrame, add_columns: bool =
     return warehouse.pitches.append(on_unloaded_days(dated, warehouse.pitches), add_columns)
 
 
+def recover_pitches(warehouse: Warehouse, files: DataFrame) -> None:
+    """Add the exported pitches that the table's games lack, one row each, from the last file that has it.
+
+    Only days on which a game is stored gain rows: on any other, one row would keep the backfills away.
+    """
+    exported = _good_records(warehouse, files).where(has_complete_key() & F.col("game_date").isNotNull())
+    candidates = latest_per_key(exported.select("file_id", *PITCH_COLUMNS), PITCH_KEY, ["file_id", *PITCH_COLUMNS])
+    stored_games = broadcast_if_small(warehouse.pitches.read().select("game_pk", "game_date").distinct())
+    of_stored_games = candidates.join(stored_games, stored_games.columns, "left_semi")
+    insert_new_keys(warehouse.pitches, checkpoint(of_stored_games.drop("file_id")), PITCH_KEY)
+
+
 def _good_records(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Parse the exports once, quarantine their bad records and return the others."""
     records = checkpoint(export_records(files))

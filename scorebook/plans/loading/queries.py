@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.baseball import PITCH_COLUMNS, PITCH_KEY
+from scorebook.operators.joins import hint_by_size
 from scorebook.plans.audits import controls, integrity
 from scorebook.plans.defaults import RUN_DATE
 from scorebook.plans.loading import days, deliveries, exports, repairs
@@ -149,6 +150,25 @@ def backfill_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.groupBy("game_date").agg(F.count("*").alias("row_count"), *filled)
 
 
+def recover_lost_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill holes in stored games from the CSV exports, which the backfills use only for whole days.
+
+    One row per game that gained pitches, with their number.
+    """
+    warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
+    before = warehouse.pitches.version
+    exports.recover_pitches(warehouse, read_for_parsing(spark, data_dir, "pitch_files"))
+    return warehouse.pitches.read_written_after(before).groupBy("game_pk").agg(F.count("*").alias("recovered_pitches"))
+
+
+def normalize_pitch_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the miswritten codes and seasons that keep stored pitches out of the counts.
+
+    One row per day and replacement made, with the number of rows that it changed.
+    """
+    return repairs.normalize_codes(Warehouse.scratch(spark).with_pitches(data_dir))
+
+
 def upsert_pitch_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed's stragglers and corrections, which the daily load never sees.
 
@@ -166,7 +186,7 @@ def repair_duplicate_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
     repaired_keys = repairs.remove_duplicates(warehouse)
-    repaired = warehouse.pitches.read().join(repaired_keys, list(PITCH_KEY), "left")
+    repaired = warehouse.pitches.read().join(hint_by_size(repaired_keys), list(PITCH_KEY), "left")
     return repaired.select(*PITCH_COLUMNS, "copies").fillna(1, subset=["copies"])
 
 

@@ -1,10 +1,10 @@
-"""Corrections to the pitch table by key. Each is one commit that rewrites only the affected days."""
+"""Corrections to the pitch table. Each is one commit that rewrites only the affected days."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.baseball import PITCH_COLUMNS, PITCH_KEY, has_complete_key
-from scorebook.operators.joins import broadcast_if_small, with_keys
+from scorebook.baseball import PITCH_COLUMNS, PITCH_KEY, calendar_year, has_complete_key
+from scorebook.operators.joins import hint_by_size, with_keys
 from scorebook.operators.keys import latest_per_key
 from scorebook.operators.schema import sanitize_columns
 from scorebook.plans.loading.days import quarantine_incomplete
@@ -35,7 +35,7 @@ def remove_duplicates(warehouse: Warehouse) -> DataFrame:
     rank = {"_filled": filled_values, "_tie": F.xxhash64(*PITCH_COLUMNS)}
     ranked = faulty.where(has_complete_key()).withColumns(rank)
     keepers = checkpoint(latest_per_key(ranked, PITCH_KEY, list(rank)).drop(*rank))
-    surplus = faulty.join(broadcast_if_small(keepers.select(_ROW_ID)), _ROW_ID, "left_anti")
+    surplus = faulty.join(hint_by_size(keepers.select(_ROW_ID)), _ROW_ID, "left_anti")
     _set_aside(warehouse, surplus.drop(_ROW_ID), "remove_duplicates")
     replace_keys(warehouse.pitches, faulty_keys.select(*PITCH_KEY), keepers.drop(_ROW_ID))
     return faulty_keys
@@ -60,14 +60,43 @@ def merge_and_deduplicate(warehouse: Warehouse, feed: DataFrame) -> None:
     replace_keys(warehouse.pitches, keys, uncorrected.unionByName(editions, allowMissingColumns=True))
 
 
+def normalize_codes(warehouse: Warehouse) -> DataFrame:
+    """Put right the case and padding of the codes that the counts match, and seasons that contradict the date.
+
+    Returns the stored log of replacements: each column's old and new value, and the rows concerned.
+    """
+    tidy = {
+        "game_year": calendar_year(),
+        "game_type": F.upper(F.trim("game_type")),
+        "description": F.lower(F.trim("description")),
+        "events": F.lower(F.trim("events")),
+    }
+    replacements = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(name).cast("string").alias("old_value"),
+            value.cast("string").alias("new_value"),
+        )
+        for name, value in tidy.items()
+    ]
+    is_untidy = F.greatest(*[~F.col(name).eqNullSafe(value) for name, value in tidy.items()])
+    untidy = warehouse.pitches.read().where(is_untidy).select("game_date", F.inline(F.array(*replacements)))
+    counted = untidy.where("old_value IS DISTINCT FROM new_value").groupBy(*untidy.columns)
+    changes = warehouse.publish("normalized_codes", counted.agg(F.count("*").alias("row_count")))
+    days = [row["game_date"] for row in changes.select("game_date").distinct().collect()]
+    warehouse.pitches.rewrite_partitions(days, warehouse.pitches.read(days).withColumns(tidy))
+    return changes
+
+
 def _find_faults(pitches: Table) -> tuple[DataFrame, DataFrame]:
     """The duplicated or incomplete keys with their ``copies``, and their rows, each with an id.
 
     The keys are found from their three columns alone, and only the days that hold them are read in full.
     """
     counts = pitches.read().groupBy(*PITCH_KEY).agg(F.count("*").alias("copies"))
-    keys = broadcast_if_small(counts.where((F.col("copies") > 1) | ~has_complete_key()))
-    rows = with_keys(pitches.read(partitions_holding(pitches, keys.select("game_pk"))), keys.select(*PITCH_KEY))
+    keys = checkpoint(counts.where((F.col("copies") > 1) | ~has_complete_key()))
+    days = partitions_holding(pitches, keys.select("game_pk"))
+    rows = with_keys(pitches.read(days), hint_by_size(keys.select(*PITCH_KEY)))
     return keys, checkpoint(rows.withColumn(_ROW_ID, F.monotonically_increasing_id()))
 
 

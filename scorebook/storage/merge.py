@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import broadcast_if_small, narrow_to, without_keys
+from scorebook.operators.joins import hint_by_size, narrow_to, without_keys
 from scorebook.operators.keys import latest_per_key
 from scorebook.operators.schema import align_to_schema, sanitize_columns
 from scorebook.storage.scratch import checkpoint
@@ -19,13 +19,15 @@ from scorebook.storage.table import Batch, Table
 
 
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
-    """In one commit, delete a partitioned table's rows whose key is in ``keys``, and add ``rows``."""
+    """In one commit, delete a partitioned table's rows whose key is in ``keys``, and add ``rows``.
+
+    The keys are read several times, so they should come from a checkpoint or from files.
+    """
     if not table.has_files():
         table.append(rows, add_columns=True)
         return
-    keys = broadcast_if_small(keys)
     partitions = partitions_holding(table, keys.select(keys.columns[0]))
-    kept = without_keys(table.read(partitions), keys)
+    kept = without_keys(table.read(partitions), hint_by_size(keys))
     table.rewrite_partitions(partitions, _stack(kept, rows), add_columns=True)
 
 

@@ -85,7 +85,9 @@ def test_a_day_loaded_twice_can_be_put_right(run, warehouse, remedy, needs_data)
 def test_other_sources_fill_the_table(spark, run, warehouse, league, tmp_path, capsys):
     read_table(spark, league, "pitch_feed").write.parquet(str(tmp_path / "landing"))
     run("follow-feed", "--landing", str(tmp_path / "landing"), data=False)
-    run("backfill-exports", "--add-columns")
+    assert [run("backfill-exports"), run("backfill-exports", "--add-columns")] == [2, 0]
+    assert [run("recover"), run("normalize", data=False)] == [0, 0]
+    assert "game_year" in capsys.readouterr().out
     run("compact", "--table", "pitches", data=False)
     run("dates", data=False)
     run("dates", "--year", "2020", "--game-type", "S", data=False)

@@ -97,6 +97,28 @@ def test_repaired_table_has_original_rows_and_their_copies(spark, each_dir):
     assert repaired.drop("copies").exceptAll(original).isEmpty()
 
 
+def test_normalizing_rewrites_only_the_days_with_untidy_codes(spark, warehouse):
+    untidy = {"game_date": DAY, "game_year": None, "game_type": "r ", "events": "Single", "des": " Kept "}
+    warehouse.pitches.append(build(spark, "pitches", {}, {"game_date": DAY}, untidy))
+    assert values(repairs.normalize_codes(warehouse), "column_name") == ["events", "game_type", "game_year"]
+    tidy = {"game_date": DAY, "events": "single", "des": " Kept "}
+    assert_same_rows(warehouse.pitches.read(), build(spark, "pitches", {}, {"game_date": DAY}, tidy))
+    assert warehouse.pitches.partitions_changed_after(1) == [str(DAY)]
+    assert repairs.normalize_codes(warehouse).isEmpty() and warehouse.pitches.version == 2
+
+
+def test_lost_pitches_come_from_the_last_export_that_has_them(spark, warehouse):
+    def export(batter):
+        keys = ("1,1,1", "1,1,2", "1,1,", "2,1,1")
+        records = [f"{key},2024-08-01,{batter}" for key in keys]
+        return {"body": "\n".join(["game_pk,at_bat_number,pitch_number,game_date,batter", *records])}
+
+    warehouse.pitches.append(build(spark, "pitches", {}))
+    for _ in range(2):
+        exports.recover_pitches(warehouse, build(spark, "pitch_files", export(12), export(11)))
+    assert values(warehouse.pitches.read(), *PITCH_KEY, "batter") == [(1, 1, 1, 10), (1, 1, 2, 11)]
+
+
 def test_every_feed_row_is_published_or_held_exactly_once(spark, warehouse, awkward_dir):
     feed = read_table(spark, awkward_dir, "pitch_feed")
     for _ in range(2):
