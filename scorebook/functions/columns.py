@@ -1,4 +1,4 @@
-"""Small helpers for naming, testing and comparing columns."""
+"""Small helpers for naming, testing and summarising columns."""
 
 import sys
 from collections.abc import Callable, Mapping
@@ -37,6 +37,15 @@ def clamp(number: Column, low: float, high: float) -> Column:
     return F.when(number < low, low).when(number > high, high).otherwise(number)
 
 
+def median_of_logs(logarithm: Column) -> Column:
+    """An aggregate: the median of logarithms, to two decimals.
+
+    Rounding bounds the distinct values that a group holds, and unlike a sketch's estimate the result
+    doesn't depend on the order of the rows.
+    """
+    return F.median(F.rint(logarithm * 100)) / 100
+
+
 def names_where(conditions: Mapping[str, Column], separator: str = ", ") -> Column:
     """The names whose condition is true, joined in the order given; '' if there is none."""
     return F.concat_ws(separator, *[F.when(condition, name) for name, condition in conditions.items()])

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.functions.columns import median_of_logs
 from scorebook.operators.joins import broadcast_if_small
 from scorebook.plans.models.tracking import PLAUSIBLE_RANGES
 from scorebook.storage.scratch import checkpoint
@@ -90,7 +91,7 @@ def _game_offsets(pitcher_offsets: DataFrame) -> DataFrame:
 def _judge(samples: DataFrame, threshold: float) -> DataFrame:
     games = checkpoint(_game_offsets(_pitcher_offsets(samples)))
     signal = F.col("offset") * F.sqrt("evidence")
-    noise = F.percentile_approx(F.abs(signal), 0.5) / _NORMAL_MEDIAN_DEVIATION
+    noise = F.exp(median_of_logs(F.log(F.abs(signal)))) / _NORMAL_MEDIAN_DEVIATION
     noise_per_measure = F.broadcast(games.groupBy("measure").agg(noise.alias("noise")))
     is_shared = (F.col("pitchers") >= _MIN_PITCHERS) & (F.col("agreement") >= _MIN_AGREEMENT)
     return (

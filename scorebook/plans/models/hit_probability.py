@@ -18,7 +18,8 @@ from scorebook.functions.columns import clamp, is_finite
 # Cell centres, in miles per hour and degrees. Values beyond them fall into the outermost cells.
 _SPEEDS = range(20, 131, 2)
 _ANGLES = range(-90, 91, 2)
-_BANDWIDTHS = (1.0, 1.5, 2.0, 3.0, 4.5, 7.0, 10.0)
+# None is narrower than a cell. Repeated rows predict each other, and would always vote for such a one.
+_BANDWIDTHS = (2.0, 3.0, 4.5, 7.0, 10.0)
 # Each cell also gets this many balls with the overall hit rate, which steadies the empty corners.
 _PRIOR_BALLS = 0.5
 

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.functions.columns import median_of_logs
 from scorebook.operators.joins import broadcast_if_small
 from scorebook.storage.scratch import checkpoint
 
@@ -25,10 +26,10 @@ def predict_days_out(injuries: DataFrame, first_season: int) -> DataFrame:
         {"days_out": F.when(days > 0, days), "kind": _category("injurysurgery"), "position": _category("pos")}
     )
     is_training = (F.col("season") < first_season) & F.col("days_out").isNotNull()
-    typical = cases.where(is_training).agg(F.percentile_approx("days_out", 0.5)).first()[0] or _DEFAULT_DAYS
-    cases = cases.withColumn("log_days", F.lit(math.log(typical)))
+    typical = cases.where(is_training).agg(median_of_logs(F.log("days_out"))).first()[0]
+    cases = cases.withColumn("log_days", F.lit(math.log(_DEFAULT_DAYS) if typical is None else typical))
     for factor, prior_cases in _PRIOR_CASES.items():
-        surprise = F.percentile_approx(F.log("days_out") - F.col("log_days"), 0.5)
+        surprise = median_of_logs(F.log("days_out") - F.col("log_days"))
         trust = F.count("*") / (F.count("*") + prior_cases)
         effects = cases.where(is_training).groupBy(factor).agg((surprise * trust).alias("effect"))
         cases = (

@@ -32,7 +32,9 @@ def cardinalities(pitches: DataFrame) -> DataFrame:
         *[F.hll_union_agg(name).alias(name) for name in counted],
     )
     sketches = years.unionByName(overall, allowMissingColumns=True)
-    return sketches.select("year", "row_count", *[F.hll_sketch_estimate(name).alias(name) for name in counted])
+    # A sketch that has never been merged estimates from the order of its rows. A merged one doesn't.
+    estimates = [F.hll_sketch_estimate(F.hll_union(name, name)).alias(name) for name in counted]
+    return sketches.select("year", "row_count", *estimates)
 
 
 def speed_quantiles(pitches: DataFrame) -> DataFrame:

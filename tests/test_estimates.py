@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scorebook.baseball import PITCH_KEY, calendar_year
 from scorebook.plans.reports import estimates
 from scorebook.sources.dataset import read_table
-from tests.support import values
+from tests.support import assert_same_rows, values
 
 
 @pytest.fixture
@@ -28,6 +28,11 @@ def test_cardinalities_are_within_five_percent(pitches):
         assert estimated == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_cardinalities_ignore_repeats_order_and_partitioning(pitches):
+    whole, scattered = pitches.coalesce(1), pitches.union(pitches).repartition(7)
+    assert_same_rows(*[estimates.cardinalities(rows).drop("row_count") for rows in (whole, scattered)])
+
+
 def test_quantiles_are_within_one_percent_of_their_rank(pitches):
     speeds = {}
     for year, pitch_type, speed in pitches.select("game_year", "pitch_type", "release_speed").collect():

@@ -30,8 +30,10 @@ def with_later(rows, name, value):
     return rows.withColumn(name, F.when(F.col("game_date") >= SEASON_START, value).otherwise(F.col(name)))
 
 
-def test_hit_probabilities_beat_the_overall_hit_rate(pitches):
-    scored = score_batted_balls(pitches, SEASON_START).toPandas()
+@pytest.mark.parametrize("copies", [1, 20])
+def test_hit_probabilities_beat_the_overall_hit_rate(pitches, copies):
+    repeated = pitches.withColumn("copy", F.explode(F.lit(list(range(copies)))))
+    scored = score_batted_balls(repeated, SEASON_START).toPandas()
     rate = pitches.where(is_in_play() & (F.col("game_date") < SEASON_START)).agg(F.avg(is_hit().cast("int"))).first()[0]
     assert ((scored.hit_probability - scored.is_hit) ** 2).mean() < 0.75 * ((rate - scored.is_hit) ** 2).mean()
 
