@@ -1,5 +1,8 @@
 """Joins that stay cheap when one side is small, and stay safe when it is not."""
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
@@ -55,6 +58,15 @@ def narrow_to(rows: DataFrame, name: str, others: DataFrame) -> DataFrame:
     return in_range.join(F.broadcast(ids.toDF("_id")), F.col(name) == F.col("_id"), "left_semi")
 
 
+def select_keys(rows: DataFrame, keys: DataFrame, max_listed: int = 50) -> DataFrame:
+    """A semi join on all columns of ``keys``. A few keys become a filter, which lets the scan skip the rest."""
+    listed = keys.dropna().take(max_listed + 1)
+    if len(listed) > max_listed:
+        return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
+    matches = [reduce(and_, [column(name) == key[name] for name in keys.columns]) for key in sorted(listed)]
+    return rows.where(reduce(or_, matches, F.lit(False)))
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in all of its columns. Nulls equal each other."""
     return _filter_by_keys(rows, keys, "left_semi")

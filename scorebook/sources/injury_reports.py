@@ -9,7 +9,7 @@ from scorebook.baseball import FIRST_INJURY_SEASON, INJURY_COLUMNS
 from scorebook.functions.columns import bind, has_repeats, storable_name
 from scorebook.functions.json_text import json_objects
 from scorebook.functions.parsing import PARSERS, empty_to_null, parse_short_date, parse_whole_number, strip_quotes
-from scorebook.operators.joins import broadcast_if_small
+from scorebook.operators.joins import select_keys
 from scorebook.operators.schema import with_typed_columns
 
 # What became of a row of ``injury_records``.
@@ -30,7 +30,7 @@ def announced_payloads(payloads: DataFrame, tokens: DataFrame, run_date: date |
         wanted &= F.col("season") <= run_date.year
         tokens = tokens.where(F.col("run_date") == run_date)
     versions = tokens.where(wanted).select("season", strip_quotes(F.col("loaddate")).alias("loaddate")).distinct()
-    return payloads.where(wanted).join(broadcast_if_small(versions), ["season", "loaddate"], "left_semi")
+    return select_keys(payloads, versions)
 
 
 def report_objects(payloads: DataFrame) -> DataFrame:

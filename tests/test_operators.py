@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scorebook.operators.checks import Check, verdicts
 from scorebook.operators.components import connected_components
 from scorebook.operators.effects import crossed_effects
-from scorebook.operators.joins import as_of_join, interval_join
+from scorebook.operators.joins import as_of_join, interval_join, select_keys
 from scorebook.operators.profile import aggregate_with_median
 from scorebook.operators.schema import promote_fields
 from scorebook.operators.sequences import missing_numbers, with_previous
@@ -24,6 +24,13 @@ def day(offset):
     return date(1970, 1, 1) + timedelta(days=offset)
 
 
+@pytest.mark.parametrize("max_listed", [1, 50])
+@pytest.mark.parametrize("wanted, selected", [([(1, "a"), (2, "b"), (1, None)], [(1, "a"), (1, "a")]), ([], [])])
+def test_keys_select_the_same_rows_as_a_filter_or_a_join(spark, max_listed, wanted, selected):
+    rows = frame(spark, [(1, "a"), (1, "a"), (1, "b"), (1, None)], "id int, tag string")
+    assert values(select_keys(rows, frame(spark, wanted, "id int, tag string"), max_listed)) == selected
+
+
 def test_interval_join_finds_every_covering_interval(spark):
     rng = Random(0)
     points = [(rng.randrange(3), day(rng.randrange(-99, 99))) for _ in range(200)]

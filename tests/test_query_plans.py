@@ -11,6 +11,8 @@ from scorebook.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_smal
 from scorebook.operators.reconcile import reconcile_rows
 from scorebook.plans.reports.pitches import in_date_range
 from scorebook.session import default_settings
+from scorebook.sources.dataset import read_table
+from scorebook.sources.injury_reports import announced_payloads
 from tests.support import build
 
 
@@ -37,6 +39,11 @@ def test_filters_and_projections_reach_the_scan(spark, sample_dir):
     assert "struct<game_year:bigint,game_type:string,batter:bigint,description:string,events:string>" in plan
 
 
+def test_only_announced_versions_are_read(spark, sample_dir):
+    payloads, tokens = (read_table(spark, sample_dir, name) for name in ("injury_payloads", "injury_tokens"))
+    assert "EqualTo(loaddate,2024-09-02T" in plan_of(announced_payloads(payloads, tokens, date(2024, 9, 2)))
+
+
 def test_date_ranges_prune_the_stored_partitions(spark, warehouse):
     warehouse.pitches.append(build(spark, "pitches", {}, {"game_date": date(2023, 1, 1)}))
     plan = plan_of(in_date_range(warehouse.pitches.read(), date(2024, 1, 1), date(2024, 12, 31)))

@@ -141,6 +141,27 @@ def test_first_table_reads_untidy_html(apply):
     assert apply(first_table, expected) == expected
 
 
+def test_first_table_recovers_cells_from_random_markup(apply):
+    rng = Random(0)
+
+    def element(tag, content, may_stay_open=True):
+        attributes = rng.choice(["", " class=c", "\n title='a>b'", ' data-x="<td>" hidden'])
+        end = rng.choice([f"</{tag}>", f"</{tag.upper()} >\n", *[""] * may_stay_open])
+        return f"<{rng.choice([tag, tag.upper()])}{attributes}>{content}{end}"
+
+    def cell(text):
+        spelled = "".join(rng.choice([html.escape(char), f"&#{ord(char)};", f"&#x{ord(char):X};"]) for char in text)
+        padding = rng.choices(["", " ", "&nbsp;", "<br/>", "<!-- <td> -->", "<span>", "\n"], k=2)
+        return element(rng.choice(["td", "th"]), spelled.join(padding))
+
+    expected = {}
+    for _ in range(500):
+        rows = [rng.choices(["1,234", "Year", "", "a & <b>", "é😀"], k=rng.randrange(4)) for _ in range(3)]
+        markup = "".join(element("tr", "".join(map(cell, row))) for row in rows)
+        expected[f"<p>{element('table', markup, may_stay_open=False)}<table><tr><td>other"] = rows
+    assert apply(first_table, expected) == expected
+
+
 def test_first_table_reads_huge_pages(apply):
     table = "<table>" + "<tr><td>1</td></tr>" * 20_000 + "<tr><td>" + "<b> </b>" * 50_000 + "2"
     page = "<p>filler</p>" * 200_000 + table
