@@ -21,7 +21,7 @@ from scorebook.plans.loading import days, exports, repairs
 from scorebook.plans.reports.pitches import game_dates
 from scorebook.plans.reports.statements import run_statement
 from scorebook.session import build_session
-from scorebook.sources.dataset import COLUMNS, read_feed, read_table, schema_of
+from scorebook.sources.dataset import COLUMNS, read_feed, read_for_parsing, read_table, schema_of
 from scorebook.sources.feed import FILE_OPTIONS, read_landed_day
 from scorebook.storage.table import ConcurrentWriteError
 from scorebook.streaming.ingest import append_new_keys
@@ -128,7 +128,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command("backfill-exports", "--warehouse", "--data", "--add-columns")
 def _backfill_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every day that the CSV exports have and the pitch table lacks."""
-    files = read_table(spark, args.data, "pitch_files")
+    files = read_for_parsing(spark, args.data, "pitch_files")
     exports.backfill_exports(Warehouse(spark, args.warehouse), files, args.add_columns)
 
 
@@ -161,7 +161,7 @@ def _deduplicate(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command("recover", "--warehouse", "--data")
 def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the pitches that stored games lack and the CSV exports have."""
-    exports.recover_pitches(Warehouse(spark, args.warehouse), read_table(spark, args.data, "pitch_files"))
+    exports.recover_pitches(Warehouse(spark, args.warehouse), read_for_parsing(spark, args.data, "pitch_files"))
 
 
 @_command("normalize", "--warehouse")
@@ -173,7 +173,7 @@ def _normalize(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command("refresh-injuries", "--warehouse", "--data", "--run-date")
 def _refresh_injuries(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rebuild the injury table from the announced reports, all or nothing."""
-    reports = [read_table(spark, args.data, name) for name in ("injury_tokens", "injury_payloads")]
+    reports = read_table(spark, args.data, "injury_tokens"), read_for_parsing(spark, args.data, "injury_payloads")
     return not refresh(Warehouse(spark, args.warehouse), *reports, args.run_date)
 
 

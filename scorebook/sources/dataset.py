@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from scorebook.baseball import INJURY_COLUMNS, PITCH_COLUMNS
 
+_MANY_TASKS_PER_CORE = 16
 _PAGE_COLUMNS = {
     "page_id": "bigint",
     "team": "string",
@@ -48,14 +49,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw texts, spread over all cores if its files are too small to occupy them.
+    """A table of raw texts, spread evenly by id unless it is so large that the tasks even out by themselves.
 
-    Text compresses so well that a file which Spark gives to one task can take long to parse. A
-    table that is large enough as it is, is not shuffled.
+    Spark splits files by their compressed size, which says little about the time to parse them:
+    copies of a text take next to no space. Shuffling a text costs far less than parsing it.
     """
     rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() * 2 < cores else rows
+    tasks, cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    return rows if tasks > _MANY_TASKS_PER_CORE * cores else rows.repartition(max(tasks, cores), rows.columns[0])
 
 
 def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

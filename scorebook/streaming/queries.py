@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.baseball import BATTER_METRICS, INJURY_COLUMNS, PITCH_COLUMNS, PITCH_KEY
 from scorebook.plans.audits.controls import current_leaderboards
 from scorebook.plans.defaults import CURRENT_SEASON
-from scorebook.sources.dataset import read_feed, read_table
+from scorebook.sources.dataset import read_feed, read_for_parsing, read_table
 from scorebook.streaming import ingest, monitors
 from scorebook.streaming.injuries import LiveInjuries
 from scorebook.streaming.runner import replay
@@ -90,7 +90,7 @@ def stream_injury_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike a refresh, a damaged report holds up only its own team and season. Returns the current injuries.
     """
     injuries = LiveInjuries(Warehouse.scratch(spark), read_table(spark, data_dir, "injury_tokens"))
-    replay(read_table(spark, data_dir, "injury_payloads"), "payload_id", injuries.follow)
+    replay(read_for_parsing(spark, data_dir, "injury_payloads"), "payload_id", injuries.follow)
     return injuries.read().select("payload_id", *INJURY_COLUMNS)
 
 
