@@ -1,8 +1,8 @@
 """Tables change completely or not at all, and merges touch only the partitions that they must."""
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,13 +106,21 @@ def test_stale_writer_cannot_undo_a_commit(spark, table, rows):
 def test_compaction_keeps_the_rows_and_frees_the_fragments(table, rows):
     for number in (4, 5, 6):
         table.append(rows((number, MON, "x")))
-    before = stored(table)
+    before, old_files = stored(table), set(table.read().inputFiles())
     assert table.compact(max_writes=2) == [str(MON)]
     assert stored(table) == before
-    assert {Path(folder).name for folder in table.unused_folders()} == {f"day={MON}"}
+    live_files = set(table.read().inputFiles())
+    unused = tuple(urlparse(folder).path for folder in table.unused_folders())
+    expirable = {path for path in old_files | live_files if urlparse(path).path.startswith(unused)}
+    assert expirable == old_files - live_files and len(expirable) >= 3
     assert table.unused_folders(keep_versions=2) == []
 
 
+def test_the_remains_of_a_killed_write_count_as_unused(table, tmp_path):
+    (tmp_path / "table/data/_write=killed/_temporary").mkdir(parents=True)
+    assert table.unused_folders() == [f"{table.path}/data/_write=killed"]
+
+
 def test_unpartitioned_tables_compact_too(warehouse, rows):
     table = warehouse.table("plain")
     for row in START:
