@@ -28,16 +28,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the session has not set itself."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` within the block, and then put back what the session had."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

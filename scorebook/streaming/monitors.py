@@ -12,7 +12,7 @@ from scorebook.sources.feed import game_day, with_game_day
 from scorebook.storage.merge import replace_keys
 from scorebook.storage.scratch import write_and_read
 from scorebook.storage.table import Batch, Table
-from scorebook.streaming.runner import run_available
+from scorebook.streaming.runner import LARGE_STATE, SMALL_STATE, run_available
 from scorebook.warehouse import Warehouse
 
 
@@ -37,7 +37,7 @@ def raise_duplicate_alerts(warehouse: Warehouse, feed: DataFrame) -> None:
         changed = write_and_read(changed, warehouse.spark)
         replace_keys(table, changed.select(*PITCH_KEY), changed)
 
-    run_available(alerts, table, "duplicate_alerts", store, "update")
+    run_available(alerts, table, "duplicate_alerts", store, "update", LARGE_STATE)
 
 
 def monitor_landings(table: Table, feed: DataFrame) -> None:
@@ -52,7 +52,7 @@ def monitor_landings(table: Table, feed: DataFrame) -> None:
     )
     hours = hours.drop("window")
     table.create(hours.schema)
-    run_available(hours, table, "landing_volume", lambda all_hours, _: table.overwrite(all_hours), "complete")
+    run_available(hours, table, "landing_volume", lambda rows, _: table.overwrite(rows), "complete", SMALL_STATE)
 
 
 class LiveBatterCounts:

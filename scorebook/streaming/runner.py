@@ -1,23 +1,28 @@
 """Reading a landing folder as a stream, and applying its batches to a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorebook.session import default_settings
+from scorebook.session import temporary_settings
 from scorebook.storage.files import Files
 from scorebook.storage.scratch import scratch_folder
 from scorebook.storage.table import Batch, Table
 
 # State that grows with the keys belongs on disk, with only its changes uploaded after each batch.
-_DISK_STATE = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Each shuffle partition has a state store that every batch must commit, however little it holds.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+# A stream copies the session's settings as it starts, and must not catch those meant for another.
+_STARTING = Lock()
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
@@ -28,7 +33,12 @@ def landed_stream(spark: SparkSession, folder: str, schema: StructType, files_pe
 
 
 def run_available(
-    stream: DataFrame, table: Table, name: str, apply: Callable[[DataFrame, Batch], None], output_mode: str = "append"
+    stream: DataFrame,
+    table: Table,
+    name: str,
+    apply: Callable[[DataFrame, Batch], None],
+    output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Call ``apply`` on each new batch of a stream that feeds ``table``, until none is left.
 
@@ -42,7 +52,7 @@ def run_available(
         .option("checkpointLocation", f"{table.path}/streams/{name}")
         .trigger(availableNow=True)
     )
-    with default_settings(stream.sparkSession, _DISK_STATE if output_mode == "update" else {}):
+    with _STARTING, temporary_settings(stream.sparkSession, settings or {}):
         query = writer.start()
     try:
         query.awaitTermination()

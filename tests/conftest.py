@@ -1,7 +1,7 @@
 import pytest
 
 from scorebook.operators.joins import BROADCAST_LIMIT_SETTING
-from scorebook.session import default_settings
+from scorebook.session import temporary_settings
 from scorebook.warehouse import Warehouse
 from tests import awkward_data, support
 
@@ -19,7 +19,7 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every join take the path that it takes when both sides are large."""
-    with default_settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

@@ -10,7 +10,7 @@ from scorebook.catalog import QUERIES
 from scorebook.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, without_keys
 from scorebook.operators.reconcile import reconcile_rows
 from scorebook.plans.reports.pitches import in_date_range
-from scorebook.session import default_settings
+from scorebook.session import temporary_settings
 from scorebook.sources.dataset import read_table
 from scorebook.sources.injury_reports import announced_payloads
 from tests.support import build
@@ -28,7 +28,7 @@ def hot_rows(spark, without_broadcasts):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
-    with default_settings(spark, sizes):
+    with temporary_settings(spark, sizes):
         key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
         yield spark.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("value"))
 
@@ -68,7 +68,7 @@ def test_the_overall_estimate_reuses_the_yearly_sketches(spark, sample_dir):
 @pytest.mark.parametrize("width, is_broadcast", [(10, True), (1000, False)])
 def test_a_side_is_broadcast_only_if_its_measured_size_fits(spark, width, is_broadcast):
     side = spark.range(100).withColumn("text", F.repeat(F.lit("x"), width))
-    with default_settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
         assert ("BroadcastHashJoin" in plan_of(spark.range(9).join(broadcast_if_small(side), "id"))) == is_broadcast
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.operators.schema import SchemaError
-from scorebook.session import default_settings
+from scorebook.session import temporary_settings
 from scorebook.storage import merge
 from scorebook.storage.scratch import checkpoint, scratch_folder, shared_folder
 from scorebook.storage.table import Batch, ConcurrentWriteError, Table
@@ -166,8 +166,8 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-def test_default_settings_yield_to_the_session(spark):
-    with default_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.cbo.enabled": "true"}):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-        assert spark.conf.get("spark.sql.cbo.enabled") == "true"
-    assert spark.conf.get("spark.sql.cbo.enabled") == "false"
+def test_temporary_settings_are_put_back(spark):
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.cbo.enabled": "true"}
+    with temporary_settings(spark, settings):
+        assert [spark.conf.get(name) for name in settings] == ["3", "true"]
+    assert [spark.conf.get(name, None) for name in settings] == ["8", None]

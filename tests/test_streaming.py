@@ -93,9 +93,10 @@ def test_duplicates_count_across_batches(run_with_stops, feed, awkward_dir):
     assert_matches_sql(table.read().drop(table.partition_by), "stream_duplicate_alerts", awkward_dir)
 
 
-def test_hours_count_rows_that_arrive_out_of_order(run_with_stops, feed, awkward_dir):
+def test_hours_count_rows_that_arrive_out_of_order(run_with_stops, feed, awkward_dir, tmp_path):
     table = run_with_stops(feed, "hours", lambda house: partial(monitors.monitor_landings, house.table("hours")))
     assert_matches_sql(table.read(), "stream_landing_volume", awkward_dir)
+    assert len(list(tmp_path.glob("warehouse/hours/streams/*/state/0/[0-9]*"))) == 2
 
 
 def test_replayed_batches_do_not_count_batters_twice(spark, run_with_stops, warehouse, feed, awkward_dir):
