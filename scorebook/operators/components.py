@@ -1,46 +1,42 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+The method is the local contraction of Łącki, Mirrokni and Włodarczyk, "Connected components at scale
+via local contractions" (2018).
 """
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import broadcast_if_small
-from scorebook.storage.scratch import write_and_read
+from scorebook.storage.scratch import Keep, scratch_tables, write_and_read
 
 
-def connected_components(
-    links: DataFrame, scope: Sequence[str], left: str, right: str, last_edges: int = 50_000
-) -> DataFrame:
+def connected_components(links: DataFrame, scope: Sequence[str], left: str, right: str) -> DataFrame:
     """One row per scope and ``vertex``, with its ``component``'s smallest vertex and its ``size``.
 
     Links join vertices only within a scope; those with a null are ignored. In each pass, every vertex
-    takes the label of its neighbour with the smallest hash, and equal labels merge. The graph thus
-    shrinks by a constant factor on average, and even a long chain needs only logarithmically many
-    passes. Neighbours are aggregated, never gathered, so a vertex may have any degree.
-
-    Once contraction has left at most ``last_edges``, more passes would be all overhead, and one task
-    per scope closes the remaining links.
+    is labelled by the one of smallest hash within two steps, and equal labels merge, until no edge is
+    left. A star or a clique goes in one pass, and a long chain in logarithmically many. Neighbours are
+    aggregated, never gathered, and every join reads written tables, whose hot keys Spark can split.
     """
-    edges = write_and_read(_undirected(links.dropna(subset=[*scope, left, right]), scope, left, right))
-    passes = []
-    while not passes or edges.count() > last_edges:
-        labels = write_and_read(_choose_labels(edges, scope, seed=len(passes)))
-        edges = write_and_read(_relabel(edges, labels, scope))
-        passes.append(labels)
-
-    # Going backwards joins the small, late label sets first and the full one only once.
-    members = _close_links(edges, scope)
-    for labels in reversed(passes):
-        later = members.select(*scope, F.col("vertex").alias("label"), F.col("label").alias("final"))
-        members = labels.join(later, [*scope, "label"], "left").select(
-            *scope, "vertex", F.coalesce("final", "label").alias("label")
-        )
-    members = write_and_read(members)
+    with scratch_tables(links.sparkSession) as keep:
+        edges = keep(_undirected(links.dropna(subset=[*scope, left, right]), scope, left, right))
+        passes = []
+        while not passes or not edges.isEmpty():
+            labels = _choose_labels(keep, edges, scope, seed=len(passes))
+            edges = keep(_relabel(edges, labels, scope))
+            passes.append(labels)
+
+        # Going backwards joins the small, late label sets first and the full one only once.
+        members = passes.pop()
+        for labels in reversed(passes):
+            later = members.select(*scope, F.col("vertex").alias("label"), F.col("label").alias("final"))
+            members = labels.join(later, [*scope, "label"], "left").select(
+                *scope, "vertex", F.coalesce("final", "label").alias("label")
+            )
+        members = write_and_read(members)
     components = members.groupBy(*scope, "label").agg(F.min("vertex").alias("component"), F.count("*").alias("size"))
     return members.join(broadcast_if_small(components), [*scope, "label"]).select(*scope, "vertex", "component", "size")
 
@@ -50,38 +46,18 @@ def _undirected(links: DataFrame, scope: Sequence[str], left: str, right: str) -
     return links.select(*scope, F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
 
 
-def _choose_labels(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    low_hash, high_hash = (F.xxhash64(F.lit(seed), end) for end in ("low", "high"))
-    offers = edges.select(
-        *scope,
-        F.when(low_hash <= high_hash, F.col("low")).otherwise(F.col("high")).alias("label"),
-        F.least(low_hash, high_hash).alias("hash"),
-        F.explode(F.array("low", "high")).alias("vertex"),
-    )
-    return offers.groupBy(*scope, "vertex").agg(F.min_by("label", "hash").alias("label"))
+def _choose_labels(keep: Keep, edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
+    def best(offers: DataFrame) -> DataFrame:
+        label = F.min_by("label", F.xxhash64(F.lit(seed), "label"))
+        return keep(offers.groupBy(*scope, "vertex").agg(label.alias("label")))
+
+    ends = F.explode(F.array("low", "high"))
+    reach = edges.withColumn("vertex", ends).select(*scope, "vertex", ends.alias("neighbour"))
+    nearest = best(reach.withColumnRenamed("neighbour", "label"))
+    return best(reach.join(nearest.withColumnRenamed("vertex", "neighbour"), [*scope, "neighbour"]))
 
 
 def _relabel(edges: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
     for end in ("low", "high"):
         edges = edges.join(labels.withColumnsRenamed({"vertex": end, "label": f"{end}_label"}), [*scope, end])
     return _undirected(edges.where("low_label != high_label"), scope, "low_label", "high_label")
-
-
-def _close_links(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """One label for all vertices that a few edges connect, by union-find."""
-
-    def label_vertices(scope_values: tuple, links: pa.Table) -> pa.Table:
-        parents = {}
-
-        def root(vertex: int) -> int:
-            while parents.setdefault(vertex, vertex) != vertex:
-                parents[vertex] = parents[parents[vertex]]
-                vertex = parents[vertex]
-            return vertex
-
-        for low, high in zip(links["low"].to_pylist(), links["high"].to_pylist()):
-            parents[root(high)] = root(low)
-        shared = {name: pa.repeat(value, len(parents)) for name, value in zip(scope, scope_values)}
-        return pa.table({**shared, "vertex": list(parents), "label": [root(vertex) for vertex in parents]})
-
-    return edges.groupBy(*scope).applyInArrow(label_vertices, edges.toDF(*scope, "vertex", "label").schema)

@@ -1,11 +1,19 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.session import temporary_settings
+from scorebook.storage.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +47,21 @@ def write_and_read(rows: DataFrame, spark: SparkSession | None = None) -> DataFr
     planning stalls. Written files start again from their true size.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    return _through_files(rows, spark, scratch_folder(spark, "rows"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Yield a ``write_and_read`` whose tables last only for the block.
+
+    Within the block, Spark also drops each query's shuffle files as soon as it ends. A job of many
+    steps thus needs the disk of its largest step, not of all of them.
+    """
+    shared = shared_folder(spark)
+    with Files(spark, shared).temporary_folder(shared) as folder, temporary_settings(spark, _RELEASE_SHUFFLES):
+        yield lambda rows: _through_files(rows, spark, f"{folder}/{uuid4().hex}")
+
+
+def _through_files(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
