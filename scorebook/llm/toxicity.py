@@ -25,9 +25,11 @@ _STEM_LENGTHS = (4, 6, 8)
 _WITHOUT_PUNCTUATION = np.array([32 if chr(byte) in string.punctuation else byte for byte in range(256)], np.uint8)
 _OUTER_MARKS = "¡¿«»‹›‘’‚“”„…–—"
 # A term is worth a weight if its excess among toxic texts is this unlikely (in nats), and this telling.
-_MIN_SURPRISE = 3.0
+_MIN_SURPRISE = 4.5
 _MIN_PRECISION = 0.5
 _STEPS = 600
+_RATE = 0.5
+_LASSO = 0.2
 
 
 class ToxicityModel(NamedTuple):
@@ -85,35 +87,41 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", th
 
 
 class _Examples(NamedTuple):
-    """A sparse matrix of distinct term lists, in which the last term is the bias, and the texts per list."""
+    """A sparse matrix of distinct term lists, and the texts per list.
+
+    The last two columns are for the bias: one in the lists that have terms, the other in the empty list.
+    """
 
     rows: np.ndarray
     terms: np.ndarray
     counts: np.ndarray
 
-    def risk(self, weights: np.ndarray, sign: int) -> tuple[float, np.ndarray]:
-        """The mean logistic loss of taking these texts as toxic (+1) or harmless (-1), and its gradient."""
-        margins = sign * np.bincount(self.rows, weights[self.terms])
-        shares = self.counts / self.counts.sum()
-        slopes = -sign * shares * _sigmoid(-margins)
-        return shares @ np.logaddexp(0, -margins), np.bincount(self.terms, slopes[self.rows], len(weights))
+    def risks(self, weights: np.ndarray, sign: int) -> np.ndarray:
+        """Per term, its texts' part in the mean sigmoid loss of taking all as toxic (+1) or as harmless (-1)."""
+        losses = _sigmoid(-sign * np.bincount(self.rows, weights[self.terms])) * self.counts / self.counts.sum()
+        return np.bincount(self.terms, losses[self.rows], len(weights))
 
 
 def _minimise_risk(toxic: _Examples, unlabelled: _Examples, prior: float, term_count: int) -> np.ndarray:
-    """Adaptive gradient steps on the non-negative risk. A lasso penalty drops terms that only chance put in."""
-    weights, squares = np.zeros(term_count + 1), np.full(term_count + 1, 1e-6)
-    weights[-1] = np.log(prior / (1 - prior))
-    penalty = 0.5 * prior / toxic.counts.sum()
+    """Adaptive gradient steps on the logistic risk, with a lasso penalty against terms that chance put in.
+
+    The slope for a weight is the harmless texts' sigmoid risk less the toxic ones', among the texts with
+    that term. So the non-negative estimator applies term by term, and one overfitted term can't offset
+    the errors of others. Texts without any term are a group too, and share the bias.
+    """
+    weights, squares = np.zeros(term_count + 2), np.full(term_count + 2, 1e-6)
+    weights[-2:] = np.log(prior / (1 - prior))
+    penalty = _LASSO * prior / toxic.counts.sum()
     for _ in range(_STEPS):
-        (all_risk, all_slope), (toxic_part, toxic_slope) = unlabelled.risk(weights, -1), toxic.risk(weights, -1)
-        harmless_slope = all_slope - prior * toxic_slope
-        is_overfitted = all_risk < prior * toxic_part
-        slope = -harmless_slope if is_overfitted else harmless_slope + prior * toxic.risk(weights, 1)[1]
+        toxic_risks = prior * toxic.risks(weights, 1)
+        harmless_risks = np.maximum(unlabelled.risks(weights, -1) - prior * toxic.risks(weights, -1), 0)
+        slope = harmless_risks - toxic_risks
+        slope[-2:] = slope[-2:].sum()
         squares += slope**2
-        rates = 0.5 / np.sqrt(squares)
+        rates = _RATE / np.sqrt(squares)
         weights -= rates * slope
-        weights[:-1] = np.maximum(weights[:-1] - rates[:-1] * penalty, 0)
-    return weights
+        weights[:-2] = np.maximum(weights[:-2] - rates[:-2] * penalty, 0)
+    return weights[:-1]
 
 
 def _telling_terms(samples: list[DataFrame], sizes: list[int], prior: float, max_terms: int) -> list[str]:
@@ -139,7 +147,8 @@ def _examples(sample: DataFrame, lexicon: list[str]) -> _Examples:
 
     lists, counts = zip(*sorted(map_texts(sample, list_terms, "terms array<int>").groupBy("terms").count().collect()))
     rows = np.repeat(np.arange(len(lists)), [len(terms) + 1 for terms in lists])
-    return _Examples(rows, np.concatenate([[*terms, len(lexicon)] for terms in lists]), np.array(counts))
+    columns = np.concatenate([[*terms, len(lexicon)] if terms else [len(lexicon) + 1] for terms in lists])
+    return _Examples(rows, columns, np.array(counts))
 
 
 def _find_terms(texts: pa.Array, lexicon: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
