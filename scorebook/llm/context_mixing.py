@@ -109,7 +109,7 @@ def _log_odds(lines: np.ndarray) -> np.ndarray:
 
 def _code_lengths(texts: pa.Array, predictors: np.ndarray) -> Columns:
     """Read all texts side by side, learning after every 32 bytes at first and more rarely later on."""
-    stream = _Stream(texts)
+    stream, table_bits = _Stream(texts), len(predictors).bit_length() - 1
     weights = np.tile(np.array(_FIRST_WEIGHTS, np.float32), (len(texts), 8, 1, 1))
     gains = np.ones((len(texts), _CONFIDENCE_LEVELS), np.float32)
     nats, done = np.zeros(len(texts)), 0
@@ -118,7 +118,7 @@ def _code_lengths(texts: pa.Array, predictors: np.ndarray) -> Columns:
         offsets = np.arange(done, done + step)
         for rows in np.array_split(unfinished, -(-len(unfinished) * step // _BYTES_AT_ONCE)):
             last = stream.sizes[rows, None] - 1
-            cells = stream.cells(stream.starts[rows, None] + np.minimum(offsets, last), len(predictors).bit_length() - 1)
+            cells = stream.cells(stream.starts[rows, None] + np.minimum(offsets, last), table_bits)
             cost, weights[rows], gains[rows] = _mix(predictors.take(cells), offsets <= last, weights[rows], gains[rows])
             nats[rows] += cost
         done += step

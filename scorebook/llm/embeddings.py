@@ -67,8 +67,8 @@ def embedding_classes(
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1")
-    scope = column(group) if group else F.lit(0)
-    rows = vectors.select(column(id_column).cast("long").alias("id"), column(vector).alias("payload"), scope.alias("of"))
+    scope = (column(group) if group else F.lit(0)).alias("of")
+    rows = vectors.select(column(id_column).cast("long").alias("id"), column(vector).alias("payload"), scope)
     rows = one_row_per_id(rows, "id").withColumn("size", F.array_size("payload"))
     is_sound = F.forall("payload", is_finite) & F.exists("payload", lambda x: x != 0) & F.col("of").isNotNull()
     fingerprint = F.when(is_sound, F.unhex(F.sha2(F.to_json(F.struct("of", "payload")), 256)))

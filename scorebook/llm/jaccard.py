@@ -86,8 +86,8 @@ def _screen(texts: DataFrame, members: DataFrame, scheme: "_Scheme") -> DataFram
     A set that has more than H segments all to itself has none. That settles most documents with one
     aggregation, and spares them the deletion neighbourhoods, which take a row per shingle.
     """
-    copies = hint_by_size(members.where("id != item").select("id"))
-    segments = map_texts(texts.join(copies, "id", "left_anti"), scheme.filled_segments, "key long, item long, below int")
+    originals = texts.join(hint_by_size(members.where("id != item").select("id")), "id", "left_anti")
+    segments = map_texts(originals, scheme.filled_segments, "key long, item long, below int")
     owners = segments.groupBy("key").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in ("item", "below")])
     unshared = owners.where("n = 1").groupBy("item", "below").count()
     placements = members.where("id = item").select("item", F.posexplode("allowances").alias("below", "allowance"))

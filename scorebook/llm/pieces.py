@@ -48,7 +48,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
     Raises ``ValueError`` for a model that normalises text, since decoding could not undo that.
     """
-    model = sentencepiece.SentencePieceProcessor(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(path)
     probe = "A  ﬁ\n"
     prefix, found, _ = model.normalize(probe).replace("▁", " ").partition(probe)
     if not found:

@@ -119,7 +119,7 @@ def scan_secrets(
         return F.when(F.array_size(matches) > 0, bind(F.split(content, _CANDIDATE), judge)).otherwise(untouched)
 
     scanned = docs.withColumn("findings", bind(F.regexp_extract_all(content, F.lit(_CANDIDATE), 0), scan))
-    return scanned.withColumns({name: F.col("findings")[name] for name in ("n_candidates", "findings", "redacted_text")})
+    return scanned.withColumns({name: F.col("findings")[name] for name in scanned.schema["findings"].dataType.names})
 
 
 def _score_candidates(matches: Column, gaps: Column, path: Column, forest: Forest) -> Column:

@@ -50,7 +50,8 @@ class _Maker(Random):
 
     def false_alarms(self) -> list[dict]:
         name = self.choice("_-").join(self.sample(DICTIONARY, self.randint(1, 4)))
-        placeholder = self.choice([f"<{name}>", f"${{{name.upper()}}}", "x" * self.randint(8, 40), "********", "[SECRET]"])
+        blanked = self.choice("x*") * self.randint(8, 40)
+        placeholder = self.choice([f"<{name}>", f"${{{name.upper()}}}", blanked, "[SECRET]"])
         harmless = [
             self.digest(),
             "-".join(self.chars(_HEX, size, size) for size in (8, 4, 4, 4, 12)),

@@ -155,4 +155,5 @@ def _compress(chunk: pa.RecordBatch) -> Iterator[Columns]:
 def _decompress(chunk: pa.RecordBatch) -> pa.Array:
     codec = pa.Codec("zstd")
     rows = zip(chunk["packed"].to_pylist(), chunk["size"].to_pylist())
-    return pa.array([codec.decompress(packed, size, asbytes=True) for packed, size in rows], pa.binary()).view(pa.string())
+    texts = [codec.decompress(packed, size, asbytes=True) for packed, size in rows]
+    return pa.array(texts, pa.binary()).view(pa.string())
