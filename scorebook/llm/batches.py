@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from scorebook.functions.columns import column
 
 CHUNK_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _COUNTERS_PER_BLOCK = 4096
 
 Columns = Sequence[np.ndarray | pa.Array]
@@ -24,9 +25,21 @@ def whole_text(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit(""))).alias("text")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send Python a few megabytes at a time, unless it has a limit of its own.
+
+    By default a batch may reach 64 MB, of which JVM and worker each hold several copies outside the heap.
+    The setting has to stay, as Spark reads it only when the rows are computed.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, 2 * CHUNK_BYTES)
+    return rows
+
+
 def chunk_slices(sizes: np.ndarray) -> list[slice]:
     """Cut rows of these sizes into runs of about ``CHUNK_BYTES``. A row is never cut."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes + 1) // CHUNK_BYTES)) + 1
+    total = sizes.sum() + len(sizes)
+    cuts = np.searchsorted(np.cumsum(sizes + 1), np.linspace(0, total, round(total / CHUNK_BYTES) + 1)[1:-1])
     return [slice(start, stop) for start, stop in pairwise([0, *cuts, len(sizes)]) if start < stop]
 
 
@@ -39,7 +52,7 @@ def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Co
             for columns in compute(batch):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return in_small_batches(rows).mapInArrow(run, schema)
 
 
 def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
@@ -59,7 +72,7 @@ def with_text_columns(docs: DataFrame, text: str, compute: Callable[[pa.Array],
         return pa.concat_batches(made).to_struct_array()
 
     measured = measure(whole_text(text))
-    return docs.withColumns({name: measured[name] for name in fields.names})
+    return in_small_batches(docs).withColumns({name: measured[name] for name in fields.names})
 
 
 def count_slots(docs: DataFrame, text: str, slots: Callable[[pa.Array], Iterable[np.ndarray]], size: int) -> np.ndarray:
@@ -96,7 +109,8 @@ def count_slots(docs: DataFrame, text: str, slots: Callable[[pa.Array], Iterable
                 sums[number] = sums.get(number, 0) + unpacked(counters.as_py())
         yield from packed(sums.items())
 
-    blocks = docs.select(whole_text(text)).mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
+    texts = in_small_batches(docs).select(whole_text(text))
+    blocks = texts.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
     totals = zeros()
     for number, counters in blocks.collect():
         totals[number] = unpacked(counters)

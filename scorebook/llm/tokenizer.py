@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.columns import column
 from scorebook.llm import arrays
-from scorebook.llm.batches import Columns, chunk_slices, map_batches, map_texts, whole_text
+from scorebook.llm.batches import Columns, chunk_slices, in_small_batches, map_batches, map_texts, whole_text
 from scorebook.llm.lattice import segment_words, word_key
 from scorebook.llm.pieces import Vocabulary
 from scorebook.llm.tables import frequent_words, one_row_per_id
@@ -82,7 +82,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
         return pa.concat_arrays([codec.spell(ids[rows].flatten(), sizes[rows]) for rows in chunk_slices(sizes)])
 
     ids = column(token_ids).cast("array<long>")
-    return rows.withColumn(text, F.when(ids.isNotNull(), F.make_valid_utf8(spell(ids).cast("string"))))
+    spelled = F.when(ids.isNotNull(), F.make_valid_utf8(spell(ids).cast("string")))
+    return in_small_batches(rows).withColumn(text, spelled)
 
 
 class _Codec:
