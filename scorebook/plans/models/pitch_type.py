@@ -1,17 +1,17 @@
 """Pitch types from tracking values, by Gaussian naive Bayes. Training is a single aggregation."""
 
-import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.baseball import PITCH_KEY
 from scorebook.functions.columns import clamp, is_finite
 from scorebook.plans.models.tracking import PLAUSIBLE_RANGES
+from scorebook.storage.scratch import checkpoint
 
-# Baseball has fewer than twenty pitch types. Labels rarer than these many are typos, never predicted.
-_MAX_TYPES = 32
+# The types reach the tasks in blocks of about this many, so that no shared value grows with their number.
+_TYPES_PER_BLOCK = 4096
 # A value further off than this many deviations is a glitch, and must not outvote the other three.
 _MAX_DEVIATIONS = 6.0
 # The least spread of a measurement within a type, as a share of its plausible range.
@@ -25,13 +25,19 @@ def classify_pitches(pitches: DataFrame, cutoff: date) -> DataFrame:
         pitches = pitches.where(is_finite(F.col(name)))
     pitches = pitches.withColumns({feature: _feature(name) for name, feature in _FEATURES.items()})
     is_training = (F.col("game_date") < cutoff) & F.col("pitch_type").isNotNull()
-    types = _describe_types(pitches.where(is_training))
-    remaining = pitches.where(~is_training)
-    if not types and not remaining.isEmpty():
+    types, remaining = checkpoint(_describe_types(pitches.where(is_training))), pitches.where(~is_training)
+    type_count = types.count()
+    if not type_count and not remaining.isEmpty():
         raise ValueError(f"no pitch before {cutoff} has both a type and measurements to learn from")
-    candidates = [F.struct(_log_odds(kind).alias("odds"), F.lit(kind["pitch_type"]).alias("type")) for kind in types]
-    predicted = F.array_max(F.array(*candidates))["type"] if types else F.lit("")
-    return remaining.select(*PITCH_KEY, "pitch_type", predicted.alias("predicted_type"))
+
+    block_count = type_count // _TYPES_PER_BLOCK + 1
+    block = F.pmod(F.xxhash64("pitch_type"), block_count)
+    blocks = {
+        f"_types_{number}": types.where(block == number).agg(F.collect_list(F.struct("*"))).scalar()
+        for number in range(block_count)
+    }
+    likeliest = F.array_max(F.array(*[F.array_max(F.transform(name, _with_log_odds)) for name in blocks]))
+    return remaining.withColumns(blocks).select(*PITCH_KEY, "pitch_type", likeliest["type"].alias("predicted_type"))
 
 
 def _feature(name: str) -> Column:
@@ -40,19 +46,19 @@ def _feature(name: str) -> Column:
     return F.abs(value) if name == "pfx_x" else value
 
 
-def _describe_types(training: DataFrame) -> list[Row]:
-    moments = [
-        F.struct(F.avg(feature).alias("mean"), F.stddev_pop(feature).alias("spread")).alias(name)
-        for name, feature in _FEATURES.items()
-    ]
-    types = training.groupBy("pitch_type").agg(F.count("*").alias("pitches"), *moments)
-    return types.orderBy(F.desc("pitches"), "pitch_type").take(_MAX_TYPES)
+def _describe_types(training: DataFrame) -> DataFrame:
+    """Per type, the mean and spread of each measurement, and the ``base_odds`` of a pitch right at the means."""
+    base_odds, moments = F.log(F.count("*")), []
+    for name, (low, high) in PLAUSIBLE_RANGES.items():
+        spread = F.greatest(F.stddev_pop(_FEATURES[name]), F.lit(_MIN_SPREAD * (high - low)))
+        moments.append(F.struct(F.avg(_FEATURES[name]).alias("mean"), spread.alias("spread")).alias(name))
+        base_odds -= F.log(spread)
+    return training.groupBy("pitch_type").agg(base_odds.alias("base_odds"), *moments)
 
 
-def _log_odds(kind: Row) -> Column:
-    odds = F.lit(math.log(kind["pitches"]))
-    for name, (low, high) in PLAUSIBLE_RANGES.items():
-        spread = max(kind[name]["spread"], _MIN_SPREAD * (high - low))
-        deviations = F.least(F.abs(F.col(_FEATURES[name]) - kind[name]["mean"]) / spread, F.lit(_MAX_DEVIATIONS))
-        odds -= deviations * deviations / 2 + math.log(spread)
-    return odds
+def _with_log_odds(kind: Column) -> Column:
+    odds = kind["base_odds"]
+    for name, feature in _FEATURES.items():
+        deviations = F.abs(F.col(feature) - kind[name]["mean"]) / kind[name]["spread"]
+        odds -= F.least(deviations, F.lit(_MAX_DEVIATIONS)) ** 2 / 2
+    return F.struct(odds.alias("odds"), kind["pitch_type"].alias("type"))

@@ -50,6 +50,15 @@ def test_pitch_types_are_mostly_right_and_fill_the_gaps(pitches):
     assert len(predicted) > len(typed) and set(predicted.predicted_type) <= set(typed.pitch_type)
 
 
+def test_every_pitch_type_is_learned_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr("scorebook.plans.models.pitch_type._TYPES_PER_BLOCK", 16)
+    movement = {"release_speed": 90.0, "pfx_x": 0.0, "pfx_z": 0.0}
+    kinds = [{**movement, "pitch_type": f"T{number}", "release_spin_rate": 100.0 + 90 * number} for number in range(40)]
+    rows = [{**kind, "game_date": date(year, 7, 1)} for kind in kinds for year in (2022, 2023, 2024)]
+    predicted = values(classify_pitches(build(spark, "pitches", *rows), SEASON_START), "pitch_type", "predicted_type")
+    assert predicted == sorted((kind["pitch_type"],) * 2 for kind in kinds)
+
+
 def test_pitch_types_ignore_later_labels(pitches):
     altered = with_later(pitches, "pitch_type", "XX")
     assert_same_rows(*[classify_pitches(rows, SEASON_START).drop("pitch_type") for rows in (pitches, altered)])
