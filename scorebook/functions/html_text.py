@@ -1,8 +1,7 @@
 """The cells of a page's first HTML table.
 
 Spark's XPath functions need well-formed XML, which pages rarely are. These patterns allow any tag
-case, attributes, omitted end tags and tables one level deep inside cells. Merged cells count as
-one cell.
+case, attributes, omitted end tags and tables nested to any depth. Merged cells count as one cell.
 """
 
 import json
@@ -20,6 +19,7 @@ _BARE_TAG = r"<(?:/?[A-Za-z][^>]*+)?>"
 _SPACE = r"[\s\p{Z}\x85]"
 _OUTER_SPACE = rf"^{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 _ENTITY = r"^&(?:#0*([0-9]{1,7}+)(?![0-9])|#[xX]0*(\p{XDigit}{1,6}+)(?!\p{XDigit})|([A-Za-z][A-Za-z0-9]*+));?"
+_OUTER, _INNER, _ELSEWHERE = "oie"
 
 # The named entities of HTML 4, and the later names for ASCII characters and for spaces.
 _NAMED_ENTITIES = {
@@ -35,7 +35,7 @@ def first_table(html: Column) -> Column:
     A cell's text has no tags, decoded entities and no outer white space.
     """
     bare = F.regexp_replace(html, f"(?is){_COMMENT}|{_SCRIPT}|{_TAG}", "<$2>")
-    table = F.regexp_extract(bare, _element("table"), 1)
+    table = bind(F.split(bare, "(?i)(?=</?table>)"), _outer_table)
     return F.transform(
         F.regexp_extract_all(table, F.lit(_element("tr")), 1),
         lambda row: F.transform(F.regexp_extract_all(row, F.lit(_element("t[dh]")), 1), _cell_text),
@@ -48,9 +48,30 @@ def decode_entities(text: Column) -> Column:
     return F.when(text.contains("&"), decoded).otherwise(text)
 
 
+def _outer_table(parts: Column) -> Column:
+    """The first table's markup, without the rows and cells of inner tables, from a page cut before each table tag."""
+
+    def step(state: Column, part: Column) -> Column:
+        opens, closes = part.rlike("(?i)^<table>"), part.rlike("(?i)^</table>")
+        # The depth is 0 before the first table, and null from its end on.
+        depth = (
+            F.when(opens, state.depth + 1)
+            .when(closes & (state.depth > 0), F.when(state.depth > 1, state.depth - 1))
+            .otherwise(state.depth)
+        )
+        place = F.when(depth == 1, _OUTER).when(depth > 1, _INNER).otherwise(_ELSEWHERE)
+        return F.struct(depth.alias("depth"), F.concat(state.places, place).alias("places"))
+
+    def markup(part: Column, place: Column) -> Column:
+        return F.when(place == _OUTER, part).when(place == _INNER, F.regexp_replace(part, "(?i)</?t[rdh]>", "<>"))
+
+    places = F.aggregate(parts, F.struct(F.lit(0).alias("depth"), F.lit("").alias("places")), step).places
+    return F.array_join(F.zip_with(parts, F.split(places, ""), markup), "")
+
+
 def _element(tag: str) -> str:
-    """A pattern for an element's content: up to its end tag or next sibling, past inner tables."""
-    return rf"(?is)<{tag}>((?:[^<]++|<table>.*?(?:</table>|\z)|<(?!/?{tag}>))*+)"
+    """A pattern for an element's content: up to its end tag or next sibling."""
+    return rf"(?is)<{tag}>((?:[^<]++|<(?!/?{tag}>))*+)"
 
 
 def _cell_text(cell: Column) -> Column:
