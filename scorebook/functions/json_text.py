@@ -9,19 +9,47 @@ from scorebook.functions.columns import bind, has_repeats
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "scorebook: end of text"
+# Spark would pass numbers through doubles, and forget which values had quotes. So before it parses,
+# "abc" is tagged as ":abc", and 1.50 as "1.50:".
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_SCALAR = rf'(?s)"({_CHARACTERS})(?:"|\z)|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)'
+_TAGGED_SCALAR = rf'(?s)"([^":]++):"|("):({_CHARACTERS}")'
 
 
-def json_objects(text: Column, value_type: str = "string") -> Column:
-    """One map per object of a JSON array of objects; null if the text is anything else.
+def json_objects(text: Column) -> Column:
+    """One map of names to texts per object of a JSON array of objects; null if the text is anything else."""
+    return F.transform(tagged_objects(text), lambda fields: F.transform_values(fields, lambda _, v: value_text(v)))
 
-    Values are text, or keep their JSON kind if ``value_type`` is ``variant``. If an object names
-    a field twice, the last value counts.
+
+def tagged_objects(text: Column) -> Column:
+    """Like ``json_objects``, but with values to be read by ``value_text`` and ``value_kind``.
+
+    If an object names a field twice, the last value counts.
     """
     # Spark stops reading after the first JSON value. It reaches the end mark only if the text is
     # exactly one value, with nothing after it.
-    marked = F.concat(F.lit("["), text, F.lit(f',[{{"{_END_MARK}":0}}]]'))
-    parsed = F.from_json(marked, f"array<array<map<string,{value_type}>>>", _STRICT)
-    return bind(parsed, _objects_before_mark)
+    marked = F.concat(F.lit("["), F.regexp_replace(text, _SCALAR, '"$2:$1"'), F.lit(f',[{{"{_END_MARK}":0}}]]'))
+    return bind(F.from_json(marked, "array<array<map<string,string>>>", _STRICT), _objects_before_mark)
+
+
+def value_text(tagged: Column) -> Column:
+    """A string's content, a number exactly as written, or the JSON of anything else, without spacing."""
+    return (
+        F.when(tagged.startswith(":"), F.substr(tagged, F.lit(2)))
+        .when(tagged.endswith(":"), F.substring_index(tagged, ":", 1))
+        .otherwise(F.regexp_replace(tagged, _TAGGED_SCALAR, "$1$2$3"))
+    )
+
+
+def value_kind(tagged: Column) -> Column:
+    """One of string, number, array, object and boolean; null for null."""
+    return (
+        F.when(tagged.startswith(":"), "string")
+        .when(tagged.endswith(":"), "number")
+        .when(tagged.startswith("["), "array")
+        .when(tagged.startswith("{"), "object")
+        .when(tagged.isNotNull(), "boolean")
+    )
 
 
 def script_array(html: Column, variable: str) -> Column:
@@ -45,4 +73,5 @@ def _last_value_per_name(fields: Column) -> Column:
         F.map_entries(fields),
         lambda entry, index: ~F.array_contains(F.slice(names, index + 2, F.array_size(names)), entry["key"]),
     )
-    return F.when(has_repeats(names), F.map_from_entries(last_entries)).otherwise(fields)
+    distinct = F.when(has_repeats(names), F.map_from_entries(last_entries)).otherwise(fields)
+    return F.transform_keys(distinct, lambda tagged, _: F.substr(tagged, F.lit(2)))

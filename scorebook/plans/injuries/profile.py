@@ -4,32 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.columns import names_where, storable_name
-from scorebook.functions.json_text import json_objects
+from scorebook.functions.json_text import tagged_objects, value_kind
 from scorebook.functions.parsing import empty_to_null, parse_short_date
 from scorebook.sources.injury_reports import DATE_FIELDS, field_text, report_objects
 from scorebook.storage.scratch import checkpoint
 
-# Each JSON kind, with the types that Spark reports for its values.
-_JSON_KINDS = {
-    "array": ["ARRAY"],
-    "boolean": ["BOOLEAN"],
-    "number": ["BIGINT", "DECIMAL", "DOUBLE"],
-    "object": ["OBJECT"],
-    "string": ["STRING"],
-}
-_JSON_NULL = "VOID"
+_JSON_KINDS = ("array", "boolean", "number", "object", "string")
 
 
 def field_profile(payloads: DataFrame) -> DataFrame:
     """Per season and JSON field, how many objects have it, lack it or hold null, and its kinds of value."""
-    objects = payloads.select("season", F.explode(json_objects(F.col("body"), "variant")).alias("fields"))
+    objects = payloads.select("season", F.explode(tagged_objects(F.col("body"))).alias("fields"))
     values = objects.select("season", F.posexplode_outer("fields").alias("position", "field", "value"))
-    values = values.withColumn("type", F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0))
-    has_kind = {kind: F.bool_or(F.col("type").isin(types)) for kind, types in _JSON_KINDS.items()}
+    values = values.withColumn("kind", value_kind(F.col("value")))
+    has_kind = {kind: F.bool_or(F.col("kind") == kind) for kind in _JSON_KINDS}
     fields = checkpoint(
         values.groupBy("season", "field").agg(
             F.count("*").alias("present_count"),
-            F.count_if(F.coalesce("type", F.lit(_JSON_NULL)) == _JSON_NULL).alias("null_count"),
+            F.count_if(F.col("value").isNull()).alias("null_count"),
             F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("objects_begun"),
             names_where(has_kind, separator=",").alias("kinds"),
         )

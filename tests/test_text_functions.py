@@ -120,6 +120,18 @@ def test_json_values_come_as_text_and_the_last_of_a_name_counts(apply):
     assert apply(json_objects, [text])[text] == [{"id": "7", "n": "2.5", "name": "é", "none": None}]
 
 
+def test_json_numbers_stay_as_written(apply):
+    numbers = ["20210405.0", "1.50", "1e2", "-0", "9007199254740993.0", '[1.50,{"a:":"1:","":":\\"2"},null]']
+    expected = {f'[{{"n": {number}}}]': [{"n": number}] for number in numbers}
+    expected |= {'[{"": "1:", ":": "[\\"2:\\"]"}]': [{"": "1:", ":": '["2:"]'}], "[{1: 2}]": None, '[{"n": 01}]': None}
+    assert apply(json_objects, expected) == expected
+
+
+def test_an_offset_is_dropped_rather_than_applied(apply):
+    texts = ["2024-09-02T05:00:00Z", "2024-09-02T05:00:00-07:00", "2024-09-02 05:00+0200"]
+    assert apply(parsing.parse_iso_timestamp, texts) == dict.fromkeys(texts, datetime(2024, 9, 2, 5))
+
+
 def test_script_array_runs_to_the_end_of_its_line(apply):
     page = 'var metadata = [1];\nvar data = [\n];\nvar data = ["a]; b"]; f();\nvar data = [2];'
     assert apply(lambda text: script_array(text, "data"), [page, "<p>"]) == {page: '["a]; b"]', "<p>": ""}
@@ -141,6 +153,13 @@ def test_first_table_reads_untidy_html(apply):
     assert apply(first_table, expected) == expected
 
 
+@pytest.mark.parametrize("depth", [2, 3, 500])
+def test_nested_tables_hide_no_outer_row(apply, depth):
+    inner = "<table><tr><td>" * depth + "x" + "</td></tr><tr><td></TABLE>" * depth
+    page = f"</table><table><tr><td>2021<td>{inner}y<td>{inner}<tr><td>2022</table><table><tr><td>second"
+    assert apply(first_table, [page])[page] == [["2021", "xy", "x"], ["2022"]]
+
+
 def test_first_table_recovers_cells_from_random_markup(apply):
     rng = Random(0)
 
