@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.baseball import PITCH_COLUMNS, PITCH_KEY
+from scorebook.baseball import PITCH_KEY
 from scorebook.operators.joins import broadcast_if_small
 from scorebook.operators.keys import changed_keys
+from scorebook.operators.schema import align_to_schema
 from scorebook.sources.feed import as_pitches, game_day, incomplete_rows, latest_editions
 from scorebook.storage.merge import insert_new_keys
 from scorebook.storage.table import Table
@@ -59,12 +60,16 @@ def reload_days(warehouse: Warehouse, feed: DataFrame, first_day: date, last_day
 
 
 def changes_by_day(pitches: Table, since_version: int) -> DataFrame:
-    """Per day that differs from an earlier version, the keys added, removed and changed. Reads no other day."""
+    """Per day that differs from an earlier version, the keys added, removed and changed. Reads no other day.
+
+    All columns of either version are compared; one that a version lacks is null there.
+    """
     touched = pitches.partitions_changed_after(since_version)
-    old, new = (pitches.read(touched, version).select(*PITCH_COLUMNS) for version in (since_version, None))
+    old = pitches.read(touched, since_version)
+    new = align_to_schema(pitches.read(touched), old.schema, add_columns=True)
     counts = [F.count_if(F.col("change") == kind).alias(f"keys_{kind}") for kind in ("added", "removed", "changed")]
     return (
-        changed_keys(old, new, ["game_date", *PITCH_KEY])
+        changed_keys(align_to_schema(old, new.schema), new, ["game_date", *PITCH_KEY])
         .groupBy("game_date")
         .agg(*counts, F.sum(F.col("new_rows") - F.col("old_rows")).alias("row_change"))
     )

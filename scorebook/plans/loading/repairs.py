@@ -10,7 +10,7 @@ from scorebook.operators.schema import sanitize_columns
 from scorebook.plans.loading.days import quarantine_incomplete
 from scorebook.session import run_together
 from scorebook.sources.feed import as_pitches, latest_editions
-from scorebook.storage.merge import partitions_holding, replace_keys, upsert
+from scorebook.storage.merge import partitions_holding, replace_keys, sync_keys, upsert
 from scorebook.storage.scratch import checkpoint
 from scorebook.storage.table import Batch, Table
 from scorebook.warehouse import Warehouse
@@ -57,13 +57,13 @@ def merge_and_deduplicate(warehouse: Warehouse, feed: DataFrame) -> None:
     _set_aside(warehouse, faulty.where(~has_complete_key()), "merge_and_deduplicate")
     uncorrected = faulty.where(has_complete_key()).distinct().join(editions, list(PITCH_KEY), "left_anti")
     keys = editions.select(*PITCH_KEY).union(faulty_keys.select(*PITCH_KEY))
-    replace_keys(warehouse.pitches, keys, uncorrected.unionByName(editions, allowMissingColumns=True))
+    sync_keys(warehouse.pitches, keys, checkpoint(uncorrected).unionByName(editions, allowMissingColumns=True))
 
 
 def normalize_codes(warehouse: Warehouse) -> DataFrame:
     """Put right the case and padding of the codes that the counts match, and seasons that contradict the date.
 
-    Returns the stored log of replacements: each column's old and new value, and the rows concerned.
+    Returns this run's log of replacements: each column's old and new value, and the rows concerned.
     """
     tidy = {
         "game_year": calendar_year(),
@@ -82,7 +82,7 @@ def normalize_codes(warehouse: Warehouse) -> DataFrame:
     is_untidy = F.greatest(*[~F.col(name).eqNullSafe(value) for name, value in tidy.items()])
     untidy = warehouse.pitches.read().where(is_untidy).select("game_date", F.inline(F.array(*replacements)))
     counted = untidy.where("old_value IS DISTINCT FROM new_value").groupBy(*untidy.columns)
-    changes = warehouse.publish("normalized_codes", counted.agg(F.count("*").alias("row_count")))
+    changes = warehouse.log_changes("normalized_codes", warehouse.pitches, counted.agg(F.count("*").alias("row_count")))
     days = [row["game_date"] for row in changes.select("game_date").distinct().collect()]
     warehouse.pitches.rewrite_partitions(days, warehouse.pitches.read(days).withColumns(tidy))
     return changes

@@ -1,21 +1,25 @@
-"""Changes to stored tables by key, rewriting only the partitions that hold those keys.
+"""Changes to stored tables by key, at a cost that follows what changes rather than what is stored.
 
-Keys should list their coarsest column first, such as the game of a pitch. Stored rows are located
-by that column alone, which shuffles one row per game instead of one per pitch. Nulls in a key equal
-each other, and new columns widen the table.
+Keys should list their coarsest column first, such as the game of a pitch. Stored rows are located by
+that column alone, through a small side table of the partitions that hold each value. Nulls in a key
+equal each other, and new columns widen the table.
 """
 
 from collections.abc import Sequence
-from typing import Any
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import hint_by_size, narrow_to, without_keys
-from scorebook.operators.keys import latest_per_key
+from scorebook.functions.columns import column
+from scorebook.operators.joins import broadcast_if_small, hint_by_size, narrow_to, with_keys, without_keys
+from scorebook.operators.keys import changed_keys, latest_per_key
 from scorebook.operators.schema import align_to_schema, sanitize_columns
 from scorebook.storage.scratch import checkpoint
-from scorebook.storage.table import Batch, Table
+from scorebook.storage.table import Batch, Table, partition_text
+
+# The side table is stored anew once it is so many versions behind. Until then, changed partitions are scanned.
+_MAX_PLACES_LAG = 8
 
 
 def replace_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
@@ -31,23 +35,45 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
     table.rewrite_partitions(partitions, _stack(kept, rows), add_columns=True)
 
 
+def sync_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
+    """``replace_keys``, for when many of the keys may have just these ``rows`` already.
+
+    Those keys are left alone, new keys are appended, and only partitions that lose a row are
+    rewritten. If nothing differs, nothing is committed. Keys and rows are read several times.
+    """
+    if not table.has_files():
+        table.append(rows, add_columns=True)
+        return
+    rows = align_to_schema(sanitize_columns(rows), table.schema, add_columns=True)
+    found = align_to_schema(_stored_rows(table, keys), rows.schema)
+    changed = broadcast_if_small(changed_keys(found, rows, keys.columns).select(*keys.columns))
+    _replace_found(table, found, changed, with_keys(rows, changed))
+
+
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Let ``rows`` replace all stored rows of their keys, and insert those with new keys."""
     if table.has_files():
         rows = checkpoint(rows)
-    replace_keys(table, rows.select(*key), rows)
+    sync_keys(table, rows.select(*key), rows)
 
 
 def keep_latest(
     table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str], batch: Batch | None = None
 ) -> None:
-    """Merge rows into a table of one row per key, where the row with the greatest ``order`` stays."""
+    """Merge rows into a table of one row per key, where the row with the greatest ``order`` stays.
+
+    Only the stored rows of the given keys compete, and only partitions where one loses are rewritten.
+    """
     if table.has_applied(batch):
         return
     table.create(sanitize_columns(rows).schema)
-    partitions = partitions_holding(table, rows.select(key[0]))
-    merged = latest_per_key(_stack(table.read(partitions), rows), key, order)
-    table.rewrite_partitions(partitions, merged, add_columns=True, batch=batch)
+    if not table.has_files():
+        table.append(latest_per_key(rows, key, order), add_columns=True, batch=batch)
+        return
+    found = _stored_rows(table, rows.select(*key))
+    rivals = _stack(found.withColumn("_is_stored", F.lit(True)), rows)
+    winners = checkpoint(latest_per_key(rivals, key, [*order, "_is_stored"]).where(F.col("_is_stored").isNull()))
+    _replace_found(table, found, hint_by_size(winners.select(*key)), winners.drop("_is_stored"), batch)
 
 
 def insert_new_keys(table: Table, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
@@ -55,26 +81,53 @@ def insert_new_keys(table: Table, rows: DataFrame, key: Sequence[str], batch: Ba
     if table.has_applied(batch):
         return
     if table.has_files():
-        stored_keys = narrow_to(table.read().select(*key), key[0], rows).distinct()
-        rows = rows.join(stored_keys, list(key), "left_anti")
+        stored = table.read(partitions_holding(table, rows.select(key[0])) if table.partition_by else None)
+        rows = rows.join(narrow_to(stored.select(*key), key[0], rows).distinct(), list(key), "left_anti")
     table.append(rows, add_columns=True, batch=batch)
 
 
-def partitions_holding(table: Table, values: DataFrame) -> list[Any]:
-    """The partitions with a row that equals some row of ``values`` in its columns.
-
-    The scan skips the row groups outside the first column's range, such as the games of past seasons.
-    """
+def partitions_holding(table: Table, values: DataFrame) -> list[str]:
+    """The partitions with a row that equals some row of ``values`` in its columns."""
     if not table.has_files():
         return []
-    values = checkpoint(values.distinct())
-    first = F.col(values.columns[0])
-    in_range = table.read().where(first.between(*values.agg(F.min(first), F.max(first)).first()) | first.isNull())
-    places = in_range.select(*values.columns, F.col(table.partition_by).alias("_partition")).distinct()
     # Spark would move a semi join below the distinct, and then shuffle every stored row.
     value = F.struct(*values.columns).alias("value")
-    found = places.select(value, "_partition").join(values.select(value), "value")
-    return [row["_partition"] for row in found.select("_partition").distinct().collect()]
+    found = _places(table, values.columns).select(value, "place").join(values.distinct().select(value), "value")
+    return sorted(row.place for row in found.select("place").distinct().collect())
+
+
+def _places(table: Table, columns: Sequence[str]) -> DataFrame:
+    """The distinct values of ``columns`` with each ``place``, or partition, that holds them.
+
+    The stored list names the version that it describes, so writers need not know of it: whatever
+    has changed since then is looked up in the table itself.
+    """
+    stored, changed = Table(table.spark, f"{table.path}/places/{'-'.join(columns)}"), None
+    described = stored.last_batch("version")
+    if 0 < described <= table.version:
+        with suppress(ValueError):
+            changed = table.partitions_changed_after(described)
+    places = table.read(changed).select(*columns, partition_text(column(table.partition_by)).alias("place")).distinct()
+    if changed is not None:
+        places = stored.read().where(~F.col("place").isin(changed)).union(places)
+    if described < table.version and (changed is None or table.version - described >= _MAX_PLACES_LAG):
+        stored.overwrite(places, Batch("version", table.version))
+        return stored.read()
+    return places
+
+
+def _stored_rows(table: Table, keys: DataFrame) -> DataFrame:
+    nearby = table.read(partitions_holding(table, keys.select(keys.columns[0])))
+    return checkpoint(with_keys(nearby, hint_by_size(keys)))
+
+
+def _replace_found(
+    table: Table, found: DataFrame, keys: DataFrame, rows: DataFrame, batch: Batch | None = None
+) -> None:
+    """Swap the rows of ``keys`` for ``rows``, given that all stored ones are among ``found``."""
+    partitions = [row[0] for row in with_keys(found, keys).select(column(table.partition_by)).distinct().collect()]
+    kept = without_keys(table.read(partitions), keys)
+    table.rewrite_partitions(partitions, _stack(kept, rows), add_columns=True, batch=batch)
 
 
 def _stack(stored: DataFrame, rows: DataFrame) -> DataFrame:

@@ -40,19 +40,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_and_read(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Like ``checkpoint``, but through Parquet, and optionally into another session.
+def write_and_read(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through Parquet.
 
     A checkpoint inherits the size estimate of its plan, which repeated self-joins blow up until
     planning stalls. Written files start again from their true size.
     """
-    spark = spark or rows.sparkSession
-    return _through_files(rows, spark, scratch_folder(spark, "rows"))
+    return _through_files(rows, rows.sparkSession, scratch_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
-    """Yield a ``write_and_read`` whose tables last only for the block.
+    """Yield a ``write_and_read`` whose tables belong to ``spark`` and last only for the block.
 
     Within the block, Spark also drops each query's shuffle files as soon as it ends. A job of many
     steps thus needs the disk of its largest step, not of all of them.

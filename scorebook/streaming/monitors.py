@@ -10,7 +10,7 @@ from scorebook.plans.audits.feed import LOAD_DELAY_DAYS
 from scorebook.plans.reports.batting import season_counts
 from scorebook.sources.feed import game_day, with_game_day
 from scorebook.storage.merge import replace_keys
-from scorebook.storage.scratch import write_and_read
+from scorebook.storage.scratch import scratch_tables
 from scorebook.storage.table import Batch, Table
 from scorebook.streaming.runner import LARGE_STATE, SMALL_STATE, run_available
 from scorebook.warehouse import Warehouse
@@ -34,8 +34,9 @@ def raise_duplicate_alerts(warehouse: Warehouse, feed: DataFrame) -> None:
 
     def store(changed: DataFrame, _: Batch) -> None:
         # A stateful stream's own session has no adaptive execution, which the merge needs to split busy days.
-        changed = write_and_read(changed, warehouse.spark)
-        replace_keys(table, changed.select(*PITCH_KEY), changed)
+        with scratch_tables(warehouse.spark) as keep:
+            changed = keep(changed)
+            replace_keys(table, changed.select(*PITCH_KEY), changed)
 
     run_available(alerts, table, "duplicate_alerts", store, "update", LARGE_STATE)
 

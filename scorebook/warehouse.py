@@ -1,8 +1,10 @@
 """The stored tables of one deployment, side by side in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.sources.dataset import table_path
+from scorebook.storage.files import Files
 from scorebook.storage.scratch import scratch_folder
 from scorebook.storage.table import Table
 
@@ -33,6 +35,13 @@ class Warehouse:
             self._tables[name] = Table(self.spark, f"{self.root}/{name}", partition_by)
         return self._tables[name]
 
+    def stored_tables(self) -> dict[str, Table]:
+        """Every table, quarantine and report under its name in SQL, such as ``quarantine_feed_rows``."""
+        files = Files(self.spark, self.root)
+        names = [kind + name for kind in ("quarantine/", "reports/", "") for name in files.names(f"{self.root}/{kind}")]
+        stored = [name for name in names if files.exists(f"{self.root}/{name}/manifests")]
+        return {name.replace("/", "_"): self.table(name) for name in stored if self.table(name).exists()}
+
     def with_pitches(self, data_dir: str) -> "Warehouse":
         """Start the pitch table as a copy of the one in a data folder, which is never changed."""
         self.pitches.clone_from(table_path(data_dir, "pitches"))
@@ -55,3 +64,14 @@ class Warehouse:
         """Store a report and return it as stored, so that using it doesn't compute it again."""
         self.report(name).overwrite(findings)
         return self.report(name).read()
+
+    def log_changes(self, name: str, table: Table, changes: DataFrame) -> DataFrame:
+        """Add the changes that are about to be made to ``table`` to a report, and return them as stored.
+
+        Entries carry the ``table_version`` that they start from. Those of earlier runs stay, and only a
+        second attempt at the same version takes the place of the first.
+        """
+        log = self.table(f"reports/{name}", partition_by="table_version")
+        tagged = changes.withColumn("table_version", F.lit(table.version).cast("bigint"))
+        log.rewrite_partitions([table.version], tagged, add_columns=True)
+        return log.read().where(F.col("table_version") == table.version).drop("table_version")

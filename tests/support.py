@@ -64,6 +64,8 @@ def local_session() -> SparkSession:
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -113,7 +115,7 @@ def _stop_at_commit(table: Table, is_committed: bool) -> Iterator[None]:
     create_text = Files.create_text
 
     def crashing(files: Files, path: str, text: str) -> None:
-        is_target = path.startswith(f"{table.path}/") and json.loads(text)["folders"]
+        is_target = path.startswith(f"{table.path}/manifests/") and json.loads(text)["folders"]
         if is_committed or not is_target:
             create_text(files, path, text)
         if is_target:

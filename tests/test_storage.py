@@ -1,6 +1,7 @@
 """Tables change completely or not at all, and merges touch only the partitions that they must."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from scorebook.operators.schema import SchemaError
 from scorebook.session import temporary_settings
 from scorebook.storage import merge
-from scorebook.storage.scratch import checkpoint, scratch_folder, shared_folder
+from scorebook.storage.compaction import compact_files
+from scorebook.storage.scratch import checkpoint, scratch_folder, scratch_tables, shared_folder
 from scorebook.storage.table import Batch, ConcurrentWriteError, Table
-from tests.support import frame, values
+from tests.support import frame, stop_before_commit, values
 
 MON, TUE, WED = (date(2024, 9, day) for day in (2, 3, 4))
 START = [(1, MON, "a"), (2, TUE, "b"), (3, None, "c")]
@@ -116,6 +118,40 @@ def test_compaction_keeps_the_rows_and_frees_the_fragments(table, rows):
     assert table.unused_folders(keep_versions=2) == []
 
 
+def test_compaction_spares_a_large_old_write_and_is_not_mistaken_for_new_rows(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.append(spark.range(100_000))
+    large = set(table.read().inputFiles())
+    for _ in range(2):
+        table.append(spark.range(1))
+    table.compact(max_writes=2)
+    assert len(set(table.read().inputFiles()) - large) == 1 and large < set(table.read().inputFiles())
+    assert table.read().count() == 100_002 and table.read_written_after(4).isEmpty()
+    with pytest.raises(ValueError, match="compacted"):
+        table.read_written_after(2)
+
+
+def test_files_are_merged_once_and_only_where_they_are_fragmented(table, rows):
+    for _ in range(2):
+        table.append(rows(START[0], START[2]).withColumn("extra", F.lit(1)), add_columns=True)
+    before = stored(table)
+    with stop_before_commit(table):
+        compact_files(table)
+    assert stored(table) == before
+    assert values(compact_files(table), "files_before", "files_after") == [(1, 1), (3, 1), (3, 1)]
+    assert stored(table) == before and str(TUE) not in table.partitions_changed_after(1)
+    compact_files(table)
+    assert table.version == 4
+
+
+def test_a_large_partition_keeps_several_files(spark, warehouse):
+    table = warehouse.table("numbers")
+    for part in range(6):
+        table.append(spark.range(part * 5000, (part + 1) * 5000).select(F.xxhash64("id").alias("number")))
+    assert values(compact_files(table, target_bytes=150_000), "files_before", "files_after") == [(6, 2)]
+    assert table.read().distinct().count() == 30_000
+
+
 def test_the_remains_of_a_killed_write_count_as_unused(table, tmp_path):
     (tmp_path / "table/data/_write=killed/_temporary").mkdir(parents=True)
     assert table.unused_folders() == [f"{table.path}/data/_write=killed"]
@@ -140,6 +176,42 @@ def test_upsert_moves_a_key_between_partitions_and_rewrites_no_other(table, rows
     assert table.partitions_changed_after(1) == [str(TUE), str(WED)]
 
 
+def test_an_upsert_writes_only_what_differs(table, rows):
+    merge.upsert(table, rows(*START), ["id"])
+    assert table.version == 1
+    merge.upsert(table, rows(*START, (4, MON, "new")), ["id"])
+    assert values(table.read_written_after(1)) == [(4, MON, "new")]
+    table.append(rows(START[1]))
+    merge.upsert(table, rows(*START), ["id"])
+    assert stored(table) == [*START, (4, MON, "new")] and table.partitions_changed_after(3) == [str(TUE)]
+
+
+def test_rows_that_lose_or_tie_rewrite_nothing(table, rows):
+    merge.keep_latest(table, rows((1, TUE, "a"), (2, TUE, "a"), (4, TUE, "d")), ["id"], ["note"])
+    assert values(table.read_written_after(1)) == [(4, TUE, "d")]
+
+
+def test_a_batch_reads_only_the_partitions_of_its_own_keys(warehouse, rows):
+    table = warehouse.table("games", partition_by="day")
+    table.append(rows((1, MON, "old"), (5, TUE, "between")))
+    merge.insert_new_keys(table, rows((6, WED, "new")), ["id"])
+    # Corrupted for the test, so that any read of this day fails.
+    Path(urlparse(table.read([TUE]).inputFiles()[0]).path).write_text("unreadable")
+    merge.insert_new_keys(table, rows((1, WED, "again"), (6, MON, "again"), (9, WED, "new")), ["id"])
+    assert values(table.read([MON, WED])) == [(1, MON, "old"), (6, WED, "new"), (9, WED, "new")]
+
+
+def test_keys_are_found_after_any_kind_of_write(table, rows):
+    def places():
+        return merge.partitions_holding(table, rows((1, None, None)).select("id"))
+
+    assert places() == [str(MON)]
+    table.overwrite(rows((1, WED, "moved")))
+    assert places() == [str(WED)]
+    table.restore(1)
+    assert places() == [str(MON)]
+
+
 def test_replace_keys_deletes_by_null_key_parts(table, rows):
     merge.replace_keys(table, rows((3, None, "any")).select("day", "id"), rows())
     assert stored(table) == START[:2]
@@ -160,6 +232,13 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert scratch_folder(spark, "rows") != scratch_folder(spark, "rows")
 
 
+def test_scratch_tables_go_with_their_block(spark):
+    with scratch_tables(spark) as keep:
+        files = [Path(urlparse(path).path) for path in keep(spark.range(3)).inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
