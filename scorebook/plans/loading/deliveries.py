@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from scorebook.baseball import PITCH_KEY, has_complete_key
 from scorebook.functions.columns import names_where
-from scorebook.operators.joins import hint_by_size
+from scorebook.operators.joins import broadcast_if_small, hint_by_size
+from scorebook.operators.schema import sanitize_columns
 from scorebook.session import run_together
 from scorebook.sources.feed import with_game_day
-from scorebook.storage.merge import insert_new_keys
+from scorebook.storage.merge import insert_new_keys, partitions_holding, replace_keys
+from scorebook.storage.scratch import checkpoint
 from scorebook.warehouse import Warehouse
 
 DELIVERY = ["game_pk", "landed_at"]
+_ROW_KEY = ["game_pk", "feed_id"]
 
 
 def audit_deliveries(feed: DataFrame) -> DataFrame:
@@ -32,17 +35,31 @@ def audit_deliveries(feed: DataFrame) -> DataFrame:
 def publish_deliveries(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Write clean deliveries to ``published_pitches``, quarantine the others whole, and return the audit.
 
-    A delivery that an earlier run has written is not written again.
+    Each ``feed_id`` is stored once, however many runs see it. A delivery is audited together with the
+    rows that earlier runs have stored of it. If a late row spoils a published delivery, all of it
+    moves to the quarantine; should that run stop half way, the next one completes the move.
     """
-    audit = warehouse.publish("deliveries", audit_deliveries(feed))
+    published, quarantine = warehouse.table("published_pitches", "game_date"), warehouse.quarantine("deliveries")
+    published.create(sanitize_columns(with_game_day(feed)).schema)
+    quarantine.create(sanitize_columns(feed).withColumn("reason", F.lit("")).schema)
+    public = published.read(partitions_holding(published, feed.select("game_pk")))
+
+    audited = feed.select("feed_id", "landed_at", *PITCH_KEY)
+    if published.has_files() or quarantine.has_files():
+        stored = public.select(*audited.columns).union(quarantine.read().select(*audited.columns))
+        earlier = stored.join(broadcast_if_small(feed.select(*DELIVERY).distinct()), DELIVERY, "left_semi")
+        audited = audited.unionByName(earlier).distinct()
+    audit = warehouse.publish("deliveries", audit_deliveries(audited))
+
     reason = names_where({"incomplete_key": F.col("incomplete_rows") > 0, "duplicate_key": F.col("duplicate_keys") > 0})
     held = hint_by_size(audit.where(~F.col("published")).select(*DELIVERY, reason.alias("reason")))
-    clean = with_game_day(feed).join(held, DELIVERY, "left_anti")
-    published = warehouse.table("published_pitches", partition_by="game_date")
-    published.create(with_game_day(feed).schema)
     run_together(
         warehouse.spark,
-        lambda: insert_new_keys(published, clean, DELIVERY),
-        lambda: insert_new_keys(warehouse.quarantine("deliveries"), feed.join(held, DELIVERY), DELIVERY),
+        lambda: insert_new_keys(published, with_game_day(feed).join(held, DELIVERY, "left_anti"), _ROW_KEY),
+        lambda: insert_new_keys(quarantine, feed.join(held, DELIVERY), _ROW_KEY),
     )
+    spoiled = checkpoint(public.join(held, DELIVERY))
+    if not spoiled.isEmpty():
+        insert_new_keys(quarantine, spoiled, _ROW_KEY)
+        replace_keys(published, spoiled.select(*_ROW_KEY), public.limit(0))
     return audit
