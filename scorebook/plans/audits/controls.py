@@ -25,9 +25,9 @@ def current_totals(warehouse: Warehouse, total_pages: DataFrame) -> DataFrame:
     return control_pages.year_totals(_report_unreadable(warehouse, "unreadable_total_pages", pages))
 
 
-def current_leaderboards(warehouse: Warehouse, leader_pages: DataFrame) -> DataFrame:
-    """The batter entries on each url's latest page. Unreadable pages are reported, not passed over."""
-    pages = control_pages.parse_leader_pages(control_pages.latest_fetches(leader_pages))
+def current_leaderboards(warehouse: Warehouse, leader_pages: DataFrame, season: int | None = None) -> DataFrame:
+    """The batter entries on each url's latest page, of one season or all. Unreadable pages are reported."""
+    pages = control_pages.parse_leader_pages(control_pages.latest_fetches(leader_pages, season))
     return control_pages.leaderboard_entries(_report_unreadable(warehouse, "unreadable_leader_pages", pages))
 
 

@@ -8,15 +8,23 @@ from scorebook.functions.columns import bind
 from scorebook.functions.html_text import first_table
 from scorebook.functions.json_text import json_objects, script_array
 from scorebook.functions.parsing import is_number, parse_grouped_digits, parse_whole_number
-from scorebook.operators.keys import latest_per_key
+from scorebook.operators.joins import broadcast_if_small
+from scorebook.sources.dataset import spread_for_parsing
 
 # Of two fetches of a url, the greater in these columns is the later one.
 FETCH_ORDER = ("fetched_at", "page_id")
 
 
-def latest_fetches(pages: DataFrame) -> DataFrame:
-    """Each url's latest fetch, even a failed one: stale figures are no substitute for missing ones."""
-    return latest_per_key(pages, ["url"], FETCH_ORDER)
+def latest_fetches(pages: DataFrame, season: int | None = None) -> DataFrame:
+    """Each url's latest fetch, even a failed one: stale figures are no substitute for missing ones.
+
+    The fetches are chosen from the small columns, and then narrowed to ``season`` if it is given, so
+    that no other page's HTML is shuffled or parsed.
+    """
+    is_wanted = F.lit(True) if season is None else F.col("season") == season
+    latest = pages.groupBy("url").agg(F.max(F.struct(*FETCH_ORDER, is_wanted.alias("is_wanted"))).alias("fetch"))
+    chosen = broadcast_if_small(latest.where("fetch.is_wanted").select("fetch.page_id"))
+    return spread_for_parsing(pages.where(is_wanted).join(chosen, "page_id", "left_semi"), pages)
 
 
 def parse_total_pages(pages: DataFrame) -> DataFrame:

@@ -49,13 +49,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw texts, spread evenly by id unless it is so large that the tasks even out by themselves.
+    """A table of raw texts, spread over the tasks."""
+    rows = read_table(spark, data_dir, name)
+    return spread_for_parsing(rows, rows)
+
+
+def spread_for_parsing(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Spread raw texts from ``scan`` evenly by id, unless it is so large that the tasks even out by themselves.
 
     Spark splits files by their compressed size, which says little about the time to parse them:
     copies of a text take next to no space. Shuffling a text costs far less than parsing it.
     """
-    rows = read_table(spark, data_dir, name)
-    tasks, cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    tasks, cores = scan.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
     return rows if tasks > _MANY_TASKS_PER_CORE * cores else rows.repartition(max(tasks, cores), rows.columns[0])
 
 
