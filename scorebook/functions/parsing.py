@@ -41,6 +41,11 @@ def parse_whole_number(text: Column) -> Column:
     return F.coalesce(parse_integer(text), F.when(is_number(text) & (exact % 1 == 0), exact.try_cast("bigint")))
 
 
+def parse_boolean(text: Column) -> Column:
+    """``true`` or ``false``, in any case."""
+    return F.when(text.rlike(r"(?i)^(?:true|false)\z"), text.try_cast("boolean"))
+
+
 def parse_grouped_digits(text: Column) -> Column:
     """A count as printed for people: ``1234`` or ``1,234``."""
     return F.when(text.rlike(_GROUPED_DIGITS), F.replace(text, F.lit(",")).try_cast("bigint"))
@@ -74,6 +79,8 @@ def empty_to_null(text: Column) -> Column:
 
 # How to read a value of each column type.
 PARSERS: dict[str, Parser] = {
+    "boolean": parse_boolean,
+    "int": lambda text: parse_integer(text).try_cast("int"),
     "bigint": parse_integer,
     "double": parse_number,
     "date": parse_iso_date,

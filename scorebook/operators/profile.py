@@ -96,3 +96,17 @@ def _band() -> Column:
     magnitude = F.greatest(F.abs("low"), F.abs("high"))
     value, low, high = (F.col(name) / magnitude for name in ("value", "low", "high"))
     return F.floor((value - low) / (high - low) * _BANDS)
+
+
+def column_totals(rows: DataFrame) -> DataFrame:
+    """Per column that has a value, its ``data_type``, ``filled_rows``, ``null_rows`` and, if any, ``total``."""
+
+    def describe(name: str, kind: str) -> Column:
+        number = column(name).cast("double") if kind in ("boolean", "int", "bigint", "double") else F.lit(None)
+        filled = F.count(column(name))
+        return F.struct(F.lit(name), F.lit(kind), filled, F.count("*") - filled, F.sum(number))
+
+    fields = "column_name: string, data_type: string, filled_rows: bigint, null_rows: bigint, total: double"
+    described = F.array(*[describe(*entry).cast(f"struct<{fields}>") for entry in rows.dtypes])
+    totals = rows.agg(F.count("*"), described.cast(f"array<struct<{fields}>>").alias("columns"))
+    return totals.select(F.inline("columns")).where(F.col("filled_rows") > 0)

@@ -10,9 +10,6 @@ from pyspark.sql.types import StructType
 from scorebook.functions.columns import column, names_where
 from scorebook.functions.parsing import PARSERS, Parser
 
-# Wider Parquet files get slow to write and to plan.
-MAX_PROMOTED_FIELDS = 500
-
 
 class SchemaError(ValueError):
     """The columns of some rows don't fit the table that they are meant for."""
@@ -66,18 +63,3 @@ def with_typed_columns(
     typed = [value.get(name, text[name]).alias(name) for name in types]
     unfit = names_where({name: text[name].isNotNull() & value[name].isNull() for name in types if name in value})
     return rows.withColumn("_texts", texts).withColumns(parsed).select(*rows.columns, *typed, unfit.alias("malformed"))
-
-
-def promote_fields(rows: DataFrame, fields: str, limit: int = MAX_PROMOTED_FIELDS) -> DataFrame:
-    """Replace the map column ``fields`` by one column for each key that it has in any row.
-
-    The map stays if it is needed for keys that can't be columns: an empty name, one that is taken
-    or starts with an underscore as helper columns do, or the rarest when there are more than ``limit``.
-    """
-    usage = rows.select(F.explode(F.map_keys(fields)).alias("name")).groupBy("name").count()
-    found = [row["name"] for row in usage.orderBy(F.desc("count"), "name").take(limit + 1)]
-    promoted = sorted(name for name in found[:limit] if name[:1] not in ("", "_") and name not in rows.columns)
-    widened = rows.select("*", *[F.col(fields)[name].alias(name) for name in promoted])
-    if len(promoted) == len(found):
-        return widened.drop(fields)
-    return widened.withColumn(fields, F.map_filter(fields, lambda name, _: ~name.isin(promoted)))

@@ -1,20 +1,18 @@
 """The injury jobs, run on a data folder. Writes go to a new scratch warehouse."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.baseball import INJURY_COLUMNS
-from scorebook.plans.defaults import RUN_DATE
+from scorebook.plans.defaults import RUN_DATE, WEEK_BEFORE
 from scorebook.plans.injuries import profile, refresh, versions
 from scorebook.sources.dataset import read_for_parsing, read_table, read_whole_table
 from scorebook.warehouse import Warehouse
 
-_WEEK_BEFORE = RUN_DATE - timedelta(weeks=1)
-
 
 def refresh_injuries(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Replace the injury table by the reports announced for a run date.
@@ -27,7 +25,7 @@ def refresh_injuries(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 
 
 def refresh_injuries_recovery(
-    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = (_WEEK_BEFORE, RUN_DATE)
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = (WEEK_BEFORE, RUN_DATE)
 ) -> DataFrame:
     """Several refreshes in a row, to see that an aborted one leaves nothing for the next to mend.
 
@@ -48,7 +46,7 @@ def refresh_injuries_recovery(
     return reduce(DataFrame.union, states)
 
 
-def refresh_injuries_quarantine(spark: SparkSession, data_dir: str, run_date: date = _WEEK_BEFORE) -> DataFrame:
+def refresh_injuries_quarantine(spark: SparkSession, data_dir: str, run_date: date = WEEK_BEFORE) -> DataFrame:
     """Salvage the sound injuries from damaged reports, when waiting for clean ones won't do.
 
     One row per payload, counting its objects that were stored, had no season or were quarantined.

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.baseball import FIRST_INJURY_SEASON, INJURY_COLUMNS, INJURY_KEY
+from scorebook.operators.further_fields import AS_TEXT, FIELD_COLUMNS, FurtherTypes, promote_fields
 from scorebook.operators.joins import hint_by_size, with_keys
 from scorebook.operators.keys import changed_keys
-from scorebook.operators.schema import align_to_schema, promote_fields
+from scorebook.operators.schema import align_to_schema
 from scorebook.session import run_together
 from scorebook.sources import injury_reports
 from scorebook.sources.injury_reports import announced_payloads, injury_records, is_damaged, is_loaded
@@ -29,9 +30,11 @@ class Snapshot:
     problems: list[str]
 
 
-def read_snapshot(warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame, run_date: date) -> Snapshot:
+def read_snapshot(
+    warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame, run_date: date, further: FurtherTypes = AS_TEXT
+) -> Snapshot:
     """Parse and validate the announced reports. Damaged ones are named in the report ``damaged_payloads``."""
-    records = checkpoint(injury_records(announced_payloads(payloads, tokens, run_date)))
+    records = checkpoint(injury_records(announced_payloads(payloads, tokens, run_date), further))
     seasons, loaded, damaged = records.agg(
         F.collect_set("report_season"), F.count_if(is_loaded()), F.count_if(is_damaged())
     ).first()
@@ -51,26 +54,30 @@ def read_snapshot(warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame,
     return Snapshot(records, problems)
 
 
-def refresh(warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame, run_date: date) -> list[str]:
+def refresh(
+    warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame, run_date: date, further: FurtherTypes = AS_TEXT
+) -> list[str]:
     """Replace the injury table, all or nothing. Returns the problems that kept the old rows, if any."""
-    snapshot = read_snapshot(warehouse, tokens, payloads, run_date)
+    snapshot = read_snapshot(warehouse, tokens, payloads, run_date, further)
     if not snapshot.problems:
-        warehouse.injuries.overwrite(_table_rows(snapshot.records))
+        warehouse.injuries.overwrite(_table_rows(snapshot.records, further))
     return snapshot.problems
 
 
-def refresh_with_quarantine(warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame, run_date: date) -> DataFrame:
+def refresh_with_quarantine(
+    warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame, run_date: date, further: FurtherTypes = AS_TEXT
+) -> DataFrame:
     """Store what is sound in damaged reports and quarantine the rest. Returns the counts per payload.
 
     The rows may be incomplete, so they go to ``salvaged_injuries`` and leave the injury table alone.
     """
     chosen = announced_payloads(payloads, tokens, run_date)
-    records = checkpoint(injury_records(chosen))
+    records = checkpoint(injury_records(chosen, further))
     damaged = injury_reports.damaged_texts(records, chosen)
     run_together(
         warehouse.spark,
         lambda: insert_new_keys(warehouse.quarantine("injury_records"), damaged, ["payload_id"]),
-        lambda: warehouse.table("salvaged_injuries", partition_by="season").overwrite(_table_rows(records)),
+        lambda: warehouse.table("salvaged_injuries", partition_by="season").overwrite(_table_rows(records, further)),
     )
     outcome = F.col("outcome")
     return records.groupBy("payload_id", F.col("report_season").alias("season")).agg(
@@ -82,24 +89,26 @@ def refresh_with_quarantine(warehouse: Warehouse, tokens: DataFrame, payloads: D
 
 
 def merge_changes(warehouse: Warehouse, tokens: DataFrame, payloads: DataFrame, run_date: date) -> DataFrame:
-    """Log what a refresh would change in the injury table, apply only that, and return the log.
+    """Log what a refresh would change in the injury table, apply only that, and return this run's log.
 
     A new ``loaddate`` alone is no change, so seasons without real changes are not rewritten. The
     table keeps its columns; a full refresh picks up new ones.
     """
     stored = warehouse.injuries.read()
-    snapshot = read_snapshot(warehouse, tokens, payloads, run_date)
+    further = AS_TEXT.as_stored_in(stored.schema, INJURY_COLUMNS)
+    snapshot = read_snapshot(warehouse, tokens, payloads, run_date, further)
     if snapshot.problems:
         stored = fresh = stored.limit(0)
     else:
-        fresh = align_to_schema(_table_rows(snapshot.records), stored.schema, add_columns=True).to(stored.schema)
+        rows = _table_rows(snapshot.records, further)
+        fresh = align_to_schema(rows, stored.schema, add_columns=True).to(stored.schema)
     differences = changed_keys(stored.drop("loaddate"), fresh.drop("loaddate"), INJURY_KEY)
-    changes = warehouse.publish("injury_changes", differences)
+    changes = warehouse.log_changes("injury_changes", warehouse.injuries, differences)
     keys = changes.select(*INJURY_KEY)
     replace_keys(warehouse.injuries, keys, with_keys(fresh, hint_by_size(keys)))
     return changes
 
 
-def _table_rows(records: DataFrame) -> DataFrame:
+def _table_rows(records: DataFrame, further: FurtherTypes) -> DataFrame:
     """The loadable records as table rows, with a column for each further field of the source."""
-    return promote_fields(records.where(is_loaded()).select(*INJURY_COLUMNS, "other_fields"), "other_fields")
+    return promote_fields(records.where(is_loaded()).select(*INJURY_COLUMNS, *FIELD_COLUMNS), further)

@@ -1,36 +1,42 @@
 """Loading pitches from raw CSV exports."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.baseball import PITCH_COLUMNS, PITCH_KEY, has_complete_key
+from scorebook.functions.columns import column
+from scorebook.operators.further_fields import AS_TEXT, FurtherTypes, promote_fields
 from scorebook.operators.joins import broadcast_if_small
 from scorebook.operators.keys import latest_per_key
-from scorebook.operators.schema import promote_fields
 from scorebook.plans.loading.days import on_unloaded_days
-from scorebook.sources.exports import export_records
+from scorebook.sources.exports import EXPORT_TYPES, export_records
 from scorebook.storage.merge import insert_new_keys
 from scorebook.storage.scratch import checkpoint
 from scorebook.storage.table import Table
 from scorebook.warehouse import Warehouse
 
 
-def load_exports(warehouse: Warehouse, files: DataFrame) -> Table:
+def load_exports(warehouse: Warehouse, files: DataFrame, further: FurtherTypes = AS_TEXT) -> Table:
     """Append the good records of exports that were not loaded before to a table of their own."""
-    rows = _good_records(warehouse, files)
     table = warehouse.table("exported_pitches", partition_by="game_date")
+    rows = _good_records(warehouse, files, table, further)
     table.create(rows.schema)
     insert_new_keys(table, rows, ["file_id"])
     return table
 
 
-def backfill_exports(warehouse: Warehouse, files: DataFrame, add_columns: bool = False) -> bool:
+def backfill_exports(
+    warehouse: Warehouse, files: DataFrame, add_columns: bool = False, further: FurtherTypes = AS_TEXT
+) -> bool:
     """Append the exports' rows of days that the pitch table lacks. Returns whether there were any.
 
     Exports have more columns than the feed. Unless ``add_columns`` is set, a table without them
     refuses the rows.
     """
-    dated = _good_records(warehouse, files).where(F.col("game_date").isNotNull()).drop("file_id")
+    records = _good_records(warehouse, files, warehouse.pitches, further)
+    dated = records.where(F.col("game_date").isNotNull()).drop("file_id")
     return warehouse.pitches.append(on_unloaded_days(dated, warehouse.pitches), add_columns)
 
 
@@ -38,17 +44,26 @@ def recover_pitches(warehouse: Warehouse, files: DataFrame) -> None:
     """Add the exported pitches that the table's games lack, one row each, from the last file that has it.
 
     Only days on which a game is stored gain rows: on any other, one row would keep the backfills away.
+    A row brings every column that the table has; the table is not widened.
     """
-    exported = _good_records(warehouse, files).where(has_complete_key() & F.col("game_date").isNotNull())
-    candidates = latest_per_key(exported.select("file_id", *PITCH_COLUMNS), PITCH_KEY, ["file_id", *PITCH_COLUMNS])
+    exported = _good_records(warehouse, files, warehouse.pitches)
+    stored = {name.lower() for name in warehouse.pitches.schema.names}
+    carried = [column(name) for name in exported.columns if name in stored]
+    usable = exported.where(has_complete_key() & F.col("game_date").isNotNull())
+    ranked = usable.select(*carried, F.struct("file_id", F.to_json(F.struct(*carried))).alias("_rank"))
+    candidates = latest_per_key(ranked, PITCH_KEY, ["_rank"]).drop("_rank")
     stored_games = broadcast_if_small(warehouse.pitches.read().select("game_pk", "game_date").distinct())
     of_stored_games = candidates.join(stored_games, stored_games.columns, "left_semi")
-    insert_new_keys(warehouse.pitches, checkpoint(of_stored_games.drop("file_id")), PITCH_KEY)
+    insert_new_keys(warehouse.pitches, checkpoint(of_stored_games), PITCH_KEY)
 
 
-def _good_records(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Parse the exports once, quarantine their bad records and return the others."""
-    records = checkpoint(export_records(files))
+def _good_records(warehouse: Warehouse, files: DataFrame, target: Table, further: FurtherTypes = AS_TEXT) -> DataFrame:
+    """Parse the exports once, quarantine the records that don't fit ``target``, and return the others."""
+    if target.exists():
+        further = further.as_stored_in(target.schema, ["file_id", *PITCH_COLUMNS])
+    records = checkpoint(export_records(files, further))
     bad = records.where(F.col("reason").isNotNull()).select("file_id", "raw_text", "reason")
     insert_new_keys(warehouse.quarantine("export_records"), bad, ["file_id"])
-    return promote_fields(records.where(F.col("reason").isNull()).drop("raw_text", "reason"), "other_fields")
+    if not further.infer:
+        further = replace(further, declared={**EXPORT_TYPES, **further.declared})
+    return promote_fields(records.where(F.col("reason").isNull()).drop("raw_text", "reason"), further)

@@ -6,10 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.baseball import PITCH_COLUMNS, PITCH_KEY
+from scorebook.baseball import INJURY_COLUMNS, PITCH_COLUMNS, PITCH_KEY
+from scorebook.operators.further_fields import FurtherTypes
 from scorebook.operators.joins import hint_by_size
+from scorebook.operators.profile import column_totals
 from scorebook.plans.audits import controls, integrity
-from scorebook.plans.defaults import RUN_DATE
+from scorebook.plans.defaults import RUN_DATE, WEEK_BEFORE
+from scorebook.plans.injuries.refresh import refresh_with_quarantine
 from scorebook.plans.loading import days, deliveries, exports, repairs
 from scorebook.plans.reports.pitches import count_by_year
 from scorebook.session import run_together
@@ -136,6 +139,27 @@ def load_pitch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("file_id", *EXPORT_COLUMNS)
 
 
+def type_further_columns(spark: SparkSession, data_dir: str, run_date: date = WEEK_BEFORE) -> DataFrame:
+    """Load exports and injury reports with typed further columns: ``rehab_games`` as declared, the others inferred.
+
+    One row per table and further column that has values, with its stored type, counts and sum.
+    """
+    warehouse, further = Warehouse.scratch(spark), FurtherTypes({"rehab_games": "int"}, infer=True)
+    files, payloads = (read_for_parsing(spark, data_dir, name) for name in ("pitch_files", "injury_payloads"))
+    tokens = read_table(spark, data_dir, "injury_tokens")
+    exported, _ = run_together(
+        spark,
+        lambda: exports.load_exports(warehouse, files, FurtherTypes(infer=True)),
+        lambda: refresh_with_quarantine(warehouse, tokens, payloads, run_date, further),
+    )
+    stored = {
+        "pitches": exported.read().drop("file_id", *PITCH_COLUMNS),
+        "injuries": warehouse.table("salvaged_injuries").read().drop(*INJURY_COLUMNS),
+    }
+    totals = [column_totals(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in stored.items()]
+    return reduce(DataFrame.union, totals)
+
+
 def backfill_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use the CSV exports for old days that the table lacks, adding their extra columns.
 

@@ -7,9 +7,12 @@ from scorebook.baseball import PITCH_COLUMNS
 from scorebook.functions.columns import has_repeats, storable_name
 from scorebook.functions.csv_text import csv_fields, csv_header, csv_records
 from scorebook.functions.parsing import empty_to_null
+from scorebook.operators.further_fields import AS_TEXT, FIELD_COLUMNS, FurtherTypes
 from scorebook.operators.schema import with_typed_columns
 
-EXPORT_COLUMNS = {**PITCH_COLUMNS, "pitcher_1": "bigint", "bat_speed": "double"}
+# The further columns that the exports are known to have.
+EXPORT_TYPES = {"pitcher_1": "bigint", "bat_speed": "double"}
+EXPORT_COLUMNS = {**PITCH_COLUMNS, **EXPORT_TYPES}
 
 
 def judge_exports(files: DataFrame) -> DataFrame:
@@ -45,14 +48,15 @@ def export_columns(files: DataFrame) -> DataFrame:
     )
 
 
-def export_records(files: DataFrame) -> DataFrame:
+def export_records(files: DataFrame, further: FurtherTypes = AS_TEXT) -> DataFrame:
     """One typed row per record of the admitted files, each read by its own file's header.
 
-    Columns outside ``EXPORT_COLUMNS`` are in the map ``other_fields``. A record that can't be
-    loaded has a ``reason`` and its ``raw_text``; both are null for the others.
+    Further columns are in the map ``other_fields``, and are checked against ``EXPORT_TYPES`` and the
+    declared types. A record that can't be loaded has a ``reason`` and its ``raw_text``; both are null
+    for the others.
     """
     known = F.lit(list(EXPORT_COLUMNS))
-    unknown = F.array_except("names", known)
+    unknown = F.array_except("names", F.lit(list(PITCH_COLUMNS)))
     layout = {
         "width": F.array_size("names"),
         "positions": F.transform(known, _position_of),
@@ -64,17 +68,20 @@ def export_records(files: DataFrame) -> DataFrame:
         .withColumns(layout)
         .select("file_id", *layout, F.explode(admitted_records).alias("record"))
         .withColumn("fields", csv_fields(F.col("record")))
+        .withColumn("other_fields", F.transform_values("other_positions", lambda _, position: _field_at(position)))
+        .withColumn("text_fields", F.array().cast("array<string>"))
     )
+    malformed = F.concat_ws(", ", empty_to_null(F.col("malformed")), empty_to_null(further.unfit_names()))
     reason = F.when(F.array_size("fields") != F.col("width"), "ragged_record").when(
-        F.col("malformed") != "", F.concat(F.lit("malformed "), "malformed")
+        malformed != "", F.concat(F.lit("malformed "), malformed)
     )
     return (
         with_typed_columns(records, F.transform("positions", _field_at), EXPORT_COLUMNS)
         .withColumn("reason", reason)
         .select(
             "file_id",
-            *EXPORT_COLUMNS,
-            F.transform_values("other_positions", lambda _, position: _field_at(position)).alias("other_fields"),
+            *PITCH_COLUMNS,
+            *FIELD_COLUMNS,
             "reason",
             F.when(F.col("reason").isNotNull(), F.col("record")).alias("raw_text"),
         )

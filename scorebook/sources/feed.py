@@ -1,15 +1,19 @@
 """The pitch feed: rows as the source delivered them, with repeats, corrections and stragglers."""
 
+import re
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from scorebook.baseball import PITCH_KEY, has_complete_key
+from scorebook.functions.csv_text import csv_header
 from scorebook.operators.keys import latest_per_key
-from scorebook.operators.schema import no_rows
+from scorebook.operators.schema import align_to_schema, no_rows, sanitize_columns
 from scorebook.storage.files import Files
 
 # The columns that describe a row's delivery. Of two editions of a pitch, the greater in these is newer.
@@ -60,14 +64,51 @@ def incomplete_rows(feed: DataFrame) -> DataFrame:
 
 
 def land_by_day(feed: DataFrame, folder: str, file_format: str) -> None:
-    """Write feed rows into a new landing folder, with one subfolder per game day."""
+    """Add feed rows to a landing folder as new files, with one subfolder per game day."""
     by_day = feed.withColumn(_DAY_FOLDER, game_day()).hint("rebalance", _DAY_FOLDER)
-    by_day.write.format(file_format).options(**FILE_OPTIONS[file_format]).partitionBy(_DAY_FOLDER).save(folder)
+    by_day.write.options(**FILE_OPTIONS[file_format]).partitionBy(_DAY_FOLDER).save(folder, file_format, "append")
 
 
 def read_landed_day(spark: SparkSession, folder: str, file_format: str, day: date, schema: StructType) -> DataFrame:
     """The feed rows of one day, listing and reading only that day's subfolder; none if it is missing."""
     path = f"{folder}/{_DAY_FOLDER}={day.isoformat()}"
-    if not Files(spark, path).exists(path):
-        return no_rows(spark, schema)
-    return spark.read.format(file_format).options(**FILE_OPTIONS[file_format]).schema(schema).load(path)
+    return read_feed_files(spark, [path] if Files(spark, path).exists(path) else [], file_format, schema)
+
+
+def read_feed_files(spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType) -> DataFrame:
+    """The rows of some files or folders: the columns of ``schema`` with its types, then all others that any file has.
+
+    Columns match by name, in any order and case, with dots turned to underscores. Further columns of
+    CSV and JSON files are text; to give one a type, add it to ``schema``.
+    """
+    stated = {field.name.lower(): field.dataType for field in schema}
+    parts = [no_rows(spark, schema)]
+    for found, files in _layouts(spark, list(map(_without_wildcards, paths)), file_format) if paths else []:
+        kinds = [stated.get(field.name.lower().replace(".", "_"), field.dataType) for field in found]
+        reader = spark.read.format(file_format).options(**FILE_OPTIONS[file_format])
+        rows = reader.schema(StructType(list(map(StructField, found.names, kinds)))).load(files)
+        parts.append(align_to_schema(sanitize_columns(rows), schema, add_columns=True))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _layouts(spark: SparkSession, paths: list[str], file_format: str) -> list[tuple[StructType, list[str]]]:
+    """Groups of files that can be read together, each with its columns."""
+    if file_format == "parquet":
+        return [(spark.read.option("mergeSchema", True).parquet(*paths).schema, paths)]
+    if file_format == "json":
+        names = spark.read.text(paths).select(F.explode(F.json_object_keys("value"))).distinct().collect()
+        return [(_as_text(sorted(name for name, in names)), paths)]
+    # Spark reads CSV by position, so files go together only if they have the same header.
+    beginnings = spark.read.text(paths).where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    lines = beginnings.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    groups = headers.groupBy("header").agg(csv_header(F.col("header")), F.collect_list("file_path")).collect()
+    return [(_as_text(names), [_without_wildcards(unquote(path)) for path in own]) for _, names, own in sorted(groups)]
+
+
+def _as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

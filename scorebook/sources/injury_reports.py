@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from scorebook.baseball import FIRST_INJURY_SEASON, INJURY_COLUMNS
 from scorebook.functions.columns import bind, has_repeats, storable_name
-from scorebook.functions.json_text import json_objects
-from scorebook.functions.parsing import PARSERS, empty_to_null, parse_short_date, parse_whole_number, strip_quotes
+from scorebook.functions.json_text import tagged_objects, value_kind, value_text
+from scorebook.functions.parsing import PARSERS, empty_to_null, parse_short_date, strip_quotes
+from scorebook.operators.further_fields import AS_TEXT, FIELD_COLUMNS, FurtherTypes
 from scorebook.operators.joins import select_keys
 from scorebook.operators.schema import with_typed_columns
 
@@ -20,17 +21,21 @@ EMPTY_REPORT = "empty_report"
 UNREADABLE_REPORT = "unreadable_report"
 
 DATE_FIELDS = tuple(name for name, kind in INJURY_COLUMNS.items() if kind == "date")
-_PARSERS = {**PARSERS, "bigint": parse_whole_number, "date": parse_short_date}
+_PARSERS = {**PARSERS, "date": parse_short_date}
 
 
 def announced_payloads(payloads: DataFrame, tokens: DataFrame, run_date: date | None = None) -> DataFrame:
     """The payloads, once each, of the versions announced on ``run_date``, or on any day if it is None."""
+    return select_keys(payloads, wanted_versions(tokens, run_date))
+
+
+def wanted_versions(tokens: DataFrame, run_date: date | None = None) -> DataFrame:
+    """Each ``season`` and ``loaddate`` announced on ``run_date``, or on any day if it is None."""
     wanted = F.col("season") >= FIRST_INJURY_SEASON
     if run_date is not None:
         wanted &= F.col("season") <= run_date.year
         tokens = tokens.where(F.col("run_date") == run_date)
-    versions = tokens.where(wanted).select("season", strip_quotes(F.col("loaddate")).alias("loaddate")).distinct()
-    return select_keys(payloads, versions)
+    return tokens.where(wanted).select("season", strip_quotes(F.col("loaddate")).alias("loaddate")).distinct()
 
 
 def report_objects(payloads: DataFrame) -> DataFrame:
@@ -41,28 +46,30 @@ def report_objects(payloads: DataFrame) -> DataFrame:
     """
     described = ["payload_id", "team", F.col("season").alias("report_season"), F.col("loaddate").alias("version")]
     return (
-        payloads.select(*described, json_objects(F.col("body")).alias("objects"))
+        payloads.select(*described, tagged_objects(F.col("body")).alias("objects"))
         .withColumn("readable", F.col("objects").isNotNull())
         .select("*", F.posexplode_outer("objects").alias("position", "fields"))
         .withColumn("names", F.transform(F.map_keys("fields"), storable_name))
+        .withColumn("texts", F.transform(F.map_values("fields"), value_text))
         .drop("objects")
     )
 
 
 def field_text(name: str) -> Column:
     """In ``report_objects``, the text of the field that is stored under ``name``; null if absent."""
-    return F.get(F.map_values("fields"), F.array_position("names", name).cast("int") - 1)
+    return F.get("texts", F.array_position("names", name).cast("int") - 1)
 
 
-def injury_records(payloads: DataFrame) -> DataFrame:
+def injury_records(payloads: DataFrame, further: FurtherTypes = AS_TEXT) -> DataFrame:
     """The rows of ``report_objects`` with the typed injury columns, and an ``outcome`` for each.
 
     Nothing raises and nothing is dropped, so that each job can decide what damage means to it.
     Damaged objects and payloads have a ``reason``. Fields outside ``INJURY_COLUMNS`` are in the map
-    ``other_fields``.
+    ``other_fields``, and are checked against the declared types.
     """
     texts = F.array(*map(_text_to_parse, INJURY_COLUMNS))
     names_clash = has_repeats(F.col("names"))
+    malformed = F.concat_ws(", ", empty_to_null(F.col("malformed")), empty_to_null(further.unfit_names()))
     outcome = (
         F.when(~F.col("readable"), UNREADABLE_REPORT)
         .when(F.col("fields").isNull(), EMPTY_REPORT)
@@ -76,11 +83,12 @@ def injury_records(payloads: DataFrame) -> DataFrame:
         .when(is_malformed & names_clash, "two fields with one column name")
         .when(is_malformed, F.concat(F.lit("malformed "), "malformed"))
     )
-    other_fields = F.map_filter(
-        F.map_from_arrays("names", F.map_values("fields")), lambda name, _: ~name.isin(*INJURY_COLUMNS)
-    )
+    other_fields = F.map_filter(F.map_from_arrays("names", "texts"), lambda name, _: ~name.isin(*INJURY_COLUMNS))
+    text_fields = F.filter("names", _is_further_text)
     return (
         with_typed_columns(report_objects(payloads), texts, INJURY_COLUMNS, _PARSERS)
+        .withColumns({"other_fields": F.when(~names_clash, other_fields), "text_fields": text_fields})
+        .withColumn("malformed", malformed)
         .withColumn("outcome", outcome)
         .select(
             "payload_id",
@@ -91,7 +99,7 @@ def injury_records(payloads: DataFrame) -> DataFrame:
             "outcome",
             reason.alias("reason"),
             *INJURY_COLUMNS,
-            F.when(F.col("outcome") == LOADED, other_fields).alias("other_fields"),
+            *FIELD_COLUMNS,
         )
     )
 
@@ -121,6 +129,11 @@ def is_damaged() -> Column:
     return F.col("outcome").isin(MALFORMED, UNREADABLE_REPORT)
 
 
+def _is_further_text(name: Column, position: Column) -> Column:
+    kind = value_kind(F.map_values("fields")[position])
+    return ~name.isin(*INJURY_COLUMNS) & ~kind.isin("number", "boolean")
+
+
 def _text_to_parse(name: str) -> Column:
     """A field's text, where '' is how the source writes an unknown date or time."""
     return empty_to_null(field_text(name)) if name in (*DATE_FIELDS, "loaddate") else field_text(name)

@@ -6,25 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.baseball import PITCH_KEY, has_complete_key
-from scorebook.operators.schema import sanitize_columns
+from scorebook.operators.schema import no_rows, sanitize_columns
 from scorebook.session import run_together
 from scorebook.sources.feed import DELIVERY_COLUMNS, as_pitches, incomplete_rows, latest_editions, with_game_day
 from scorebook.storage.merge import insert_new_keys, keep_latest
 from scorebook.storage.table import Batch, Table
-from scorebook.streaming.runner import run_available
+from scorebook.streaming.runner import LandedFiles, run_available
 
+Feed = DataFrame | LandedFiles
 
-def append_all(table: Table, feed: DataFrame) -> None:
+
+def append_all(table: Table, feed: Feed) -> None:
     """Store every landed row exactly once, repeats and all, with the day that it ``landed_on``.
 
     Partition the table by that day. By game day, each batch's stragglers would leave tiny files all over it.
     """
-    rows = sanitize_columns(with_game_day(feed)).withColumn("landed_on", F.col("landed_at").cast("date"))
-    table.create(rows.schema)
-    run_available(rows, table, "append_all", lambda new, batch: table.append(new, add_columns=True, batch=batch))
+
+    def shaped(rows: DataFrame) -> DataFrame:
+        return sanitize_columns(with_game_day(rows)).withColumn("landed_on", F.col("landed_at").cast("date"))
+
+    def append(rows: DataFrame, batch: Batch) -> None:
+        table.append(shaped(rows), add_columns=True, batch=batch)
+
+    table.create(shaped(no_rows(table.spark, feed.schema)).schema)
+    run_available(feed, table, "append_all", append)
 
 
-def append_new_keys(table: Table, quarantine: Table, feed: DataFrame) -> None:
+def append_new_keys(table: Table, quarantine: Table, feed: Feed) -> None:
     """Append one row for each pitch that the table doesn't hold yet.
 
     The table itself is the record of seen keys, so pitches loaded by other jobs count too.
@@ -36,18 +44,18 @@ def append_new_keys(table: Table, quarantine: Table, feed: DataFrame) -> None:
     _run_by_key(feed, table, quarantine, "append_new_keys", insert)
 
 
-def keep_latest_editions(table: Table, quarantine: Table, feed: DataFrame) -> None:
+def keep_latest_editions(table: Table, quarantine: Table, feed: Feed) -> None:
     """Keep each pitch's newest edition, in whatever order the editions arrive."""
 
     def merge(rows: DataFrame, batch: Batch) -> None:
         keep_latest(table, with_game_day(rows).where(has_complete_key()), PITCH_KEY, DELIVERY_COLUMNS, batch)
 
-    table.create(sanitize_columns(with_game_day(feed)).schema)
+    table.create(sanitize_columns(with_game_day(no_rows(table.spark, feed.schema))).schema)
     _run_by_key(feed, table, quarantine, "keep_latest_editions", merge)
 
 
 def _run_by_key(
-    feed: DataFrame, table: Table, quarantine: Table, name: str, write: Callable[[DataFrame, Batch], None]
+    feed: Feed, table: Table, quarantine: Table, name: str, write: Callable[[DataFrame, Batch], None]
 ) -> None:
     """Run a write by key on each batch, and quarantine the rows with an incomplete key beside it."""
 
@@ -57,5 +65,6 @@ def _run_by_key(
             lambda: quarantine.append(incomplete_rows(rows), add_columns=True, batch=batch),
             lambda: write(rows, batch),
         )
+        quarantine.compact()
 
     run_available(feed, table, name, apply)

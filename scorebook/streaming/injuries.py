@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.baseball import INJURY_COLUMNS
-from scorebook.operators.schema import promote_fields
+from scorebook.baseball import FIRST_INJURY_SEASON, INJURY_COLUMNS
+from scorebook.operators.further_fields import FIELD_COLUMNS, promote_fields
+from scorebook.operators.joins import broadcast_if_small, with_keys, without_keys
 from scorebook.session import run_together
 from scorebook.sources.dataset import schema_of
-from scorebook.sources.injury_reports import announced_payloads, injury_records, is_damaged
-from scorebook.storage.merge import partitions_holding
+from scorebook.sources.injury_reports import injury_records, is_damaged, wanted_versions
+from scorebook.storage.merge import insert_new_keys, partitions_holding, replace_keys
 from scorebook.storage.scratch import checkpoint
 from scorebook.storage.table import Batch
 from scorebook.streaming.runner import run_available
@@ -27,14 +28,16 @@ class LiveInjuries:
     """The newest sound, announced report of each team and season.
 
     A batch rewrites only the shards of its own teams and seasons. More ``shards_per_season`` make
-    small batches cheaper and large ones slower; the number may change between runs.
+    small batches cheaper and large ones slower; the number may change between runs. A report that
+    lands before its announcement waits in ``pending_injury_payloads`` for a run whose tokens name it.
     """
 
     def __init__(self, warehouse: Warehouse, tokens: DataFrame, shards_per_season: int = 4):
         self._table = warehouse.table("live_injuries", partition_by="shard")
         self._table.create(schema_of({**_PROVENANCE, **INJURY_COLUMNS}))
         self._quarantine = warehouse.quarantine("injury_payloads")
-        self._tokens = tokens
+        self._pending = warehouse.table("pending_injury_payloads", partition_by="season")
+        self._announced = broadcast_if_small(wanted_versions(tokens))
         self._shard = F.concat_ws("-", "report_season", F.pmod(F.xxhash64("team"), shards_per_season))
 
     def read(self) -> DataFrame:
@@ -42,23 +45,40 @@ class LiveInjuries:
         return self._table.read().where(F.col("season").isNotNull())
 
     def follow(self, payloads: DataFrame) -> None:
-        run_available(announced_payloads(payloads, self._tokens), self._table, "live_injuries", self._apply)
+        """Take in the waiting reports that have been announced by now, and then those that have newly landed."""
+        due = with_keys(self._pending.read(), self._announced) if self._pending.has_files() else None
+        if due is not None and not due.isEmpty():
+            self._take_in(due)
+            replace_keys(self._pending, due.select("season", "payload_id"), due.limit(0))
+        wanted = payloads.where(F.col("season") >= FIRST_INJURY_SEASON)
+        run_available(wanted, self._table, "live_injuries", self._apply)
 
     def _apply(self, payloads: DataFrame, batch: Batch) -> None:
+        run_together(
+            self._table.spark,
+            lambda: self._pending.append(without_keys(payloads, self._announced), batch=batch),
+            lambda: self._take_in(with_keys(payloads, self._announced)),
+        )
+        self._pending.compact()
+        self._quarantine.compact()
+
+    def _take_in(self, payloads: DataFrame) -> None:
+        """Store or quarantine announced reports. Doing so twice changes no row."""
         records = checkpoint(injury_records(payloads).withColumn("shard", self._shard))
         damaged = records.where(is_damaged()).groupBy("payload_id").agg(F.min("reason").alias("reason"))
         run_together(
             self._table.spark,
-            lambda: self._quarantine.append(payloads.join(damaged, "payload_id"), batch=batch),
-            lambda: self._keep_newest(records, damaged, batch),
+            lambda: insert_new_keys(self._quarantine, checkpoint(payloads.join(damaged, "payload_id")), ["payload_id"]),
+            lambda: self._keep_newest(records, damaged),
         )
 
-    def _keep_newest(self, records: DataFrame, damaged: DataFrame, batch: Batch) -> None:
+    def _keep_newest(self, records: DataFrame, damaged: DataFrame) -> None:
         shards = partitions_holding(self._table, records.select("report_season", "team"))
-        rows = promote_fields(records.select(*_PROVENANCE, *INJURY_COLUMNS, "other_fields"), "other_fields")
+        rows = promote_fields(records.select(*_PROVENANCE, *INJURY_COLUMNS, *FIELD_COLUMNS))
         sound = rows.join(damaged, "payload_id", "left_anti")
-        candidates = self._table.read(shards).unionByName(sound, allowMissingColumns=True)
+        others = self._table.read(shards).join(records.select("payload_id").distinct(), "payload_id", "left_anti")
+        candidates = others.unionByName(sound, allowMissingColumns=True)
         newest = F.max(F.struct("version", "payload_id"))["payload_id"]
         winners = candidates.groupBy("report_season", "team").agg(newest.alias("payload_id"))
         current = candidates.join(winners, "payload_id", "left_semi")
-        self._table.rewrite_partitions(shards, current, add_columns=True, batch=batch)
+        self._table.rewrite_partitions(shards, current, add_columns=True)

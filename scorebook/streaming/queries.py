@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.baseball import BATTER_METRICS, INJURY_COLUMNS, PITCH_COLUMNS, PITCH_KEY
+from scorebook.operators.joins import without_keys
 from scorebook.plans.audits.controls import current_leaderboards
 from scorebook.plans.defaults import CURRENT_SEASON
 from scorebook.sources.dataset import read_feed, read_for_parsing, read_table
@@ -34,7 +35,8 @@ def stream_ingest_once_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     table, start = warehouse.pitches, warehouse.pitches.version
     job = partial(ingest.append_new_keys, table, warehouse.quarantine("feed_rows"))
     replay(read_feed(spark, data_dir), "feed_id", job)
-    return table.read_written_after(start).select(*PITCH_COLUMNS)
+    days = table.partitions_changed_after(start)
+    return without_keys(table.read(days), table.read(days, start).select(*PITCH_KEY).distinct()).select(*PITCH_COLUMNS)
 
 
 def stream_upsert_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,7 @@ def stream_batter_reconciliation(spark: SparkSession, data_dir: str, season: int
     """
     warehouse = Warehouse.scratch(spark)
     counts = monitors.LiveBatterCounts(warehouse, season)
-    leaderboards = current_leaderboards(warehouse, read_table(spark, data_dir, "leader_pages"))
+    leaderboards = current_leaderboards(warehouse, read_table(spark, data_dir, "leader_pages"), season)
     counts.start_from(read_table(spark, data_dir, "pitches"), leaderboards)
     counted = ("feed_id", "game_date", "game_year", "game_type", "batter", "description", "events")
     replay(read_table(spark, data_dir, "pitch_feed").select(*counted), "feed_id", counts.follow)

@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Mapping
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from scorebook.session import temporary_settings
+from scorebook.sources.feed import read_feed_files
 from scorebook.storage.files import Files
 from scorebook.storage.scratch import scratch_folder
 from scorebook.storage.table import Batch, Table
@@ -23,17 +26,37 @@ LARGE_STATE = {
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 # A stream copies the session's settings as it starts, and must not catch those meant for another.
 _STARTING = Lock()
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class LandedFiles(NamedTuple):
+    """A stream of the CSV, JSON or Parquet files that land below ``folder``, with whatever columns they bring.
+
+    Spark fixes a stream's columns when it starts. So only the files' names are streamed, and each batch
+    is read with the columns of ``schema`` and those of its own files.
+    """
+
+    spark: SparkSession
+    folder: str
+    file_format: str
+    schema: StructType
+    files_per_batch: int = 10_000
+
+    def listing(self) -> DataFrame:
+        reader = _file_reader(self.spark, self.files_per_batch).format("binaryFile").schema(_FILE_LISTING)
+        return reader.load(self.folder).select("path")
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        return read_feed_files(self.spark, [row.path for row in listed.collect()], self.file_format, self.schema)
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
     """The Parquet files that land anywhere below ``folder``. A backlog is split into several batches."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    # Spark would otherwise skip any file that is a week older than the newest, as a moved file can be.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return _file_reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def run_available(
-    stream: DataFrame,
+    stream: DataFrame | LandedFiles,
     table: Table,
     name: str,
     apply: Callable[[DataFrame, Batch], None],
@@ -44,15 +67,22 @@ def run_available(
 
     The stream's progress is kept under its ``name`` in the table's folder, so neither outlives the
     other. After a stop, the last batch may come again with the same ``Batch``, by which a table
-    knows to ignore it.
+    knows to ignore it. The table's small writes are merged as they pile up.
     """
+    is_listing = isinstance(stream, LandedFiles)
+    source = stream.listing() if is_listing else stream
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        apply(stream.read(rows) if is_listing else rows, Batch(name, number))
+        table.compact()
+
     writer = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, number: apply(rows, Batch(name, number)))
+        source.writeStream.outputMode(output_mode)
+        .foreachBatch(run_batch)
         .option("checkpointLocation", f"{table.path}/streams/{name}")
         .trigger(availableNow=True)
     )
-    with _STARTING, temporary_settings(stream.sparkSession, settings or {}):
+    with _STARTING, temporary_settings(source.sparkSession, settings or {}):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -76,3 +106,8 @@ def replay(rows: DataFrame, id_column: str, job: Callable[[DataFrame], None], wa
         if files.exists(f"{folder}/held/_wave={wave}"):
             files.move(f"{folder}/held/_wave={wave}", f"{folder}/landed/{wave}")
         job(stream)
+
+
+def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # Spark would otherwise skip any file that is a week older than the newest, as a moved file can be.
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from scorebook.operators.further_fields import FurtherTypes
 from scorebook.plans.defaults import RUN_DATE
 from scorebook.plans.injuries import queries
 from scorebook.plans.injuries.refresh import merge_changes, refresh, refresh_with_quarantine
@@ -43,6 +44,7 @@ def test_refresh_types_the_fields_and_stores_further_ones(warehouse, reports):
         ('[{"season": 2020}', "not a JSON array of objects"),
         ([{**INJURY, "date": "2/30/20", "playerId": 1.5}], "malformed playerid, date"),
         ([{**INJURY, "season": ""}], "malformed season"),
+        ([{**INJURY, "playerId": "7.", "season": "2.02e3"}], "malformed playerid, season"),
         ([{**INJURY, "PLAYERID": 2}], "two fields with one column name"),
     ],
 )
@@ -54,6 +56,18 @@ def test_one_damaged_payload_aborts_the_refresh_and_is_named(spark, warehouse, r
     assert "damaged_payloads" in caplog.text
 
 
+def test_large_ids_stay_exact(warehouse, reports):
+    refresh(warehouse, *reports('[{"season": 2020, "playerId": 9007199254740993.0}]'), FIRST_RUN)
+    assert values(warehouse.injuries.read(), "playerid") == [9007199254740993]
+
+
+def test_objects_that_do_not_fit_a_declared_type_are_quarantined(warehouse, reports):
+    objects = [{"season": 2020, "Rehab.Games": games} for games in (3.0, None, "4", 2**31, [5])]
+    counts = refresh_with_quarantine(warehouse, *reports(objects), FIRST_RUN, FurtherTypes({"rehab_games": "int"}))
+    assert values(counts, "loaded", "quarantined") == [(2, 3)]
+    assert values(warehouse.table("salvaged_injuries").read(), "rehab_games") == [None, 3]
+
+
 def test_a_sound_refresh_clears_the_report_of_an_aborted_one(warehouse, reports):
     assert refresh(warehouse, *reports("<h1>503"), FIRST_RUN)
     assert not refresh(warehouse, *reports([INJURY]), FIRST_RUN)
@@ -84,3 +98,4 @@ def test_merged_changes_leave_the_table_equal_to_a_refresh(spark, warehouse, sam
     version = warehouse.injuries.version
     assert merge_changes(warehouse, *sources, RUN_DATE).isEmpty()
     assert warehouse.injuries.version == version
+    assert not warehouse.report("injury_changes").read().isEmpty()

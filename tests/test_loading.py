@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.baseball import PITCH_COLUMNS, PITCH_KEY, has_complete_key
+from scorebook.operators.further_fields import FurtherTypes
 from scorebook.operators.schema import SchemaError
 from scorebook.plans.daily.run import Landed, load_tables
 from scorebook.plans.defaults import RUN_DATE
@@ -105,6 +106,8 @@ def test_normalizing_rewrites_only_the_days_with_untidy_codes(spark, warehouse):
     assert_same_rows(warehouse.pitches.read(), build(spark, "pitches", {}, {"game_date": DAY}, tidy))
     assert warehouse.pitches.partitions_changed_after(1) == [str(DAY)]
     assert repairs.normalize_codes(warehouse).isEmpty() and warehouse.pitches.version == 2
+    log = warehouse.report("normalized_codes")
+    assert values(log.read(), "table_version") == [1, 1, 1]
 
 
 def test_lost_pitches_come_from_the_last_export_that_has_them(spark, warehouse):
@@ -119,6 +122,40 @@ def test_lost_pitches_come_from_the_last_export_that_has_them(spark, warehouse):
     assert values(warehouse.pitches.read(), *PITCH_KEY, "batter") == [(1, 1, 1, 10), (1, 1, 2, 11)]
 
 
+def test_recovered_pitches_bring_every_column_that_the_table_has(spark, warehouse):
+    warehouse.pitches.append(build(spark, "pitches", {}).withColumn("bat_speed", F.lit(70.0)))
+    body = "game_pk,at_bat_number,pitch_number,game_date,bat.speed,wind\n1,1,2,2024-08-01,71.5,calm"
+    exports.recover_pitches(warehouse, build(spark, "pitch_files", {"body": body}))
+    assert values(warehouse.pitches.read(), "pitch_number", "bat_speed") == [(1, 70.0), (2, 71.5)]
+    assert warehouse.pitches.read().columns == [*PITCH_COLUMNS, "bat_speed"]
+
+
+def test_a_reload_that_wipes_a_further_column_is_reported(spark, warehouse):
+    stored = build(spark, "pitches", *[{"game_date": DAY, "pitch_number": number} for number in (1, 2, 3, 3)])
+    warehouse.pitches.append(stored.withColumn("bat_speed", F.when(F.col("pitch_number") == 1, 70.0)))
+    days.reload_days(warehouse, build(spark, "pitch_feed", *[{"pitch_number": n} for n in (1, 2, 4)]), DAY, DAY)
+    changes = days.changes_by_day(warehouse.pitches, 1)
+    assert values(changes, "keys_added", "keys_removed", "keys_changed", "row_change") == [(1, 1, 1, -1)]
+
+
+@pytest.mark.parametrize("job", [repairs.merge_corrections, repairs.merge_and_deduplicate])
+def test_merging_the_same_feed_again_commits_nothing(spark, warehouse, job):
+    warehouse.pitches.append(build(spark, "pitches", {}, {"game_pk": 2}, {"game_pk": 2, "batter": 11}))
+    for _ in range(2):
+        job(warehouse, build(spark, "pitch_feed", {"release_speed": float("nan")}))
+    assert warehouse.pitches.version == 2
+
+
+def test_deliveries_that_grow_between_runs_are_judged_whole(spark, warehouse):
+    feed = build(spark, "pitch_feed", {}, {"game_pk": 2}, {"pitch_number": 2}, {"game_pk": 2})
+    deliveries.publish_deliveries(warehouse, feed.where("feed_id <= 2"))
+    audit = deliveries.publish_deliveries(warehouse, feed.where("feed_id != 2"))
+    assert values(audit, "game_pk", "row_count", "published") == [(1, 2, True), (2, 2, False)]
+    assert values(warehouse.table("published_pitches").read(), "feed_id") == [1, 3]
+    held = values(warehouse.quarantine("deliveries").read(), "feed_id", "reason")
+    assert held == [(2, "duplicate_key"), (4, "duplicate_key")]
+
+
 def test_every_feed_row_is_published_or_held_exactly_once(spark, warehouse, awkward_dir):
     feed = read_table(spark, awkward_dir, "pitch_feed")
     for _ in range(2):
@@ -141,6 +178,13 @@ def test_exports_keep_unknown_columns_and_quarantine_bad_records_once(spark, war
     ]
 
 
+def test_a_declared_type_holds_for_later_loads_too(spark, warehouse):
+    files = build(spark, "pitch_files", *[{"body": f"game_date,Wind.Speed\n2019-04-01,{n}"} for n in ("12.0", 13, 1.5)])
+    exports.load_exports(warehouse, files.where("file_id = 1"), FurtherTypes({"wind_speed": "int"}))
+    assert values(exports.load_exports(warehouse, files).read(), "wind_speed") == [12, 13]
+    assert values(warehouse.quarantine("export_records").read(), "file_id", "reason") == [(3, "malformed wind_speed")]
+
+
 def test_no_header_name_can_break_the_table(spark, warehouse):
     files = build(spark, "pitch_files", {"body": "game_date,,_write,file_id,a`b c\n2019-04-01,1,2,3,4"})
     row = exports.load_exports(warehouse, files).read().first()
@@ -168,6 +212,16 @@ def test_only_the_wanted_days_files_are_read(spark, tmp_path, file_format):
     assert read_landed_day(spark, folder, file_format, date(2020, 1, 1), feed.schema).isEmpty()
 
 
+def test_landed_csv_files_are_each_read_by_their_own_header(spark, tmp_path):
+    folder = tmp_path / "odd [name] 100%" / f"game_day={DAY}"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text("feed_id,batter\n1,10\n")
+    (folder / "b.csv").write_text('Batter,"bat.speed",feed_id\r\n11,71.50,2\r\n')
+    (folder / "empty.csv").touch()
+    landed = read_landed_day(spark, str(folder.parent), "csv", DAY, build(spark, "pitch_feed").schema)
+    assert values(landed, "feed_id", "batter", "bat_speed", "des") == [(1, 10, None, None), (2, 11, "71.50", None)]
+
+
 def test_daily_load_survives_a_stop_in_each_write(spark, warehouse, awkward_dir):
     warehouse.with_pitches(awkward_dir).with_injuries(awkward_dir)
     landed = Landed.in_folder(spark, awkward_dir)

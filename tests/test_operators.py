@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from scorebook.operators.checks import Check, verdicts
 from scorebook.operators.components import connected_components
 from scorebook.operators.effects import crossed_effects
+from scorebook.operators.further_fields import FurtherTypes, promote_fields
 from scorebook.operators.joins import as_of_join, interval_join, select_keys
 from scorebook.operators.profile import aggregate_with_median
-from scorebook.operators.schema import promote_fields
 from scorebook.operators.sequences import missing_numbers, with_previous
 from tests.support import frame, values
 
@@ -97,15 +97,14 @@ def test_medians_are_exact_for_rounded_and_arbitrary_values(spark):
     assert dict(values(aggregate_with_median(data, ["key"], "value"))) == {**expected, "none": None}
 
 
-@pytest.mark.parametrize("last_edges", [0, 50])
-def test_components_of_long_chains_hubs_and_loops(spark, last_edges):
+def test_components_of_long_chains_hubs_and_loops(spark):
     chain = Random(0).sample(range(-500, 500), 600)
     links = [(1, *pair) for pair in pairwise(chain)] + [(2, 7, spoke) for spoke in range(100)]
     links += [(1, 900, 900), (1, 901, None), (3, 7, 8), (3, 8, 7)]
     expected = [(1, vertex, min(chain), 600) for vertex in sorted(chain)] + [(1, 900, 900, 1)]
     expected += [(2, vertex, 0, 100) for vertex in range(100)] + [(3, 7, 7, 2), (3, 8, 7, 2)]
     data = frame(spark, links, "year int, a int, b int")
-    assert values(connected_components(data, ["year"], "a", "b", last_edges)) == expected
+    assert values(connected_components(data, ["year"], "a", "b")) == expected
 
 
 @pytest.mark.parametrize("penalty, can_broadcast", [(100, True), (1, True), (100, False)])
@@ -128,14 +127,32 @@ def test_crossed_effects_match_a_dense_solve(request, spark, penalty, can_broadc
     assert [row[4] for row in fitted] == pytest.approx(hits.mean() + effects, abs=1e-9, rel=0)
 
 
+def fields(spark, *rows):
+    return frame(spark, rows, "id int, other_fields map<string,string>, text_fields array<string>")
+
+
 def test_fields_that_cannot_be_columns_stay_in_the_map(spark):
-    rows = frame(spark, [(1, {"a": "1", "id": "2", "z": "3"}), (2, {"a": "4"})], "id int, more map<string,string>")
-    widened = promote_fields(rows, "more", limit=2).orderBy("id")
-    assert [row.asDict() for row in widened.collect()] == [
-        {"id": 1, "more": {"id": "2", "z": "3"}, "a": "1"},
-        {"id": 2, "more": {}, "a": "4"},
+    rows = fields(spark, (1, {"a": "1", "id": "2", "_z": "3"}, []), (2, {"a": "4"}, []))
+    assert [row.asDict() for row in promote_fields(rows).orderBy("id").collect()] == [
+        {"id": 1, "other_fields": {"id": "2", "_z": "3"}, "a": "1"},
+        {"id": 2, "other_fields": {}, "a": "4"},
     ]
-    assert promote_fields(rows.where("id = 2"), "more").columns == ["id", "a"]
+    assert promote_fields(rows.where("id = 2")).columns == ["id", "a"]
+
+
+def test_every_field_becomes_a_column_however_many_there_are(spark):
+    named = {f"field_{number:03d}": str(number) for number in range(510)}
+    assert promote_fields(fields(spark, (1, named, []))).first().asDict() == {"id": 1, **named}
+
+
+def test_a_field_gets_the_first_type_that_fits_all_its_values(spark):
+    first = {"flag": "TRUE", "count": "1.0", "huge": "1", "rate": "1", "mixed": "true", "quoted": "1", "small": "7"}
+    second = {"flag": "false", "count": None, "huge": str(2**63), "rate": "1e2", "mixed": "1", "quoted": "2"}
+    typed = promote_fields(fields(spark, (1, first, []), (2, second, ["quoted"])), FurtherTypes({"small": "int"}, True))
+    assert typed.schema.simpleString() == (
+        "struct<id:int,small:int,count:bigint,flag:boolean,huge:double,mixed:string,quoted:string,rate:double>"
+    )
+    assert values(typed) == [(1, 7, 1, True, 1.0, "true", "1", 1.0), (2, None, None, False, 2.0**63, "1", "2", 100.0)]
 
 
 def test_verdicts_pass_empty_reports_and_fail_unknown_outcomes(spark):

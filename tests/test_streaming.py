@@ -1,6 +1,8 @@
 """Streams give the same tables however they are cut into batches, and wherever they are stopped."""
 
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from scorebook.baseball import INJURY_COLUMNS, PITCH_KEY, has_complete_key
 from scorebook.plans.audits.controls import current_leaderboards
 from scorebook.sources.dataset import read_table
 from scorebook.sources.feed import as_pitches
+from scorebook.storage.scratch import shared_folder
 from scorebook.storage.table import Table
 from scorebook.streaming import ingest, monitors, queries
 from scorebook.streaming.injuries import LiveInjuries
@@ -126,3 +129,40 @@ def test_older_and_damaged_reports_replace_nothing(spark, run_with_stops, wareho
     assert_matches_sql(injuries.select("payload_id", *INJURY_COLUMNS), "stream_injury_snapshot", awkward_dir)
     held = values(quarantined(warehouse, "injury_payloads"), "payload_id")
     assert held and len(held) == len(set(held))
+
+
+def test_a_report_that_lands_before_its_token_wins_once_announced(spark, warehouse, tmp_path):
+    reports = [{"loaddate": f"v{n}", "body": f'[{{"season": 2020, "playerId": {n}}}]'} for n in (1, 2, 3)]
+    payloads = build(spark, "injury_payloads", *reports)
+    payloads.write.parquet(str(tmp_path / "landing"))
+
+    def follow(*announced):
+        tokens = build(spark, "injury_tokens", *[{"loaddate": version} for version in announced])
+        injuries = LiveInjuries(Warehouse(spark, warehouse.root), tokens)
+        injuries.follow(landed_stream(spark, str(tmp_path / "landing"), payloads.schema))
+        return values(injuries.read(), "playerid")
+
+    assert follow("v1") == [1]
+    with stop_after_commit(warehouse.table("live_injuries")):
+        follow("v1", "v2")
+    assert follow("v1", "v2") == [2]
+    assert values(warehouse.table("pending_injury_payloads").read(), "loaddate") == ["v3"]
+
+
+def test_many_batches_leave_few_files(spark, warehouse, tmp_path):
+    feed = build(spark, "pitch_feed", *[{}] * 20)
+    feed.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "landing"))
+    one_by_one = landed_stream(spark, str(tmp_path / "landing"), feed.schema, files_per_batch=1)
+    ingest.append_all(warehouse.pitches, one_by_one)
+    assert warehouse.pitches.last_batch("append_all") == 19
+    assert values(warehouse.pitches.read(), "feed_id") == list(range(1, 21))
+    assert len(warehouse.pitches.read().inputFiles()) <= 4
+
+
+def test_alerts_leave_no_scratch_tables_behind(spark, warehouse, tmp_path):
+    feed, shared = build(spark, "pitch_feed", {}, {}), Path(urlparse(shared_folder(spark)).path)
+    feed.write.parquet(str(tmp_path / "landing"))
+    before = set(shared.rglob("*.parquet"))
+    monitors.raise_duplicate_alerts(warehouse, landed_stream(spark, str(tmp_path / "landing"), feed.schema))
+    assert values(monitors.alert_table(warehouse).read(), "copies") == [2]
+    assert set(shared.rglob("*.parquet")) == before
