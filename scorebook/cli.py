@@ -8,24 +8,29 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from scorebook.catalog import QUERIES
 from scorebook.operators.checks import failing_rows
+from scorebook.operators.further_fields import FurtherTypes
 from scorebook.operators.schema import SchemaError
-from scorebook.plans.audits.gate import run_gate, season_to_audit
+from scorebook.plans.audits.gate import FaultSearch, Registry, run_gate, season_to_audit
 from scorebook.plans.daily.run import Landed, run_day
 from scorebook.plans.injuries.refresh import refresh
 from scorebook.plans.loading import days, exports, repairs
 from scorebook.plans.reports.pitches import game_dates
-from scorebook.plans.reports.statements import run_statement
+from scorebook.plans.reports.statements import query_warehouse, run_statement
 from scorebook.session import build_session
-from scorebook.sources.dataset import COLUMNS, read_feed, read_for_parsing, read_table, schema_of
+from scorebook.sources.dataset import COLUMNS, read_feed, read_for_parsing, read_table, schema_of, table_path
 from scorebook.sources.feed import FILE_OPTIONS, read_landed_day
+from scorebook.storage.compaction import TARGET_FILE_BYTES, compact_files
+from scorebook.storage.files import Files
 from scorebook.storage.table import ConcurrentWriteError
 from scorebook.streaming.ingest import append_new_keys
-from scorebook.streaming.runner import landed_stream
+from scorebook.streaming.runner import LandedFiles
 from scorebook.warehouse import Warehouse
 
 _OPTIONS = {
@@ -41,6 +46,12 @@ _OPTIONS = {
     "--year": {"type": int},
     "--game-type": {},
     "--add-columns": {"action": "store_true", "help": "widen the table instead of refusing new columns"},
+    "--column-types": {"type": json.loads, "default": {}, "help": "JSON object with the types of further columns"},
+    "--infer-types": {"action": "store_true", "help": "type other further columns by their values, not as text"},
+    "--keys": {"type": json.loads, "default": {}, "help": "JSON object with the key columns of further tables"},
+    "--checks": {"type": json.loads, "default": {}, "help": "JSON object of named SQL statements that find faults"},
+    "--rewrite": {"action": "store_true", "help": "copy the rows into partitions, which makes later merges cheaper"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "size that the merged files aim for"},
     "--table": {"required": True},
     "--version": {"type": int, "required": True},
     "--parameters": {"type": json.loads, "help": "JSON object with the values of the :name markers"},
@@ -48,6 +59,7 @@ _OPTIONS = {
     "statement": {},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
 }
+_TYPE_OPTIONS = ("--column-types", "--infer-types")
 _SHOWN_ROWS = 50
 
 Command = Callable[[SparkSession, argparse.Namespace], bool | None]
@@ -82,28 +94,32 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("adopt", "--warehouse", "--data")
+@_command("adopt", "--warehouse", "--data", "--rewrite")
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start a warehouse from a data folder's pitch and injury tables, without copying their files."""
-    Warehouse(spark, args.warehouse).with_pitches(args.data).with_injuries(args.data)
+    """Start a warehouse from a data folder's pitch and injury tables, by default without copying their files."""
+    warehouse = Warehouse(spark, args.warehouse).with_pitches(args.data).with_injuries(args.data)
+    if args.rewrite:
+        for table in (warehouse.pitches, warehouse.injuries):
+            table.overwrite(table.read())
 
 
-@_command("daily", "--warehouse", "--data", "--run-date", "--season")
+@_command("daily", "--warehouse", "--data", "--run-date", "--season", "--keys", "--checks", *_TYPE_OPTIONS)
 def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load yesterday's pitches, rebuild the injury table and audit both."""
     warehouse = Warehouse(spark, args.warehouse)
     season = args.season or season_to_audit(spark, args.run_date)
-    return _show_outcome(warehouse, run_day(warehouse, Landed.in_folder(spark, args.data), args.run_date, season))
+    landed, registry = Landed.in_folder(spark, args.data), _registry(warehouse, args)
+    return _show_outcome(warehouse, run_day(warehouse, landed, args.run_date, season, registry, _further_types(args)))
 
 
-@_command("audit", "--warehouse", "--data", "--run-date", "--season")
+@_command("audit", "--warehouse", "--data", "--run-date", "--season", "--keys", "--checks")
 def _audit(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Audit the stored pitch and injury tables without changing them."""
     warehouse = Warehouse(spark, args.warehouse)
     season = args.season or season_to_audit(spark, args.run_date)
     pages = [read_table(spark, args.data, name) for name in ("total_pages", "leader_pages")]
-    verdicts = run_gate(warehouse, warehouse.pitches.read(), warehouse.injuries.read(), *pages, season)
-    return _show_outcome(warehouse, verdicts)
+    stored = warehouse.pitches.read(), warehouse.injuries.read()
+    return _show_outcome(warehouse, run_gate(warehouse, *stored, *pages, season, _registry(warehouse, args)))
 
 
 @_command("load-day", "--warehouse", "--data", "--day")
@@ -112,10 +128,10 @@ def _load_day(spark: SparkSession, args: argparse.Namespace) -> None:
     days.load_day(Warehouse(spark, args.warehouse).pitches, read_feed(spark, args.data), args.day)
 
 
-@_command("load-landed-day", "--warehouse", "--landing", "--format", "--day")
+@_command("load-landed-day", "--warehouse", "--landing", "--format", "--day", "--column-types")
 def _load_landed_day(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the feed files in a landing folder's game_day=<day> subfolder to the pitch table."""
-    landed = read_landed_day(spark, args.landing, args.format, args.day, schema_of(COLUMNS["pitch_feed"]))
+    landed = read_landed_day(spark, args.landing, args.format, args.day, _feed_schema(args))
     days.load_day(Warehouse(spark, args.warehouse).pitches, landed, args.day)
 
 
@@ -125,11 +141,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     days.backfill_days(Warehouse(spark, args.warehouse).pitches, read_feed(spark, args.data), args.run_date)
 
 
-@_command("backfill-exports", "--warehouse", "--data", "--add-columns")
+@_command("backfill-exports", "--warehouse", "--data", "--add-columns", *_TYPE_OPTIONS)
 def _backfill_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every day that the CSV exports have and the pitch table lacks."""
     files = read_for_parsing(spark, args.data, "pitch_files")
-    exports.backfill_exports(Warehouse(spark, args.warehouse), files, args.add_columns)
+    exports.backfill_exports(Warehouse(spark, args.warehouse), files, args.add_columns, _further_types(args))
 
 
 @_command("reload", "--warehouse", "--data", "--first-day", "--last-day")
@@ -144,11 +160,11 @@ def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     repairs.merge_corrections(Warehouse(spark, args.warehouse), read_feed(spark, args.data))
 
 
-@_command("follow-feed", "--warehouse", "--landing")
+@_command("follow-feed", "--warehouse", "--landing", "--format", "--column-types")
 def _follow_feed(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the new pitches of all Parquet feed files that have landed since the last call."""
+    """Add the new pitches of all feed files that have landed since the last call."""
     warehouse = Warehouse(spark, args.warehouse)
-    feed = landed_stream(spark, args.landing, schema_of(COLUMNS["pitch_feed"]))
+    feed = LandedFiles(spark, args.landing, args.format, _feed_schema(args))
     append_new_keys(warehouse.pitches, warehouse.quarantine("feed_rows"), feed)
 
 
@@ -170,11 +186,11 @@ def _normalize(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(repairs.normalize_codes(Warehouse(spark, args.warehouse)), output=None)
 
 
-@_command("refresh-injuries", "--warehouse", "--data", "--run-date")
+@_command("refresh-injuries", "--warehouse", "--data", "--run-date", *_TYPE_OPTIONS)
 def _refresh_injuries(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rebuild the injury table from the announced reports, all or nothing."""
     reports = read_table(spark, args.data, "injury_tokens"), read_for_parsing(spark, args.data, "injury_payloads")
-    return not refresh(Warehouse(spark, args.warehouse), *reports, args.run_date)
+    return not refresh(Warehouse(spark, args.warehouse), *reports, args.run_date, _further_types(args))
 
 
 @_command("restore", "--warehouse", "--table", "--version")
@@ -189,10 +205,10 @@ def _clear(spark: SparkSession, args: argparse.Namespace) -> None:
     Warehouse(spark, args.warehouse).table(args.table).clear()
 
 
-@_command("compact", "--warehouse", "--table")
+@_command("compact", "--warehouse", "--table", "--file-bytes")
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files that many appends have left in a table's partitions."""
-    Warehouse(spark, args.warehouse).table(args.table).compact()
+    compact_files(Warehouse(spark, args.warehouse).table(args.table), args.file_bytes)
 
 
 @_command("dates", "--warehouse", "--year", "--game-type")
@@ -204,11 +220,8 @@ def _dates(spark: SparkSession, args: argparse.Namespace) -> None:
 
 @_command("sql", "statement", "--warehouse", "--parameters", "--output")
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL statement over the stored tables pitches and injuries."""
-    warehouse = Warehouse(spark, args.warehouse)
-    tables = {"pitches": warehouse.pitches, "injuries": warehouse.injuries}
-    stored = {name: table.read() for name, table in tables.items() if table.exists()}
-    _deliver(run_statement(spark, stored, args.statement, args.parameters), args.output)
+    """Run SQL over any stored table. Quarantines and reports are named like quarantine_feed_rows."""
+    _deliver(query_warehouse(Warehouse(spark, args.warehouse), args.statement, args.parameters), args.output)
 
 
 @_command("query", "name", "--data", "--output")
@@ -217,6 +230,25 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.data), args.output)
 
 
+def _further_types(args: argparse.Namespace) -> FurtherTypes:
+    return FurtherTypes(args.column_types, args.infer_types)
+
+
+def _feed_schema(args: argparse.Namespace) -> StructType:
+    return schema_of({**COLUMNS["pitch_feed"], **args.column_types})
+
+
+def _registry(warehouse: Warehouse, args: argparse.Namespace) -> Registry:
+    """The caller's keys and checks, which may name any stored or landed table."""
+    if not args.keys and not args.checks:
+        return Registry()
+    spark, files = warehouse.spark, Files(warehouse.spark, args.data)
+    landed = {name: read_table(spark, args.data, name) for name in COLUMNS if files.exists(table_path(args.data, name))}
+    stored = {name: table.read() for name, table in warehouse.stored_tables().items()}
+    searches = {name: partial(run_statement, spark, statement=statement) for name, statement in args.checks.items()}
+    return Registry(landed | stored, args.keys, [FaultSearch(name, "any", find) for name, find in searches.items()])
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

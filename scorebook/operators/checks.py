@@ -7,14 +7,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SUMMARY = "%d out of %d tests passed."
+
 
 @dataclass(frozen=True)
 class Check:
-    """An audit report with a boolean ``passed`` column, and what to say if any of its rows failed."""
+    """An audit report with a boolean ``passed`` column, and what to say if any of its rows failed.
+
+    A check of several tables has no ``table_name``. Its report has a row per ``table_name`` instead,
+    with the number of failures in a column named like the check.
+    """
 
     name: str
     report: DataFrame
     message: str
+    table_name: str | None = None
 
 
 def failing_rows(report: DataFrame) -> DataFrame:
@@ -37,11 +44,28 @@ def verdicts(checks: Sequence[Check]) -> DataFrame:
     ]
     suite = reduce(DataFrame.unionByName, each).agg(
         F.sort_array(F.collect_list(F.struct("*"))).alias("verdicts"),
-        F.format_string("%d out of %d tests passed.", F.count_if("passed"), count).alias("summary"),
+        F.format_string(_SUMMARY, F.count_if("passed"), count).alias("summary"),
     )
     return suite.select(F.inline("verdicts"), "summary").drop("position")
 
 
+def verdicts_by_table(checks: Sequence[Check]) -> DataFrame:
+    """One row per check and table with its ``failures``, and the ``summary`` of the checks that passed throughout."""
+
+    def failures(check: Check) -> DataFrame:
+        name = F.lit(check.name).alias("check_name")
+        if check.table_name is None:
+            return check.report.select(name, "table_name", F.col(check.name).alias("failures"))
+        counts = [F.lit(check.table_name).alias("table_name"), F.count("*").alias("failures")]
+        return failing_rows(check.report).agg(name, *counts)
+
+    rows = reduce(DataFrame.union, map(failures, checks)).withColumn("passed", F.col("failures") == 0)
+    failed = F.size(F.collect_set(F.when(~F.col("passed"), F.col("check_name"))))
+    summary = F.format_string(_SUMMARY, len(checks) - failed, F.lit(len(checks)))
+    suite = rows.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("verdicts"), summary.alias("summary"))
+    return suite.select(F.inline("verdicts"), "summary")
+
+
 def audit_rules(rows: DataFrame, group: Sequence[str], rules: Mapping[str, Column]) -> DataFrame:
     """One row per group and rule, counting the rows for which the rule is not true, all in one scan."""
     outcomes = [

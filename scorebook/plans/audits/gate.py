@@ -1,6 +1,10 @@
-"""The three audits that the stored tables must pass after every load."""
+"""The audits that the stored tables must pass after every load: three built in, and any that a caller registers."""
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +18,33 @@ from scorebook.session import run_together
 from scorebook.warehouse import Warehouse
 
 
+class FaultSearch(NamedTuple):
+    """A caller's check of one table. ``find`` gets all audited tables by name, and returns the rows that are wrong."""
+
+    name: str
+    table_name: str
+    find: Callable[[Mapping[str, DataFrame]], DataFrame]
+
+
+@dataclass(frozen=True)
+class Registry:
+    """What a caller adds to the gate: further ``tables``, the ``keys`` that must not repeat, and ``checks``."""
+
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    checks: Sequence[FaultSearch] = ()
+
+    def __post_init__(self):
+        names = ["duplicate_keys", "year_counts", "batter_counts", *(check.name for check in self.checks)]
+        if len(set(names)) < len(names) or not all(map(str.isidentifier, names)):
+            raise ValueError("each check needs a plain name of its own, which its report takes")
+        if unknown := set(self.keys) - {*TABLE_KEYS, *self.tables}:
+            raise ValueError(f"keys are given for unknown tables: {', '.join(sorted(unknown))}")
+
+
+NO_ADDITIONS = Registry()
+
+
 def run_gate(
     warehouse: Warehouse,
     pitches: DataFrame,
@@ -21,28 +52,37 @@ def run_gate(
     total_pages: DataFrame,
     leader_pages: DataFrame,
     season: int,
+    registry: Registry = NO_ADDITIONS,
+    summarize: Callable[[Sequence[Check]], DataFrame] = verdicts,
 ) -> DataFrame:
-    """Run every check, whatever the others find, and return one verdict for each.
+    """Run every check, whatever the others find, and return their verdicts, by default one row for each.
 
     A check's detail rows are stored as the warehouse's report of the same name.
     """
+    tables = {**registry.tables, "pitches": pitches, "injuries": injuries}
 
-    def stored(name: str, details: DataFrame, message: str) -> Check:
-        return Check(name, warehouse.publish(name, details), message)
+    def stored(name: str, details: DataFrame, message: str, table_name: str | None = "pitches") -> Check:
+        return Check(name, warehouse.publish(name, details), message, table_name)
 
     def duplicate_keys() -> Check:
-        details = count_duplicate_keys({"pitches": pitches, "injuries": injuries}, TABLE_KEYS)
-        return stored("duplicate_keys", details, "At least one table holds a key more than once.")
+        details = count_duplicate_keys(tables, {**TABLE_KEYS, **registry.keys})
+        return stored("duplicate_keys", details, "At least one table holds a key more than once.", table_name=None)
 
     def year_counts() -> Check:
         details = controls.compare_years(pitches, controls.current_totals(warehouse, total_pages))
         return stored("year_counts", details, "The stored pitches of some year don't add up to its published total.")
 
     def batter_counts() -> Check:
-        details = controls.batter_mismatches(pitches, controls.current_leaderboards(warehouse, leader_pages), season)
+        entries = controls.current_leaderboards(warehouse, leader_pages, season)
+        details = controls.batter_mismatches(pitches, entries, season)
         return stored("batter_counts", details, f"Some batters' counts of {season} differ from the leaderboards.")
 
-    return verdicts(run_together(warehouse.spark, duplicate_keys, year_counts, batter_counts))
+    def registered(search: FaultSearch) -> Check:
+        details = search.find(tables).withColumn("passed", F.lit(False))
+        return stored(search.name, details, f"The check {search.name} found faults.", search.table_name)
+
+    added = [partial(registered, search) for search in registry.checks]
+    return summarize(run_together(warehouse.spark, duplicate_keys, year_counts, batter_counts, *added))
 
 
 def season_to_audit(spark: SparkSession, run_date: date, seed: int = 0) -> int:

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.baseball import GAME_TYPES, PITCH_COLUMNS, PITCH_KEY, calendar_year, has_complete_key, is_hit, is_in_play
+from scorebook.baseball import (
+    FIRST_INJURY_SEASON,
+    GAME_TYPES,
+    PITCH_COLUMNS,
+    PITCH_KEY,
+    calendar_year,
+    has_complete_key,
+    is_hit,
+    is_in_play,
+)
 from scorebook.operators.checks import audit_rules
 from scorebook.operators.joins import broadcast_if_small, narrow_to, with_keys
 from scorebook.operators.keys import duplicate_keys
@@ -153,3 +162,9 @@ def broken_injury_rules(injuries: DataFrame) -> DataFrame:
         "dates_near_season": F.greatest(*is_far),
     }
     return audit_rules(injuries, ["season"], {rule: ~fault.eqNullSafe(True) for rule, fault in faults.items()})
+
+
+def missing_seasons(injuries: DataFrame, last_season: int) -> DataFrame:
+    """The seasons up to ``last_season`` that should have injuries but have no row."""
+    wanted = injuries.sparkSession.range(FIRST_INJURY_SEASON, last_season + 1).toDF("season")
+    return wanted.join(injuries.select("season").distinct(), "season", "left_anti")

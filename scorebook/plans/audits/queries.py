@@ -4,11 +4,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.baseball import FIRST_AUDITED_SEASON, INJURY_KEY, TABLE_KEYS, calendar_year
+from scorebook.baseball import FIRST_AUDITED_SEASON, INJURY_KEY, PITCH_KEY, TABLE_KEYS, calendar_year
+from scorebook.operators.checks import verdicts_by_table
 from scorebook.operators.keys import conflicting_columns, count_duplicate_keys
 from scorebook.operators.profile import profile_columns
 from scorebook.plans.audits import controls, feed, gate, integrity, pages
 from scorebook.plans.defaults import CURRENT_SEASON, LAST_FULL_SEASON
+from scorebook.plans.loading.days import days_to_load
 from scorebook.sources.control_pages import latest_fetches, leaderboard_values, parse_leader_pages, parse_total_pages
 from scorebook.sources.dataset import read_for_parsing, read_table, read_whole_table
 from scorebook.warehouse import Warehouse
@@ -19,8 +21,30 @@ def quality_gate(spark: SparkSession, data_dir: str, season: int = LAST_FULL_SEA
 
     One row per check, also when it fails. Each check's detail rows are stored as a report.
     """
-    tables = [read_table(spark, data_dir, name) for name in ("pitches", "injuries", "total_pages", "leader_pages")]
-    return gate.run_gate(Warehouse.scratch(spark), *tables, season)
+    return gate.run_gate(Warehouse.scratch(spark), *_gate_tables(spark, data_dir), season)
+
+
+def run_registered_checks(spark: SparkSession, data_dir: str, season: int = LAST_FULL_SEASON) -> DataFrame:
+    """The gate, extended by the keys of two landed tables and by checks for unloaded days and missing seasons.
+
+    One row per check and table, with a tally. The model for registering checks of one's own.
+    """
+
+    def unloaded_days(tables: Mapping[str, DataFrame]) -> DataFrame:
+        return days_to_load(tables["pitches"], tables["pitch_feed"], tables["pitch_files"])
+
+    def empty_seasons(tables: Mapping[str, DataFrame]) -> DataFrame:
+        return integrity.missing_seasons(tables["injuries"], CURRENT_SEASON)
+
+    registry = gate.Registry(
+        tables={name: read_table(spark, data_dir, name) for name in ("pitch_feed", "pitch_files", "injury_payloads")},
+        keys={"pitch_feed": (*PITCH_KEY, "landed_at"), "injury_payloads": ("season", "loaddate", "team")},
+        checks=[
+            gate.FaultSearch("days_loaded", "pitches", unloaded_days),
+            gate.FaultSearch("seasons_present", "injuries", empty_seasons),
+        ],
+    )
+    return gate.run_gate(Warehouse.scratch(spark), *_gate_tables(spark, data_dir), season, registry, verdicts_by_table)
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str, keys: Mapping[str, Sequence[str]] = TABLE_KEYS) -> DataFrame:
@@ -167,7 +191,7 @@ def reconcile_batter_counts(spark: SparkSession, data_dir: str, season: int = LA
 
     One row per such batter, with both sides' counts. A batter missing from a side has zeros there.
     """
-    return controls.batter_mismatches(*_batter_sides(spark, data_dir), season).drop("passed")
+    return controls.batter_mismatches(*_batter_sides(spark, data_dir, season), season).drop("passed")
 
 
 def reconcile_all_seasons(spark: SparkSession, data_dir: str, last_season: int = CURRENT_SEASON) -> DataFrame:
@@ -184,7 +208,7 @@ def batter_mismatch_causes(spark: SparkSession, data_dir: str, season: int = LAS
 
     If counting each pitch once closes the gap, duplicates are to blame and a repair will help.
     """
-    return controls.mismatch_causes(*_batter_sides(spark, data_dir), season)
+    return controls.mismatch_causes(*_batter_sides(spark, data_dir, season), season)
 
 
 def random_season_audit(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -211,5 +235,10 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.landing_delays(read_table(spark, data_dir, "pitch_feed"))
 
 
-def _batter_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "pitches"), extract_leaderboards(spark, data_dir)
+def _gate_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("pitches", "injuries", "total_pages", "leader_pages")]
+
+
+def _batter_sides(spark: SparkSession, data_dir: str, season: int | None = None) -> tuple[DataFrame, DataFrame]:
+    pitches, leader_pages = (read_table(spark, data_dir, name) for name in ("pitches", "leader_pages"))
+    return pitches, controls.current_leaderboards(Warehouse.scratch(spark), leader_pages, season)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.baseball import INJURY_COLUMNS, PITCH_COLUMNS
-from scorebook.plans.audits.gate import run_gate
+from scorebook.operators.further_fields import AS_TEXT, FurtherTypes
+from scorebook.plans.audits.gate import NO_ADDITIONS, Registry, run_gate
 from scorebook.plans.injuries.refresh import refresh
 from scorebook.plans.loading.days import is_day_loaded, load_day
 from scorebook.sources.dataset import read_feed, read_for_parsing, read_table, schema_of
@@ -38,11 +39,11 @@ class Landed:
         )
 
 
-def load_tables(warehouse: Warehouse, landed: Landed, run_date: date) -> list[str]:
+def load_tables(warehouse: Warehouse, landed: Landed, run_date: date, further: FurtherTypes = AS_TEXT) -> list[str]:
     """Do the run's two writes, and return the problems that aborted the injury refresh, if any.
 
     Each write is one commit and a loaded day is skipped, so after a stop at any point it is safe
-    to simply run again.
+    to simply run again. ``further`` types the injury reports' further fields.
     """
     warehouse.pitches.create(schema_of(PITCH_COLUMNS))
     warehouse.injuries.create(schema_of(INJURY_COLUMNS))
@@ -51,17 +52,24 @@ def load_tables(warehouse: Warehouse, landed: Landed, run_date: date) -> list[st
         log.info("The pitches of %s are stored already", yesterday)
     else:
         load_day(warehouse.pitches, landed.feed, yesterday)
-    return refresh(warehouse, landed.injury_tokens, landed.injury_payloads, run_date)
+    return refresh(warehouse, landed.injury_tokens, landed.injury_payloads, run_date, further)
 
 
-def run_day(warehouse: Warehouse, landed: Landed, run_date: date, season: int) -> DataFrame:
+def run_day(
+    warehouse: Warehouse,
+    landed: Landed,
+    run_date: date,
+    season: int,
+    registry: Registry = NO_ADDITIONS,
+    further: FurtherTypes = AS_TEXT,
+) -> DataFrame:
     """Load and audit, and return one row per ``step``. A failed check undoes no write.
 
     ``row_count`` is the size of the table for a load, and the number of failing rows for a check.
     """
-    problems = load_tables(warehouse, landed, run_date)
+    problems = load_tables(warehouse, landed, run_date, further)
     pitches, injuries = warehouse.pitches.read(), warehouse.injuries.read()
-    checks = run_gate(warehouse, pitches, injuries, landed.total_pages, landed.leader_pages, season)
+    checks = run_gate(warehouse, pitches, injuries, landed.total_pages, landed.leader_pages, season, registry)
     return (
         _load_step("load_pitches", pitches, passed=True)
         .union(_load_step("refresh_injuries", injuries, passed=not problems))

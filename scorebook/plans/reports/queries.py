@@ -5,9 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.baseball import FIRST_INJURY_SEASON, REGULAR_SEASON, TABLE_KEYS
+from scorebook.plans.audits.controls import current_leaderboards
 from scorebook.plans.defaults import LAST_FULL_SEASON, RUN_DATE
-from scorebook.plans.reports import availability, batting, estimates, matchups, pitches, pitching, statements
-from scorebook.sources.dataset import read_table, read_whole_table
+from scorebook.plans.loading.deliveries import publish_deliveries
+from scorebook.plans.reports import availability, batting, estimates, matchups, pitches, pitching, players, statements
+from scorebook.sources.dataset import read_feed, read_table, read_whole_table
+from scorebook.warehouse import Warehouse
 
 
 def pitches_in_range(
@@ -53,6 +56,28 @@ def sql_over_tables(
     return statements.run_statement(spark, tables, statements.PITCHES_SEEN_BY_INJURED, parameters)
 
 
+def query_held_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game with a held delivery, the pitches that exist only in quarantine, asked in SQL.
+
+    The model for a statement over stored tables, quarantines and reports together.
+    """
+    warehouse = Warehouse.scratch(spark).with_pitches(data_dir)
+    publish_deliveries(warehouse, read_feed(spark, data_dir))
+    return statements.query_warehouse(warehouse, statements.PITCHES_ONLY_IN_QUARANTINE)
+
+
+def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player id with its names, career span and injuries, stored as a table.
+
+    No source delivers such a list, and without it the reports can show only ids.
+    """
+    warehouse = Warehouse.scratch(spark)
+    leaderboards = current_leaderboards(warehouse, read_table(spark, data_dir, "leader_pages"))
+    table = warehouse.table("players")
+    table.overwrite(players.directory(*[read_table(spark, data_dir, name) for name in TABLE_KEYS], leaderboards))
+    return table.read()
+
+
 def batter_season_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balls in play and hits per batter and regular season.
 

@@ -1,10 +1,13 @@
 """Running a caller's own SQL over the tables."""
 
+import re
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.warehouse import Warehouse
+
 # Pitches are counted per batter before the join, so a busy batter is one row in it.
 PITCHES_SEEN_BY_INJURED = """
     WITH seen AS (
@@ -19,6 +22,46 @@ PITCHES_SEEN_BY_INJURED = """
     GROUP BY game_year, injured
 """
 
+# Every side is reduced to distinct keys or to games before it is joined, so repeated rows do no harm.
+PITCHES_ONLY_IN_QUARANTINE = """
+    WITH deliveries AS (
+        SELECT game_pk, count(*) AS held_deliveries, max(landed_at) AS last_held_at
+        FROM reports_deliveries
+        WHERE NOT published
+        GROUP BY game_pk
+    ),
+    sightings AS (
+        SELECT game_pk, at_bat_number, pitch_number, true AS is_held FROM quarantine_deliveries
+        UNION ALL
+        SELECT game_pk, at_bat_number, pitch_number, false FROM published_pitches
+        UNION ALL
+        SELECT game_pk, at_bat_number, pitch_number, false FROM pitches SEMI JOIN deliveries USING (game_pk)
+    ),
+    pitch_keys AS (
+        SELECT
+            game_pk, count_if(is_held) AS held_rows, bool_and(is_held) AS is_only_held,
+            at_bat_number IS NOT NULL AND pitch_number IS NOT NULL AS is_complete
+        FROM sightings
+        GROUP BY game_pk, at_bat_number, pitch_number
+    ),
+    games AS (
+        SELECT
+            game_pk, sum(held_rows) AS held_rows, count_if(is_complete) AS held_keys,
+            count_if(is_complete AND is_only_held) AS missing_keys
+        FROM pitch_keys
+        WHERE held_rows > 0
+        GROUP BY game_pk
+    )
+    SELECT * FROM deliveries JOIN games USING (game_pk)
+"""
+
+
+def query_warehouse(warehouse: Warehouse, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+    """Run SQL over the current rows of any of ``Warehouse.stored_tables``. Only those that it names are listed."""
+    words = set(re.findall(r"\w+", f"{statement} {parameters}".lower()))
+    named = {name: table.read() for name, table in warehouse.stored_tables().items() if name.lower() in words}
+    return run_statement(warehouse.spark, named, statement, parameters)
+
 
 def run_statement(
     spark: SparkSession, tables: Mapping[str, DataFrame], statement: str, parameters: Mapping[str, Any] | None = None

@@ -4,6 +4,7 @@ import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorebook.cli import main
 from scorebook.plans.audits import controls, queries
@@ -101,6 +102,38 @@ def test_a_cleared_table_is_filled_from_landed_files(spark, run, warehouse, leag
     assert stored_games(warehouse) == [2]
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
+@pytest.mark.parametrize("command", [["load-landed-day", "--day", "2020-09-01"], ["follow-feed"]])
+def test_further_columns_of_landed_files_are_stored(spark, run, warehouse, league, tmp_path, command, file_format):
+    feed = read_table(spark, league, "pitch_feed").withColumns({"bat.speed": F.lit(71.5), "wind": F.lit("calm")})
+    land_by_day(feed, str(tmp_path / "landing"), file_format)
+    options = ["--landing", str(tmp_path / "landing"), "--format", file_format]
+    assert run(*command, *options, "--column-types", '{"bat_speed": "double"}', data=False) == 0
+    assert values(warehouse.pitches.read(), "bat_speed", "wind") == [(None, None), (71.5, "calm")]
+
+
+def test_registered_keys_and_checks_decide_the_gate_too(run, warehouse, capsys):
+    assert run("daily", *RUN, "--checks", '{"batters_known": "SELECT * FROM pitches WHERE batter IS NULL"}') == 0
+    assert run("audit", *RUN, "--checks", '{"no_singles": "SELECT game_pk FROM pitches WHERE events > \'\'"}') == 1
+    assert "3 out of 4 tests passed." in capsys.readouterr().out
+    assert values(warehouse.report("no_singles").read(), "game_pk") == [1, 2]
+    assert run("audit", *RUN, "--keys", '{"leader_pages": ["team"]}') == 1
+
+
+def test_sql_reads_the_current_rows_of_a_quarantine(spark, run, tmp_path):
+    for _ in range(2):
+        run("load-day", "--day", "2020-09-01")
+    run("deduplicate", data=False)
+    statement = "SELECT game_pk, reason FROM quarantine_removed_pitches JOIN pitches USING (game_pk)"
+    run("sql", statement, "--output", str(tmp_path / "result"), data=False)
+    assert values(spark.read.parquet(str(tmp_path / "result"))) == [(2, "duplicate_key")]
+
+
+def test_adopted_rows_can_be_laid_out_by_day(warehouse, league):
+    assert main(["adopt", "--warehouse", warehouse.root, "--data", league, "--rewrite"]) == 0
+    assert ["game_date=2020-08-01" in path for path in warehouse.pitches.read().inputFiles()] == [True]
+
+
 # The second value is an injection attempt made up for the test.
 @pytest.mark.parametrize("game_type, count", [("R", 1), ("S' OR '1' = '1", 0)])
 def test_sql_parameters_are_values_and_never_sql(spark, run, tmp_path, game_type, count):
