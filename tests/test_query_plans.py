@@ -7,13 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.catalog import QUERIES
+from scorebook.operators import effects, joins
+from scorebook.operators.components import connected_components
 from scorebook.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, without_keys
 from scorebook.operators.reconcile import reconcile_rows
 from scorebook.plans.reports.pitches import in_date_range
 from scorebook.session import temporary_settings
+from scorebook.sources.control_pages import latest_fetches
 from scorebook.sources.dataset import read_table
 from scorebook.sources.injury_reports import announced_payloads
-from tests.support import build
+from scorebook.storage import scratch
+from tests.support import build, values
 
 
 def plan_of(rows):
@@ -80,6 +84,43 @@ def test_a_hot_key_is_split_when_keys_are_too_many_to_broadcast(spark, hot_rows)
         assert "skew=true" in plan_of(joined)
 
 
+def plans_behind(monkeypatch, module, name):
+    """The final plan of every DataFrame that a function of a module is called with from now on."""
+    plans, function = [], getattr(module, name)
+
+    def recording(rows, *arguments):
+        rows.toArrow()
+        plans.append(plan_of(rows))
+        return function(rows.select("*"), *arguments)
+
+    monkeypatch.setattr(module, name, recording)
+    return plans
+
+
+def test_the_hub_of_a_giant_component_is_split_and_no_python_runs(hot_rows, monkeypatch):
+    plans = plans_behind(monkeypatch, scratch, "_through_files")
+    assert connected_components(hot_rows, [], "key", "value").agg(F.max("size")).first()[0] == 20_001
+    assert any("skew=true" in plan for plan in plans) and not re.search("Python|InArrow", "".join(plans))
+
+
+def test_a_party_in_a_third_of_all_meetings_is_split(hot_rows, monkeypatch):
+    plans = plans_behind(monkeypatch, effects, "checkpoint")
+    rates = effects.crossed_effects(hot_rows, "key", "value", F.col("value") > 0, 100)
+    assert rates.count() == 100_001 and any("skew=true" in plan for plan in plans)
+
+
+def test_only_the_latest_fetches_of_the_wanted_season_are_parsed(spark):
+    fetches = [("a", 2023, "old"), ("a", 2023, None), ("b", 2023, "old"), ("b", 2024, "moved"), ("c", 2022, "other")]
+    pages = build(spark, "leader_pages", *[dict(zip(("url", "season", "html"), fetch)) for fetch in fetches])
+    assert values(latest_fetches(pages, 2023), "page_id", "html") == [(2, None)]
+
+
+def test_choosing_the_latest_fetches_reads_no_html(spark, sample_dir, monkeypatch):
+    plans = plans_behind(monkeypatch, joins, "checkpoint")
+    chosen = latest_fetches(read_table(spark, sample_dir, "leader_pages"), 2023)
+    assert "html" not in plans[0] and "EqualTo(season,2023)" in plan_of(chosen)
+
+
 def test_a_hot_partition_is_written_by_several_tasks(warehouse, hot_rows):
     table = warehouse.table("hot", partition_by="key")
     table.append(hot_rows.where("key < 3"))
