@@ -81,7 +81,7 @@ def count_slots(docs: DataFrame, text: str, slots: Callable[[pa.Array], Iterable
     Each task counts into one array, and the arrays are added up block by block in a shuffle. What
     the caller receives is thus ``size`` counters, however many tasks there were.
     """
-    schema = "block int, counters binary"
+    schema, shape = "block int, counters binary", (-(-size // _COUNTERS_PER_BLOCK), _COUNTERS_PER_BLOCK)
 
     def packed(blocks: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for number, counters in blocks:
@@ -92,14 +92,15 @@ def count_slots(docs: DataFrame, text: str, slots: Callable[[pa.Array], Iterable
     def unpacked(counters: bytes) -> np.ndarray:
         return np.frombuffer(counters, f"u{len(counters) // _COUNTERS_PER_BLOCK}").astype(np.int64)
 
-    def zeros() -> np.ndarray:
-        return np.zeros((-(-size // _COUNTERS_PER_BLOCK), _COUNTERS_PER_BLOCK), np.int64)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = zeros()
-        for chunk in (chunk for batch in batches for chunk in _chunks(batch)):
-            for named in slots(chunk["text"]):
-                np.add.at(counters.reshape(-1), named, 1)
+        # Narrow counters stay in the cache, and are handed on before they could overflow.
+        counters, total = np.zeros(shape, np.uint32), 0
+        for named in (named for batch in batches for chunk in _chunks(batch) for named in slots(chunk["text"])):
+            if total + len(named) >= 2**32:
+                yield from packed(enumerate(counters))
+                counters[:], total = 0, 0
+            np.add.at(counters.reshape(-1), named, np.uint32(1))
+            total += len(named)
         yield from packed(enumerate(counters))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +112,7 @@ def count_slots(docs: DataFrame, text: str, slots: Callable[[pa.Array], Iterable
 
     texts = in_small_batches(docs).select(whole_text(text))
     blocks = texts.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
-    totals = zeros()
+    totals = np.zeros(shape, np.int64)
     for number, counters in blocks.collect():
         totals[number] = unpacked(counters)
     return totals.reshape(-1)[:size]

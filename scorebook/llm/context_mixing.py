@@ -25,9 +25,11 @@ from scorebook.llm.batches import Columns, count_slots, with_text_columns
 # The predictors' contexts are the last so many bytes, and then the current word so far.
 _ORDERS = (2, 3, 4)
 _FIRST_WEIGHTS = (0.15, 0.3, 0.3, 0.4)
+_SALTS = arrays.scramble(np.arange(1, len(_FIRST_WEIGHTS) + 1))
 _MIXER_RATE = 0.2
-_REFINER_RATE = 0.2
-_CONFIDENCE_LEVELS = 8
+_REFINER_RATE = 0.1
+# The refiner bends the mixed log-odds at these values, by an amount for each that it learns.
+_KNOTS = (1.5, 4.0)
 # Log-odds are stored as bytes, in this unit.
 _UNIT = 1 / 12
 _HISTORY_BYTES = 8
@@ -92,7 +94,7 @@ class _Stream:
         histories, halves = self._histories[earlier], _HALVES.take(self.data[positions], axis=1)
         shifts = [*(64 - 8 * order for order in _ORDERS), self._word_shifts[earlier]]
         cells = np.empty((len(shifts), *halves.shape), np.int64)
-        for salt, shift, out in zip(arrays.scramble(np.arange(1, len(shifts) + 1)), shifts, cells):
+        for salt, shift, out in zip(_SALTS, shifts, cells):
             hashes = ((histories >> shift) + salt) * arrays.GOLDEN
             np.bitwise_xor((hashes >> (64 - table_bits + 5) << 5).view(np.int64), halves, out=out)
         return cells
@@ -111,7 +113,7 @@ def _code_lengths(texts: pa.Array, predictors: np.ndarray) -> Columns:
     """Read all texts side by side, learning after every 32 bytes at first and more rarely later on."""
     stream, table_bits = _Stream(texts), len(predictors).bit_length() - 1
     weights = np.tile(np.array(_FIRST_WEIGHTS, np.float32), (len(texts), 8, 1, 1))
-    gains = np.ones((len(texts), _CONFIDENCE_LEVELS), np.float32)
+    bends = np.zeros((len(texts), len(_KNOTS)), np.float32)
     nats, done = np.zeros(len(texts)), 0
     while len(unfinished := np.flatnonzero(stream.sizes > done)):
         step = min(max(32, done // 8), _BYTES_AT_ONCE)
@@ -119,14 +121,14 @@ def _code_lengths(texts: pa.Array, predictors: np.ndarray) -> Columns:
         for rows in np.array_split(unfinished, -(-len(unfinished) * step // _BYTES_AT_ONCE)):
             last = stream.sizes[rows, None] - 1
             cells = stream.cells(stream.starts[rows, None] + np.minimum(offsets, last), table_bits)
-            cost, weights[rows], gains[rows] = _mix(predictors.take(cells), offsets <= last, weights[rows], gains[rows])
+            cost, weights[rows], bends[rows] = _mix(predictors.take(cells), offsets <= last, weights[rows], bends[rows])
             nats[rows] += cost
         done += step
     return stream.sizes, nats / math.log(2)
 
 
-def _mix(cells: np.ndarray, is_text: np.ndarray, weights: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The cost of one step of some texts, and their weights and gains after learning from it.
+def _mix(cells: np.ndarray, is_text: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The cost of one step of some texts, and their weights and bends after learning from its errors.
 
     Inputs are the log-odds of the bit that occurred. That gives nothing away, since mixer and refiner
     are odd functions: for the other bit, only the sign would differ.
@@ -135,16 +137,15 @@ def _mix(cells: np.ndarray, is_text: np.ndarray, weights: np.ndarray, gains: np.
     by_bit = (cells * is_text).view(np.int8).reshape(-1, 2, texts, step, 4).transpose(2, 1, 4, 0, 3)
     inputs = by_bit.astype(np.float32, order="C").reshape(texts, 8, -1, step)
 
-    mixed = ((weights * _UNIT) @ inputs)[:, :, 0]
-    levels = np.minimum(np.abs(mixed), _CONFIDENCE_LEVELS - 1).astype(np.intp)
-    levels += np.arange(texts)[:, None, None] * _CONFIDENCE_LEVELS
-    chances = _squash(mixed * gains.take(levels))
-    cost = -(np.log(chances).sum(axis=1) * is_text).sum(axis=1, dtype=np.float64)
-
-    mixer_pull = (1 - _squash(mixed))[:, :, None] @ inputs.swapaxes(2, 3)
-    refiner_pull = np.bincount(levels.reshape(-1), ((1 - chances) * mixed).reshape(-1), gains.size).reshape(gains.shape)
-    return cost, weights + _MIXER_RATE * _UNIT / step * mixer_pull, gains + _REFINER_RATE / step * refiner_pull
-
-
-def _squash(log_odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(log_odds, -16, 16)))
+    odds = ((weights * _UNIT) @ inputs).reshape(texts, -1)
+    ramps = [odds.clip(-knot, knot) for knot in _KNOTS]
+    for ramp, bend in zip(ramps, bends.T):
+        odds += bend[:, None] * ramp
+    chances = 1 / (1 + np.exp(-odds.clip(-16, 16)))
+    # Past a text's end all odds are even, so counting from even odds leaves those places out.
+    cost = -np.log(2 * chances).sum(axis=1) + 8 * math.log(2) * is_text.sum(axis=1)
+
+    errors = 1 - chances
+    mixer_pull = errors.reshape(texts, 8, 1, step) @ inputs.swapaxes(2, 3)
+    refiner_pull = np.stack([np.vecdot(errors, ramp) for ramp in ramps], axis=1)
+    return cost, weights + _MIXER_RATE * _UNIT / step * mixer_pull, bends + _REFINER_RATE / step * refiner_pull

@@ -51,8 +51,8 @@ def test_the_chances_of_all_next_bytes_sum_to_one(predictors):
     stream.data = stream.data.copy()
     stream.data[positions[:, 0]] = np.arange(256)
     random = np.random.default_rng(0)
-    weights, gains = np.tile(random.random((8, 1, 4)), (256, 1, 1, 1)), np.tile(random.random(8), (256, 1))
-    nats = context_mixing._mix(predictors[stream.cells(positions, 20)], np.ones((256, 1), bool), weights, gains)[0]
+    weights, bends = np.tile(random.random((8, 1, 4)), (256, 1, 1, 1)), np.tile(random.random(2), (256, 1))
+    nats = context_mixing._mix(predictors[stream.cells(positions, 20)], np.ones((256, 1), bool), weights, bends)[0]
     assert np.exp(-nats).sum() == pytest.approx(1)
 
 
