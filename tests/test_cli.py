@@ -28,7 +28,11 @@ def league(tmp_path):
         injury_tokens=[{}],
         injury_payloads=[{"body": '[{"playerId": 10, "season": 2020}]'}],
         total_pages=[{"html": "<table><tr><th>Year<th>Pitches<tr><td>2020<td>2<tr><td>2015<td>9</table>"}],
-        leader_pages=[{"season": 2020, "html": f"var data = {BOARD};"}, {"url": "leaders/B", "html": "<h1>503"}],
+        leader_pages=[
+            {"season": 2020, "html": f"var data = {BOARD};"},
+            {"season": 2020, "url": "leaders/B", "html": "<h1>503"},
+            {"season": 2019, "url": "leaders/not-audited", "html": "<h1>503"},
+        ],
     )
 
 
