@@ -8,8 +8,9 @@ equal each other, and new columns widen the table.
 from collections.abc import Sequence
 from contextlib import suppress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from scorebook.functions.columns import column
 from scorebook.operators.joins import broadcast_if_small, hint_by_size, narrow_to, with_keys, without_keys
@@ -39,14 +40,17 @@ def sync_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
     """``replace_keys``, for when many of the keys may have just these ``rows`` already.
 
     Those keys are left alone, new keys are appended, and only partitions that lose a row are
-    rewritten. If nothing differs, nothing is committed. Keys and rows are read several times.
+    rewritten. If nothing differs, nothing is committed. Keys and rows are read several times. A key's
+    rows are compared by 64-bit digests, so that only keys and digests are shuffled to find out.
     """
     if not table.has_files():
         table.append(rows, add_columns=True)
         return
     rows = align_to_schema(sanitize_columns(rows), table.schema, add_columns=True)
-    found = align_to_schema(_stored_rows(table, keys), rows.schema)
-    changed = broadcast_if_small(changed_keys(found, rows, keys.columns).select(*keys.columns))
+    digested = [*keys.columns, _digest(rows)]
+    found = checkpoint(align_to_schema(_stored_rows(table, keys), rows.schema).select(*digested, _place(table)))
+    differences = changed_keys(found.drop("_place"), rows.select(*digested), keys.columns)
+    changed = broadcast_if_small(differences.select(*keys.columns))
     _replace_found(table, found, changed, with_keys(rows, changed))
 
 
@@ -70,10 +74,11 @@ def keep_latest(
     if not table.has_files():
         table.append(latest_per_key(rows, key, order), add_columns=True, batch=batch)
         return
-    found = _stored_rows(table, rows.select(*key))
-    rivals = _stack(found.withColumn("_is_stored", F.lit(True)), rows)
-    winners = checkpoint(latest_per_key(rivals, key, [*order, "_is_stored"]).where(F.col("_is_stored").isNull()))
-    _replace_found(table, found, hint_by_size(winners.select(*key)), winners.drop("_is_stored"), batch)
+    found = checkpoint(_stored_rows(table, rows.select(*key)).select(*key, *order, _place(table)))
+    # Only stored rows have a place, which makes them win a tie.
+    latest = latest_per_key(_stack(found, rows), key, [*order, "_place"])
+    winners = checkpoint(latest.where(F.col("_place").isNull()).drop("_place"))
+    _replace_found(table, found, hint_by_size(winners.select(*key)), winners, batch)
 
 
 def insert_new_keys(table: Table, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
@@ -92,8 +97,8 @@ def partitions_holding(table: Table, values: DataFrame) -> list[str]:
         return []
     # Spark would move a semi join below the distinct, and then shuffle every stored row.
     value = F.struct(*values.columns).alias("value")
-    found = _places(table, values.columns).select(value, "place").join(values.distinct().select(value), "value")
-    return sorted(row.place for row in found.select("place").distinct().collect())
+    found = _places(table, values.columns).select(value, "_place").join(values.distinct().select(value), "value")
+    return _places_of(found)
 
 
 def _places(table: Table, columns: Sequence[str]) -> DataFrame:
@@ -107,25 +112,40 @@ def _places(table: Table, columns: Sequence[str]) -> DataFrame:
     if 0 < described <= table.version:
         with suppress(ValueError):
             changed = table.partitions_changed_after(described)
-    places = table.read(changed).select(*columns, partition_text(column(table.partition_by)).alias("place")).distinct()
+    places = table.read(changed).select(*columns, _place(table)).distinct()
     if changed is not None:
-        places = stored.read().where(~F.col("place").isin(changed)).union(places)
+        places = stored.read().where(~F.col("_place").isin(changed)).union(places)
     if described < table.version and (changed is None or table.version - described >= _MAX_PLACES_LAG):
         stored.overwrite(places, Batch("version", table.version))
         return stored.read()
     return places
 
 
+def _place(table: Table) -> Column:
+    return partition_text(column(table.partition_by)).alias("_place")
+
+
+def _places_of(found: DataFrame) -> list[str]:
+    return sorted(row["_place"] for row in found.select("_place").distinct().collect())
+
+
+def _digest(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark's hash skips nulls, so where they are is hashed too."""
+    plain = {field.name for field in rows.schema if isinstance(field.dataType, AtomicType)}
+    values = [column(name) if name in plain else F.to_json(F.array(column(name))) for name in rows.columns]
+    return F.xxhash64(*values, *[value.isNull() for value in values]).alias("_digest")
+
+
 def _stored_rows(table: Table, keys: DataFrame) -> DataFrame:
     nearby = table.read(partitions_holding(table, keys.select(keys.columns[0])))
-    return checkpoint(with_keys(nearby, hint_by_size(keys)))
+    return with_keys(nearby, hint_by_size(keys))
 
 
 def _replace_found(
     table: Table, found: DataFrame, keys: DataFrame, rows: DataFrame, batch: Batch | None = None
 ) -> None:
     """Swap the rows of ``keys`` for ``rows``, given that all stored ones are among ``found``."""
-    partitions = [row[0] for row in with_keys(found, keys).select(column(table.partition_by)).distinct().collect()]
+    partitions = _places_of(with_keys(found, keys))
     kept = without_keys(table.read(partitions), keys)
     table.rewrite_partitions(partitions, _stack(kept, rows), add_columns=True, batch=batch)
 

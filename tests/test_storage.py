@@ -186,6 +186,11 @@ def test_an_upsert_writes_only_what_differs(table, rows):
     assert stored(table) == [*START, (4, MON, "new")] and table.partitions_changed_after(3) == [str(TUE)]
 
 
+def test_a_value_that_moves_to_another_column_is_a_change(table, rows):
+    merge.upsert(table, rows((1, MON, None)).withColumn("remark", F.lit("a")), ["id"])
+    assert stored(table)[0] == (1, MON, None, "a")
+
+
 def test_rows_that_lose_or_tie_rewrite_nothing(table, rows):
     merge.keep_latest(table, rows((1, TUE, "a"), (2, TUE, "a"), (4, TUE, "d")), ["id"], ["note"])
     assert values(table.read_written_after(1)) == [(4, TUE, "d")]
