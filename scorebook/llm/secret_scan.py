@@ -1,9 +1,10 @@
 """Finding and redacting credentials in text, in plain Spark SQL.
 
-A generous pattern proposes candidates: assigned values, long tokens with a digit, and private keys.
-Most of them are checksums, identifiers or placeholders. A random forest, trained on labelled findings,
-tells the secrets from those by their length, character transitions, dictionary coverage, file path and
-neighbouring words. The forest is applied as an expression, so a scan is one pass without a shuffle.
+A generous pattern proposes candidates: assigned values, private keys, and long tokens that have a digit
+or begin like a known kind of key. Most of them are checksums, identifiers or placeholders. A random
+forest, trained on labelled findings, tells the secrets from those by their length, character transitions,
+dictionary coverage, file path and neighbouring words. The forest is applied as an expression, so a scan
+is one pass without a shuffle.
 """
 
 import json
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.columns import bind, column
 from scorebook.llm.tables import distinct_sample
+from scorebook.storage.scratch import checkpoint
 
 CONTEXT_CHARS = 48
 # Words that names, sentences and placeholders are made of, and that random keys are not.
@@ -32,16 +34,16 @@ DICTIONARY = """
     value version with word write www your
 """.split()
 
+# How the keys of widely used services, web tokens and private keys begin.
+_KEY_PREFIX = "(?:A[KS]IA[A-Z0-9]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[_-]|AIza|eyJ|-----BEGIN)"
 _ASSIGNMENT = r"""(?:=>|:=|=|:(?!//))[ \t]*+"""
 _CANDIDATE = "|".join(
     [
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
         _ASSIGNMENT + r"""(?!["']?\w{2,12}://)(?:["'][^\s"']{6,}+|[^\s"',;&]{6,}+)""",
-        r"(?<![\w+/.-])(?=[\w+/.-]{16})(?=[A-Za-z_+/.-]*+\d)[\w+/.-]*[\w+/-](?:==?(?![^\s,;]))?",
+        rf"(?<![\w+/.-])(?=[\w+/.-]{{16}})(?={_KEY_PREFIX}|[A-Za-z_+/.-]*+\d)[\w+/.-]*[\w+/-](?:==?(?![^\s,;]))?",
     ]
 )
-# How the keys of widely used services, web tokens and private keys begin.
-_KEY_PREFIX = r"^(A[KS]IA[A-Z0-9]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[_-]|AIza|eyJ|-----BEGIN)"
 _SECRET_WORDS = r"(passw(or)?d|passphrase|pwd|secret|token|credentials?|bearer|(api|access|private|auth)[ _-]?key)"
 _PLAIN_WORDS = r"(sha\d*|md5|checksum|digest|hash|commit|etag|uuid|id|identifier|version|path|file|name|type)"
 _SAMPLE_WORDS = r"(example|sample|dummy|placeholder|fake|mock)"
@@ -72,7 +74,7 @@ def train_forest(
     sample = distinct_sample(labelled.fillna(""), max_findings, seed)
     features = _features(F.col("value"), F.col("before"), F.col("after"), F.col("path"))
     examples = sample.select(features.alias("features"), F.col("is_secret").cast("double").alias("label"))
-    examples = examples.repartition(1).sortWithinPartitions("features", "label").checkpoint()
+    examples = checkpoint(examples.repartition(1).sortWithinPartitions("features", "label"))
     if examples.isEmpty():
         return _parse_trees(["Predict: 1.0"], depth=1)
     learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
@@ -155,7 +157,7 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
         length,
         *map(rate, transitions),
         *map(coverage, [*alphabets, dictionary]),
-        value.rlike(_KEY_PREFIX),
+        value.rlike(f"^{_KEY_PREFIX}"),
         value.rlike(r"^[$<{\[%*]|[(\[]\z|\)\z"),
         path.rlike(r"(?i)(^|[/_.-])(tests?|specs?|fixtures?|examples?|samples?|docs?|md|rst|lock)([/_.-]|\z)"),
         path.rlike(r"(?i)(^|[/_.-])(env|config|settings|credentials|secrets?|ya?ml|ini|properties|pem)([/_.-]|\z)"),

@@ -62,6 +62,7 @@ class _Maker(Random):
             "/".join(self.sample(DICTIONARY, 3)) + f"/v{self.randint(1, 9)}/{self.word()}.txt",
             f"{self.cased(self.word())}-{self.randint(0, 20)}.{self.randint(0, 9)}{self.choice(['', '.1', '-only'])}",
             self.cased(self.word()),
+            self.choice(["sk_", "ghp_"]) + "_".join(self.sample(DICTIONARY, 3)),
         ]
         kinds = [
             *[(self.choice([self.prose(), self.assignment(_PLAIN_NAMES)]), value) for value in harmless],

@@ -24,7 +24,8 @@ def forest(spark):
 def test_secrets_are_masked_and_lookalikes_stay(spark, forest):
     masked = {
         f'é😀 token = "{HEX}" and {CLOUD_KEY}.': 'é😀 token = "[SECRET]" and [SECRET].',
-        f"{CLOUD_KEY}": "[SECRET]",
+        CLOUD_KEY: "[SECRET]",
+        f"only letters in {re.sub('[0-9]', 'E', CLOUD_KEY)} here": "only letters in [SECRET] here",
         f"S3_BACKUP_BUCKET_PASSWORD={HEX[:18]}\nnext": "S3_BACKUP_BUCKET_PASSWORD=[SECRET]\nnext",
         f"see url=https://a.test/x?api_key={HEX}&page=2": "see url=https://a.test/x?api_key=[SECRET]&page=2",
     }
@@ -34,6 +35,7 @@ def test_secrets_are_masked_and_lookalikes_stay(spark, forest):
         "password = your_password_here",
         "token: ${ACCESS_TOKEN}",
         "password=[SECRET]",
+        "call sk_model_version_update first",
         "order 4929105512349876 went to someone.12@mail7.example.com",
         "SPDX-License-Identifier: GPL-3.0-only",
     ]
