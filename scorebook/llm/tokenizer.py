@@ -23,6 +23,8 @@ from scorebook.storage.scratch import scratch_tables, write_and_read
 
 # A byte of a word brings about three edges, which a task sorts in memory.
 _WORD_BYTES_PER_TASK = 300_000
+# A word's lattice is one row, so a run of megabytes that offers no cut has to be given some.
+MAX_WORD_CHARS = 1 << 15
 
 
 def encode(
@@ -38,9 +40,10 @@ def encode(
     even for a literal U+2581, which is spelled in bytes rather than read as a blank. No begin or end
     marks are added. ``broadcast_bytes`` changes only the cost.
 
-    Null and empty texts have no tokens, and long texts and words are encoded whole. Of equally good
-    cuts, that with the longer last piece wins. Rows without an id are left out, rows that share an id
-    count once, and other columns are ignored. An empty table gives an empty result.
+    Null and empty texts have no tokens, and long texts are encoded whole. A single word of more than
+    ``MAX_WORD_CHARS`` characters is encoded in parts of that length: it decodes exactly, but no piece spans
+    a seam. Of equally good cuts, that with the longer last piece wins. Rows without an id are left out,
+    rows that share an id count once, and other columns are ignored. An empty table gives an empty result.
     """
     context, codec = docs.sparkSession.sparkContext, _Codec(vocabulary)
     texts = one_row_per_id(docs.select(column(id_column).cast("long").alias("id"), whole_text(text)), "id")
@@ -142,6 +145,9 @@ class _Codec:
         is_cut[1:-1] = self._may_cut.take((data[:-1].astype(np.uint16) << 8) | data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
+        for word in np.flatnonzero(np.diff(cuts) > MAX_WORD_CHARS)[::-1]:
+            characters = cuts[word] + np.flatnonzero(data[cuts[word] : cuts[word + 1]] & 0xC0 != 0x80)
+            cuts = np.insert(cuts, word + 1, characters[MAX_WORD_CHARS::MAX_WORD_CHARS])
         rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, bounds)))
         return arrays.number_words(arrays.from_bytes(data, cuts), rows, len(texts))
 

@@ -9,7 +9,7 @@ import sentencepiece
 
 from scorebook.llm.lattice import segment_words
 from scorebook.llm.pieces import Vocabulary, load_vocabulary
-from scorebook.llm.tokenizer import decode, encode
+from scorebook.llm.tokenizer import MAX_WORD_CHARS, decode, encode
 from tests.llm.support import ODD_TEXTS, plan_of, prose, texts_frame, with_clashes
 from tests.support import frame, values
 
@@ -58,10 +58,12 @@ def test_a_unigram_model_gets_its_cheapest_cut(spark):
     assert dict(segmented.collect()) == best
 
 
-def test_repeated_rows_null_ids_and_a_literal_blank_mark(spark, without_broadcasts):
-    docs = frame(spark, [(1, "a▁b"), (1, "a▁b"), (None, "c"), (2, None)], "doc_id bigint, text string")
+def test_repeated_rows_null_ids_a_literal_blank_mark_and_an_endless_word(spark, without_broadcasts):
+    rows = [(1, "a▁b"), (1, "a▁b"), (None, "c"), (2, None), (3, "ст" * 20 * MAX_WORD_CHARS)]
+    docs = frame(spark, rows, "doc_id bigint, text string")
     encoded = encode(with_clashes(docs, "id", "word", "token_ids"), load_vocabulary(), broadcast_bytes=0)
-    assert values(encoded, "doc_id", "n_tokens", "round_trip") == [(1, 5, True), (2, 0, True)]
+    *short, endless = values(encoded, "doc_id", "n_tokens", "round_trip")
+    assert short == [(1, 5, True), (2, 0, True)] and endless == (3, pytest.approx(20 * MAX_WORD_CHARS, rel=0.001), True)
 
 
 def test_an_empty_table_has_no_tokens(spark):
