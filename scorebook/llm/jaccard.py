@@ -176,13 +176,14 @@ class _Scheme:
         words, counts = self._words(texts)
         shingles, sizes = _distinct_per_text(arrays.window_ids(words, self.width, counts), counts)
         is_shared = arrays.occurrences(shingles) > 1
-        rows = np.repeat(np.arange(len(texts)), sizes)[is_shared]
-        distinct, columns = np.unique(shingles[is_shared], return_inverse=True)
+        order = np.argsort(shingles[is_shared])
+        rows = np.repeat(np.arange(len(texts)), sizes)[is_shared][order]
+        columns = np.cumsum(np.diff(shingles[is_shared][order], prepend=-1) > 0)
+        cuts = np.flatnonzero(np.diff(columns // _COLUMNS_PER_PRODUCT)) + 1
         common = np.zeros((len(left), len(right)), np.int64)
-        for start in range(0, len(distinct), _COLUMNS_PER_PRODUCT):
-            holds = np.zeros((len(texts), min(_COLUMNS_PER_PRODUCT, len(distinct) - start)), np.float32)
-            is_in = columns // _COLUMNS_PER_PRODUCT == start // _COLUMNS_PER_PRODUCT
-            holds[rows[is_in], columns[is_in] - start] = 1
+        for own_rows, own_columns in zip(np.split(rows, cuts), np.split(columns % _COLUMNS_PER_PRODUCT, cuts)):
+            holds = np.zeros((len(texts), own_columns.max(initial=0) + 1), np.float32)
+            holds[own_rows, own_columns] = 1
             common += (holds[left] @ holds[right].T).astype(np.int64)
         return 100 * common >= self.percent * (sizes[left, None] + sizes[right] - common)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.components import connected_components
 from scorebook.operators.joins import broadcast_if_small
-from scorebook.storage.scratch import Keep
+from scorebook.storage.scratch import Keep, checkpoint
 
 # A tile holds about this many shingles or vector components, and so at most about 512 items.
 TILE_WEIGHT = 1 << 17
@@ -104,7 +104,7 @@ def with_classes(members: DataFrame, links: DataFrame) -> DataFrame:
         "component_id": F.coalesce("component", "item"),
     }
     # The checkpoint makes this a join of two plain shuffles, in which Spark splits a large group of copies.
-    return members.join(totals.join(components, "item").checkpoint(), "item", "left").withColumns(classes)
+    return members.join(checkpoint(totals.join(components, "item")), "item", "left").withColumns(classes)
 
 
 def _pack(rows: DataFrame, group: str, member: str) -> DataFrame:
