@@ -1,7 +1,7 @@
 """Running array code over the texts of a DataFrame, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +36,10 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def chunk_slices(sizes: np.ndarray) -> list[slice]:
-    """Cut rows of these sizes into runs of about ``CHUNK_BYTES``. A row is never cut."""
+def chunk_slices(sizes: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
+    """Cut rows of these sizes into runs of about ``chunk_bytes``. A row is never cut."""
     total = sizes.sum() + len(sizes)
-    cuts = np.searchsorted(np.cumsum(sizes + 1), np.linspace(0, total, round(total / CHUNK_BYTES) + 1)[1:-1])
+    cuts = np.searchsorted(np.cumsum(sizes + 1), np.linspace(0, total, round(total / chunk_bytes) + 1)[1:-1])
     return [slice(start, stop) for start, stop in pairwise([0, *cuts, len(sizes)]) if start < stop]
 
 
@@ -51,13 +51,16 @@ def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Co
         for batch in batches:
             for columns in compute(batch):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     return in_small_batches(rows).mapInArrow(run, schema)
 
 
-def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """``map_batches`` over chunks of rows, sized by their column ``text``."""
-    return map_batches(rows, lambda batch: (made for chunk in _chunks(batch) for made in compute(chunk)), schema)
+    return map_batches(rows, lambda batch: chain.from_iterable(map(compute, _chunks(batch, chunk_bytes))), schema)
 
 
 def with_text_columns(docs: DataFrame, text: str, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
@@ -118,5 +121,5 @@ def count_slots(docs: DataFrame, text: str, slots: Callable[[pa.Array], Iterable
     return totals.reshape(-1)[:size]
 
 
-def _chunks(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
-    return [batch[rows] for rows in chunk_slices(pc.binary_length(batch["text"]).to_numpy())]
+def _chunks(batch: pa.RecordBatch, chunk_bytes: int = CHUNK_BYTES) -> list[pa.RecordBatch]:
+    return [batch[rows] for rows in chunk_slices(pc.binary_length(batch["text"]).to_numpy(), chunk_bytes)]

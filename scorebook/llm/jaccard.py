@@ -10,6 +10,7 @@ Li, Wen and Feng, "An efficient partition based method for exact set similarity
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +30,8 @@ from scorebook.storage.scratch import Keep, scratch_tables, write_and_read
 # The smallest set size of each band. A pair is looked for in the band of its smaller set.
 _BANDS = np.unique(np.ceil(1.5 ** np.arange(56)).astype(np.int64))
 _COLUMNS_PER_PRODUCT = 2048
+# Shingles and segments take dozens of times the memory of their text, so the chunks are small.
+_map_sets = partial(map_texts, chunk_bytes=1 << 19)
 
 
 def jaccard_classes(
@@ -50,7 +53,7 @@ def jaccard_classes(
     scheme = _Scheme(width, percent)
     texts = one_row_per_id(docs.select(column(id_column).cast("long").alias("id"), whole_text(text)), "id")
     with scratch_tables(docs.sparkSession) as keep:
-        described = map_texts(texts, scheme.describe, "id long, size long, fingerprint binary, allowances array<int>")
+        described = _map_sets(texts, scheme.describe, "id long, size long, fingerprint binary, allowances array<int>")
         members = links.collapse_copies(keep, described)
         sets = members.where("id = item").drop("id")
 
@@ -87,7 +90,7 @@ def _screen(texts: DataFrame, members: DataFrame, scheme: "_Scheme") -> DataFram
     aggregation, and spares them the deletion neighbourhoods, which take a row per shingle.
     """
     originals = texts.join(hint_by_size(members.where("id != item").select("id")), "id", "left_anti")
-    segments = map_texts(originals, scheme.filled_segments, "key long, item long, below int")
+    segments = _map_sets(originals, scheme.filled_segments, "key long, item long, below int")
     owners = segments.groupBy("key").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in ("item", "below")])
     unshared = owners.where("n = 1").groupBy("item", "below").count()
     placements = members.where("id = item").select("item", F.posexplode("allowances").alias("below", "allowance"))
@@ -103,7 +106,7 @@ def _index_hits(keep: Keep, placed: DataFrame, scheme: "_Scheme") -> DataFrame:
     is_whole, is_posted = F.col("is_whole"), F.col("below") == 0
     with scratch_tables(placed.sparkSession) as briefly:
         schema = "key long, item long, below int, segment int, spare int, is_whole boolean"
-        entries = briefly(map_texts(placed, scheme.index_entries, schema))
+        entries = briefly(_map_sets(placed, scheme.index_entries, schema))
         lists = entries.groupBy("key").agg(
             F.count_if(is_posted & is_whole).alias("wholes"),
             F.count_if(is_posted & ~is_whole).alias("deletions"),
