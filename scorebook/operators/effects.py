@@ -5,10 +5,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import fits_broadcast
+from scorebook.operators.joins import PartitionedRows, fits_broadcast
 from scorebook.storage.scratch import checkpoint
 
 _MAX_STEPS = 1000
+_OTHER_SIDE = {"left": "right", "right": "left"}
 _STATE = ("diagonal", "effect", "residual", "direction", "direction_image")
 
 
@@ -46,14 +47,17 @@ class _Equations:
         parties = pairs.select("meetings", "total", F.posexplode(F.array("left", "right")).alias("side", "id"))
         count, mean = parties.agg(F.count_distinct("side", "id"), F.sum("total") / F.sum("meetings")).first()
         self.mean = mean or 0.0
-        self._effects_are_small = fits_broadcast(pairs.sparkSession, count, column_count=2)
+        # Effects too many to broadcast are sent to a copy of the pairs that is partitioned by their side.
+        self._partitioned = {}
+        if not fits_broadcast(pairs.sparkSession, count, column_count=2):
+            self._partitioned = {side: PartitionedRows(pairs, side, other) for side, other in _OTHER_SIDE.items()}
 
     def fit_side(self, side: str, opponents: DataFrame | None) -> DataFrame:
         """The best ``effect`` of each party of one side, given its opponents' effects, or 0 for them all."""
         if opponents is None:
             meetings = self.pairs.withColumn("effect", F.lit(0.0))
         else:
-            meetings = self._pairs_with("right" if side == "left" else "left", opponents)
+            meetings = self._pairs_with(_OTHER_SIDE[side], opponents)
         surplus = F.col("total") - F.col("meetings") * (F.col("effect") + self.mean)
         return meetings.groupBy(side).agg(
             F.sum("meetings").alias("appearances"),
@@ -89,9 +93,10 @@ class _Equations:
         )
 
     def _pairs_with(self, side: str, effects: DataFrame) -> DataFrame:
-        # Effects too many to broadcast are cut from their plan, so that Spark can split a hot party.
         effects = effects.select(side, "effect")
-        return self.pairs.join(F.broadcast(effects) if self._effects_are_small else checkpoint(effects), side)
+        if self._partitioned:
+            return self._partitioned[side].join(effects)
+        return self.pairs.join(F.broadcast(effects), side)
 
 
 def _solve(equations: _Equations, tolerance: float) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from scorebook.functions.columns import column
+from scorebook.session import temporary_settings
 from scorebook.storage.scratch import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.scorebook.broadcastBytes"
@@ -16,6 +17,7 @@ DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 _BYTES_PER_ROW = 48
 _BYTES_PER_VALUE = 16
 _DAYS_PER_BUCKET = 32
+_SLICES_PER_PARTITION = 16
 
 
 def fits_broadcast(spark: SparkSession, row_count: int, column_count: int, text_bytes: int = 0) -> bool:
@@ -44,6 +46,34 @@ def hint_by_size(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small else rows.hint("merge")
 
 
+class PartitionedRows:
+    """Rows that are joined on one key again and again, and are shuffled and sorted only once for it.
+
+    A key with more than a sixteenth of a partition's fair share is cut into slices of about that size,
+    by the hash of ``spread_by``. So at most 16 keys per partition are hot, and their list can be
+    broadcast at any size. The rows are read several times, so they should come from a checkpoint.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, spread_by: str):
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slice_rows = rows.count() // (partitions * _SLICES_PER_PARTITION) + 1
+        sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+        self._key, self._hot_keys = key, F.broadcast(checkpoint(sizes.where("_slices > 1")))
+        sliced = self._with_slice(rows, F.pmod(F.xxhash64(spread_by), F.col("_slices")))
+        # A checkpoint of an adaptive plan would forget how its rows are partitioned and sorted.
+        with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            self.rows = checkpoint(sliced.repartition(partitions, key, "_slice").sortWithinPartitions(key, "_slice"))
+
+    def join(self, others: DataFrame) -> DataFrame:
+        """The inner join on the key, for which only ``others`` is shuffled. Null keys have no partner."""
+        copies = self._with_slice(others, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+        return self.rows.join(copies.hint("merge"), [self._key, "_slice"]).drop("_slice")
+
+    def _with_slice(self, rows: DataFrame, number: Column) -> DataFrame:
+        counted = rows.join(self._hot_keys, self._key, "left").fillna(1, ["_slices"])
+        return counted.withColumn("_slice", number).drop("_slices")
+
+
 def narrow_to(rows: DataFrame, name: str, others: DataFrame) -> DataFrame:
     """Before a join on the id column ``name``, shed rows without a partner in ``others``, with no shuffle.
 

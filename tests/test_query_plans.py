@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scorebook.catalog import QUERIES
 from scorebook.operators import effects, joins
 from scorebook.operators.components import connected_components
-from scorebook.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, without_keys
+from scorebook.operators.joins import BROADCAST_LIMIT_SETTING, PartitionedRows, broadcast_if_small, without_keys
 from scorebook.operators.reconcile import reconcile_rows
 from scorebook.plans.reports.pitches import in_date_range
 from scorebook.session import temporary_settings
@@ -17,7 +17,7 @@ from scorebook.sources.control_pages import latest_fetches
 from scorebook.sources.dataset import read_table
 from scorebook.sources.injury_reports import announced_payloads
 from scorebook.storage import scratch
-from tests.support import build, values
+from tests.support import assert_same_rows, build, frame, values
 
 
 def plan_of(rows):
@@ -104,9 +104,22 @@ def test_the_hub_of_a_giant_component_is_split_and_no_python_runs(hot_rows, monk
 
 
 def test_a_party_in_a_third_of_all_meetings_is_split(hot_rows, monkeypatch):
-    plans = plans_behind(monkeypatch, effects, "checkpoint")
+    joined, join = [], PartitionedRows.join
+    monkeypatch.setattr(PartitionedRows, "join", lambda *sides: joined.append(join(*sides)) or joined[-1])
     rates = effects.crossed_effects(hot_rows, "key", "value", F.col("value") > 0, 100)
-    assert rates.count() == 100_001 and any("skew=true" in plan for plan in plans)
+    assert rates.count() == 100_001 and len(joined) > 2
+    for meetings in joined[-2:]:
+        task_rows = values(meetings.groupBy(F.spark_partition_id()).count(), "count")
+        assert sum(task_rows) == 60_000 and max(task_rows) < 1.5 * 60_000 / 8
+
+
+def test_partitioned_rows_are_joined_without_moving_or_sorting_them_again(spark, hot_rows):
+    others = frame(spark, [(0, "hot"), (0, "twice"), (1, "cold"), (3, "absent"), (None, "null")], "key long, tag string")
+    joined = PartitionedRows(hot_rows, "key", spread_by="value").join(others)
+    assert re.findall(r"^\(\d+\) (Exchange|Sort)$", plan_of(joined), re.MULTILINE) == ["Exchange", "Sort"]
+    assert not re.search(r"\) Exchange\nInput.*value", plan_of(joined))
+    assert_same_rows(joined, hot_rows.join(others, "key"))
+    assert PartitionedRows(hot_rows.limit(0), "key", spread_by="value").join(others).isEmpty()
 
 
 def test_only_the_latest_fetches_of_the_wanted_season_are_parsed(spark):
