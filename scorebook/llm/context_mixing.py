@@ -23,8 +23,13 @@ from scorebook.llm import arrays
 from scorebook.llm.batches import Columns, count_slots, with_text_columns
 
 # The predictors' contexts are the last so many bytes, and then the current word so far.
-_ORDERS = (2, 3, 4)
-_FIRST_WEIGHTS = (0.15, 0.3, 0.3, 0.4)
+_ORDERS = (3, 4)
+# A longer word goes by its length and last bytes. Long beginnings seldom recur, and would crowd out all other contexts.
+_WHOLE_WORD_BYTES, _WORD_END_BYTES = 5, 3
+_WORD_SHIFTS = np.uint64([64 - 8 * (size if size <= _WHOLE_WORD_BYTES else _WORD_END_BYTES) for size in range(32)])
+_FIRST_WEIGHTS = (0.37, 0.37, 0.37)
+# Added to the count of either bit. It is small because a context that has always gone one way mostly does so again.
+_PRIOR_COUNT = 0.05
 _SALTS = arrays.scramble(np.arange(1, len(_FIRST_WEIGHTS) + 1))
 _MIXER_RATE = 0.2
 _REFINER_RATE = 0.1
@@ -81,29 +86,29 @@ class _Stream:
         self.starts, self.sizes = bounds[:-1] + _HISTORY_BYTES, np.diff(bounds) - _HISTORY_BYTES
         # Overlapping 8-byte numbers, in which the latest byte is the most significant.
         self._histories = np.ndarray(len(self.data) - _HISTORY_BYTES, "<u8", self.data, strides=(1,))
-        is_in_word = (self.data != ord(" ")) & (self.data != ord("\n"))
-        word_orders, goes_on = np.ones(len(self._histories), np.uint8), True
-        for back in range(1, _HISTORY_BYTES):
-            goes_on = goes_on & is_in_word[_HISTORY_BYTES - back : -back]
-            word_orders += goes_on
-        self._word_shifts = 64 - 8 * word_orders
+        places = np.arange(len(self.data), dtype=np.uint32)
+        last_gaps = np.maximum.accumulate(places * ((self.data == ord(" ")) | (self.data == ord("\n"))))
+        self._word_sizes = np.minimum(places - last_gaps, len(_WORD_SHIFTS) - 1).astype(np.uint8)[_HISTORY_BYTES - 1 :]
 
     def cells(self, positions: np.ndarray, table_bits: int) -> np.ndarray:
         """The table cells of the bytes at ``positions``, by predictor and half of the byte."""
         earlier = positions - _HISTORY_BYTES
         histories, halves = self._histories[earlier], _HALVES.take(self.data[positions], axis=1)
-        shifts = [*(64 - 8 * order for order in _ORDERS), self._word_shifts[earlier]]
-        cells = np.empty((len(shifts), *halves.shape), np.int64)
-        for salt, shift, out in zip(_SALTS, shifts, cells):
-            hashes = ((histories >> shift) + salt) * arrays.GOLDEN
+        word_sizes = self._word_sizes[earlier]
+        word = (histories >> _WORD_SHIFTS.take(word_sizes)) * len(_WORD_SHIFTS) + word_sizes
+        contexts = [*(histories >> (64 - 8 * order) for order in _ORDERS), word]
+        cells = np.empty((len(contexts), *halves.shape), np.int64)
+        for salt, context, out in zip(_SALTS, contexts, cells):
+            hashes = (context + salt) * arrays.GOLDEN
             np.bitwise_xor((hashes >> (64 - table_bits + 5) << 5).view(np.int64), halves, out=out)
         return cells
 
 
 def _log_odds(lines: np.ndarray) -> np.ndarray:
     odds = np.empty((len(lines), 16, 4), np.int8)
-    for bit in range(4):
-        branches = lines.reshape(len(lines), 1 << bit, 2, 8 >> bit).sum(axis=3) + 0.4
+    for bit in reversed(range(4)):
+        branches = lines.reshape(len(lines), 1 << bit, 2) + _PRIOR_COUNT
+        lines = lines[:, ::2] + lines[:, 1::2]
         taken = np.log(branches / branches[:, :, ::-1]).reshape(len(lines), 2 << bit)
         odds[:, :, bit] = np.repeat(np.clip(np.rint(taken / _UNIT), -127, 127), 8 >> bit, axis=1)
     return odds.view(np.int32).reshape(-1)

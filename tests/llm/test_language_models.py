@@ -51,11 +51,28 @@ def test_the_chances_of_all_next_bytes_sum_to_one(predictors):
     stream.data = stream.data.copy()
     stream.data[positions[:, 0]] = np.arange(256)
     random = np.random.default_rng(0)
-    weights, bends = np.tile(random.random((8, 1, 4)), (256, 1, 1, 1)), np.tile(random.random(2), (256, 1))
-    nats = context_mixing._mix(predictors[stream.cells(positions, 20)], np.ones((256, 1), bool), weights, bends)[0]
+    cells = stream.cells(positions, 20)
+    weights, bends = np.tile(random.random((8, 1, len(cells))), (256, 1, 1, 1)), np.tile(random.random(2), (256, 1))
+    nats = context_mixing._mix(predictors[cells], np.ones((256, 1), bool), weights, bends)[0]
     assert np.exp(-nats).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize(
+    ("first", "second", "is_shared"),
+    [
+        ("the tamor", "tamor", True),
+        ("tamor", "lamor", False),
+        ("tamori", "sukori", True),
+        ("tamori", "stamori", False),
+        ("x" * 300 + "ori", "y" * 40 + "ori", True),
+    ],
+)
+def test_a_short_word_is_a_context_of_its_own_and_long_ones_share_theirs(first, second, is_shared):
+    stream = context_mixing._Stream(pa.array([first, second]))
+    one, other = stream.cells(stream.starts + stream.sizes - 1, 30)[-1, 0]
+    assert (one == other) == is_shared
+
+
 def test_unseen_prose_costs_far_less_than_noise_and_the_mixer_adapts(spark, predictors):
     noise = "".join(Random(0).choices(string.ascii_lowercase[:20] + " ", k=300_000))
     texts = [prose(999, 2000), noise, prose(999, 2000)[::-1][:60], prose(999, 2000)[::-1][:60] * 200]
