@@ -114,7 +114,8 @@ def test_a_party_in_a_third_of_all_meetings_is_split(hot_rows, monkeypatch):
 
 
 def test_partitioned_rows_are_joined_without_moving_or_sorting_them_again(spark, hot_rows):
-    others = frame(spark, [(0, "hot"), (0, "twice"), (1, "cold"), (3, "absent"), (None, "null")], "key long, tag string")
+    tags = [(0, "hot"), (0, "twice"), (1, "cold"), (3, "absent"), (None, "null")]
+    others = frame(spark, tags, "key long, tag string")
     joined = PartitionedRows(hot_rows, "key", spread_by="value").join(others)
     assert re.findall(r"^\(\d+\) (Exchange|Sort)$", plan_of(joined), re.MULTILINE) == ["Exchange", "Sort"]
     assert not re.search(r"\) Exchange\nInput.*value", plan_of(joined))
