@@ -142,15 +142,17 @@ def _mix(cells: np.ndarray, is_text: np.ndarray, weights: np.ndarray, bends: np.
     by_bit = (cells * is_text).view(np.int8).reshape(-1, 2, texts, step, 4).transpose(2, 1, 4, 0, 3)
     inputs = by_bit.astype(np.float32, order="C").reshape(texts, 8, -1, step)
 
-    odds = ((weights * _UNIT) @ inputs).reshape(texts, -1)
+    odds = np.einsum("tbop,tbps->tbs", weights * _UNIT, inputs).reshape(texts, -1)
     ramps = [odds.clip(-knot, knot) for knot in _KNOTS]
     for ramp, bend in zip(ramps, bends.T):
         odds += bend[:, None] * ramp
-    chances = 1 / (1 + np.exp(-odds.clip(-16, 16)))
+    # A bit's chance is (1 + lean) / 2. Those of half a byte multiply without underflow, and share one logarithm.
+    leans = np.tanh(odds.clip(-16, 16, out=odds) * 0.5, out=odds)
+    gains = np.log((1 + leans).reshape(texts, 2, 4, step).prod(axis=2)).reshape(texts, -1)
     # Past a text's end all odds are even, so counting from even odds leaves those places out.
-    cost = -np.log(2 * chances).sum(axis=1) + 8 * math.log(2) * is_text.sum(axis=1)
+    cost = 8 * math.log(2) * is_text.sum(axis=1) - gains.sum(axis=1)
 
-    errors = 1 - chances
-    mixer_pull = errors.reshape(texts, 8, 1, step) @ inputs.swapaxes(2, 3)
+    errors = 0.5 * (1 - leans)
+    mixer_pull = np.vecdot(errors.reshape(texts, 8, 1, step), inputs)[:, :, None]
     refiner_pull = np.stack([np.vecdot(errors, ramp) for ramp in ramps], axis=1)
     return cost, weights + _MIXER_RATE * _UNIT / step * mixer_pull, bends + _REFINER_RATE / step * refiner_pull
