@@ -47,18 +47,19 @@ def _feature(name: str) -> Column:
 
 
 def _describe_types(training: DataFrame) -> DataFrame:
-    """Per type, the mean and spread of each measurement, and the ``base_odds`` of a pitch right at the means."""
+    """Per type, the ``base_odds`` of a pitch right at the means, and what a squared distance from each one costs."""
     base_odds, moments = F.log(F.count("*")), []
     for name, (low, high) in PLAUSIBLE_RANGES.items():
         spread = F.greatest(F.stddev_pop(_FEATURES[name]), F.lit(_MIN_SPREAD * (high - low)))
-        moments.append(F.struct(F.avg(_FEATURES[name]).alias("mean"), spread.alias("spread")).alias(name))
+        moments += [F.avg(_FEATURES[name]).alias(f"{name}_mean"), (0.5 / spread**2).alias(f"{name}_cost")]
         base_odds -= F.log(spread)
     return training.groupBy("pitch_type").agg(base_odds.alias("base_odds"), *moments)
 
 
 def _with_log_odds(kind: Column) -> Column:
+    """Spark interprets this for every pitch and type, so it is kept to differences and products."""
     odds = kind["base_odds"]
     for name, feature in _FEATURES.items():
-        deviations = F.abs(F.col(feature) - kind[name]["mean"]) / kind[name]["spread"]
-        odds -= F.least(deviations, F.lit(_MAX_DEVIATIONS)) ** 2 / 2
+        distance = F.col(feature) - kind[f"{name}_mean"]
+        odds -= F.least(distance * distance * kind[f"{name}_cost"], F.lit(_MAX_DEVIATIONS**2 / 2))
     return F.struct(odds.alias("odds"), kind["pitch_type"].alias("type"))
