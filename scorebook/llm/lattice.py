@@ -11,6 +11,7 @@ _LONGEST_PLAIN_KEY = 63
 # Ends every list of merges, so that a list with one more merge comes first.
 _NO_MORE_MERGES = 2**63 - 1
 _PRUNE_EVERY = 32
+_PATHS = "array<struct<cost: array<long>, start: int, ids: binary>>"
 
 
 def word_key(word: Column) -> Column:
@@ -26,71 +27,88 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary, partitions: int) ->
     """
     longest = max(map(len, vocabulary.pieces))
     keyed = words.select(word_key(F.col("word")).alias("key"), "word").repartition(partitions, "key")
-    # One scan gives what follows each position; a substring by position would rescan the word each time.
-    ahead = F.regexp_extract_all("word", F.lit(f"(?s)(?=(.{{1,{longest}}}))."), 1)
+    # One scan gives what precedes each position, spelled backwards; a substring by position would rescan the word
+    # each time. Edges thus arise in the order that the fold needs, which leaves their sort nothing to move.
+    behind = F.reverse(F.regexp_extract_all(F.reverse("word"), F.lit(f"(?s)(?=(.{{1,{longest}}}))."), 1))
     substrings = (
-        keyed.select("key", F.posexplode(ahead).alias("start", "ahead"))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
-        .withColumn("piece", F.substring("ahead", 1, F.col("size")))
+        keyed.select("key", F.posexplode(behind).alias("last", "behind"))
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("behind"))))
+        .withColumn("backwards", F.substring("behind", 1, F.col("size")))
     )
+    # Spark looks up a lone number faster than a string. Spellings are compared by a range, to stay out of the key.
+    is_piece = (F.xxhash64("backwards") == F.col("hash")) & F.col("backwards").between(F.col("piece"), F.col("piece"))
     # A single character is an edge even if it is no piece, so that every position can be reached.
-    matched = substrings.join(F.broadcast(_piece_table(words, vocabulary)), "piece", "left")
+    matched = substrings.join(F.broadcast(_piece_table(words, vocabulary)), is_piece, "left")
     edge = F.struct(
-        (F.col("start") + F.col("size")).alias("stop"),
+        (F.col("last") + 1).alias("stop"),
         "size",
-        F.coalesce("ids", _unknown_ids(F.col("piece"), vocabulary)).alias("ids"),
+        F.coalesce("ids", _unknown_ids(F.col("backwards"), vocabulary)).alias("ids"),
         F.coalesce("cost", _longs(vocabulary.unknown_cost)).alias("cost"),
     )
     lattices = matched.where("ids IS NOT NULL OR size = 1").groupBy("key").agg(F.collect_list(edge).alias("edges"))
-    return lattices.select("key", _viterbi(F.sort_array("edges"), vocabulary.is_bpe, longest).alias("ids"))
+    ids = bind(F.sort_array("edges"), lambda edges: _viterbi(edges, vocabulary.is_bpe))
+    return lattices.select("key", ids.alias("ids"))
 
 
-def _viterbi(edges: Column, is_bpe: bool, longest: int) -> Column:
-    """Fold over edges sorted by end and size. The state is the best path to each recent position, latest first."""
+def _viterbi(edges: Column, is_bpe: bool) -> Column:
+    """Fold over a word's positions. The state is the best path to each recent one, latest first.
 
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
+    Spark copies the state at every step, so a step takes all edges that end together, and the state
+    reaches back no further than the word's longest edge.
+    """
 
-    def cost_via(before: Column, edge: Column) -> Column:
-        if not is_bpe:
-            return F.array(before.cost[0] + edge.cost[0])
-        shift = (edge.stop - edge.size).cast("long") * START_UNIT
-        return F.sort_array(F.concat(before.cost, F.transform(edge.cost, lambda merge: merge + shift)))
+    def path(cost: Column, start: Column, ids: Column) -> Column:
+        """Paths compare by cost, and then by where their last piece starts."""
+        return F.struct(cost.alias("cost"), start.alias("start"), ids.alias("ids"))
+
+    def extend(before: Column, edge: Column) -> Column:
+        start = edge.stop - edge.size
+        if is_bpe:
+            merges = F.transform(edge.cost, lambda merge: merge + start.cast("long") * START_UNIT)
+            cost = F.when(edge.size == 1, before.cost).otherwise(F.sort_array(F.concat(before.cost, merges)))
+        else:
+            cost = F.array(before.cost[0] + edge.cost[0])
+        return path(cost, start, F.concat(before.ids, edge.ids))
 
     def without_common_merges(paths: Column) -> Column:
         """Merges that all open paths share decide nothing, and would slow a long word down."""
         common = F.aggregate(paths, paths[0].cost, lambda shared, other: F.array_intersect(shared, other.cost))
         return bind(
             F.array_remove(common, _NO_MORE_MERGES),
-            lambda settled: F.transform(paths, lambda one: path(F.array_except(one.cost, settled), one.ids)),
+            lambda settled: F.transform(paths, lambda one: path(F.array_except(one.cost, settled), one.start, one.ids)),
         )
 
-    def advance(paths: Column, edge: Column) -> Column:
-        cost = paths[0].cost if is_bpe else cost_via(paths[0], edge)
-        longer = F.concat(F.array(path(cost, F.concat(paths[0].ids, edge.ids))), paths)
-        recent = F.slice(longer, 1, longest + 1)
-        pruned = bind(recent, without_common_merges) if is_bpe else recent
-        return F.when(edge.stop % _PRUNE_EVERY == 0, pruned).otherwise(longer)
+    def advance(paths: Column, ending: Column, reach: Column) -> Column:
+        best = F.array_min(F.transform(ending, lambda edge: extend(paths[edge.size - 1], edge)))
+        recent = F.transform(reach, lambda back: F.when(back == 0, best).otherwise(F.get(paths, back - 1)))
+        if not is_bpe:
+            return recent
+        pruned = bind(F.array_compact(recent), without_common_merges)
+        return F.when(ending[0].stop % _PRUNE_EVERY == 0, pruned).otherwise(recent)
+
+    empty = F.array(path(_longs([_NO_MORE_MERGES if is_bpe else 0]), F.lit(0), F.lit(b""))).cast(_PATHS)
+    return bind(
+        F.sequence(F.lit(0), F.array_max(edges.size) - 1),
+        lambda reach: F.aggregate(_by_stop(edges), empty, lambda paths, ending: advance(paths, ending, reach))[0].ids,
+    )
 
-    def challenge(paths: Column, edge: Column) -> Column:
-        def keep_better(cost: Column) -> Column:
-            better = path(cost, F.concat(paths[edge.size].ids, edge.ids))
-            return F.when(cost <= paths[0].cost, F.concat(F.array(better), F.slice(paths, 2, longest))).otherwise(paths)
 
-        return bind(cost_via(paths[edge.size], edge), keep_better)
+def _by_stop(edges: Column) -> Column:
+    """Edges sorted by end and size, as one list per end. Each list begins with a single character."""
 
-    def step(paths: Column, edge: Column) -> Column:
-        return F.when(edge.size == 1, advance(paths, edge)).otherwise(challenge(paths, edge))
+    def runs(firsts: Column) -> Column:
+        ends = F.array_append(F.slice(firsts, 2, F.size(firsts)), F.size(edges))
+        return F.zip_with(firsts, ends, lambda first, end: F.slice(edges, first + 1, end - first))
 
-    empty = F.array(path(_longs([_NO_MORE_MERGES if is_bpe else 0]), F.lit(b"")))
-    return F.aggregate(edges, empty.cast("array<struct<cost: array<long>, ids: binary>>"), step)[0].ids
+    return bind(F.filter(F.sequence(F.lit(0), F.size(edges) - 1), lambda place: edges[place].size == 1), runs)
 
 
 def _piece_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ids, costs = zip(*vocabulary.pieces.values())
     packed = [number.to_bytes(vocabulary.id_bytes) for number in ids]
-    columns = {"piece": list(vocabulary.pieces), "ids": packed, "cost": pa.array(costs, pa.list_(pa.int64()))}
-    return words.sparkSession.createDataFrame(pa.table(columns))
+    backwards = [piece[::-1] for piece in vocabulary.pieces]
+    columns = {"piece": backwards, "ids": packed, "cost": pa.array(costs, pa.list_(pa.int64()))}
+    return words.sparkSession.createDataFrame(pa.table(columns)).withColumn("hash", F.xxhash64("piece"))
 
 
 def _unknown_ids(character: Column, vocabulary: Vocabulary) -> Column:
