@@ -12,6 +12,8 @@ other text that is scored, and is a true code length.
 
 import math
 from collections.abc import Iterator
+from itertools import islice
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -20,116 +22,162 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm import arrays
-from scorebook.llm.batches import Columns, count_slots, with_text_columns
+from scorebook.llm.batches import CHUNK_BYTES, Columns, map_batches, map_texts, whole_text
+from scorebook.llm.context_counts import UNIT, ContextCounts, count_events, look_up, rare_odds
+from scorebook.storage.scratch import scratch_tables, write_and_read
 
 # The predictors' contexts are the last so many bytes, and then the current word so far.
 _ORDERS = (3, 4)
-# A longer word goes by its length and last bytes. Long beginnings seldom recur, and would crowd out all other contexts.
-_WHOLE_WORD_BYTES, _WORD_END_BYTES = 5, 3
-_WORD_SHIFTS = np.uint64([64 - 8 * (size if size <= _WHOLE_WORD_BYTES else _WORD_END_BYTES) for size in range(32)])
 _FIRST_WEIGHTS = (0.37, 0.37, 0.37)
-# Added to the count of either bit. It is small because a context that has always gone one way mostly does so again.
-_PRIOR_COUNT = 0.05
 _SALTS = arrays.scramble(np.arange(1, len(_FIRST_WEIGHTS) + 1))
 _MIXER_RATE = 0.2
 _REFINER_RATE = 0.1
 # The refiner bends the mixed log-odds at these values, by an amount for each that it learns.
 _KNOTS = (1.5, 4.0)
-# Log-odds are stored as bytes, in this unit.
-_UNIT = 1 / 12
 _HISTORY_BYTES = 8
 _BYTES_AT_ONCE = 1 << 15
-# A context owns a line of 16 counters for the high half of the next byte, and near it one for each low half.
-_HALVES = np.array([[byte >> 4 for byte in range(256)], [(byte >> 4) * 32 + 16 + byte % 16 for byte in range(256)]])
 
 
-def fit_bit_predictors(training: DataFrame, text: str = "text", table_bits: int = 23) -> np.ndarray:
-    """Count what follows each context in all training texts, in a hash table of ``2 ** table_bits`` cells.
+def fit_bit_predictors(training: DataFrame, text: str = "text", table_bits: int = 23) -> ContextCounts:
+    """Count what follows each context in all training texts. Every context has its own counts, however many there are.
 
-    A cell stands for a context and half a byte, and holds the log-odds of its four bits as four bytes.
+    The odds of frequent ones are broadcast, in ``4 * 2 ** table_bits`` bytes, which changes only the cost.
     Null counts as an empty text. Without any text, all bits are even odds.
     """
     if not 9 <= table_bits <= 30:
         raise ValueError("table_bits must be from 9 to 30")
 
-    def cells(texts: pa.Array) -> Iterator[np.ndarray]:
-        stream = _Stream(texts)
-        positions = np.repeat(stream.starts, stream.sizes) + arrays.positions_in_runs(stream.sizes)
-        for start in range(0, len(positions), _BYTES_AT_ONCE):
-            yield stream.cells(positions[start : start + _BYTES_AT_ONCE], table_bits).reshape(-1)
+    def events(texts: pa.Array) -> Iterator[np.ndarray]:
+        blocks = _Stream(_normalised(texts)).blocks()
+        while some := list(islice(blocks, CHUNK_BYTES // _BYTES_AT_ONCE)):
+            yield from map(np.concatenate, zip(*some))
 
-    lines = count_slots(training, text, cells, 1 << table_bits).reshape(-1, 16)
-    return np.concatenate([_log_odds(part) for part in np.array_split(lines, 32)])
+    return count_events(training.select(whole_text(text)), events, slots=1 << (table_bits - 2))
 
 
-def score_texts(docs: DataFrame, predictors: np.ndarray, text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, predictors: ContextCounts, text: str = "text") -> DataFrame:
     """Add ``score``, the log10 probability of each text, and ``n_bytes``, ``bits`` and ``bits_per_byte``.
 
     What is scored is the text's words with A to Z lower-cased, joined by single blanks, and then an
     end mark, which counts as a byte. Null and blank texts are just that mark; long texts are read
     whole. Equal texts get equal scores, and no rows give no rows. Other columns stay, except that
-    those named above are replaced. Nothing is shuffled.
+    those named above are replaced. The texts are shuffled once, to meet the odds of their rare
+    contexts. The scores join ``docs`` by a digest of the text, so ``docs`` is read twice.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(predictors)
-    coded = with_text_columns(docs, text, lambda texts: _code_lengths(texts, shared.value), "n_bytes long, bits double")
+    frequent, key, digest = predictors.frequent, f"digest_{uuid4().hex}", F.unhex(F.sha2(whole_text(text), 256))
+
+    def code(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for row in batch.to_pylist():
+            stream = _unpack(row["packed"])
+            rare = np.frombuffer(b"".join(row["odds"] or []), np.uint64)
+            yield row["digests"], stream.sizes, _code_lengths(_all_odds(stream, frequent.value, rare), stream.sizes)
+
+    # The texts of a chunk are read side by side, which takes the fewest steps if they are of one length.
+    texts = docs.select(digest.alias("digest"), whole_text(text)).sortWithinPartitions(F.octet_length("text"))
+    with scratch_tables(docs.sparkSession) as keep:
+        packed = map_texts(texts, _pack, "digests array<binary>, packed binary")
+        chunks = keep(packed.withColumn("chunk", F.monotonically_increasing_id()))
+        odds = rare_odds(chunks, lambda packed: _unpack(packed).blocks(), predictors)
+        joined = chunks.join(odds.hint("merge"), "chunk", "left")
+        coded = map_batches(joined, code, f"{key} binary, n_bytes long, bits double")
+        scores = write_and_read(coded.groupBy(key).agg(F.min("n_bytes").alias("n_bytes"), F.min("bits").alias("bits")))
+    scored = docs.withColumn(key, digest).drop("n_bytes", "bits").join(scores, key, "left").drop(key)
     bits = F.col("bits")
-    return coded.withColumns({"score": -bits * math.log10(2), "bits_per_byte": bits / F.col("n_bytes")})
+    return scored.withColumns({"score": -bits * math.log10(2), "bits_per_byte": bits / F.col("n_bytes")})
 
 
 class _Stream:
-    """Normalised texts as one run of bytes, each after enough end marks to fill a context."""
-
-    def __init__(self, texts: pa.Array):
-        words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
-        marked = pc.binary_join_element_wise("\n" * _HISTORY_BYTES, pc.binary_join(words, " "), "\n", "")
-        self.data, bounds = arrays.to_bytes(marked)
-        self.starts, self.sizes = bounds[:-1] + _HISTORY_BYTES, np.diff(bounds) - _HISTORY_BYTES
+    """Normalised texts as one run of bytes, each followed by its end mark."""
+
+    def __init__(self, data: np.ndarray):
+        self.data = data
+        ends = np.flatnonzero(data == ord("\n")) + 1
+        self.sizes = np.diff(ends, prepend=0)
+        self.starts = ends - self.sizes
+        padded = np.concatenate([np.zeros(_HISTORY_BYTES, np.uint8), data])
         # Overlapping 8-byte numbers, in which the latest byte is the most significant.
-        self._histories = np.ndarray(len(self.data) - _HISTORY_BYTES, "<u8", self.data, strides=(1,))
-        places = np.arange(len(self.data), dtype=np.uint32)
-        last_gaps = np.maximum.accumulate(places * ((self.data == ord(" ")) | (self.data == ord("\n"))))
-        self._word_sizes = np.minimum(places - last_gaps, len(_WORD_SHIFTS) - 1).astype(np.uint8)[_HISTORY_BYTES - 1 :]
-
-    def cells(self, positions: np.ndarray, table_bits: int) -> np.ndarray:
-        """The table cells of the bytes at ``positions``, by predictor and half of the byte."""
-        earlier = positions - _HISTORY_BYTES
-        histories, halves = self._histories[earlier], _HALVES.take(self.data[positions], axis=1)
-        word_sizes = self._word_sizes[earlier]
-        word = (histories >> _WORD_SHIFTS.take(word_sizes)) * len(_WORD_SHIFTS) + word_sizes
-        contexts = [*(histories >> (64 - 8 * order) for order in _ORDERS), word]
-        cells = np.empty((len(contexts), *halves.shape), np.int64)
-        for salt, context, out in zip(_SALTS, contexts, cells):
-            hashes = (context + salt) * arrays.GOLDEN
-            np.bitwise_xor((hashes >> (64 - table_bits + 5) << 5).view(np.int64), halves, out=out)
-        return cells
-
-
-def _log_odds(lines: np.ndarray) -> np.ndarray:
-    odds = np.empty((len(lines), 16, 4), np.int8)
-    for bit in reversed(range(4)):
-        branches = lines.reshape(len(lines), 1 << bit, 2) + _PRIOR_COUNT
-        lines = lines[:, ::2] + lines[:, 1::2]
-        taken = np.log(branches / branches[:, :, ::-1]).reshape(len(lines), 2 << bit)
-        odds[:, :, bit] = np.repeat(np.clip(np.rint(taken / _UNIT), -127, 127), 8 >> bit, axis=1)
-    return odds.view(np.int32).reshape(-1)
-
-
-def _code_lengths(texts: pa.Array, predictors: np.ndarray) -> Columns:
+        self._histories = np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+    def blocks(self) -> Iterator[np.ndarray]:
+        """The events of all bytes in order, by predictor, a bounded number at a time."""
+        word_size, word_hash = 0, 0
+        for start in range(0, len(self.data), _BYTES_AT_ONCE):
+            data = self.data[start : start + _BYTES_AT_ONCE]
+            histories = self._histories_within_texts(start, start + len(data))
+            words, word_size = _word_hashes(data, word_size, word_hash)
+            word_hash = words[-1]
+            events = np.stack([*(histories >> (64 - 8 * order) for order in _ORDERS), words[:-1]])
+            events += _SALTS[:, None]
+            events *= arrays.GOLDEN
+            events &= ~np.uint64(255)
+            events |= data.astype(np.uint64)
+            yield events
+
+    def _histories_within_texts(self, start: int, stop: int) -> np.ndarray:
+        """What precedes each of these bytes, with end marks in place of the text before."""
+        histories = self._histories[start:stop].copy()
+        first, last = self.starts.searchsorted([start - max(_ORDERS), stop])
+        for own in range(max(_ORDERS)):
+            places = self.starts[first:last] + own - start
+            places = places[(places >= 0) & (places < len(histories))]
+            histories.view(np.uint8).reshape(-1, _HISTORY_BYTES)[places, : _HISTORY_BYTES - own] = ord("\n")
+        return histories
+
+
+def _word_hashes(data: np.ndarray, begun_size: int, begun_hash: int) -> tuple[np.ndarray, int]:
+    """A hash of the word so far, before each byte and after the last, and the size of the word left open."""
+    starts = np.append(0, np.flatnonzero((data == ord(" ")) | (data == ord("\n"))) + 1)
+    sizes = np.diff(starts, append=len(data) + 1)
+    places = arrays.positions_in_runs(sizes)
+    places[: sizes[0]] += begun_size
+    sums = np.cumulative_sum(arrays.scramble((places[:-1] + 1) << 8 | data), include_initial=True)
+    sums -= np.repeat(sums[starts], sizes)
+    sums[: sizes[0]] += np.uint64(begun_hash)
+    return sums, places[-1]
+
+
+def _normalised(texts: pa.Array) -> np.ndarray:
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+    return arrays.to_bytes(pc.binary_join_element_wise(pc.binary_join(words, " "), "\n", ""))[0]
+
+
+def _pack(chunk: pa.RecordBatch) -> Iterator[Columns]:
+    data = _normalised(chunk["text"])
+    yield [chunk["digest"].to_pylist()], [len(data).to_bytes(8) + pa.Codec("zstd", 1).compress(data, asbytes=True)]
+
+
+def _unpack(packed: bytes) -> _Stream:
+    return _Stream(np.frombuffer(pa.Codec("zstd").decompress(packed[8:], int.from_bytes(packed[:8])), np.uint8))
+
+
+def _all_odds(stream: _Stream, frequent: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """The odds of every byte, by predictor. ``rare`` has those of the events that ``frequent`` lacks, in order."""
+    odds, done, missed, places = np.empty((len(_SALTS), len(stream.data)), np.uint64), 0, [], []
+    for events in stream.blocks():
+        size = events.shape[1]
+        odds[:, done : done + size], is_rare = look_up(events, frequent)
+        found = np.flatnonzero(is_rare)
+        missed.append(events.take(found))
+        places.append(found + found // size * (len(stream.data) - size) + done)
+        done += size
+    odds.put(np.concatenate(places), rare[np.unique(np.concatenate(missed), return_inverse=True)[1]])
+    return odds
+
+
+def _code_lengths(odds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Read all texts side by side, learning after every 32 bytes at first and more rarely later on."""
-    stream, table_bits = _Stream(texts), len(predictors).bit_length() - 1
-    weights = np.tile(np.array(_FIRST_WEIGHTS, np.float32), (len(texts), 8, 1, 1))
-    bends = np.zeros((len(texts), len(_KNOTS)), np.float32)
-    nats, done = np.zeros(len(texts)), 0
-    while len(unfinished := np.flatnonzero(stream.sizes > done)):
+    weights = np.tile(np.array(_FIRST_WEIGHTS, np.float32), (len(sizes), 8, 1, 1))
+    bends = np.zeros((len(sizes), len(_KNOTS)), np.float32)
+    starts, nats, done = arrays.bounds_of(sizes), np.zeros(len(sizes)), 0
+    while len(unfinished := np.flatnonzero(sizes > done)):
         step = min(max(32, done // 8), _BYTES_AT_ONCE)
         offsets = np.arange(done, done + step)
         for rows in np.array_split(unfinished, -(-len(unfinished) * step // _BYTES_AT_ONCE)):
-            last = stream.sizes[rows, None] - 1
-            cells = stream.cells(stream.starts[rows, None] + np.minimum(offsets, last), table_bits)
-            cost, weights[rows], bends[rows] = _mix(predictors.take(cells), offsets <= last, weights[rows], bends[rows])
+            cells = odds.take(starts[rows, None] + offsets, axis=1, mode="clip")
+            cost, weights[rows], bends[rows] = _mix(cells, offsets < sizes[rows, None], weights[rows], bends[rows])
             nats[rows] += cost
         done += step
-    return stream.sizes, nats / math.log(2)
+    return nats / math.log(2)
 
 
 def _mix(cells: np.ndarray, is_text: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -139,10 +187,10 @@ def _mix(cells: np.ndarray, is_text: np.ndarray, weights: np.ndarray, bends: np.
     are odd functions: for the other bit, only the sign would differ.
     """
     texts, step = is_text.shape
-    by_bit = (cells * is_text).view(np.int8).reshape(-1, 2, texts, step, 4).transpose(2, 1, 4, 0, 3)
-    inputs = by_bit.astype(np.float32, order="C").reshape(texts, 8, -1, step)
+    by_bit = (cells * is_text).view(np.int8).reshape(-1, texts, step, 8).transpose(1, 3, 0, 2)
+    inputs = by_bit.astype(np.float32, order="C")
 
-    odds = np.einsum("tbop,tbps->tbs", weights * _UNIT, inputs).reshape(texts, -1)
+    odds = np.einsum("tbop,tbps->tbs", weights * UNIT, inputs).reshape(texts, -1)
     ramps = [odds.clip(-knot, knot) for knot in _KNOTS]
     for ramp, bend in zip(ramps, bends.T):
         odds += bend[:, None] * ramp
@@ -155,4 +203,4 @@ def _mix(cells: np.ndarray, is_text: np.ndarray, weights: np.ndarray, bends: np.
     errors = 0.5 * (1 - leans)
     mixer_pull = np.vecdot(errors.reshape(texts, 8, 1, step), inputs)[:, :, None]
     refiner_pull = np.stack([np.vecdot(errors, ramp) for ramp in ramps], axis=1)
-    return cost, weights + _MIXER_RATE * _UNIT / step * mixer_pull, bends + _REFINER_RATE / step * refiner_pull
+    return cost, weights + _MIXER_RATE * UNIT / step * mixer_pull, bends + _REFINER_RATE / step * refiner_pull

@@ -2,17 +2,17 @@
 
 import math
 import string
+from collections import Counter
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from scorebook.llm import context_mixing
+from scorebook.llm import arrays, context_counts, context_mixing
 from scorebook.llm.context_mixing import fit_bit_predictors, score_texts
 from scorebook.llm.unigrams import unigram_scores
-from tests.llm.support import ODD_TEXTS, by_sql, prose, texts_frame, with_clashes
+from tests.llm.support import ODD_TEXTS, by_sql, prose, texts_frame, with_clashes, words_of
 from tests.support import assert_same_table, frame, values
 
 
@@ -45,15 +45,17 @@ def test_empty_tables(spark):
     assert values(score_texts(one, untrained), "bits_per_byte") == [pytest.approx(8)]
 
 
+def events_of(data):
+    return np.concatenate(list(context_mixing._Stream(np.frombuffer(data, np.uint8)).blocks()), axis=1)
+
+
 def test_the_chances_of_all_next_bytes_sum_to_one(predictors):
-    stream = context_mixing._Stream(pa.array(["tamo ri?"] * 256))
-    positions = stream.starts[:, None] + 7
-    stream.data = stream.data.copy()
-    stream.data[positions[:, 0]] = np.arange(256)
+    asked = np.stack([events_of(b"tamo ri" + bytes([byte]) + b"\n")[:, 7] for byte in range(256)], axis=1)
+    events, counts = context_counts._add_up(map(context_counts._unpacked, predictors.shards.collect()))
+    cells = context_counts._log_odds(events, arrays.bounds_of(counts), asked.reshape(-1)).reshape(-1, 256, 1)
     random = np.random.default_rng(0)
-    cells = stream.cells(positions, 20)
     weights, bends = np.tile(random.random((8, 1, len(cells))), (256, 1, 1, 1)), np.tile(random.random(2), (256, 1))
-    nats = context_mixing._mix(predictors[cells], np.ones((256, 1), bool), weights, bends)[0]
+    nats = context_mixing._mix(cells, np.ones((256, 1), bool), weights, bends)[0]
     assert np.exp(-nats).sum() == pytest.approx(1)
 
 
@@ -62,17 +64,42 @@ def test_the_chances_of_all_next_bytes_sum_to_one(predictors):
     [
         ("the tamor", "tamor", True),
         ("tamor", "lamor", False),
-        ("tamori", "sukori", True),
+        ("tamori", "sukori", False),
         ("tamori", "stamori", False),
-        ("x" * 300 + "ori", "y" * 40 + "ori", True),
+        ("x" * 300 + "ori", "y" * 40 + "ori", False),
+        pytest.param("x" + "ori" * 30_000, "y" + "ori" * 30_000, False, id="long words that differ"),
+        pytest.param("a " + "ori" * 30_000, "ori" * 30_000, True, id="the same long word"),
     ],
 )
-def test_a_short_word_is_a_context_of_its_own_and_long_ones_share_theirs(first, second, is_shared):
-    stream = context_mixing._Stream(pa.array([first, second]))
-    one, other = stream.cells(stream.starts + stream.sizes - 1, 30)[-1, 0]
+def test_a_word_of_any_length_is_a_context_of_its_own(first, second, is_shared):
+    one, other = events_of(f"{first}\n{second}\n".encode())[-1, [len(first), -1]]
     assert (one == other) == is_shared
 
 
+def test_scores_follow_exact_counts_however_few_contexts_are_broadcast(spark, predictors, without_broadcasts):
+    def bits_of(text):
+        data = b"\n" * 4 + b" ".join(words_of(text)) + b"\n"
+        for place in range(4, len(data)):
+            word = data[4:place].rpartition(b" ")[2]
+            contexts = list(enumerate([data[place - 3 : place], data[place - 4 : place], word]))
+            yield from ((contexts, (256 + data[place]) >> shift) for shift in range(8))
+
+    def cost(contexts, bits):
+        ratios = [(counts[context, bits] + 0.05) / (counts[context, bits ^ 1] + 0.05) for context in contexts]
+        return math.log2(1 + math.exp(-0.37 * sum(round(12 * math.log(ratio)) / 12 for ratio in ratios)))
+
+    training, texts = [*ODD_TEXTS, *map(prose, range(10))], ["", "qxz 0189", prose(3)[:24], prose(999)[:24]]
+    counts = Counter((context, bits) for text in training for contexts, bits in bits_of(text) for context in contexts)
+    scored = score_texts(texts_frame(spark, texts), fit_bit_predictors(texts_frame(spark, training), table_bits=9))
+    by_hand = [sum(cost(*bit) for bit in bits_of(text)) for text in texts]
+    assert [bits for _, bits in values(scored, "doc_id", "bits")] == pytest.approx(by_hand, rel=1e-4)
+
+    joined = fit_bit_predictors(texts_frame(spark, [*ODD_TEXTS, *map(prose, range(300))]), table_bits=9)
+    docs = texts_frame(spark, [*ODD_TEXTS, *map(prose, range(290, 310))])
+    one, other = (values(score_texts(docs, model), "doc_id", "bits") for model in (joined, predictors))
+    assert one == other
+
+
 def test_unseen_prose_costs_far_less_than_noise_and_the_mixer_adapts(spark, predictors):
     noise = "".join(Random(0).choices(string.ascii_lowercase[:20] + " ", k=300_000))
     texts = [prose(999, 2000), noise, prose(999, 2000)[::-1][:60], prose(999, 2000)[::-1][:60] * 200]
