@@ -34,6 +34,8 @@ _MIXER_RATE = 0.2
 _REFINER_RATE = 0.1
 # The refiner bends the mixed log-odds at these values, by an amount for each that it learns.
 _KNOTS = (1.5, 4.0)
+# Mixer and refiner learn after every so many bytes, however long the text.
+_STEP_BYTES = 32
 _HISTORY_BYTES = 8
 _BYTES_AT_ONCE = 1 << 15
 
@@ -165,18 +167,17 @@ def _all_odds(stream: _Stream, frequent: np.ndarray, rare: np.ndarray) -> np.nda
 
 
 def _code_lengths(odds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Read all texts side by side, learning after every 32 bytes at first and more rarely later on."""
+    """Read all texts side by side, learning after every step."""
     weights = np.tile(np.array(_FIRST_WEIGHTS, np.float32), (len(sizes), 8, 1, 1))
     bends = np.zeros((len(sizes), len(_KNOTS)), np.float32)
-    starts, nats, done = arrays.bounds_of(sizes), np.zeros(len(sizes)), 0
-    while len(unfinished := np.flatnonzero(sizes > done)):
-        step = min(max(32, done // 8), _BYTES_AT_ONCE)
-        offsets = np.arange(done, done + step)
-        for rows in np.array_split(unfinished, -(-len(unfinished) * step // _BYTES_AT_ONCE)):
+    starts, nats = arrays.bounds_of(sizes), np.zeros(len(sizes))
+    for rows in np.array_split(np.argsort(sizes), -(-len(sizes) * _STEP_BYTES // _BYTES_AT_ONCE)):
+        offsets = np.arange(_STEP_BYTES)
+        while len(rows := rows[sizes[rows] > offsets[0]]):
             cells = odds.take(starts[rows, None] + offsets, axis=1, mode="clip")
             cost, weights[rows], bends[rows] = _mix(cells, offsets < sizes[rows, None], weights[rows], bends[rows])
             nats[rows] += cost
-        done += step
+            offsets += _STEP_BYTES
     return nats / math.log(2)
 
 
@@ -187,20 +188,21 @@ def _mix(cells: np.ndarray, is_text: np.ndarray, weights: np.ndarray, bends: np.
     are odd functions: for the other bit, only the sign would differ.
     """
     texts, step = is_text.shape
-    by_bit = (cells * is_text).view(np.int8).reshape(-1, texts, step, 8).transpose(1, 3, 0, 2)
-    inputs = by_bit.astype(np.float32, order="C")
+    # The bits of all texts lie along the last axis, which keeps the inner loops long although a step is short.
+    by_place = np.multiply(cells.transpose(0, 2, 1), is_text.T, order="C")
+    inputs = by_place.view(np.int8).astype(np.float32)
 
-    odds = np.einsum("tbop,tbps->tbs", weights * UNIT, inputs).reshape(texts, -1)
+    odds = np.einsum("pb,psb->sb", np.multiply(weights.reshape(8 * texts, -1).T, UNIT, order="C"), inputs)
     ramps = [odds.clip(-knot, knot) for knot in _KNOTS]
     for ramp, bend in zip(ramps, bends.T):
-        odds += bend[:, None] * ramp
-    # A bit's chance is (1 + lean) / 2. Those of half a byte multiply without underflow, and share one logarithm.
+        odds += bend.repeat(8) * ramp
+    # A bit's chance is (1 + lean) / 2.
     leans = np.tanh(odds.clip(-16, 16, out=odds) * 0.5, out=odds)
-    gains = np.log((1 + leans).reshape(texts, 2, 4, step).prod(axis=2)).reshape(texts, -1)
+    gains = np.log(1 + leans).sum(axis=0).reshape(texts, 8)
     # Past a text's end all odds are even, so counting from even odds leaves those places out.
     cost = 8 * math.log(2) * is_text.sum(axis=1) - gains.sum(axis=1)
 
     errors = 0.5 * (1 - leans)
-    mixer_pull = np.vecdot(errors.reshape(texts, 8, 1, step), inputs)[:, :, None]
-    refiner_pull = np.stack([np.vecdot(errors, ramp) for ramp in ramps], axis=1)
+    mixer_pull = np.einsum("sb,psb->pb", errors, inputs).T.reshape(weights.shape)
+    refiner_pull = np.array([np.einsum("sb,sb->b", errors, ramp) for ramp in ramps]).reshape(-1, texts, 8).sum(axis=2).T
     return cost, weights + _MIXER_RATE * UNIT / step * mixer_pull, bends + _REFINER_RATE / step * refiner_pull

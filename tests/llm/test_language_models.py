@@ -108,6 +108,14 @@ def test_unseen_prose_costs_far_less_than_noise_and_the_mixer_adapts(spark, pred
     assert cost[3] < 0.9 * cost[2]
 
 
+def test_a_change_of_style_is_followed_as_fast_late_in_a_text_as_early():
+    """The odds are made up for the test: even ones, which teach nothing, and then a run of wrong ones."""
+    wrong = np.full((3, 2048 * 8), -40, np.int8).view(np.uint64)
+    odds = np.concatenate([wrong, np.zeros((3, 64_000), np.uint64), wrong], axis=1)
+    early, late = context_mixing._code_lengths(odds, np.array([2048, 64_000 + 2048]))
+    assert late - 8 * 64_000 == pytest.approx(early, rel=1e-4) and early < 8 * 2048
+
+
 def test_a_score_depends_only_on_the_normalised_text(spark, predictors):
     texts = [None, "", " \n", "tamo ri", " TAMO\t\nri ", *map(prose, range(50))]
     docs = with_clashes(texts_frame(spark, texts), "score", "bits")
