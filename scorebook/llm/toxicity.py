@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm import arrays
 from scorebook.llm.batches import Columns, map_texts, whole_text, with_text_columns
-from scorebook.llm.tables import distinct_sample
+from scorebook.llm.tables import distinct_sample, one_row_per_id
 from scorebook.storage.scratch import scratch_tables
 
 _STEM_LENGTHS = (4, 6, 8)
@@ -47,25 +47,25 @@ def fit_toxicity(
     text: str = "text",
     max_toxic: int = 10_000,
     max_unlabelled: int = 40_000,
-    max_terms: int = 4_096,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from confirmed ``toxic`` texts and ``unlabelled`` ones, of which the share ``prior`` is toxic.
 
-    The model is fitted on hash samples of at most ``max_toxic`` and ``max_unlabelled`` distinct texts,
-    so that copies count once. Spark picks the ``max_terms`` most telling terms and reduces each text to
-    those; only these lists are collected. Null counts as an empty text. If either table is empty, the
-    model gives every text the prior.
+    Spark counts terms in all distinct texts of both tables, so that copies count once, and keeps every
+    telling one. Their weights are fitted on hash samples of at most ``max_toxic`` and ``max_unlabelled``
+    distinct texts, each reduced to those terms; only the terms and these lists are collected. Null counts
+    as an empty text. If either table is empty, the model gives every text the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
     with scratch_tables(toxic.sparkSession) as keep:
+        texts = [_distinct_texts(docs, text) for docs in (toxic, unlabelled)]
+        sizes = [distinct.count() for distinct in texts]
+        if not all([*sizes, max_toxic, max_unlabelled]):
+            return ToxicityModel([], np.zeros(0), float(np.log(prior / (1 - prior))))
+        terms = _telling_terms(texts, sizes, prior)
         bounded = [(toxic, max_toxic), (unlabelled, max_unlabelled)]
         samples = [keep(distinct_sample(docs.select(whole_text(text)), size, seed)) for docs, size in bounded]
-        sizes = [sample.count() for sample in samples]
-        if not all(sizes):
-            return ToxicityModel([], np.zeros(0), float(np.log(prior / (1 - prior))))
-        terms = _telling_terms(samples, sizes, prior, max_terms)
         weights = _minimise_risk(*(_examples(sample, terms) for sample in samples), prior, len(terms))
     return ToxicityModel(terms, weights[:-1], float(weights[-1]))
 
@@ -124,20 +124,25 @@ def _minimise_risk(toxic: _Examples, unlabelled: _Examples, prior: float, term_c
     return weights[:-1]
 
 
-def _telling_terms(samples: list[DataFrame], sizes: list[int], prior: float, max_terms: int) -> list[str]:
+def _distinct_texts(docs: DataFrame, text: str) -> DataFrame:
+    """Each text once. Only those that have copies are shuffled."""
+    return one_row_per_id(docs.select(whole_text(text)).withColumn("id", F.sha2("text", 256)), "id").select("text")
+
+
+def _telling_terms(texts: list[DataFrame], sizes: list[int], prior: float) -> list[str]:
     def count(chunk: pa.RecordBatch) -> Iterator[Columns]:
         lexicon, _, terms = _find_terms(chunk["text"])
         yield lexicon, np.bincount(terms, minlength=len(lexicon))
 
     toxic, unlabelled = (
-        map_texts(sample, count, "term string, n long").groupBy("term").agg(F.sum("n").alias(name))
-        for sample, name in zip(samples, ("toxic", "unlabelled"))
+        map_texts(distinct, count, "term string, n long").groupBy("term").agg(F.sum("n").alias(name))
+        for distinct, name in zip(texts, ("toxic", "unlabelled"))
     )
     seen, expected = F.col("toxic"), (F.coalesce("unlabelled", F.lit(0)) + 1) * (sizes[0] / sizes[1])
     surprise = seen * F.log(seen / expected) - seen + expected
     is_telling = (seen > expected) & (surprise >= _MIN_SURPRISE) & (prior * seen / expected >= _MIN_PRECISION)
-    ranked = toxic.where(seen > 1).join(unlabelled, "term", "left").where(is_telling).orderBy(surprise.desc(), "term")
-    return [row.term for row in ranked.select("term").take(max_terms)]
+    telling = toxic.where(seen > 1).join(unlabelled, "term", "left").where(is_telling)
+    return sorted(row.term for row in telling.select("term").collect())
 
 
 def _examples(sample: DataFrame, lexicon: list[str]) -> _Examples:

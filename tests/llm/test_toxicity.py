@@ -52,6 +52,14 @@ def test_without_examples_every_text_gets_the_prior(spark):
     assert score_toxicity(empty, untrained).collect() == []
 
 
+def test_every_telling_term_is_kept_whatever_the_samples_hold(spark):
+    insults = [f"grob{number}" for number in range(5000)]
+    corpus = texts_frame(spark, [" ".join([prose(number), *insults * (number < 10)]) for number in range(200)])
+    model = fit_toxicity(corpus.where("doc_id < 10"), corpus, prior=0.05, max_toxic=5, max_unlabelled=5)
+    assert set(insults) <= set(model.terms)
+    assert values(score_toxicity(texts_frame(spark, [" ".join(insults[-100:])]), model), "predicted") == [1]
+
+
 def test_the_training_sample_is_bounded_distinct_and_repeatable(spark):
     rows = spark.range(5000).selectExpr("string(id % 2000) AS text")
     sample = values(distinct_sample(rows, 50, seed=1))
