@@ -41,6 +41,10 @@ class Vocabulary:
         """The bytes that an id takes when ids are packed."""
         return 2 if len(self.spellings) <= 1 << 16 else 4
 
+    def merge_ranks(self) -> dict[str, int]:
+        """For a BPE model, the rank of the merge that completes each piece of several characters."""
+        return {piece: merges[-1] // _RANK_UNIT for piece, (_, merges) in self.pieces.items() if merges}
+
 
 @lru_cache(maxsize=4)
 def load_vocabulary(path: str | None = None) -> Vocabulary:

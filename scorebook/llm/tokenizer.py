@@ -17,13 +17,14 @@ from scorebook.functions.columns import column
 from scorebook.llm import arrays
 from scorebook.llm.batches import Columns, chunk_slices, in_small_batches, map_batches, map_texts, whole_text
 from scorebook.llm.lattice import segment_words, word_key
+from scorebook.llm.long_words import segment_long_words
 from scorebook.llm.pieces import Vocabulary
 from scorebook.llm.tables import frequent_words, one_row_per_id
 from scorebook.storage.scratch import scratch_tables, write_and_read
 
 # A byte of a word brings about three edges, which a task sorts in memory.
 _WORD_BYTES_PER_TASK = 300_000
-# A word's lattice is one row, so a run of megabytes that offers no cut has to be given some.
+# A word's lattice is one row, so a longer word is searched without one. Its ids are the same either way.
 MAX_WORD_CHARS = 1 << 15
 
 
@@ -40,9 +41,8 @@ def encode(
     even for a literal U+2581, which is spelled in bytes rather than read as a blank. No begin or end
     marks are added. ``broadcast_bytes`` changes only the cost.
 
-    Null and empty texts have no tokens, and long texts are encoded whole. A single word of more than
-    ``MAX_WORD_CHARS`` characters is encoded in parts of that length: it decodes exactly, but no piece spans
-    a seam. Of equally good cuts, that with the longer last piece wins. Rows without an id are left out,
+    Null and empty texts have no tokens, and long texts and words are encoded whole.
+    Of equally good cuts, that with the longer last piece wins. Rows without an id are left out,
     rows that share an id count once, and other columns are ignored. An empty table gives an empty result.
     """
     context, codec = docs.sparkSession.sparkContext, _Codec(vocabulary)
@@ -51,8 +51,13 @@ def encode(
         counted = map_texts(texts, codec.count_words, "word string, n long")
         counts = keep(counted.groupBy("word").agg(F.sum("n").alias("n")))
         size = F.octet_length("word")
-        tasks = (counts.agg(F.sum(size)).first()[0] or 0) // _WORD_BYTES_PER_TASK
-        segmented = keep(segment_words(counts, vocabulary, max(tasks, context.defaultParallelism)))
+        is_long = F.length("word") > MAX_WORD_CHARS
+        total, has_long = counts.agg(F.sum(size), F.bool_or(is_long)).first()
+        tasks = max((total or 0) // _WORD_BYTES_PER_TASK, context.defaultParallelism)
+        paths = segment_words(counts.where(~is_long), vocabulary, tasks)
+        if has_long:
+            paths = paths.union(segment_long_words(counts.where(is_long), vocabulary, tasks))
+        segmented = keep(paths)
 
         def with_ids(words: DataFrame) -> DataFrame:
             return words.withColumn("key", word_key(F.col("word"))).join(segmented, "key")
@@ -145,9 +150,6 @@ class _Codec:
         is_cut[1:-1] = self._may_cut.take((data[:-1].astype(np.uint16) << 8) | data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        for word in np.flatnonzero(np.diff(cuts) > MAX_WORD_CHARS)[::-1]:
-            characters = cuts[word] + np.flatnonzero(data[cuts[word] : cuts[word + 1]] & 0xC0 != 0x80)
-            cuts = np.insert(cuts, word + 1, characters[MAX_WORD_CHARS::MAX_WORD_CHARS])
         rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, bounds)))
         return arrays.number_words(arrays.from_bytes(data, cuts), rows, len(texts))
 

@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 
 from scorebook.llm.lattice import segment_words
+from scorebook.llm.long_words import segment_long_words
 from scorebook.llm.pieces import Vocabulary, load_vocabulary
 from scorebook.llm.tokenizer import MAX_WORD_CHARS, decode, encode
 from tests.llm.support import ODD_TEXTS, plan_of, prose, texts_frame, with_clashes
@@ -36,6 +37,13 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library):
     assert rows["text"].to_pylist() == [text or "" for text in texts] and all(rows["round_trip"].to_pylist())
 
 
+def test_runs_without_a_safe_cut_get_the_librarys_ids(spark, library):
+    letters = prose(3, 20_000).replace(" ", "").replace("é", "")
+    texts = [letters, "a few words", *[f"a {run * MAX_WORD_CHARS}{run} b" for run in ("the", "ст", "=", "-", " ")]]
+    encoded = encode(texts_frame(spark, texts), load_vocabulary(), broadcast_bytes=3000).orderBy("doc_id").toArrow()
+    assert encoded["token_ids"].to_pylist() == library.encode(texts) and all(encoded["round_trip"].to_pylist())
+
+
 def test_a_unigram_model_gets_its_cheapest_cut(spark):
     def cuts(word):
         heads = [word[:size] for size in range(1, len(word) + 1) if size == 1 or word[:size] in costs]
@@ -56,6 +64,8 @@ def test_a_unigram_model_gets_its_cheapest_cut(spark):
     assert plan_of(segmented).count("Exchange hashpartitioning") == 1
     best = {word: b"".join(ids.get(piece, 0).to_bytes(2) for piece in min(cuts(word), key=rank)) for word in words}
     assert dict(segmented.collect()) == best
+    searched = segment_long_words(frame(spark, [(word,) for word in words], "word string"), vocabulary, partitions=2)
+    assert dict(searched.collect()) == best
 
 
 def test_repeated_rows_null_ids_a_literal_blank_mark_and_an_endless_word(spark, without_broadcasts):
