@@ -18,12 +18,15 @@ _BYTES_PER_ROW = 48
 _BYTES_PER_VALUE = 16
 _DAYS_PER_BUCKET = 32
 _SLICES_PER_PARTITION = 16
+# A key sets four bits in one 64-bit word of a Bloom filter, chosen by these parts of its hash.
+_BIT_OFFSETS = (40, 46, 52, 58)
+_KEYS_PER_WORD = 4
 
 
 def fits_broadcast(spark: SparkSession, row_count: int, column_count: int, text_bytes: int = 0) -> bool:
     """Whether a join side of this size is within the session's limit."""
     size = row_count * (_BYTES_PER_ROW + column_count * _BYTES_PER_VALUE) + text_bytes
-    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return size <= _broadcast_limit(spark)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -38,14 +41,52 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def hint_by_size(rows: DataFrame) -> DataFrame:
     """``broadcast_if_small`` for rows that come straight from a checkpoint or from files."""
-    if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
-        raise TypeError("can't measure nested columns")
-    lengths = [F.sum(F.octet_length(column(name))) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_count, *text_bytes = rows.agg(F.count("*"), *lengths).first()
-    is_small = fits_broadcast(rows.sparkSession, row_count, len(rows.columns), sum(filter(None, text_bytes)))
+    _, is_small = _measure(rows)
     return F.broadcast(rows) if is_small else rows.hint("merge")
 
 
+class KeySet:
+    """Keys by which rows are filtered exactly, while nearly all rows of other keys are spared a shuffle.
+
+    Keys that are too many to broadcast go into a Bloom filter that is within the limit, and only the
+    rows that pass it are joined to them. Nulls equal each other. Keys and rows are read several times,
+    so they should come from a checkpoint or from files.
+    """
+
+    def __init__(self, keys: DataFrame):
+        count, is_small = _measure(keys)
+        self._keys, self._filter = F.broadcast(keys) if is_small else keys.hint("merge"), None
+        if not is_small:
+            most_words = _broadcast_limit(keys.sparkSession) // (_BYTES_PER_ROW + 2 * _BYTES_PER_VALUE)
+            hashed = F.xxhash64(*map(column, keys.columns))
+            word = F.pmod(hashed, max(1, min(count // _KEYS_PER_WORD, most_words)))
+            bits = reduce(Column.bitwiseOR, [_bit(F.shiftright(hashed, offset)) for offset in _BIT_OFFSETS])
+            self._filter = F.broadcast(checkpoint(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+            self._passes = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and possibly some others, with no shuffle."""
+        if self._filter is None:
+            return with_keys(rows, self._keys)
+        return rows.join(self._filter, self._passes, "left_semi") if self._can_screen(rows) else rows
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return with_keys(self.narrow(rows) if self._can_screen(rows) else rows, self._keys)
+
+    def remove(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        if not self._can_screen(rows):
+            return without_keys(rows, self._keys)
+        return rows.join(self._filter, self._passes, "left_anti").union(without_keys(self.narrow(rows), self._keys))
+
+    def _can_screen(self, rows: DataFrame) -> bool:
+        """Equal values have equal hashes only if they are of one type, and no collation makes them equal."""
+        return self._filter is not None and all(
+            (name, kind) in rows.dtypes and "collate" not in kind for name, kind in self._keys.dtypes
+        )
+
+
 class PartitionedRows:
     """Rows that are joined on one key again and again, and are shuffled and sorted only once for it.
 
@@ -151,6 +192,23 @@ def as_of_join(
     )
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _measure(rows: DataFrame) -> tuple[int, bool]:
+    """The number of rows, and whether they fit a broadcast."""
+    if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
+        raise TypeError("can't measure nested columns")
+    lengths = [F.sum(F.octet_length(column(name))) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_count, *text_bytes = rows.agg(F.count("*"), *lengths).first()
+    return row_count, fits_broadcast(rows.sparkSession, row_count, len(rows.columns), sum(filter(None, text_bytes)))
+
+
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     renamed = [f"_key_{position}" for position in range(len(keys.columns))]
     same = [column(name).eqNullSafe(F.col(other)) for name, other in zip(keys.columns, renamed)]

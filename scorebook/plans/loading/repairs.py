@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.baseball import PITCH_COLUMNS, PITCH_KEY, calendar_year, has_complete_key
-from scorebook.operators.joins import hint_by_size, with_keys
+from scorebook.operators.joins import KeySet, hint_by_size
 from scorebook.operators.keys import latest_per_key
 from scorebook.operators.schema import sanitize_columns
 from scorebook.plans.loading.days import quarantine_incomplete
 from scorebook.session import run_together
 from scorebook.sources.feed import as_pitches, latest_editions
 from scorebook.storage.merge import partitions_holding, replace_keys, sync_keys, upsert
-from scorebook.storage.scratch import checkpoint
+from scorebook.storage.scratch import checkpoint, scratch_tables
 from scorebook.storage.table import Batch, Table
 from scorebook.warehouse import Warehouse
 
@@ -47,17 +47,18 @@ def merge_and_deduplicate(warehouse: Warehouse, feed: DataFrame) -> None:
     Stored rows that share a key but differ, and that the feed doesn't correct, all stay: nothing
     says which of them is right.
     """
-    editions, (faulty_keys, faulty), _ = run_together(
-        warehouse.spark,
-        lambda: checkpoint(sanitize_columns(as_pitches(latest_editions(feed)))),
-        lambda: _find_faults(warehouse.pitches),
-        lambda: quarantine_incomplete(warehouse, feed),
-    )
-    faulty = faulty.drop(_ROW_ID)
-    _set_aside(warehouse, faulty.where(~has_complete_key()), "merge_and_deduplicate")
-    uncorrected = faulty.where(has_complete_key()).distinct().join(editions, list(PITCH_KEY), "left_anti")
-    keys = editions.select(*PITCH_KEY).union(faulty_keys.select(*PITCH_KEY))
-    sync_keys(warehouse.pitches, keys, checkpoint(uncorrected).unionByName(editions, allowMissingColumns=True))
+    with scratch_tables(warehouse.spark) as keep:
+        editions, (faulty_keys, faulty), _ = run_together(
+            warehouse.spark,
+            lambda: keep(sanitize_columns(as_pitches(latest_editions(feed)))),
+            lambda: _find_faults(warehouse.pitches),
+            lambda: quarantine_incomplete(warehouse, feed),
+        )
+        faulty = faulty.drop(_ROW_ID)
+        _set_aside(warehouse, faulty.where(~has_complete_key()), "merge_and_deduplicate")
+        uncorrected = faulty.where(has_complete_key()).distinct().join(editions, list(PITCH_KEY), "left_anti")
+        rows = checkpoint(uncorrected).unionByName(editions, allowMissingColumns=True)
+        sync_keys(warehouse.pitches, faulty_keys.select(*PITCH_KEY), rows)
 
 
 def normalize_codes(warehouse: Warehouse) -> DataFrame:
@@ -96,7 +97,7 @@ def _find_faults(pitches: Table) -> tuple[DataFrame, DataFrame]:
     counts = pitches.read().groupBy(*PITCH_KEY).agg(F.count("*").alias("copies"))
     keys = checkpoint(counts.where((F.col("copies") > 1) | ~has_complete_key()))
     days = partitions_holding(pitches, keys.select("game_pk"))
-    rows = with_keys(pitches.read(days), hint_by_size(keys.select(*PITCH_KEY)))
+    rows = KeySet(keys.select(*PITCH_KEY)).keep(pitches.read(days))
     return keys, checkpoint(rows.withColumn(_ROW_ID, F.monotonically_increasing_id()))
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from scorebook.functions.columns import column
-from scorebook.operators.joins import broadcast_if_small, hint_by_size, narrow_to, with_keys, without_keys
-from scorebook.operators.keys import changed_keys, latest_per_key
+from scorebook.operators.joins import KeySet, hint_by_size, narrow_to, with_keys
+from scorebook.operators.keys import latest_per_key
 from scorebook.operators.schema import align_to_schema, sanitize_columns
 from scorebook.storage.scratch import checkpoint
 from scorebook.storage.table import Batch, Table, partition_text
@@ -32,7 +32,7 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
         table.append(rows, add_columns=True)
         return
     partitions = partitions_holding(table, keys.select(keys.columns[0]))
-    kept = without_keys(table.read(partitions), hint_by_size(keys))
+    kept = KeySet(keys).remove(table.read(partitions))
     table.rewrite_partitions(partitions, _stack(kept, rows), add_columns=True)
 
 
@@ -42,16 +42,18 @@ def sync_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
     Those keys are left alone, new keys are appended, and only partitions that lose a row are
     rewritten. If nothing differs, nothing is committed. Keys and rows are read several times. A key's
     rows are compared by 64-bit digests, so that only keys and digests are shuffled to find out.
+    The keys of ``rows`` count whether or not ``keys`` lists them.
     """
     if not table.has_files():
         table.append(rows, add_columns=True)
         return
     rows = align_to_schema(sanitize_columns(rows), table.schema, add_columns=True)
-    digested = [*keys.columns, _digest(rows)]
-    found = checkpoint(align_to_schema(_stored_rows(table, keys), rows.schema).select(*digested, _place(table)))
-    differences = changed_keys(found.drop("_place"), rows.select(*digested), keys.columns)
-    changed = broadcast_if_small(differences.select(*keys.columns))
-    _replace_found(table, found, changed, with_keys(rows, changed))
+    key = keys.columns
+    groups = checkpoint(rows.select(key[0]).union(keys.select(key[0])).distinct())
+    nearby = KeySet(groups).narrow(table.read(partitions_holding(table, groups)))
+    changed = checkpoint(_unequal_keys(align_to_schema(nearby, rows.schema), keys, rows))
+    outdated = KeySet(changed.where("_is_stored").select(*key))
+    _replace_found(table, nearby.select(*key, _place(table)), outdated, KeySet(changed.select(*key)).keep(rows))
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -78,7 +80,7 @@ def keep_latest(
     # Only stored rows have a place, which makes them win a tie.
     latest = latest_per_key(_stack(found, rows), key, [*order, "_place"])
     winners = checkpoint(latest.where(F.col("_place").isNull()).drop("_place"))
-    _replace_found(table, found, hint_by_size(winners.select(*key)), winners, batch)
+    _replace_found(table, found, KeySet(winners.select(*key)), winners, batch)
 
 
 def insert_new_keys(table: Table, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
@@ -136,17 +138,30 @@ def _digest(rows: DataFrame) -> Column:
     return F.xxhash64(*values, *[value.isNull() for value in values]).alias("_digest")
 
 
+def _unequal_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those keys of ``keys`` and ``rows`` whose stored rows are not just ``rows``, and whether each ``_is_stored``."""
+    key, digest, sign = keys.columns, F.col("_digest"), F.col("_sign")
+    signed = (
+        stored.select(*key, _digest(rows), F.lit(-1).alias("_sign"))
+        .union(rows.select(*key, _digest(rows), F.lit(1)))
+        .union(keys.select(*key, F.lit(0), F.lit(0)))
+    )
+    # The digests of equal rows cancel out. They are added in halves, so that the sums don't overflow.
+    high, low = (F.sum(sign * half) for half in (F.shiftright(digest, 32), digest.bitwiseAND(2**32 - 1)))
+    is_unequal = (F.max(sign) >= 0) & ((high != 0) | (low != 0))
+    compared = signed.groupBy(*key).agg((F.min(sign) < 0).alias("_is_stored"), is_unequal.alias("_is_unequal"))
+    return compared.where("_is_unequal").drop("_is_unequal")
+
+
 def _stored_rows(table: Table, keys: DataFrame) -> DataFrame:
     nearby = table.read(partitions_holding(table, keys.select(keys.columns[0])))
     return with_keys(nearby, hint_by_size(keys))
 
 
-def _replace_found(
-    table: Table, found: DataFrame, keys: DataFrame, rows: DataFrame, batch: Batch | None = None
-) -> None:
+def _replace_found(table: Table, found: DataFrame, keys: KeySet, rows: DataFrame, batch: Batch | None = None) -> None:
     """Swap the rows of ``keys`` for ``rows``, given that all stored ones are among ``found``."""
-    partitions = _places_of(with_keys(found, keys))
-    kept = without_keys(table.read(partitions), keys)
+    partitions = _places_of(keys.keep(found))
+    kept = keys.remove(table.read(partitions))
     table.rewrite_partitions(partitions, _stack(kept, rows), add_columns=True, batch=batch)
 
 

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from random import Random
 from typing import Any
 from unittest.mock import patch
 
@@ -125,6 +126,29 @@ def _stop_at_commit(table: Table, is_committed: bool) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def task_metrics(spark: SparkSession) -> Iterator[list[Any]]:
+    """Yield a list that, after the block, holds Spark's metrics of every task that ran within it."""
+    context, metrics = spark._jsc.sc(), []
+    first = context.dagScheduler().nextJobId()
+    yield metrics
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    for stage in {stage for job in jobs if job for stage in job.stageIds}:
+        tasks = context.statusStore().taskList(stage, 0, 10_000)
+        measured = (tasks.apply(number).taskMetrics() for number in range(tasks.size()))
+        metrics.extend(task.get() for task in measured if task.isDefined())
+
+
+def shuffled_bytes(tasks: Iterable[Any]) -> int:
+    return sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks)
+
+
+def bulky_pitches(count: int, **fixed: Any) -> list[dict[str, Any]]:
+    """Pitches of one game, each with 2,000 bytes of made-up text that a shuffle can't compress."""
+    return [{"at_bat_number": number, "des": Random(number).randbytes(1000).hex(), **fixed} for number in range(count)]
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in COLUMNS:
