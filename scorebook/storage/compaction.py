@@ -1,6 +1,8 @@
 """Bringing the files of each partition of a table close to a target size."""
 
 import json
+import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,10 +10,19 @@ from pyspark.sql.types import AtomicType, StructType
 
 from scorebook.functions.columns import column
 from scorebook.operators.schema import no_rows
+from scorebook.session import temporary_settings
 from scorebook.storage.scratch import checkpoint
 from scorebook.storage.table import Table, partition_text
 
 TARGET_FILE_BYTES = 128 << 20
+# A task gets about this many stored bytes through a shuffle, in which rows take several times their stored size.
+_SHUFFLED_TASK_BYTES = 16 << 20
+_REWRITE_SETTINGS = {
+    # A task's rows are sorted only once it meets a second partition, so a task with one large file sorts nothing.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # Spark would otherwise run a union of single tasks as one task.
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
 
 def file_counts(table: Table) -> DataFrame:
@@ -28,31 +39,53 @@ def compact_files(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFr
     """Rewrite the partitions that have more files than their size calls for, and leave the others alone.
 
     Returns each ``partition`` with its ``files_before`` and ``files_after``. A rewrite is one commit, so a
-    failure changes nothing. Merged files can turn out so much smaller that fewer would do; those are
+    failure changes no row. Merged files can turn out so much smaller that fewer would do; those are
     merged again, so that a second call finds nothing to do.
+
+    Small partitions are shuffled, several to a task. A large one is merged straight from its files. If it
+    still has cloned rows, whose files it shares with others, it is first shuffled into small files of its own.
     """
-    before = after = checkpoint(file_counts(table))
-    needed = F.ceil(F.col("bytes") / target_bytes)
-    while fragmented := dict(after.where(F.col("files") > needed).select("partition", needed).collect()):
-        _rewrite(table, fragmented)
+    after = checkpoint(file_counts(table))
+    before = after.select("partition", F.col("files").alias("files_before"))
+    needed = F.least(F.ceil(F.col("bytes") / target_bytes), "files_before")
+    is_fragmented = F.col("files") > needed
+    while todo := after.join(before, "partition").where(is_fragmented).select("partition", "bytes", needed).collect():
+        _rewrite(table, todo, min(_SHUFFLED_TASK_BYTES, target_bytes))
         after = checkpoint(file_counts(table))
-    files_after = after.select("partition", F.col("files").alias("files_after"))
-    return before.select("partition", F.col("files").alias("files_before")).join(files_after, "partition")
+    return before.join(after.select("partition", F.col("files").alias("files_after")), "partition")
+
+
+def _rewrite(table: Table, fragmented: list[tuple[str, float, int]], task_bytes: int) -> None:
+    direct = {name: files for name, size, files in fragmented if size > task_bytes and not table.is_cloned(name)}
+    parts = [table.read([name]).coalesce(files) for name, files in direct.items()]
+    if sizes := {name: size for name, size, _ in fragmented if name not in direct}:
+        parts.append(_shuffled(table, sizes, task_bytes))
+    with temporary_settings(table.spark, _REWRITE_SETTINGS):
+        table.rearrange([*direct, *sizes], reduce(DataFrame.union, parts))
 
 
-def _rewrite(table: Table, files: dict[str, int]) -> None:
+def _shuffled(table: Table, sizes: dict[str, float], task_bytes: int) -> DataFrame:
+    bytes_per_core = sum(sizes.values()) / table.spark.sparkContext.defaultParallelism
+    spans = _task_spans(sizes, task_bytes, min(task_bytes, bytes_per_core))
     # A join on one row per partition, of which a table has a bounded number.
-    listed = F.explode(F.from_json(F.lit(json.dumps(files)), "map<string, int>")).alias("_name", "_files")
+    listed = F.explode(F.from_json(F.lit(json.dumps(spans)), "map<string, array<int>>")).alias("_name", "_span")
     plan = F.broadcast(table.spark.range(1).select(listed))
     content = [column(field.name) for field in table.schema if isinstance(field.dataType, AtomicType)]
-    file_number = F.pmod(F.xxhash64("_name", *content), F.col("_files"))
-    tasks = max(table.spark.sparkContext.defaultParallelism, sum(files.values()) - len(files))
+    task = F.col("_span")[0] + F.pmod(F.xxhash64("_name", *content), F.col("_span")[1]).cast("int")
+    planned = table.read(sizes).join(plan, _partition(table) == F.col("_name")).withColumn("_task", task)
+    return planned.drop(*plan.columns).repartitionById(max(map(sum, spans.values())), "_task").drop("_task")
 
-    def deal(rows: DataFrame) -> DataFrame:
-        planned = rows.join(plan, _partition(table) == F.col("_name"))
-        return planned.repartition(tasks, "_name", file_number).drop(*plan.columns)
 
-    table.rearrange(files, deal)
+def _task_spans(sizes: dict[str, float], task_bytes: int, shared_bytes: float) -> dict[str, tuple[int, int]]:
+    """Each partition's first task and number of tasks. Partitions share a task only within ``shared_bytes``."""
+    spans, tasks, load = {}, 0, math.inf
+    for name, size in sorted(sizes.items()):
+        own = math.ceil(size / task_bytes)
+        if load + size > shared_bytes:
+            tasks, load = tasks + own, 0
+        spans[name] = (tasks - own, own)
+        load += size
+    return spans
 
 
 def _partition(table: Table) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from scorebook.operators.joins import BROADCAST_LIMIT_SETTING, KeySet, with_keys, without_keys
 from scorebook.plans.loading import repairs
 from scorebook.session import temporary_settings
-from tests.support import assert_same_rows, build, bulky_pitches, shuffled_bytes, task_metrics
+from scorebook.storage.compaction import compact_files
+from tests.support import assert_same_rows, build, bulky_pitches, shuffled_bytes, task_metrics, values
 
 PITCHES = 2000
 TEXT_BYTES = PITCHES * 2000
@@ -35,3 +36,31 @@ def test_a_repair_shuffles_sound_rows_only_to_write_them(spark, warehouse, small
         repairs.merge_and_deduplicate(warehouse, build(spark, "pitch_feed"))
     assert_same_rows(warehouse.pitches.read(), build(spark, "pitches", *pitches))
     assert TEXT_BYTES < shuffled_bytes(tasks) < 2 * TEXT_BYTES
+
+
+def test_more_days_to_compact_make_more_tasks_and_not_larger_ones(spark, warehouse):
+    table, days = warehouse.table("numbers", partition_by="day"), 3 * spark.sparkContext.defaultParallelism
+    rows = spark.range(days * 1000).select((F.col("id") % days).alias("day"), F.xxhash64("id").alias("number"))
+    for half in ("number < 0", "number >= 0"):
+        table.append(rows.where(half))
+    with task_metrics(spark) as tasks:
+        counts = compact_files(table, target_bytes=15_000)
+    assert values(counts, "files_before", "files_after") == [(2, 1)] * days
+    assert_same_rows(table.read(), rows)
+    writers = [task for task in tasks if task.outputMetrics().recordsWritten()]
+    assert [task.shuffleReadMetrics().recordsRead() for task in writers] == [1000] * days
+    assert not any(task.peakExecutionMemory() for task in writers), "a task with one file has nothing to sort"
+
+
+def test_a_large_day_becomes_one_file_without_a_shuffle_to_one_task(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("scorebook.storage.compaction._SHUFFLED_TASK_BYTES", 20_000, raising=False)
+    table = warehouse.table("numbers", partition_by="day")
+    rows = spark.range(20_000).select((F.col("id") % 2).alias("day"), F.xxhash64("id").alias("number"))
+    rows.repartition(3).write.parquet(str(tmp_path / "origin"))
+    table.clone_from(str(tmp_path / "origin"))
+    with task_metrics(spark) as tasks:
+        counts = compact_files(table)
+    assert values(counts, "files_before", "files_after") == [(3, 1)] * 2
+    assert_same_rows(table.read(), rows)
+    assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) < 3000
+    assert max(task.outputMetrics().recordsWritten() for task in tasks) == 10_000
