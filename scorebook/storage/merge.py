@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from scorebook.functions.columns import column
-from scorebook.operators.joins import KeySet, hint_by_size, narrow_to, with_keys
+from scorebook.operators.joins import KeySet, narrow_to
 from scorebook.operators.keys import latest_per_key
 from scorebook.operators.schema import align_to_schema, sanitize_columns
-from scorebook.storage.scratch import checkpoint
+from scorebook.storage.scratch import checkpoint, scratch_tables
 from scorebook.storage.table import Batch, Table, partition_text
 
 # The side table is stored anew once it is so many versions behind. Until then, changed partitions are scanned.
@@ -58,9 +58,12 @@ def sync_keys(table: Table, keys: DataFrame, rows: DataFrame) -> None:
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Let ``rows`` replace all stored rows of their keys, and insert those with new keys."""
-    if table.has_files():
-        rows = checkpoint(rows)
-    sync_keys(table, rows.select(*key), rows)
+    if not table.has_files():
+        table.append(rows, add_columns=True)
+        return
+    with scratch_tables(rows.sparkSession) as keep:
+        rows = keep(align_to_schema(sanitize_columns(rows), table.schema, add_columns=True))
+        sync_keys(table, rows.select(*key).limit(0), rows)
 
 
 def keep_latest(
@@ -155,7 +158,7 @@ def _unequal_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFr
 
 def _stored_rows(table: Table, keys: DataFrame) -> DataFrame:
     nearby = table.read(partitions_holding(table, keys.select(keys.columns[0])))
-    return with_keys(nearby, hint_by_size(keys))
+    return KeySet(keys).keep(nearby)
 
 
 def _replace_found(table: Table, found: DataFrame, keys: KeySet, rows: DataFrame, batch: Batch | None = None) -> None:

@@ -1,5 +1,7 @@
 """Jobs move wide rows no more often than they must, and give each task a bounded share of them."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +66,13 @@ def test_a_large_day_becomes_one_file_without_a_shuffle_to_one_task(spark, wareh
     assert_same_rows(table.read(), rows)
     assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) < 3000
     assert max(task.outputMetrics().recordsWritten() for task in tasks) == 10_000
+
+
+def test_corrections_shuffle_the_other_stored_rows_only_to_write_them(spark, warehouse, small_broadcasts):
+    pitches, corrections = bulky_pitches(PITCHES), bulky_pitches(100, batter=11)
+    warehouse.pitches.append(build(spark, "pitches", *pitches))
+    with task_metrics(spark) as tasks:
+        repairs.merge_corrections(warehouse, build(spark, "pitch_feed", *corrections))
+    corrected = [{**pitch, "game_date": date(2024, 9, 1)} for pitch in corrections]
+    assert_same_rows(warehouse.pitches.read(), build(spark, "pitches", *corrected, *pitches[100:]))
+    assert TEXT_BYTES < shuffled_bytes(tasks) < 1.5 * TEXT_BYTES
