@@ -37,6 +37,8 @@ FILE_OPTIONS = {
     "parquet": {},
 }
 _DAY_FOLDER = "game_day"
+# Readers tell the codec by a file's name, so plain and compressed files may lie side by side.
+_COMPRESSED_TEXT = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def game_day() -> Column:
@@ -64,9 +66,10 @@ def incomplete_rows(feed: DataFrame) -> DataFrame:
 
 
 def land_by_day(feed: DataFrame, folder: str, file_format: str) -> None:
-    """Add feed rows to a landing folder as new files, with one subfolder per game day."""
+    """Add feed rows to a landing folder as new files, with one subfolder per game day. CSV and JSON are gzipped."""
+    options = FILE_OPTIONS[file_format] | ({} if file_format == "parquet" else _COMPRESSED_TEXT)
     by_day = feed.withColumn(_DAY_FOLDER, game_day()).hint("rebalance", _DAY_FOLDER)
-    by_day.write.options(**FILE_OPTIONS[file_format]).partitionBy(_DAY_FOLDER).save(folder, file_format, "append")
+    by_day.write.options(**options).partitionBy(_DAY_FOLDER).save(folder, file_format, "append")
 
 
 def read_landed_day(spark: SparkSession, folder: str, file_format: str, day: date, schema: StructType) -> DataFrame:
@@ -99,11 +102,20 @@ def _layouts(spark: SparkSession, paths: list[str], file_format: str) -> list[tu
         names = spark.read.text(paths).select(F.explode(F.json_object_keys("value"))).distinct().collect()
         return [(_as_text(sorted(name for name, in names)), paths)]
     # Spark reads CSV by position, so files go together only if they have the same header.
-    beginnings = spark.read.text(paths).where("_metadata.file_block_start = 0 AND trim(value) != ''")
-    lines = beginnings.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
-    headers = lines.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
-    groups = headers.groupBy("header").agg(csv_header(F.col("header")), F.collect_list("file_path")).collect()
-    return [(_as_text(names), [_without_wildcards(unquote(path)) for path in own]) for _, names, own in sorted(groups)]
+    lines = _beginnings(spark, paths).select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("n"))
+    # To pick a text rather than its hash, Spark would sort all lines. The reader checks each file's header again.
+    headers = lines.groupBy("file_path").agg(F.min_by(F.xxhash64("value"), "n").alias("header"))
+    layouts = []
+    for _, own in headers.groupBy("header").agg(F.collect_list("file_path")).collect():
+        files = [_without_wildcards(unquote(path)) for path in own]
+        header, names = _beginnings(spark, files[:1]).select("value", csv_header(F.col("value"))).first()
+        layouts.append((header, names, files))
+    return [(_as_text(names), files) for _, names, files in sorted(layouts)]
+
+
+def _beginnings(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of each file's first split that are not blank."""
+    return spark.read.text(paths).where("_metadata.file_block_start = 0 AND trim(value) != ''")
 
 
 def _as_text(names: Sequence[str]) -> StructType:

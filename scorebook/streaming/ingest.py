@@ -15,21 +15,27 @@ from scorebook.streaming.runner import LandedFiles, run_available
 
 Feed = DataFrame | LandedFiles
 
+# A task writes up to a month of landing days side by side, and sorts its rows only if it meets more.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def append_all(table: Table, feed: Feed) -> None:
     """Store every landed row exactly once, repeats and all, with the day that it ``landed_on``.
 
-    Partition the table by that day. By game day, each batch's stragglers would leave tiny files all over it.
+    Partition the table by that day: a batch has few of them, and is then written without a shuffle. By game
+    day, each batch's stragglers would leave tiny files all over it.
     """
+    by_landing = table.partition_by == "landed_on"
+    write = table.append_as_dealt if by_landing else table.append
 
     def shaped(rows: DataFrame) -> DataFrame:
         return sanitize_columns(with_game_day(rows)).withColumn("landed_on", F.col("landed_at").cast("date"))
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        table.append(shaped(rows), add_columns=True, batch=batch)
+        write(shaped(rows), add_columns=True, batch=batch)
 
     table.create(shaped(no_rows(table.spark, feed.schema)).schema)
-    run_available(feed, table, "append_all", append)
+    run_available(feed, table, "append_all", append, settings=_UNSORTED_WRITES if by_landing else None)
 
 
 def append_new_keys(table: Table, quarantine: Table, feed: Feed) -> None:

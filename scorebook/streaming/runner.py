@@ -47,7 +47,8 @@ class LandedFiles(NamedTuple):
         return reader.load(self.folder).select("path")
 
     def read(self, listed: DataFrame) -> DataFrame:
-        return read_feed_files(self.spark, [row.path for row in listed.collect()], self.file_format, self.schema)
+        paths = [row.path for row in listed.collect()]
+        return read_feed_files(listed.sparkSession, paths, self.file_format, self.schema)
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:

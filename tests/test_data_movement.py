@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from scorebook.operators.joins import BROADCAST_LIMIT_SETTING, KeySet, with_keys, without_keys
 from scorebook.plans.loading import repairs
 from scorebook.session import temporary_settings
+from scorebook.sources.feed import land_by_day, read_landed_day, with_game_day
 from scorebook.storage.compaction import compact_files
+from scorebook.streaming.ingest import append_all
+from scorebook.streaming.runner import LandedFiles
 from tests.support import assert_same_rows, build, bulky_pitches, shuffled_bytes, task_metrics, values
 
 PITCHES = 2000
@@ -76,3 +79,26 @@ def test_corrections_shuffle_the_other_stored_rows_only_to_write_them(spark, war
     corrected = [{**pitch, "game_date": date(2024, 9, 1)} for pitch in corrections]
     assert_same_rows(warehouse.pitches.read(), build(spark, "pitches", *corrected, *pitches[100:]))
     assert TEXT_BYTES < shuffled_bytes(tasks) < 1.5 * TEXT_BYTES
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
+def test_the_feed_lands_compressed_and_is_stored_without_shuffle_or_sort(spark, warehouse, tmp_path, file_format):
+    feed, landing = build(spark, "pitch_feed", *[{"des": "Ball one. " * 200}] * PITCHES), tmp_path / "landing"
+    land_by_day(feed, str(landing), file_format)
+    assert sum(path.stat().st_size for path in landing.rglob("part-*")) < TEXT_BYTES / 10
+    table = warehouse.table("feed", partition_by="landed_on")
+    with task_metrics(spark) as tasks:
+        append_all(table, LandedFiles(spark, str(landing), file_format, feed.schema))
+    assert_same_rows(table.read().drop("landed_on"), with_game_day(feed))
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < PITCHES / 10
+    assert not any(task.peakExecutionMemory() for task in tasks if task.outputMetrics().recordsWritten())
+
+
+def test_csv_headers_are_found_without_holding_the_other_lines(spark, tmp_path):
+    count, width, day = 100_000, 2000, date(2024, 9, 1)
+    feed = spark.range(count).select(F.lit(day).alias("game_date"), F.repeat(F.lit("x"), width).alias("des"))
+    land_by_day(feed, str(tmp_path), "csv")
+    with task_metrics(spark) as tasks:
+        landed = read_landed_day(spark, str(tmp_path), "csv", day, feed.drop("des").schema)
+    assert landed.columns == feed.columns and landed.count() == count
+    assert max(task.peakExecutionMemory() for task in tasks) < count * width / 2
