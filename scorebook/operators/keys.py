@@ -46,7 +46,10 @@ def changed_keys(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
     ``change`` is added, removed or changed; ``old_rows`` and ``new_rows`` count the key's rows.
     """
     sides = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
-    variants = sides.groupBy(*map(column, old.columns)).agg(
+    # A task holds its distinct rows in memory, and a split of a well compressed file has millions. Rebalancing
+    # bounds a task's share. Doing so by a hash, and not by the key itself, leaves Spark free to split a hot key.
+    dealt = sides.withColumn("_key_hash", F.hash(*key)).hint("rebalance", "_key_hash")
+    variants = dealt.groupBy(*map(column, old.columns)).agg(
         F.count_if(~F.col("_is_new")).alias("old_rows"), F.count_if("_is_new").alias("new_rows")
     )
     keys = variants.groupBy(*key).agg(

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.operators.joins import BROADCAST_LIMIT_SETTING, KeySet, with_keys, without_keys
+from scorebook.operators.keys import changed_keys
 from scorebook.plans.loading import repairs
 from scorebook.session import temporary_settings
 from scorebook.sources.feed import land_by_day, read_landed_day, with_game_day
@@ -102,3 +103,13 @@ def test_csv_headers_are_found_without_holding_the_other_lines(spark, tmp_path):
         landed = read_landed_day(spark, str(tmp_path), "csv", day, feed.drop("des").schema)
     assert landed.columns == feed.columns and landed.count() == count
     assert max(task.peakExecutionMemory() for task in tasks) < count * width / 2
+
+
+def test_rows_are_compared_in_less_memory_than_one_input_split_takes(spark):
+    count, width = 150_000, 2048
+    old = spark.range(count, numPartitions=1).withColumn("text", F.repeat(F.md5(F.col("id").cast("string")), 64))
+    sizes = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}
+    with temporary_settings(spark, sizes), task_metrics(spark) as tasks:
+        changes = values(changed_keys(old, old.where("id != 7"), ["id"]))
+    assert changes == [(7, "removed", 1, 0)]
+    assert max(task.peakExecutionMemory() for task in tasks) < count * width / 2
