@@ -29,7 +29,8 @@ _TEXT_BYTES_PER_SHARD = 8 << 20
 # A task hands its counts on once it holds this many.
 _EVENTS_AT_ONCE = 1 << 21
 
-Events = Callable[[pa.Array], Iterable[np.ndarray]]
+# Gives the events of some texts in lots, each with how often they occur. An event may be listed more than once.
+Events = Callable[[pa.Array], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
 class ContextCounts(NamedTuple):
@@ -56,8 +57,8 @@ def count_events(texts: DataFrame, events_of: Events, slots: int) -> ContextCoun
         held = []
         for batch in batches:
             for rows in chunk_slices(pc.binary_length(batch["text"]).to_numpy()):
-                for events in events_of(batch["text"][rows]):
-                    held.append(np.unique(events, return_counts=True))
+                for counted in events_of(batch["text"][rows]):
+                    held.append(counted)
                     if sum(len(counts) for _, counts in held) > _EVENTS_AT_ONCE:
                         yield from dealt(held)
                         held = []
@@ -90,7 +91,7 @@ def count_events(texts: DataFrame, events_of: Events, slots: int) -> ContextCoun
 
 def look_up(events: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The odds in each event's slot, and whether they are another event's, so that this one is *rare*."""
-    entries = frequent.take(_slots(events, len(frequent)), axis=0)
+    entries = frequent.take(_slots(events, len(frequent)), axis=0, mode="clip")
     return entries[..., 1], entries[..., 0] != events
 
 
@@ -171,7 +172,9 @@ def _by_shard(events: np.ndarray, shard_count: int) -> list[tuple[int, slice]]:
 
 def _slots(events: np.ndarray, slots: int) -> np.ndarray:
     """Slots follow the order of the shards, so each shard fills a part of the table on its own."""
-    return ((events >> (65 - slots.bit_length())) ^ (events & min(255, slots - 1))).view(np.int64)
+    places = events >> (65 - slots.bit_length())
+    places ^= events & min(255, slots - 1)
+    return places.view(np.int64)
 
 
 def _shard_row(shard: int, **numbers: np.ndarray) -> pa.RecordBatch:

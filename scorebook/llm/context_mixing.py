@@ -38,6 +38,9 @@ _KNOTS = (1.5, 4.0)
 _STEP_BYTES = 32
 _HISTORY_BYTES = 8
 _BYTES_AT_ONCE = 1 << 15
+# What each byte adds to a word's hash is tabled for the first places of a word, and computed beyond them.
+_TABLED_PLACES = 255
+_BYTE_HASHES = arrays.scramble(np.arange((_TABLED_PLACES + 1) << 8))
 
 
 def fit_bit_predictors(training: DataFrame, text: str = "text", table_bits: int = 23) -> ContextCounts:
@@ -48,13 +51,8 @@ def fit_bit_predictors(training: DataFrame, text: str = "text", table_bits: int
     """
     if not 9 <= table_bits <= 30:
         raise ValueError("table_bits must be from 9 to 30")
-
-    def events(texts: pa.Array) -> Iterator[np.ndarray]:
-        blocks = _Stream(_normalised(texts)).blocks()
-        while some := list(islice(blocks, CHUNK_BYTES // _BYTES_AT_ONCE)):
-            yield from map(np.concatenate, zip(*some))
-
-    return count_events(training.select(whole_text(text)), events, slots=1 << (table_bits - 2))
+    texts = training.select(whole_text(text))
+    return count_events(texts, lambda chunk: _Stream(_normalised(chunk)).counted(), slots=1 << (table_bits - 2))
 
 
 def score_texts(docs: DataFrame, predictors: ContextCounts, text: str = "text") -> DataFrame:
@@ -102,18 +100,39 @@ class _Stream:
 
     def blocks(self) -> Iterator[np.ndarray]:
         """The events of all bytes in order, by predictor, a bounded number at a time."""
+        for start, data, words in self._words():
+            histories = self._histories_within_texts(start, start + len(data))
+            contexts = np.stack([*(histories >> (64 - 8 * order) for order in _ORDERS), words])
+            yield _to_events(contexts, _SALTS[:, None], data)
+
+    def counted(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The events of ``blocks`` in sorted lots, each with its counts.
+
+        A byte and its longest context make a *gram*. The distinct grams are few, and give the counts of all orders.
+        """
+        longest, blocks = max(_ORDERS), self._words()
+        for first in range(0, len(self.data), CHUNK_BYTES):
+            size = min(CHUNK_BYTES, len(self.data) - first)
+            grams, in_words = np.empty(size, np.uint64), np.empty(size, np.uint64)
+            for start, data, words in islice(blocks, CHUNK_BYTES // _BYTES_AT_ONCE):
+                own = slice(start - first, start - first + len(data))
+                grams[own] = self._histories_within_texts(start, start + len(data)) >> (64 - 8 * longest) << 8 | data
+                in_words[own] = _to_events(words, _SALTS[-1], data)
+            yield _tally(in_words)
+            grams, counts = _tally(grams)
+            for order, salt in zip(_ORDERS, _SALTS):
+                shorter = grams >> 8 * (longest - order + 1)
+                events, places = np.unique(_to_events(shorter, salt, grams & 255), return_inverse=True)
+                yield events, np.bincount(places, counts).astype(np.int64)
+
+    def _words(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Block by block: its start, its bytes, and a hash of the word so far before each."""
         word_size, word_hash = 0, 0
         for start in range(0, len(self.data), _BYTES_AT_ONCE):
             data = self.data[start : start + _BYTES_AT_ONCE]
-            histories = self._histories_within_texts(start, start + len(data))
             words, word_size = _word_hashes(data, word_size, word_hash)
             word_hash = words[-1]
-            events = np.stack([*(histories >> (64 - 8 * order) for order in _ORDERS), words[:-1]])
-            events += _SALTS[:, None]
-            events *= arrays.GOLDEN
-            events &= ~np.uint64(255)
-            events |= data.astype(np.uint64)
-            yield events
+            yield start, data, words[:-1]
 
     def _histories_within_texts(self, start: int, stop: int) -> np.ndarray:
         """What precedes each of these bytes, with end marks in place of the text before."""
@@ -126,16 +145,35 @@ class _Stream:
         return histories
 
 
+def _to_events(contexts: np.ndarray, salt: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Turn contexts, in place, into the events of the bytes that follow them."""
+    contexts += salt
+    contexts *= arrays.GOLDEN
+    contexts &= ~np.uint64(255)
+    contexts |= following.astype(np.uint64)
+    return contexts
+
+
+def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and their counts. Sorts ``values`` in place."""
+    values.sort()
+    firsts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return values[firsts], np.diff(firsts, append=len(values))
+
+
 def _word_hashes(data: np.ndarray, begun_size: int, begun_hash: int) -> tuple[np.ndarray, int]:
     """A hash of the word so far, before each byte and after the last, and the size of the word left open."""
     starts = np.append(0, np.flatnonzero((data == ord(" ")) | (data == ord("\n"))) + 1)
     sizes = np.diff(starts, append=len(data) + 1)
-    places = arrays.positions_in_runs(sizes)
+    word_starts = np.repeat(starts, sizes)
+    places = np.arange(1, len(data) + 1) - word_starts[:-1]
     places[: sizes[0]] += begun_size
-    sums = np.cumulative_sum(arrays.scramble((places[:-1] + 1) << 8 | data), include_initial=True)
-    sums -= np.repeat(sums[starts], sizes)
+    is_tabled = sizes.max() + begun_size <= _TABLED_PLACES
+    placed = places << 8 | data
+    sums = np.cumulative_sum(_BYTE_HASHES[placed] if is_tabled else arrays.scramble(placed), include_initial=True)
+    sums -= sums[word_starts]
     sums[: sizes[0]] += np.uint64(begun_hash)
-    return sums, places[-1]
+    return sums, sizes[-1] - 1 + (begun_size if len(sizes) == 1 else 0)
 
 
 def _normalised(texts: pa.Array) -> np.ndarray:
@@ -174,7 +212,7 @@ def _code_lengths(odds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     for rows in np.array_split(np.argsort(sizes), -(-len(sizes) * _STEP_BYTES // _BYTES_AT_ONCE)):
         offsets = np.arange(_STEP_BYTES)
         while len(rows := rows[sizes[rows] > offsets[0]]):
-            cells = odds.take(starts[rows, None] + offsets, axis=1, mode="clip")
+            cells = odds.take(offsets[:, None] + starts[rows], axis=1, mode="clip").transpose(0, 2, 1)
             cost, weights[rows], bends[rows] = _mix(cells, offsets < sizes[rows, None], weights[rows], bends[rows])
             nats[rows] += cost
             offsets += _STEP_BYTES
@@ -189,20 +227,22 @@ def _mix(cells: np.ndarray, is_text: np.ndarray, weights: np.ndarray, bends: np.
     """
     texts, step = is_text.shape
     # The bits of all texts lie along the last axis, which keeps the inner loops long although a step is short.
-    by_place = np.multiply(cells.transpose(0, 2, 1), is_text.T, order="C")
-    inputs = by_place.view(np.int8).astype(np.float32)
+    inputs = np.ascontiguousarray(cells.transpose(0, 2, 1)).view(np.int8).astype(np.float32)
+    inputs.reshape(-1, step, texts, 8)[:, ~is_text.T] = 0
 
     odds = np.einsum("pb,psb->sb", np.multiply(weights.reshape(8 * texts, -1).T, UNIT, order="C"), inputs)
     ramps = [odds.clip(-knot, knot) for knot in _KNOTS]
     for ramp, bend in zip(ramps, bends.T):
         odds += bend.repeat(8) * ramp
     # A bit's chance is (1 + lean) / 2.
-    leans = np.tanh(odds.clip(-16, 16, out=odds) * 0.5, out=odds)
-    gains = np.log(1 + leans).sum(axis=0).reshape(texts, 8)
+    leans = np.tanh(np.multiply(odds.clip(-16, 16, out=odds), 0.5, out=odds), out=odds)
+    doubled = 1 + leans
+    gains = np.log(doubled, out=doubled).sum(axis=0).reshape(texts, 8)
     # Past a text's end all odds are even, so counting from even odds leaves those places out.
     cost = 8 * math.log(2) * is_text.sum(axis=1) - gains.sum(axis=1)
 
-    errors = 0.5 * (1 - leans)
+    # These are twice the errors. Their sums are halved instead, as there are far fewer.
+    errors, scale = np.subtract(1, leans, out=leans), 0.5 / step
     mixer_pull = np.einsum("sb,psb->pb", errors, inputs).T.reshape(weights.shape)
     refiner_pull = np.array([np.einsum("sb,sb->b", errors, ramp) for ramp in ramps]).reshape(-1, texts, 8).sum(axis=2).T
-    return cost, weights + _MIXER_RATE * UNIT / step * mixer_pull, bends + _REFINER_RATE / step * refiner_pull
+    return cost, weights + _MIXER_RATE * UNIT * scale * mixer_pull, bends + _REFINER_RATE * scale * refiner_pull

@@ -70,7 +70,9 @@ def _count_tokens(chunk: pa.RecordBatch) -> Iterator[Columns]:
 
 def _look_up(chunk: pa.RecordBatch, frequent: pa.Table) -> Iterator[Columns]:
     tokens = _tokens(chunk["text"])
-    counts = np.append(frequent["n"].to_numpy(), 0)[arrays.find_in(tokens.vocabulary, frequent["word"])]
+    # A chunk has the fewer words, so they make the hash table. Frequent words that it lacks land in a spare place.
+    counts = np.zeros(len(tokens.vocabulary) + 1, np.int64)
+    counts[arrays.find_in(frequent["word"], tokens.vocabulary)] = frequent["n"].to_numpy()
     logs = np.bincount(tokens.rows, np.log10(counts + 1)[tokens.ids])
     rare = np.flatnonzero((counts == 0)[tokens.ids])
     rare = rare[np.argsort(tokens.rows[rare], kind="stable")]

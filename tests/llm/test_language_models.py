@@ -49,6 +49,17 @@ def events_of(data):
     return np.concatenate(list(context_mixing._Stream(np.frombuffer(data, np.uint8)).blocks()), axis=1)
 
 
+def test_counting_by_grams_gives_the_events_of_all_bytes(monkeypatch):
+    monkeypatch.setattr(context_mixing, "CHUNK_BYTES", 1 << 16)
+    data = "".join(f"{text}\n" for text in ["", "a", "ori" * 30_000, "é" * 200, *map(prose, range(300))]).encode()
+    counted = context_counts._add_up(context_mixing._Stream(np.frombuffer(data, np.uint8)).counted())
+    assert all(map(np.array_equal, counted, np.unique(events_of(data), return_counts=True)))
+
+
+def test_a_word_has_the_same_events_with_and_without_a_very_long_neighbour():
+    assert np.array_equal(events_of(b"tamori\n"), events_of(b"x" * 300 + b"\ntamori\n")[:, 301:])
+
+
 def test_the_chances_of_all_next_bytes_sum_to_one(predictors):
     asked = np.stack([events_of(b"tamo ri" + bytes([byte]) + b"\n")[:, 7] for byte in range(256)], axis=1)
     events, counts = context_counts._add_up(map(context_counts._unpacked, predictors.shards.collect()))
