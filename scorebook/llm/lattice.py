@@ -1,17 +1,15 @@
 """Cutting words into pieces in Spark SQL: a join builds each word's lattice, and a fold finds its best path."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.functions.columns import bind
-from scorebook.llm.pieces import START_UNIT, Vocabulary
+from scorebook.llm.pieces import Vocabulary, gap_ranks
 
 _LONGEST_PLAIN_KEY = 63
-# Ends every list of merges, so that a list with one more merge comes first.
-_NO_MORE_MERGES = 2**63 - 1
-_PRUNE_EVERY = 32
-_PATHS = "array<struct<cost: array<long>, start: int, ids: binary>>"
+# A BPE cost has a rank for the gap before each character, last gap first. Spark copies bytes faster than lists.
+_RANK_BYTES = 4
+_NO_MERGE = b"\xff" * _RANK_BYTES
 
 
 def word_key(word: Column) -> Column:
@@ -23,92 +21,111 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary, partitions: int) ->
     """For each distinct ``word``, its ``key`` and the ``ids`` of its pieces, packed as big-endian bytes.
 
     The words are shuffled once, into ``partitions`` tasks. Their edges stay in the task, since the piece
-    table, whose size the model fixes, is broadcast.
+    tables, whose size the model fixes, are broadcast.
     """
     longest = max(map(len, vocabulary.pieces))
     keyed = words.select(word_key(F.col("word")).alias("key"), "word").repartition(partitions, "key")
+    edges = F.broadcast(_edge_table(words.sparkSession, vocabulary))
+    positions = _longest_pieces(keyed, vocabulary, longest).join(edges, "piece_id", "left")
+    # A single character is an edge even if it is no piece, so that every position can be reached.
+    unknown = F.struct(
+        F.lit(1).alias("size"),
+        _unknown_ids(F.substring("backwards", 1, 1), vocabulary).alias("ids"),
+        F.lit(_edge_cost(vocabulary.unknown_cost, vocabulary.is_bpe)).alias("cost"),
+    )
+    position = F.struct("last", F.coalesce("single", unknown).alias("single"), "longer")
+    lattices = positions.groupBy("key").agg(F.sort_array(F.collect_list(position)).alias("lattice"))
+    return lattices.select("key", _viterbi(F.col("lattice"), vocabulary.is_bpe, longest).alias("ids"))
+
+
+def _longest_pieces(keyed: DataFrame, vocabulary: Vocabulary, longest: int) -> DataFrame:
+    """One row per position ``last`` of each word, with the ``piece_id`` of the longest piece that ends there."""
     # One scan gives what precedes each position, spelled backwards; a substring by position would rescan the word
-    # each time. Edges thus arise in the order that the fold needs, which leaves their sort nothing to move.
+    # each time. Positions thus arise in the order that the fold needs, which leaves their sort nothing to move.
     behind = F.reverse(F.regexp_extract_all(F.reverse("word"), F.lit(f"(?s)(?=(.{{1,{longest}}}))."), 1))
     substrings = (
         keyed.select("key", F.posexplode(behind).alias("last", "behind"))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("behind"))))
+        .withColumn("reach", F.length("behind"))
+        .withColumn("size", F.explode(F.sequence(F.lit(1), "reach")))
         .withColumn("backwards", F.substring("behind", 1, F.col("size")))
     )
     # Spark looks up a lone number faster than a string. Spellings are compared by a range, to stay out of the key.
-    is_piece = (F.xxhash64("backwards") == F.col("hash")) & F.col("backwards").between(F.col("piece"), F.col("piece"))
-    # A single character is an edge even if it is no piece, so that every position can be reached.
-    matched = substrings.join(F.broadcast(_piece_table(words, vocabulary)), is_piece, "left")
-    edge = F.struct(
-        (F.col("last") + 1).alias("stop"),
-        "size",
-        F.coalesce("ids", _unknown_ids(F.col("backwards"), vocabulary)).alias("ids"),
-        F.coalesce("cost", _longs(vocabulary.unknown_cost)).alias("cost"),
-    )
-    lattices = matched.where("ids IS NOT NULL OR size = 1").groupBy("key").agg(F.collect_list(edge).alias("edges"))
-    ids = bind(F.sort_array("edges"), lambda edges: _viterbi(edges, vocabulary.is_bpe))
-    return lattices.select("key", ids.alias("ids"))
+    is_tail = (F.xxhash64("backwards") == F.col("hash")) & F.col("backwards").between(F.col("tail"), F.col("tail"))
+    matched = substrings.join(F.broadcast(_tail_table(keyed.sparkSession, vocabulary)), is_tail, "left")
+    preceding = F.substring("behind", F.col("size") + 1, 1)
+    is_longest = (F.col("size") == F.col("reach")) | ~F.contains("preceded_by", preceding)
+    return matched.where(F.when(F.col("tail").isNull(), F.col("size") == 1).otherwise(is_longest))
 
 
-def _viterbi(edges: Column, is_bpe: bool) -> Column:
+def _viterbi(lattice: Column, is_bpe: bool, longest: int) -> Column:
     """Fold over a word's positions. The state is the best path to each recent one, latest first.
 
-    Spark copies the state at every step, so a step takes all edges that end together, and the state
-    reaches back no further than the word's longest edge.
+    A step compares the edges that end together by two numbers each, and builds only the winner's path.
     """
 
-    def path(cost: Column, start: Column, ids: Column) -> Column:
-        """Paths compare by cost, and then by where their last piece starts."""
-        return F.struct(cost.alias("cost"), start.alias("start"), ids.alias("ids"))
-
-    def extend(before: Column, edge: Column) -> Column:
-        start = edge.stop - edge.size
-        if is_bpe:
-            merges = F.transform(edge.cost, lambda merge: merge + start.cast("long") * START_UNIT)
-            cost = F.when(edge.size == 1, before.cost).otherwise(F.sort_array(F.concat(before.cost, merges)))
-        else:
-            cost = F.array(before.cost[0] + edge.cost[0])
-        return path(cost, start, F.concat(before.ids, edge.ids))
-
-    def without_common_merges(paths: Column) -> Column:
-        """Merges that all open paths share decide nothing, and would slow a long word down."""
-        common = F.aggregate(paths, paths[0].cost, lambda shared, other: F.array_intersect(shared, other.cost))
-        return bind(
-            F.array_remove(common, _NO_MORE_MERGES),
-            lambda settled: F.transform(paths, lambda one: path(F.array_except(one.cost, settled), one.start, one.ids)),
-        )
-
-    def advance(paths: Column, ending: Column, reach: Column) -> Column:
-        best = F.array_min(F.transform(ending, lambda edge: extend(paths[edge.size - 1], edge)))
-        recent = F.transform(reach, lambda back: F.when(back == 0, best).otherwise(F.get(paths, back - 1)))
-        if not is_bpe:
-            return recent
-        pruned = bind(F.array_compact(recent), without_common_merges)
-        return F.when(ending[0].stop % _PRUNE_EVERY == 0, pruned).otherwise(recent)
-
-    empty = F.array(path(_longs([_NO_MORE_MERGES if is_bpe else 0]), F.lit(0), F.lit(b""))).cast(_PATHS)
-    return bind(
-        F.sequence(F.lit(0), F.array_max(edges.size) - 1),
-        lambda reach: F.aggregate(_by_stop(edges), empty, lambda paths, ending: advance(paths, ending, reach))[0].ids,
-    )
-
-
-def _by_stop(edges: Column) -> Column:
-    """Edges sorted by end and size, as one list per end. Each list begins with a single character."""
-
-    def runs(firsts: Column) -> Column:
-        ends = F.array_append(F.slice(firsts, 2, F.size(firsts)), F.size(edges))
-        return F.zip_with(firsts, ends, lambda first, end: F.slice(edges, first + 1, end - first))
-
-    return bind(F.filter(F.sequence(F.lit(0), F.size(edges) - 1), lambda place: edges[place].size == 1), runs)
-
-
-def _piece_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    def rank(cost: Column, back: Column) -> Column:
+        """The rank of the merge across the gap that lies ``back`` characters before the end."""
+        return F.substring(cost, back * _RANK_BYTES - (_RANK_BYTES - 1), _RANK_BYTES)
+
+    def advance(paths: Column, position: Column) -> Column:
+        def before(edge: Column) -> Column:
+            return F.element_at(paths, edge.size)
+
+        def better(shorter: Column, longer: Column) -> Column:
+            if is_bpe:
+                # Of two merges of one rank the left comes first, which is that across the longer edge's start.
+                wins = rank(longer.cost, shorter.size) < rank(before(shorter).cost, longer.size - shorter.size)
+            else:
+                wins = before(longer).cost + longer.cost <= before(shorter).cost + shorter.cost
+            return F.when(wins, longer).otherwise(shorter)
+
+        def extend(edge: Column) -> Column:
+            if is_bpe:
+                cost = F.substring(F.concat(edge.cost, before(edge).cost), 1, longest * _RANK_BYTES)
+            else:
+                cost = before(edge).cost + edge.cost
+            return F.struct(cost.alias("cost"), F.concat(before(edge).ids, edge.ids).alias("ids"))
+
+        best = F.aggregate(F.coalesce(position.longer, F.array()), position.single, better, extend)
+        return F.slice(F.array_prepend(paths, best), 1, longest)
+
+    no_cost = F.lit(b"") if is_bpe else F.lit(0).cast("long")
+    return F.aggregate(lattice, F.array(F.struct(no_cost.alias("cost"), F.lit(b"").alias("ids"))), advance)[0].ids
+
+
+def _tail_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
+    """Each ``tail`` of a piece, backwards: the characters that make a longer tail of it, and its longest piece."""
+    ids = {piece[::-1]: number for piece, (number, _) in vocabulary.pieces.items()}
+    preceded_by, piece_ids = {}, {}
+    for tail in sorted({piece[:size] for piece in ids for size in range(1, len(piece) + 1)}):
+        preceded_by[tail], piece_ids[tail] = "", ids.get(tail, piece_ids.get(tail[:-1]))
+        if len(tail) > 1:
+            preceded_by[tail[:-1]] += tail[-1]
+    columns = {"tail": list(piece_ids), "preceded_by": list(preceded_by.values()), "piece_id": list(piece_ids.values())}
+    return spark.createDataFrame(pa.table(columns)).withColumn("hash", F.xxhash64("tail"))
+
+
+def _edge_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
+    """For each piece, the edges that end with it: that of a ``single`` character, and the ``longer`` ones by size."""
     ids, costs = zip(*vocabulary.pieces.values())
-    packed = [number.to_bytes(vocabulary.id_bytes) for number in ids]
-    backwards = [piece[::-1] for piece in vocabulary.pieces]
-    columns = {"piece": backwards, "ids": packed, "cost": pa.array(costs, pa.list_(pa.int64()))}
-    return words.sparkSession.createDataFrame(pa.table(columns)).withColumn("hash", F.xxhash64("piece"))
+    fields = {
+        "size": pa.array(map(len, vocabulary.pieces), pa.int32()),
+        "ids": [number.to_bytes(vocabulary.id_bytes) for number in ids],
+        "cost": [_edge_cost(cost, vocabulary.is_bpe) for cost in costs],
+    }
+    edges = pa.record_batch(fields).to_struct_array()
+    rows = {piece: row for row, piece in enumerate(vocabulary.pieces)}
+    single = pa.array([rows.get(piece[-1]) for piece in rows], pa.int32())
+    tails = ([piece[-size:] for size in range(2, len(piece) + 1)] for piece in rows)
+    longer = pa.array([[rows[tail] for tail in ending if tail in rows] for ending in tails], pa.list_(pa.int32()))
+    lists = pa.ListArray.from_arrays(longer.offsets, edges.take(longer.values))
+    return spark.createDataFrame(pa.table({"piece_id": ids, "single": edges.take(single), "longer": lists}))
+
+
+def _edge_cost(cost: list[int], is_bpe: bool) -> bytes | int:
+    if not is_bpe:
+        return cost[0]
+    return b"".join(rank.to_bytes(_RANK_BYTES) for rank in reversed(gap_ranks(cost))) + _NO_MERGE
 
 
 def _unknown_ids(character: Column, vocabulary: Vocabulary) -> Column:
@@ -121,7 +138,3 @@ def _unknown_ids(character: Column, vocabulary: Vocabulary) -> Column:
         return F.concat(ids, F.substring(table, F.conv(digits, 16, 10).cast("int") * width + 1, width))
 
     return F.aggregate(F.regexp_extract_all(F.hex(character), F.lit(".."), 0), F.lit(b""), add_byte)
-
-
-def _longs(numbers: list[int]) -> Column:
-    return F.lit(numbers).cast("array<long>")

@@ -6,6 +6,10 @@ A BPE model has no such numbers, only an order of merges. But its encoding is st
 ways to cut a word, it is the one whose merges, sorted by rank and then by position, come first in
 dictionary order. So a piece costs the list of merges that build it, and a path costs the sorted union.
 That holds as long as no piece outranks its own parts, as BPE training ensures.
+
+A search need not compare whole lists. BPE treats the two sides of a cut apart until it merges across it, so
+that merge is the first in which the best path differs from the best one with that cut. Of two paths with
+different last cuts, it is thus enough to ask which merges earlier across the other's.
 """
 
 import os
@@ -83,6 +87,16 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(pieces, spellings, fallback, model.unk_id(), unknown_cost, is_bpe, prefix)
 
 
+def gap_ranks(merges: list[int]) -> list[int]:
+    """For each gap between a piece's characters, the rank of the first of its ``merges`` to span it."""
+    ranks = {}
+    for merge in merges:
+        start, size = divmod(merge % _RANK_UNIT, START_UNIT)
+        for gap in range(start, start + size - 1):
+            ranks.setdefault(gap, merge // _RANK_UNIT)
+    return [ranks[gap] for gap in sorted(ranks)]
+
+
 def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
     """The merges by which BPE builds a piece from its characters, or ``None`` if it never does."""
     cuts, merges = list(range(len(piece) + 1)), []

@@ -113,7 +113,7 @@ class _Codec:
     def rare_words(self, chunk: pa.RecordBatch, frequent: pa.Table) -> Iterator[Columns]:
         """Each use of a word that ``frequent`` lacks, with its document and its place among those."""
         words = self._words(chunk["text"])
-        is_rare = (arrays.find_in(words.vocabulary, frequent["word"]) < 0)[words.ids]
+        is_rare = (_frequent_rows(words, frequent) < 0)[words.ids]
         rows = words.rows[is_rare]
         places = arrays.positions_in_runs(np.bincount(rows))
         yield chunk["id"].take(rows), places, words.vocabulary.take(words.ids[is_rare])
@@ -124,7 +124,7 @@ class _Codec:
             chunk = batch[rows]
             texts = _decompress(chunk)
             words = self._words(texts)
-            sources = arrays.find_in(words.vocabulary, frequent["word"])[words.ids]
+            sources = _frequent_rows(words, frequent)[words.ids]
             is_rare = sources < 0
             sources[is_rare] = len(frequent) + np.arange(is_rare.sum())
             packed = pa.concat_arrays([*frequent["ids"].chunks, chunk["rare_ids"].flatten()]).take(sources)
@@ -154,6 +154,14 @@ class _Codec:
         return arrays.number_words(arrays.from_bytes(data, cuts), rows, len(texts))
 
 
+def _frequent_rows(words: arrays.Words, frequent: pa.Table) -> np.ndarray:
+    """For each distinct word of a chunk, its row in ``frequent``, or -1."""
+    # A chunk has the fewer words, so they make the hash table. Frequent words that it lacks land in a spare place.
+    rows = np.full(len(words.vocabulary) + 1, -1, np.int32)
+    rows[arrays.find_in(frequent["word"], words.vocabulary)] = np.arange(len(frequent))
+    return rows[:-1]
+
+
 def _compress(chunk: pa.RecordBatch) -> Iterator[Columns]:
     """The texts are the bulk of the last shuffle, and zstd leaves a third less of them than Spark's own codec."""
     codec = pa.Codec("zstd", 1)

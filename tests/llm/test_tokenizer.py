@@ -9,8 +9,9 @@ import sentencepiece
 
 from scorebook.llm.lattice import segment_words
 from scorebook.llm.long_words import segment_long_words
-from scorebook.llm.pieces import Vocabulary, load_vocabulary
+from scorebook.llm.pieces import Vocabulary, _merges, load_vocabulary
 from scorebook.llm.tokenizer import MAX_WORD_CHARS, decode, encode
+from scorebook.session import temporary_settings
 from tests.llm.support import ODD_TEXTS, plan_of, prose, texts_frame, with_clashes
 from tests.support import frame, values
 
@@ -68,6 +69,35 @@ def test_a_unigram_model_gets_its_cheapest_cut(spark):
     assert dict(searched.collect()) == best
 
 
+def test_a_lattice_is_gathered_from_one_row_per_position_however_many_pieces_end_there(spark):
+    words = ["=" * 60, " " * 50, " internationalization", "a🧬b"]
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        segmented = segment_words(frame(spark, [(word,) for word in words], "word string"), load_vocabulary(), 2)
+        assert len(segmented.collect()) == len(words)
+    step = segmented._jdf.queryExecution().executedPlan()
+    while "Aggregate" in step.nodeName() or not step.metrics().contains("numOutputRows"):
+        step = step.children().head()
+    assert step.metrics().apply("numOutputRows").value() == sum(map(len, words))
+
+
+@pytest.mark.parametrize("merges_per_rank", [1, 5])
+def test_a_dense_lattice_gives_what_merging_by_rank_gives(spark, merges_per_rank):
+    """The model is made up for the test. Its "c" is part of pieces without being one, and "d" is unknown."""
+    rng, ranks = Random(0), {}
+    while len(ranks) < 150:
+        piece = "".join(rng.choices([*"abc" * 10, *ranks], k=2))
+        with_piece = {piece: len(ranks) // merges_per_rank} | ranks
+        if _merges(piece, with_piece):
+            ranks = with_piece
+    costs = {piece: merges for piece in ["a", "b", *ranks] if (merges := _merges(piece, ranks)) is not None}
+    pieces = {piece: (number, cost) for number, (piece, cost) in enumerate(costs.items(), 1)}
+    vocabulary = Vocabulary(pieces, [b"?", *map(str.encode, costs)], [], 0, [], is_bpe=True, prefix="")
+    words = {"".join(rng.choices([*"abcd" * 10, *pieces], k=rng.randint(1, 20))) for _ in range(1000)}
+    rows = frame(spark, [(word,) for word in words | {piece * 9 for piece in pieces}], "word string")
+
+    assert dict(segment_words(rows, vocabulary, 2).collect()) == dict(segment_long_words(rows, vocabulary, 2).collect())
+
+
 def test_repeated_rows_null_ids_a_literal_blank_mark_and_an_endless_word(spark, without_broadcasts):
     rows = [(1, "a▁b"), (1, "a▁b"), (None, "c"), (2, None), (3, "ст" * 20 * MAX_WORD_CHARS)]
     docs = frame(spark, rows, "doc_id bigint, text string")
