@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm.pieces import Vocabulary, gap_ranks
+from scorebook.llm.tables import distribute
 
 _LONGEST_PLAIN_KEY = 63
 # A BPE cost has a rank for the gap before each character, last gap first. Spark copies bytes faster than lists.
@@ -28,12 +29,12 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary, partitions: int) ->
     edges = F.broadcast(_edge_table(words.sparkSession, vocabulary))
     positions = _longest_pieces(keyed, vocabulary, longest).join(edges, "piece_id", "left")
     # A single character is an edge even if it is no piece, so that every position can be reached.
-    unknown = F.struct(
+    single = F.struct(
         F.lit(1).alias("size"),
-        _unknown_ids(F.substring("backwards", 1, 1), vocabulary).alias("ids"),
-        F.lit(_edge_cost(vocabulary.unknown_cost, vocabulary.is_bpe)).alias("cost"),
+        F.coalesce("ids", _unknown_ids(F.substring("backwards", 1, 1), vocabulary)).alias("ids"),
+        F.coalesce("cost", F.lit(_edge_cost(vocabulary.unknown_cost, vocabulary.is_bpe))).alias("cost"),
     )
-    position = F.struct("last", F.coalesce("single", unknown).alias("single"), "longer")
+    position = F.struct("last", single.alias("single"), "longer")
     lattices = positions.groupBy("key").agg(F.sort_array(F.collect_list(position)).alias("lattice"))
     return lattices.select("key", _viterbi(F.col("lattice"), vocabulary.is_bpe, longest).alias("ids"))
 
@@ -102,11 +103,11 @@ def _tail_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
         if len(tail) > 1:
             preceded_by[tail[:-1]] += tail[-1]
     columns = {"tail": list(piece_ids), "preceded_by": list(preceded_by.values()), "piece_id": list(piece_ids.values())}
-    return spark.createDataFrame(pa.table(columns)).withColumn("hash", F.xxhash64("tail"))
+    return distribute(spark, pa.table(columns)).withColumn("hash", F.xxhash64("tail"))
 
 
 def _edge_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
-    """For each piece, the edges that end with it: that of a ``single`` character, and the ``longer`` ones by size."""
+    """For each piece, its last character's ``ids`` and ``cost``, and the ``longer`` edges that end it, by size."""
     ids, costs = zip(*vocabulary.pieces.values())
     fields = {
         "size": pa.array(map(len, vocabulary.pieces), pa.int32()),
@@ -115,11 +116,11 @@ def _edge_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     }
     edges = pa.record_batch(fields).to_struct_array()
     rows = {piece: row for row, piece in enumerate(vocabulary.pieces)}
-    single = pa.array([rows.get(piece[-1]) for piece in rows], pa.int32())
+    _, last_ids, last_costs = edges.take(pa.array([rows.get(piece[-1]) for piece in rows], pa.int32())).flatten()
     tails = ([piece[-size:] for size in range(2, len(piece) + 1)] for piece in rows)
     longer = pa.array([[rows[tail] for tail in ending if tail in rows] for ending in tails], pa.list_(pa.int32()))
     lists = pa.ListArray.from_arrays(longer.offsets, edges.take(longer.values))
-    return spark.createDataFrame(pa.table({"piece_id": ids, "single": edges.take(single), "longer": lists}))
+    return distribute(spark, pa.table({"piece_id": ids, "ids": last_ids, "cost": last_costs, "longer": lists}))
 
 
 def _edge_cost(cost: list[int], is_bpe: bool) -> bytes | int:

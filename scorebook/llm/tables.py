@@ -1,13 +1,28 @@
 """Table helpers that several corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.columns import column
 from scorebook.operators.joins import hint_by_size
+from scorebook.session import temporary_settings
 from scorebook.storage.scratch import checkpoint
 
 _LARGEST_HASH = 2**63 - 1
+_UNPACK_IN_TASKS = {
+    "spark.sql.execution.arrow.localRelationThreshold": "0",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "4000",
+}
+
+
+def distribute(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """The rows of an Arrow table, which stay packed in small batches until tasks read them.
+
+    By default they would become part of the plan, an object a row, and be copied by each step of planning.
+    """
+    with temporary_settings(spark, _UNPACK_IN_TASKS):
+        return spark.createDataFrame(table)
 
 
 def one_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:

@@ -54,6 +54,12 @@ def test_held_out_findings_are_judged_rightly(spark, forest):
     assert rates[True] > 0.97 and rates[False] < 0.02
 
 
+def test_the_starter_findings_stay_out_of_the_plan(spark):
+    findings = starter_findings(spark)
+    assert len(plan_of(findings)) < 1000
+    assert findings.count() == 4800 and findings.dtypes == frame(spark, [], FINDING_COLUMNS).dtypes
+
+
 def test_every_secret_of_a_very_long_text_is_placed_rightly(spark, forest):
     text = "".join(f"{prose(number, number % 300)} {CLOUD_KEY} " for number in range(1500))
     row = scan_secrets(texts_frame(spark, [text + "a." * 100_000]), forest).first()

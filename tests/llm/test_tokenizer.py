@@ -80,6 +80,19 @@ def test_a_lattice_is_gathered_from_one_row_per_position_however_many_pieces_end
     assert step.metrics().apply("numOutputRows").value() == sum(map(len, words))
 
 
+def test_the_piece_tables_stay_out_of_the_plan_and_make_small_broadcasts(spark):
+    def broadcast_bytes(step):
+        own = [step.metrics().apply("dataSize").value()] if step.nodeName() == "BroadcastExchange" else []
+        children = [step.children().apply(number) for number in range(step.children().size())]
+        return own + [size for child in children for size in broadcast_bytes(child)]
+
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        segmented = segment_words(spark.range(3).selectExpr("string(id) AS word"), load_vocabulary(), 2)
+        assert len(segmented.collect()) == 3
+    assert "LocalTableScan" not in plan_of(segmented)
+    assert 0 < max(broadcast_bytes(segmented._jdf.queryExecution().executedPlan())) < 10 << 20
+
+
 @pytest.mark.parametrize("merges_per_rank", [1, 5])
 def test_a_dense_lattice_gives_what_merging_by_rank_gives(spark, merges_per_rank):
     """The model is made up for the test. Its "c" is part of pieces without being one, and "d" is unknown."""
