op2_jaccard_join: bound the keys that one task groups

Symptom: The near-duplicate join spilled to disk on 0.51 GB of documents, and its largest task held 455 to 638 MB.
Evidence: Two map-side aggregations held all keys of an input split, nearly all of them unique: the index entries (25.9M rows in, 21.1M out, all of the spill) and the screening segments (287 MB in a task).
Fix: Group about 500,000 keys in a task. Index entries are stored and read in parts of that size. Segments are shuffled first, to as many tasks as their number calls for, and one that a chunk repeats is sent once, so boilerplate makes no hot key.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 925 -> 985 s, shuffle 2.83 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.75 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 640 -> 344 MB; at 6 GB of input CPU 7089 -> 6553 s, shuffle 36.41 -> 35.22 GB, spill 23.52 -> 0.00 GB, read 27.91 -> 27.96 GB, longest task 56 -> 36 s, peak JVM execution memory of a task 1577 -> 897 MB; with hot keys, at 0.6 GB of input CPU 709 -> 746 s, shuffle 1.64 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.90 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 218 -> 208 MB.

@@ -25,11 +25,15 @@ from scorebook.llm import arrays, links
 from scorebook.llm.batches import Columns, map_texts, whole_text
 from scorebook.llm.tables import one_row_per_id
 from scorebook.operators.joins import hint_by_size
+from scorebook.session import temporary_settings
 from scorebook.storage.scratch import Keep, scratch_tables, write_and_read
 
 # The smallest set size of each band. A pair is looked for in the band of its smaller set.
 _BANDS = np.unique(np.ceil(1.5 ** np.arange(56)).astype(np.int64))
 _COLUMNS_PER_PRODUCT = 2048
+# Most keys occur once, so a task that groups by key holds nearly all of its rows, at about 100 bytes each.
+_KEYS_PER_TASK = 500_000
+_STORED_KEY_BYTES = 8
 # Shingles and segments take dozens of times the memory of their text, so the chunks are small.
 _map_sets = partial(map_texts, chunk_bytes=1 << 19)
 
@@ -87,24 +91,37 @@ def _screen(texts: DataFrame, members: DataFrame, scheme: "_Scheme") -> DataFram
     """Each ``item`` with the bands in which it may have a partner, as steps ``below`` its own band.
 
     A set that has more than H segments all to itself has none. That settles most documents with one
-    aggregation, and spares them the deletion neighbourhoods, which take a row per shingle.
+    aggregation, and spares them the deletion neighbourhoods, which take a row per shingle. Segments are
+    shuffled before they are grouped, or a task would hold all those of its input split.
     """
+    placements = members.where("id = item").select("item", F.posexplode("allowances").alias("below", "allowance"))
     originals = texts.join(hint_by_size(members.where("id != item").select("id")), "id", "left_anti")
     segments = _map_sets(originals, scheme.filled_segments, "key long, item long, below int")
-    owners = segments.groupBy("key").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in ("item", "below")])
-    unshared = owners.where("n = 1").groupBy("item", "below").count()
-    placements = members.where("id = item").select("item", F.posexplode("allowances").alias("below", "allowance"))
+    by_key = segments.repartition(_screening_tasks(placements), "key").groupBy("key")
+    owners = by_key.agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in ("item", "below")])
+    unshared = owners.where("n = 1 AND item IS NOT NULL").groupBy("item", "below").count()
     judged = placements.join(unshared, ["item", "below"], "left")
     return judged.where(F.coalesce("count", F.lit(0)) <= F.col("allowance")).select("item", "below")
 
 
+def _screening_tasks(placements: DataFrame) -> int:
+    """Enough tasks for all segments, of which a set in the middle of its band has 1.5 H + 4."""
+    segments = placements.agg(F.sum(1.5 * F.col("allowance") + 4)).first()[0] or 0
+    return max(int(segments // _KEYS_PER_TASK) + 1, placements.sparkSession.sparkContext.defaultParallelism)
+
+
 def _index_hits(keep: Keep, placed: DataFrame, scheme: "_Scheme") -> DataFrame:
     """The segments and one-deletion neighbours that meet another set's, with the lengths of their lists.
 
     A set is posted in its own band only; in the bands below, it merely probes.
     """
     is_whole, is_posted = F.col("is_whole"), F.col("below") == 0
-    with scratch_tables(placed.sparkSession) as briefly:
+    # Entries take a tenth as much room in Parquet as in a task, so they are stored and read in small parts.
+    small_parts = {
+        "spark.sql.files.maxRecordsPerFile": str(_KEYS_PER_TASK),
+        "spark.sql.files.maxPartitionBytes": str(_KEYS_PER_TASK * _STORED_KEY_BYTES),
+    }
+    with scratch_tables(placed.sparkSession) as briefly, temporary_settings(placed.sparkSession, small_parts):
         schema = "key long, item long, below int, segment int, spare int, is_whole boolean"
         entries = briefly(_map_sets(placed, scheme.index_entries, schema))
         lists = entries.groupBy("key").agg(
@@ -153,7 +170,10 @@ class _Scheme:
         yield chunk["id"], sizes, fingerprints, pa.ListArray.from_arrays(arrays.bounds_of(band_counts), allowances)
 
     def filled_segments(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
-        """The segments that hold a shingle, in each band that a set or a smaller partner can be in."""
+        """The segments that hold a shingle, in each band that a set or a smaller partner can be in.
+
+        One that several sets of the chunk share comes once and without an item, so boilerplate is no hot key.
+        """
         hashes, sizes = self._hashed_sets(chunk["text"])
         band_counts = self._band_counts(sizes)
         for below in range(band_counts.max()):
@@ -161,7 +181,11 @@ class _Scheme:
             keys, slots, counts = self._segments(hashes[np.repeat(is_in, sizes)], sizes[is_in], below)
             is_filled = np.bincount(slots, minlength=len(keys)) > 0
             items = np.repeat(chunk["id"].to_numpy()[is_in], counts)[is_filled]
-            yield keys[is_filled].view(np.int64), items, np.full(len(items), below)
+            keys = keys[is_filled].view(np.int64)
+            is_alone = arrays.occurrences(keys) == 1
+            yield keys[is_alone], items[is_alone], np.full(is_alone.sum(), below)
+            shared = np.unique(keys[~is_alone])
+            yield shared, pa.nulls(len(shared), pa.int64()), np.full(len(shared), below)
 
     def index_entries(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
         """All segments of each set in the band that its row names, and each of them less one shingle."""

@@ -3,12 +3,16 @@
 from itertools import combinations
 from random import Random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from scorebook.llm import jaccard, links
+from scorebook.llm.batches import map_texts
 from scorebook.llm.jaccard import drop_near_duplicates, jaccard_classes
+from scorebook.storage.scratch import write_and_read
 from tests.llm.support import ODD_TEXTS, by_sql, prose, texts_frame, with_clashes, words_of
-from tests.support import assert_same_table, frame, values
+from tests.support import assert_same_table, frame, task_metrics, values
 
 
 def brute_force(texts, width, percent):
@@ -35,6 +39,12 @@ def edited(text, rng, edits):
     return " ".join(words)
 
 
+def unrelated_texts(spark, count, words):
+    """Made-up texts, all in one partition, of which no two share a word."""
+    text = F.array_join(F.expr(f"transform(sequence(1, {words}), word -> concat(id, '_', word))"), " ")
+    return spark.range(count, numPartitions=1).withColumn("text", text)
+
+
 def test_shingles_of_five_words_match_brute_force_and_sql(spark, monkeypatch):
     monkeypatch.setattr(links, "TILE_WEIGHT", 8000)
     rng, long_text, passage = Random(0), prose(1, 30_000), prose(2, 90)
@@ -73,6 +83,33 @@ def test_levels_are_spent_on_the_shortest_lists(spark):
     assert values(jaccard._allocate_probes(hits)) == values(cheap)
 
 
+def test_more_segments_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_KEYS_PER_TASK", 5000, raising=False)
+    texts, scheme = unrelated_texts(spark, 40 * spark.sparkContext.defaultParallelism, 1000), jaccard._Scheme(1, 80)
+    described = map_texts(texts, scheme.describe, "id long, size long, fingerprint binary, allowances array<int>")
+    members = write_and_read(described.withColumn("item", F.col("id")))
+    with task_metrics(spark) as tasks:
+        assert values(jaccard._screen(texts, members, scheme)) == []
+    busy = [task for task in tasks if task.shuffleWriteMetrics().recordsWritten() > 10_000]
+    assert busy and not any(task.peakExecutionMemory() for task in busy), "segments are passed on as they are made"
+    grouping = [task for task in tasks if task.shuffleWriteMetrics().recordsWritten()]
+    assert max(task.shuffleReadMetrics().recordsRead() for task in grouping) < 7500
+
+
+def test_a_task_groups_a_bounded_number_of_index_entries(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_KEYS_PER_TASK", 5000, raising=False)
+    placed = unrelated_texts(spark, 30, words=1000).selectExpr("id AS item", "text", "0 AS below")
+    with task_metrics(spark) as tasks:
+        jaccard._index_hits(write_and_read, placed, jaccard._Scheme(1, 80))
+    assert max(task.inputMetrics().recordsRead() for task in tasks) == 5000
+
+
+def test_a_segment_that_a_chunk_shares_comes_once_and_belongs_to_no_set():
+    chunk = pa.record_batch({"id": range(102), "text": [*["same words"] * 100, "", "other words"]})
+    segments = jaccard._Scheme(5, 80).filled_segments(chunk)
+    assert [item for _, items, _ in segments for item in items.tolist()] == [101, None]
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     rows = [(-5, prose(1)), (7, prose(1).upper().replace("É", "é")), (8, prose(2)), (8, prose(2)), (None, prose(3))]
     docs = with_clashes(frame(spark, [*rows, (9, None), (2**62, "")], "doc_id bigint, text string"), "id", "row")
