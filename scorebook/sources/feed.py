@@ -1,6 +1,7 @@
 """The pitch feed: rows as the source delivered them, with repeats, corrections and stragglers."""
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
@@ -14,7 +15,7 @@ from scorebook.baseball import PITCH_KEY, has_complete_key
 from scorebook.functions.csv_text import csv_header
 from scorebook.operators.keys import latest_per_key
 from scorebook.operators.schema import align_to_schema, no_rows, sanitize_columns
-from scorebook.storage.files import Files
+from scorebook.storage.files import Files, first_lines
 
 # The columns that describe a row's delivery. Of two editions of a pitch, the greater in these is newer.
 DELIVERY_COLUMNS = ("landed_at", "feed_id")
@@ -102,20 +103,20 @@ def _layouts(spark: SparkSession, paths: list[str], file_format: str) -> list[tu
         names = spark.read.text(paths).select(F.explode(F.json_object_keys("value"))).distinct().collect()
         return [(_as_text(sorted(name for name, in names)), paths)]
     # Spark reads CSV by position, so files go together only if they have the same header.
-    lines = _beginnings(spark, paths).select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("n"))
-    # To pick a text rather than its hash, Spark would sort all lines. The reader checks each file's header again.
-    headers = lines.groupBy("file_path").agg(F.min_by(F.xxhash64("value"), "n").alias("header"))
     layouts = []
-    for _, own in headers.groupBy("header").agg(F.collect_list("file_path")).collect():
-        files = [_without_wildcards(unquote(path)) for path in own]
-        header, names = _beginnings(spark, files[:1]).select("value", csv_header(F.col("value"))).first()
-        layouts.append((header, names, files))
-    return [(_as_text(names), files) for _, names, files in sorted(layouts)]
-
-
-def _beginnings(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The lines of each file's first split that are not blank."""
-    return spark.read.text(paths).where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    for header, files in sorted(_beginnings(spark, paths).items()):
+        names = spark.range(1, numPartitions=1).select(csv_header(F.lit(header))).first()[0]
+        layouts.append((_as_text(names), files))
+    return layouts
+
+
+def _beginnings(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """The files by their first line that is not blank. A scan can't stop there, and would unpack every file whole."""
+    found, by_line = sorted(map(unquote, spark.read.text(paths).inputFiles())), defaultdict(list)
+    for path, line in zip(found, first_lines(spark, found)):
+        if line is not None:
+            by_line[line].append(_without_wildcards(path))
+    return by_line
 
 
 def _as_text(names: Sequence[str]) -> StructType:

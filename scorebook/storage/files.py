@@ -1,11 +1,14 @@
 """The few file operations that the tables need, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_FILES_OPEN_AT_ONCE = 16
+
 
 class Files:
     """The Hadoop file system that holds ``location``."""
@@ -64,3 +67,22 @@ class Files:
         """Rename a file or folder, never replacing anything."""
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"can't move {source} to {target}")
+
+
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
+    """Each file's first line that is not blank, or None. Files may be compressed, and their rest is not read."""
+    settings, io = spark._jsparkSession.sessionState().newHadoopConf(), spark._jvm.java.io
+    to_path, buffered, decoded = spark._jvm.org.apache.hadoop.fs.Path, io.BufferedReader, io.InputStreamReader
+    # Spark's own readers know more codecs than Hadoop does.
+    open_file = spark._jvm.org.apache.spark.sql.execution.datasources.CodecStreams.createInputStream
+
+    def first_line(name: str) -> str | None:
+        path = to_path(name)
+        if not path.getFileSystem(settings).getFileStatus(path).getLen():
+            return None
+        with closing(buffered(decoded(open_file(settings, path), "UTF-8"))) as text:
+            lines = (line.removeprefix("\ufeff") for line in iter(text.readLine, None))
+            return next((line for line in lines if line.strip(" ")), None)
+
+    with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
+        return list(pool.map(first_line, paths))

@@ -1,5 +1,6 @@
 """What the pitch loads and repairs leave in the warehouse, beyond the rows that they return."""
 
+import gzip
 from datetime import date, datetime
 
 import pytest
@@ -14,7 +15,7 @@ from scorebook.plans.loading import days, deliveries, exports, queries, repairs
 from scorebook.sources.dataset import read_table
 from scorebook.sources.feed import land_by_day, read_landed_day
 from scorebook.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, build, stop_before_commit, values
+from tests.support import assert_matches_sql, assert_same_rows, build, stop_before_commit, task_metrics, values
 
 DAY = date(2024, 9, 1)
 # Made up for the test: one good record, one with a word for a number and one cut short.
@@ -222,6 +223,36 @@ def test_landed_csv_files_are_each_read_by_their_own_header(spark, tmp_path):
     assert values(landed, "feed_id", "batter", "bat_speed", "des") == [(1, 10, None, None), (2, 11, "71.50", None)]
 
 
+def test_landed_csv_rows_are_read_once(spark, tmp_path):
+    feed = build(spark, "pitch_feed", *[{}] * 500)
+    land_by_day(feed, str(tmp_path), "csv")
+    with task_metrics(spark) as tasks:
+        landed = read_landed_day(spark, str(tmp_path), "csv", DAY, feed.schema).collect()
+    assert len(landed) == 500
+    assert sum(task.inputMetrics().recordsRead() for task in tasks) == 501, "the rows and their header"
+
+
+def test_csv_headers_are_found_in_odd_files(spark, tmp_path):
+    # The files, among them empty and hidden ones, are made up for the test.
+    files = {
+        "marked.csv": "\ufefffeed_id,höhe\n1,a\n1,a\n".encode(),
+        "late.csv.gz": gzip.compress(b"\n\nbatter,feed_id\n,2\n"),
+        "header_only.csv": b"feed_id,it's ${new}?",
+        "blank.csv": b"\n  \r\n",
+        "packed_nothing.csv.gz": gzip.compress(b""),
+        "no_bytes.csv.gz": b"",
+        "_hidden.csv": b"feed_id,unseen\n3,b\n",
+    }
+    folder = tmp_path / f"game_day={DAY}"
+    folder.mkdir()
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    schema = build(spark, "pitch_feed").select("feed_id", "batter").schema
+    landed = read_landed_day(spark, str(tmp_path), "csv", DAY, schema)
+    assert landed.columns == ["feed_id", "batter", "höhe", "it's ${new}?"]
+    assert values(landed) == [(1, None, "a", None), (1, None, "a", None), (2, None, None, None)]
+
+
 def test_daily_load_survives_a_stop_in_each_write(spark, warehouse, awkward_dir):
     warehouse.with_pitches(awkward_dir).with_injuries(awkward_dir)
     landed = Landed.in_folder(spark, awkward_dir)
